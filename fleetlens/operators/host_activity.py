@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import all_of, or_default, parse_digits, ratio_or_zero
+from fleetlens.functions.columns import all_of, is_true, or_default, parse_digits, ratio_or_zero
 from fleetlens.functions.times import DAY, seconds_between
 from fleetlens.operators.digest import once_per_event, with_query_class
 from fleetlens.operators.ordered import Ordering, previous, with_running
@@ -22,13 +22,15 @@ def disk_deltas(samples: DataFrame) -> DataFrame:
 
     Samples where the clock stood still or a counter was reset are dropped.
     """
-    paired = with_running(samples, Ordering.by_line("device"), before=previous("ts", *COUNTERS))
+    before = previous("ts", *COUNTERS, "more")
     changes = {name: F.col(name) - F.col("before")[name] for name in COUNTERS}
     none_fell = all_of(F.col(name) >= 0 for name in COUNTERS if name != "in_progress")
+    other_fell = F.array_max(F.zip_with("more", "before.more", lambda now, then: now < then))
     return (
-        paired.withColumns({**changes, "seconds": seconds_between("before.ts", "ts")})
-        .where((F.col("seconds") > 0) & none_fell)
-        .drop("before")
+        with_running(samples, Ordering.by_line("device"), before=before)
+        .withColumns({**changes, "seconds": seconds_between("before.ts", "ts")})
+        .where((F.col("seconds") > 0) & none_fell & ~is_true(other_fell))
+        .drop("before", "more")
     )
 
 

@@ -168,6 +168,7 @@ def _connection_rules() -> list[AdvisorRule]:
     """Settings that change who can connect and what a new session gets."""
     isolation = text("tx_isolation")
     warnings = {
+        "innodb_lock_wait_timeout": number("innodb_lock_wait_timeout") > 50,
         "max_connections": number("max_connections") > 1000,
         "old_passwords": is_on("old_passwords"),
         "tx_isolation:rare": ~isolation.isin("repeatable-read", "read-committed"),

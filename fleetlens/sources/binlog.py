@@ -32,14 +32,15 @@ def read_binlog(files: TextFiles) -> DataFrame:
     text = F.regexp_replace("text", r"(?smd)^DELIMITER\b.*", "")
     events = with_computed(
         with_captures(records, "record", _EVENT, _FIELDS),
+        ts=parse_log_time("stamp"),
         arg=undelimited(F.regexp_replace(text, _SESSION_SETUP, "")),
     )
     used = extract(F.regexp_extract("text", _SESSION_SETUP, 0), "(?md)^use (.*)")
-    return events.where(F.col("arg") != "").select(
+    return events.where(F.col("ts").isNotNull() & (F.col("arg") != "")).select(
         "file_id",
         F.col("record_no").alias("event_no"),
         F.col("offset").try_cast("bigint").alias("log_offset"),
-        parse_log_time("stamp").alias("ts"),
+        "ts",
         F.col("origin").try_cast("bigint").alias("server_id"),
         F.col("end").try_cast("bigint").alias("end_log_pos"),
         "event_type",

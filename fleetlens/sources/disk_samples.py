@@ -27,17 +27,24 @@ COUNTERS = (
 _TIME_LINE = r"\ATS +(\d+(?:\.\d+)?)"
 # Newer kernels append four discard counters, or those and two flush counters.
 _DEVICE_LINE = (
-    r"\s*\d+\s+\d+\s+(\S+)" + r"\s+(\d+)" * len(COUNTERS) + r"(?:(?:\s+\d+){4}|(?:\s+\d+){6})?\s*"
+    r"\s*\d+\s+\d+\s+(\S+)" + r"\s+(\d+)" * len(COUNTERS) + r"((?:\s+\d+){4}|(?:\s+\d+){6})?\s*"
 )
 
 
 def read_disk_samples(files: TextFiles) -> DataFrame:
-    """Give one row of :data:`COUNTERS` per complete device line."""
+    """Give one row of :data:`COUNTERS` per complete device line, and any others as ``more``."""
     snapshots = (
         files.records(lambda line, _: line.rlike(_TIME_LINE))
         .where(F.col("record_no") > 0)
         .withColumn("ts", parse_epoch(F.regexp_extract("record", _TIME_LINE, 1)))
     )
-    samples = with_captures(record_lines(snapshots), "line", _DEVICE_LINE, ["device", *COUNTERS])
-    counters = [F.col(name).try_cast("bigint").alias(name) for name in COUNTERS]
-    return samples.select("file_id", "line_no", "server", "device", "ts", *counters)
+    fields = ["device", *COUNTERS, "more"]
+    return with_captures(record_lines(snapshots), "line", _DEVICE_LINE, fields).select(
+        "file_id",
+        "line_no",
+        "server",
+        "device",
+        "ts",
+        *[F.col(name).try_cast("bigint").alias(name) for name in COUNTERS],
+        F.regexp_extract_all("more", F.lit(r"\d+"), 0).try_cast("array<bigint>").alias("more"),
+    )
