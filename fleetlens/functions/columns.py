@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+_NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
 
 def as_column(value: Column | str) -> Column:
@@ -103,14 +103,23 @@ def extract(text: Column | str, pattern: str, group: int = 1) -> Column:
     return non_empty(F.regexp_extract(text, pattern, group))
 
 
+def cast_if_matches(text: Column | str, pattern: str, data_type: str) -> Column:
+    """Cast text that matches ``pattern`` in full; anything else is null.
+
+    Testing first is also much faster, because ``try_cast`` catches an exception per bad value.
+    """
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
+
+
 def parse_digits(text: Column | str, data_type: str = "bigint") -> Column:
     """Read text made of digits only as a number; anything else is null."""
-    return F.regexp_extract(text, r"\A\d+\z", 0).try_cast(data_type)
+    return cast_if_matches(text, r"\d+", data_type)
 
 
 def parse_number(text: Column | str) -> Column:
     """Read a decimal number as a double; unlike a cast, refuse ``NaN``, ``inf`` and ``1d``."""
-    return F.regexp_extract(text, _NUMBER, 0).try_cast("double")
+    return cast_if_matches(text, _NUMBER, "double")
 
 
 def without_adjacent_repeats(values: Column) -> Column:

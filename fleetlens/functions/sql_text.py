@@ -2,7 +2,8 @@
 
 These are pattern matches rather than a parse, so they cope with any dialect and with broken text.
 Repeated groups are possessive: the JVM then loops instead of recursing, and a statement with a
-million values cannot overflow the stack.
+million values cannot overflow the stack. Patterns that run on every statement start with a literal
+or a character class and check word borders afterwards, which halves their cost.
 """
 
 from __future__ import annotations
@@ -16,12 +17,17 @@ ADMIN_PREFIX = "administrator command: "
 _DUMP_PREFIX = "SELECT /*!40001 SQL_NO_CACHE */"
 
 _QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+_STRING_OR_COMMENT = rf"""(?s)(?=['"/#-])(?:{_QUOTED}|/\*.*?\*/|(?:--|#)[^\n]*+)"""
 _CALL = r"(?i)\A\s*call\s+([^\s(]+)\("
-_NUMERAL = r"[0-9+-][0-9a-f.xb+-]*"
+# Signed, decimal, hex or binary. The JVM tests a spelled-out class much faster than ranges.
+_NUMERAL = r"[0123456789+-][0123456789abcdef.x+-]*+"
 _THROUGH_FIRST_TUPLE = (
     r"(?is)\A(\s*(?:insert|replace)\b(?>.*?\bvalues\s*\()"
     rf"""(?:{_QUOTED}|[^'")]++|\)(?!\s*,\s*\())*+\))\s*,\s*\("""
 )
+_REPEATED_UNION_ARMS = r"(?s)\b(select .*?)(?:( union(?: all)?) \1)++"
+_FIRST_LIMIT = r"(?s)limit \?(?<=\blimit \?)(?:, ?\?| offset \?)?(.*)"
+_ASC_AFTER_ORDER_BY = r"(?s)((?:\border by\b|\G(?!\A)).*?) asc\b"
 _VALUE_LIST = r"(?i)\bin\s*\((?!\s*select\b)[^)]*+(?=\))"
 
 _IDENTIFIER = r"(?:\w++|`[^`]++`)"
@@ -29,8 +35,8 @@ _TABLE = rf"{_IDENTIFIER}(?:\.{_IDENTIFIER})?"
 _TABLE_LIST = rf"{_TABLE}(?:(?:\s+(?:as\s+)?{_IDENTIFIER})?\s*,\s*{_TABLE})*+"
 # The list sits in a lookahead because its last word may be the next keyword.
 _TABLE_CLAUSE = (
-    r"(?i)\b(?:key\s+update\b|(?:from|join|into|update|table(?:\s+if(?:\s+not)?\s+exists)?+)\b"
-    rf"(?=\s*({_TABLE_LIST})))"
+    r"(?i)(?=[kfjiut])\b(?:key\s+update\b|"
+    rf"(?:from|join|into|update|table(?:\s+if(?:\s+not)?\s+exists)?+)\b(?=\s*({_TABLE_LIST})))"
 )
 
 _DDL_VERB = r"\A\s*((?:CREATE|ALTER|DROP|TRUNCATE|RENAME)\b(?:\s+TABLE\b)?)"
@@ -40,27 +46,35 @@ _VERB = r"\A(?:BEGIN|COMMIT|ROLLBACK|SET)\b|\b(?:SELECT|INSERT|UPDATE|DELETE|REP
 def strip_comments(statement: Column | str) -> Column:
     """Delete block comments, except executable ``/*! */`` ones, and quote-free line comments."""
     without_blocks = F.regexp_replace(statement, r"(?s)/\*(?!!).*?\*/", "")
-    return F.regexp_replace(without_blocks, r"""(?:--|#)[^'"\r\n]*+(?!['"])""", "")
+    return F.regexp_replace(without_blocks, r"""(?=[-#])(?:--|#)[^'"\r\n]*+(?!['"])""", "")
 
 
 def _mask_literals(text: Column, keep_embedded_numbers: bool, fold_md5: bool) -> Column:
     text = F.regexp_replace(text, r"""\\['"\\]""", "")
-    text = F.regexp_replace(text, r"""(?i)'[^']*+'|"[^"]*+"|\b(?:true|false)\b""", "?")
+    text = F.regexp_replace(text, r"""(?i)(?=['"tf])('[^']*+'|"[^"]*+"|\b(true|false)\b)""", "?")
     if fold_md5:
         text = F.regexp_replace(text, r"(?<=[._-])[a-f0-9]{32}", "?")
     boundary = r"\b" if keep_embedded_numbers else ""
-    text = F.regexp_replace(text, f"[xb.]?{boundary}{_NUMERAL}", "?")
-    return F.regexp_replace(F.lower(squeeze(text)), r"\bnull\b", "?")
+    text = F.regexp_replace(text, f"[xb.]?+{boundary}{_NUMERAL}", "?")
+    return F.regexp_replace(F.lower(squeeze(text)), r"null(?<=\bnull)\b", "?")
+
+
+def _replace_if_found(text: Column, word: str, pattern: str, replacement: str) -> Column:
+    """Run a costly pattern only on the few texts that have the word it needs."""
+
+    def replace(bound: Column) -> Column:
+        replaced = F.regexp_replace(bound, pattern, replacement)
+        return F.when(bound.contains(word), replaced).otherwise(bound)
+
+    return bind(text, replace)
 
 
 def _fold_variants(shape: Column) -> Column:
     """Erase what varies between calls of one query: list lengths, offsets and a default ASC."""
     shape = F.regexp_replace(shape, r"\b(in|values?)(?:[ ,]*+\([ ?,]*+\))++", "$1(?+)")
-    shape = F.regexp_replace(
-        shape, r"(?s)\b(select .*?)(?:( union(?: all)?) \1)++", "$1 /*repeat$2*/"
-    )
-    shape = F.regexp_replace(shape, r"(?s)\A((?>.*?\blimit \?))(?:, ?\?| offset \?)", "$1")
-    return F.regexp_replace(shape, r"(?s)((?:\border by\b|\G(?!\A)).*?) asc\b", "$1")
+    shape = _replace_if_found(shape, " union", _REPEATED_UNION_ARMS, "$1 /*repeat$2*/")
+    shape = F.regexp_replace(shape, _FIRST_LIMIT, "limit ?$1")
+    return _replace_if_found(shape, " asc", _ASC_AFTER_ORDER_BY, "$1")
 
 
 def fingerprint(
@@ -96,7 +110,7 @@ def is_read_only(statement: Column | str) -> Column:
 
 def code_only(statement: Column | str) -> Column:
     """Blank out strings and comments, whichever opens first, leaving keywords and names."""
-    return F.regexp_replace(statement, rf"(?s){_QUOTED}|/\*.*?\*/|(?:--|#)[^\n]*+", " ")
+    return F.regexp_replace(statement, _STRING_OR_COMMENT, " ")
 
 
 def table_names(code: Column | str) -> Column:

@@ -12,7 +12,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import all_of, as_column, floor_div, or_default
+from fleetlens.functions.columns import all_of, as_column, bind, cast_if_matches, floor_div
 
 MICROS_PER_SECOND = 1_000_000
 MINUTE = timedelta(minutes=1)
@@ -78,20 +78,23 @@ def format_seconds(time: Column | str) -> Column:
     return F.substring_index(as_column(time).cast("string"), ".", 1)
 
 
-def parse_log_time(text: Column | str) -> Column:
-    """Read the :data:`LOG_TIME` that starts ``text`` as UTC; null if absent or impossible."""
-    stamp = F.regexp_extract(text, rf"\A{LOG_TIME}", 0)
+def _stamp_to_utc(stamp: Column) -> Column:
     with_century = F.regexp_replace(stamp, r"\A(\d\d)(\d\d)(\d\d) ", "20$1-$2-$3 ")
     local = F.regexp_replace(with_century, r"\A(\d+).(\d+).(\d+)[T ]+([\d:.]+).*", "$1-$2-$3 $4")
-    offset = F.regexp_extract(stamp, r"[+-]\d\d:\d\d\z", 0)
-    hhmm = F.when(offset != "", F.replace(offset, F.lit(":")).cast("int"))
-    minutes = (hhmm / 100).cast("int") * 60 + hhmm % 100
-    return F.timestamp_add("MINUTE", -or_default(minutes, 0), local.try_cast("timestamp_ntz"))
+    has_offset = F.substring(stamp, -6, 1).isin("+", "-")
+    hhmm = F.replace(F.substring(stamp, -6, 6), F.lit(":")).cast("int")
+    minutes = F.when(has_offset, (hhmm / 100).cast("int") * 60 + hhmm % 100).otherwise(0)
+    return F.when(stamp != "", F.timestamp_add("MINUTE", -minutes, local.try_cast("timestamp_ntz")))
+
+
+def parse_log_time(text: Column | str) -> Column:
+    """Read the :data:`LOG_TIME` that starts ``text`` as UTC; null if absent or impossible."""
+    return bind(F.regexp_extract(text, rf"\A{LOG_TIME}", 0), _stamp_to_utc)
 
 
 def parse_epoch(text: Column | str) -> Column:
     """Read seconds since 1970, with an optional fraction; anything else is null."""
-    seconds = F.regexp_extract(text, r"\A\d{1,11}(?:\.\d+)?\z", 0).try_cast("decimal(18,6)")
+    seconds = cast_if_matches(text, r"\d{1,11}(?:\.\d+)?", "decimal(18,6)")
     return from_epoch_micros((seconds * MICROS_PER_SECOND).cast("bigint"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.operators.quantiles import exact_quantiles, interpolated
-from fleetlens.operators.rows import with_group_totals
+from fleetlens.operators.rows import join_skewed, with_group_totals
 from fleetlens.session import checkpoint
 
 
@@ -42,7 +42,7 @@ def fill_from(
         f"{column}_filled": F.col(column).isNull() & F.col("_found").isNotNull(),
         column: F.coalesce(column, "_found"),
     }
-    joined = rows.join(found, key, "left").select(*rows.columns, "_found")
+    joined = join_skewed(rows, found, [key], "left").select(*rows.columns, "_found")
     return joined.withColumns(filled).drop("_found")
 
 

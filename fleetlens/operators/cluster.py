@@ -18,7 +18,7 @@ from fleetlens.operators.ordered import (
     with_run_numbers,
     with_running,
 )
-from fleetlens.operators.rows import with_captures, with_group_totals
+from fleetlens.operators.rows import join_skewed, with_captures, with_group_totals
 from fleetlens.operators.temporal import join_asof, value_history
 from fleetlens.rules.cluster_log import TIMELINE_RULES, LogRule
 from fleetlens.session import checkpoint
@@ -93,8 +93,10 @@ def fold_repeats(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.array(F.min(where), F.max(where)).alias("ends"))
     )
     repeats = F.when((F.col("end_no") == 0) & (F.col("n") > 2), F.col("n") - 2).otherwise(0)
-    return runs.select("*", F.posexplode(F.array_distinct("ends")).alias("end_no", "end")).select(
-        *NODE, "end.ts", "rule_name", "detail", repeats.alias("repeats"), "end.file_id", "end.line_no"
+    return (
+        runs.select("*", F.posexplode(F.array_distinct("ends")).alias("end_no", "end"))
+        .withColumn("repeats", repeats)
+        .select(*NODE, "end.ts", "rule_name", "detail", "repeats", "end.file_id", "end.line_no")
     )
 
 
@@ -123,7 +125,7 @@ def node_states(timeline: DataFrame) -> DataFrame:
     carried = with_running(timeline, Ordering.by_time(NODE, "ts", "seq_no"), **context)
     last_rows = timeline.groupBy(*NODE).agg(F.max("seq_no").alias("last_no"))
     is_latest = (F.col("seq_no") == F.col("last_no")).alias("is_latest")
-    return carried.join(last_rows, list(NODE)).select(
+    return join_skewed(carried, last_rows, NODE).select(
         "cluster_name", "seq_no", "server", "ts", *context, is_latest
     )
 

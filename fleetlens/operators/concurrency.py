@@ -11,6 +11,7 @@ from fleetlens.functions.columns import floor_div, or_default, ratio_or_zero
 from fleetlens.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, micros
 from fleetlens.operators.ordered import Ordering, running_max, with_running
 from fleetlens.operators.quantiles import exact_quantiles, rounded_rank
+from fleetlens.operators.rows import join_skewed
 from fleetlens.session import checkpoint
 
 
@@ -51,11 +52,11 @@ def load_per_interval(requests: DataFrame, interval: timedelta) -> DataFrame:
     tails = exact_quantiles(
         spans.withColumn("interval_no", first_no), keys, "seconds", {"p95": rounded_rank(95)}
     )
-    captures = spans.groupBy("file_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    extents = spans.groupBy("file_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     observed_us = overlap("start", "end")
     return (
-        intervals.join(tails, keys, "left")
-        .join(captures, "file_id")
+        join_skewed(intervals, extents, ["file_id"])
+        .join(tails, keys, "left")
         .select(
             "file_id",
             from_epoch_micros(opens).alias("interval_start"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import lookup, names_that_hold, parse_number
+from fleetlens.operators.rows import join_skewed
 from fleetlens.rules.advisor import OFF_WORDS, ON_WORDS, AdvisorRule
 
 # Options that differ between healthy servers or have no effect.
@@ -16,10 +17,8 @@ IGNORED_OPTIONS = ("date_format", "datetime_format", "time_format", "timestamp",
 
 def _meaning(value: str) -> Column:
     """Spell a value in the one way that all its equivalent spellings share."""
-    text = F.lower(value)
-    text = F.when(F.col("option_name") == "datadir", F.regexp_replace(text, r"/\z", "")).otherwise(
-        text
-    )
+    as_path = F.when(F.col("option_name") == "datadir", F.regexp_replace(value, r"/\z", ""))
+    text = F.lower(F.coalesce(as_path, value))
     in_order = F.array_join(F.sort_array(F.split(text, ",")), ",")
     return F.when(text.isin(*ON_WORDS), "1").when(text.isin(*OFF_WORDS), "0").otherwise(in_order)
 
@@ -31,7 +30,7 @@ def drift_from_baseline(settings: DataFrame, ignore: Sequence[str] = IGNORED_OPT
     """
     settings = settings.where(~F.col("option_name").isin(*ignore))
     baselines = settings.groupBy("cluster_name").agg(F.min("server").alias("baseline_server"))
-    placed = settings.join(baselines, "cluster_name")
+    placed = join_skewed(settings, baselines, ["cluster_name"])
     is_baseline = F.col("server") == F.col("baseline_server")
     actual = placed.where(~is_baseline).withColumnRenamed("option_value", "server_value")
     model = placed.where(is_baseline).select(

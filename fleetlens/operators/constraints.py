@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import or_default
+from fleetlens.operators.rows import join_skewed
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def unique(rows: DataFrame, *keys: str) -> Constraint:
     """No two rows share the keys; as in SQL, a key with a null is shared with none."""
-    return Constraint(rows, rows.join(repeated_keys(rows, keys), list(keys), "left_semi"))
+    return Constraint(rows, join_skewed(rows, repeated_keys(rows, keys), keys, "left_semi"))
 
 
 def check(rows: DataFrame, condition: Column) -> Constraint:
@@ -42,8 +43,8 @@ def not_null(rows: DataFrame, column: str) -> Constraint:
 
 def _unmatched(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
     # Adaptive execution splits only the left side of an anti join, so the right must not be hot.
-    values = other.select(F.col(other_column).alias("_value")).distinct()
-    return rows.join(values, F.col(column) == F.col("_value"), "left_anti")
+    values = other.select(F.col(other_column).alias(column)).distinct()
+    return join_skewed(rows, values, [column], "left_anti")
 
 
 def exists_in(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> Constraint:

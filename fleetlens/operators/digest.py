@@ -19,7 +19,8 @@ def with_query_class(events: DataFrame, text: str = "arg") -> DataFrame:
     """Keep the events that have a statement and add its ``fingerprint`` and ``query_id``."""
     return (
         events.where(F.col(text).isNotNull())
-        .withColumn("fingerprint", fingerprint(text))
+        # Known not to be null, or a later join would compute it once more just to test that.
+        .withColumn("fingerprint", or_default(fingerprint(text), ""))
         .withColumn("query_id", query_id("fingerprint"))
     )
 

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.rows import join_skewed
 from fleetlens.session import checkpoint
 
 
@@ -46,7 +47,9 @@ def resolve_roots(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
         if not (new and still_open):
             break
         moving = pointers.where(is_open)
-        needed = pointers.where(~is_open).join(moving.select(*scope), list(scope), "left_semi")
+        # A settled node that nothing points at now will never be pointed at again.
+        targets = moving.select(*scope, F.col("target").alias("node")).distinct()
+        needed = pointers.where(~is_open).join(targets, [*scope, "node"], "left_semi")
         pointers = checkpoint(needed.unionByName(_jump(moving, pointers, scope, len(settled))))
     return reduce(DataFrame.unionByName, settled).select(
         *scope, "node", F.col("target").alias("root"), "depth", "below_mark"
@@ -95,7 +98,7 @@ def distances_to_sinks(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         return below_sinks
 
     shortcuts = (
-        edges.join(forks, node, "left_semi")
+        join_skewed(edges, forks, node, "left_semi")
         .join(trees.withColumnRenamed("node", "parent"), [*scope, "parent"])
         .select(*node, "root", (F.col("depth") + 1).alias("depth"))
     )
@@ -153,7 +156,7 @@ def _least_neighbours(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move the lower end of each edge on to that end's own least neighbour."""
     onward = _least_neighbours(edges, scope).withColumnRenamed("node", "other")
-    return edges.join(onward, [*scope, "other"], "left").select(
+    return join_skewed(edges, onward, [*scope, "other"], "left").select(
         *scope, "node", F.coalesce("least", "other").alias("other")
     )
 
@@ -162,7 +165,7 @@ def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Tie each node and all its lower neighbours to the least of them."""
     upper = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return (
-        edges.join(_least_neighbours(edges, scope), [*scope, "node"])
+        join_skewed(edges, _least_neighbours(edges, scope), [*scope, "node"])
         .select(*scope, upper.alias("node"), F.col("least").alias("other"))
         .distinct()
     )

@@ -193,17 +193,22 @@ def index_roles(steps: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("accesses")).otherwise(0))
 
     is_chosen = F.array_contains("chosen", F.col("idx"))
+    had_no_choice = _is_subset(F.col("possible"), F.col("chosen"))
     counts = (
         steps.withColumn("idx", F.explode(F.array_union("chosen", "possible")))
         .groupBy(*TABLE_KEY, "idx")
         .agg(
             accesses(is_chosen).alias("times_chosen"),
             accesses(F.array_contains("possible", F.col("idx"))).alias("times_possible"),
-            accesses(is_chosen & _is_subset(F.col("possible"), F.col("chosen"))).alias("times_sole"),
+            accesses(is_chosen & had_no_choice).alias("times_sole"),
         )
     )
-    role = F.when(F.col("times_sole") > 0, "required").when(F.col("times_chosen") > 0, "replaceable")
-    return counts.withColumn("role", role.otherwise("never_chosen"))
+    role = (
+        F.when(F.col("times_sole") > 0, "required")
+        .when(F.col("times_chosen") > 0, "replaceable")
+        .otherwise("never_chosen")
+    )
+    return counts.withColumn("role", role)
 
 
 def unused_indexes(catalog: DataFrame, steps: DataFrame) -> DataFrame:

@@ -173,7 +173,9 @@ def sustained_alerts(
         is_near = F.col("_at") - F.lag("_at").over(window) <= micros(max_gap)
         return {"held_before": F.when(is_near, F.lag("holding").over(window))}
 
-    judged = samples.withColumns({"_at": epoch_micros("ts"), "holding": names_that_hold(conditions)})
+    judged = samples.withColumns(
+        {"_at": epoch_micros("ts"), "holding": names_that_hold(conditions)}
+    )
     holding = with_trailing(judged, SERIES, "_at", micros(max_gap), held_before).withColumn(
         "alert_name", F.explode("holding")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import bind, is_true
 from fleetlens.functions.sql_text import fingerprint
+from fleetlens.operators.rows import join_skewed
 from fleetlens.sources.text_files import TextFiles
 
 _OPENER = (
@@ -22,7 +23,7 @@ _HOST_OR_ADDRESS = (
 def with_erasure_flag(rows: DataFrame, subjects: DataFrame, key: str) -> DataFrame:
     """Add ``erased``, which tells whether the row's ``key`` is among the ``subjects``."""
     requested = subjects.select(key).distinct().withColumn("_requested", F.lit(True))
-    flagged = rows.join(requested, key, "left").select(*rows.columns, "_requested")
+    flagged = join_skewed(rows, requested, [key], "left").select(*rows.columns, "_requested")
     return flagged.withColumn("erased", is_true(F.col("_requested"))).drop("_requested")
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import floor_div
 from fleetlens.operators.ordered import Ordering, running_sum, with_running
+from fleetlens.operators.rows import broadcast_if_small
+from fleetlens.session import checkpoint
 
 MAX_SORTED_IN_ROW = 100_000
 
@@ -67,10 +69,11 @@ def exact_quantiles(
         F.col("value").isNotNull()
     )
     sizes = values.groupBy("group").agg(F.count("*").alias("n"))
-    large = sizes.where(F.col("n") > max_sorted_in_row)
+    large = checkpoint(sizes.where(F.col("n") > max_sorted_in_row))
     if large.isEmpty():
         found = _of_small_groups(values, quantiles)
     else:
+        large = broadcast_if_small(large)
         found = _of_small_groups(values.join(large, "group", "left_anti"), quantiles).unionByName(
             _of_large_groups(values.join(large, "group"), quantiles)
         )

@@ -69,7 +69,8 @@ def replay_log(table: DataFrame, log: DataFrame, keys: Sequence[str], position:
     Only the change with the greatest ``position`` counts per key, so repeats and order are moot.
     """
     needed = log.select(*dict.fromkeys([*table.columns, position, "is_delete"]))
-    return apply_changes(table, greatest_per_key(needed, keys, [position]), keys, F.col("is_delete"))
+    last_changes = greatest_per_key(needed, keys, [position])
+    return apply_changes(table, last_changes, keys, F.col("is_delete"))
 
 
 def _sql_literal(field: T.StructField) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import or_default
 from fleetlens.functions.times import micros_between
 from fleetlens.operators.graphs import resolve_roots
-from fleetlens.operators.rows import with_group_totals
+from fleetlens.operators.rows import join_skewed, with_group_totals
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def summarise_traces(spans: DataFrame) -> DataFrame:
 
 
 def span_depths(spans: DataFrame) -> DataFrame:
-    """Give each span that descends from a root that root, its depth and whether one above failed."""
+    """Give each span below a root that root, its depth and whether a span above it failed."""
     nodes = _once_per_span(spans, "parent_span_id", _failed()).toDF(
         "trace_id", "node", "parent", "marked"
     )
@@ -121,4 +121,4 @@ def with_sampling_reason(spans: DataFrame, policy: SamplingPolicy) -> DataFrame:
         .groupBy("trace_id")
         .agg(reason.alias("reason"))
     )
-    return spans.join(verdicts, "trace_id")
+    return join_skewed(spans, verdicts, ["trace_id"])

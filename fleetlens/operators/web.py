@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import or_default
 from fleetlens.operators.paging import first_rows
+from fleetlens.operators.rows import join_skewed
 
 # 2^14 registers keep the standard error under 1%.
 _SKETCH_BITS = 14
@@ -49,9 +50,8 @@ def search_funnel(log: DataFrame, by: Sequence[str] = ("keyword",)) -> DataFrame
 def conversions(log: DataFrame) -> DataFrame:
     """Count per keyword and series the pages that led to a product choice and the tabs viewed."""
     keys = ["keyword", "series_code"]
-    visits = (
-        _searches(log).where(F.col("series_code") != "").select(*keys, "session_id", "url").distinct()
-    )
+    in_series = _searches(log).where(F.col("series_code") != "")
+    visits = in_series.select(*keys, "session_id", "url").distinct()
     choices = _seen(log, "code_fix", F.col("referer_url").alias("url"), "referer_url")
     converting = (
         visits.join(choices, ["session_id", "url"], "left")
@@ -66,8 +66,7 @@ def conversions(log: DataFrame) -> DataFrame:
         .agg(F.count_distinct("tab_name").alias("tabs_viewed"))
     )
     return (
-        converting.join(viewed, keys, "left")
-        .join(search_funnel(log), "keyword")
+        join_skewed(converting.join(viewed, keys, "left"), search_funnel(log), ["keyword"])
         .fillna(0, ["tabs_viewed"])
         .select(*keys, "searches", "link_clicks", "converting_urls", "tabs_viewed")
     )
@@ -118,7 +117,7 @@ def estimate_visitors(log: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
 
     days = log.groupBy(F.col("access_ts").cast("date").alias("day")).agg(
-        F.count("*").alias("hits"), *[sketch(column).alias(name) for name, column in counted.items()]
+        F.count("*").alias("hits"), *[sketch(counted[name]).alias(name) for name in counted]
     )
     return (
         days.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))

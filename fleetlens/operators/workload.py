@@ -129,7 +129,8 @@ def load_by_route(events: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """Send each query down the first matching route and total the load per server and route."""
     matches = [F.when(F.col("arg").rlike(rf"(?id)\A(?:{r.pattern})"), r.rule_id) for r in routes]
     queries = events.where((F.col("cmd") == "Query") & F.col("arg").isNotNull())
-    routed = once_per_event(queries, "server", F.coalesce(*matches).alias("rule_id"), _finite_time())
+    first_match = F.coalesce(*matches).alias("rule_id")
+    routed = once_per_event(queries, "server", first_match, _finite_time())
     load = routed.groupBy("server", "rule_id").agg(
         F.count("*").alias("calls"), or_default(F.sum("query_time"), 0.0).alias("total_time")
     )

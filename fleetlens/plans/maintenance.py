@@ -11,6 +11,7 @@ from fleetlens.functions.columns import is_true, money
 from fleetlens.functions.times import TimeBound, in_time_range
 from fleetlens.operators import cleaning, sync
 from fleetlens.operators.constraints import repeated_keys
+from fleetlens.operators.rows import join_skewed
 from fleetlens.sinks.exports import dump_line
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sinks.tables import require_empty
@@ -110,9 +111,12 @@ def point_in_time_restore(
     messages = load_table(spark, data_dir, "order_messages")
     mistaken = messages.where(F.col("routing_key") == mistake).select("txn_id").distinct()
     due = _order_messages(spark, data_dir).where(in_time_range("ts", until=until))
-    changes, unusable = read_order_changes(due.join(mistaken, "txn_id", "left_anti"))
-    undone = due.join(mistaken, "txn_id", "left_semi").withColumn("reason", F.lit("mistaken"))
-    left_out = undone.unionByName(unusable.withColumn("reason", F.lit("unusable")))
+    changes, unusable = read_order_changes(join_skewed(due, mistaken, ["txn_id"], "left_anti"))
+    left_out = (
+        join_skewed(due, mistaken, ["txn_id"], "left_semi")
+        .withColumn("reason", F.lit("mistaken"))
+        .unionByName(unusable.withColumn("reason", F.lit("unusable")))
+    )
     output.table("left_out").publish(left_out.distinct())
 
     snapshot = load_table(spark, data_dir, "shop_orders")

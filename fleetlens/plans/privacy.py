@@ -12,7 +12,8 @@ from fleetlens.functions.columns import all_of
 from fleetlens.operators import privacy
 from fleetlens.operators.cleaning import update_where
 from fleetlens.session import checkpoint
-from fleetlens.sinks.exports import write_csv, write_lines_per_file
+from fleetlens.sinks.exports import write_csv
+from fleetlens.sinks.named_files import write_lines_per_file
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sinks.tables import require_empty
 from fleetlens.sources.flat_files import read_csv

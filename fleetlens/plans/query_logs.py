@@ -43,10 +43,11 @@ def slow_log_digest(
     events, rejected = read_slow_log(raw_files(spark, data_dir, "slow", raw_dir))
     classes = sampled_digest(with_query_class(events), ["file_id", "record_no"])
     identity = ("query_id", "fingerprint", "class_rank")
-    ranked = checkpoint(with_class_rank(classes).select(*identity, *classes.drop(*identity).columns))
+    metrics = classes.drop(*identity, "worst_sample").columns
+    ranked = checkpoint(with_class_rank(classes).select(*identity, *metrics, "worst_sample"))
     report = ranked.select(
         *identity,
-        F.struct(*ranked.drop(*identity, "worst_sample").columns).alias("metrics"),
+        F.struct(*metrics).alias("metrics"),
         F.expr("struct(worst_sample AS statement, max_time AS query_time)").alias("sample"),
     )
     output.table("report").publish_files(partial(write_json_lines, report.orderBy("class_rank")))

@@ -12,6 +12,7 @@ from fleetlens.functions.times import TimeBound, resolve_time, time_literal
 from fleetlens.operators import catalog, indexes
 from fleetlens.operators.digest import with_query_class
 from fleetlens.operators.lint import lint_statements, lint_workload
+from fleetlens.operators.rows import spread
 from fleetlens.rules.schema import column_upgrade_risks, table_upgrade_risks
 from fleetlens.rules.statements import DESIGN_RULES, QUERY_RULES
 from fleetlens.session import checkpoint
@@ -27,7 +28,7 @@ def _tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_indexes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find indexes that another index makes needless and store the statements that fix them."""
-    findings = indexes.redundant_indexes(_tables(spark, data_dir))
+    findings = indexes.redundant_indexes(spread(_tables(spark, data_dir), *indexes.TABLE_KEY))
     return JobOutput(spark, out_dir).table("fixes").publish(findings).drop("statement")
 
 

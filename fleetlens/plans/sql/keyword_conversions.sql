@@ -8,7 +8,8 @@ WITH hits AS (
     FROM hits GROUP BY keyword
 )
 SELECT h.keyword, h.series_code, searches, link_clicks,
-    count(DISTINCT choice.referer_url) AS converting_urls, count(DISTINCT tab.tab_name) AS tabs_viewed
+    count(DISTINCT choice.referer_url) AS converting_urls,
+    count(DISTINCT tab.tab_name) AS tabs_viewed
 FROM hits h
 JOIN keywords USING (keyword)
 LEFT JOIN web_log choice ON choice.log_type = 'code_fix' AND choice.session_id = h.session_id

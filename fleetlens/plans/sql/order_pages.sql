@@ -1,5 +1,6 @@
 -- Rows 41 to 80 of the open-order listing.
-SELECT if(place <= 60, 'offset', 'keyset') AS method, ((place - 1) % 20 + 1)::INTEGER AS row_on_page,
+SELECT if(place <= 60, 'offset', 'keyset') AS method,
+    ((place - 1) % 20 + 1)::INTEGER AS row_on_page,
     o_orderkey, o_orderdate, printf('ORD-%010d', o_orderkey) AS order_label,
     CASE WHEN o_totalprice >= 250000 THEN 'large' WHEN o_totalprice >= 50000 THEN 'medium'
          ELSE 'small' END AS size_band,

@@ -1,6 +1,7 @@
 -- The indexes of queried tables that no plan chose.
 WITH steps AS (
-    SELECT server, db, unnest(plan_rows, recursive := true) FROM (SELECT DISTINCT * FROM query_events)
+    SELECT server, db, unnest(plan_rows, recursive := true)
+    FROM (SELECT DISTINCT * FROM query_events)
 ), defined AS (
     SELECT DISTINCT server, db, tbl, unnest(index_defs).idx AS idx FROM table_catalog
 )

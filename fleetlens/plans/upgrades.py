@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import replay
+from fleetlens.operators.rows import spread
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sources.tables import load_table
 
@@ -20,7 +21,7 @@ def upgrade_regression_report(
 ) -> DataFrame:
     """Count per query shape the statements that fail, slow down or answer differently."""
     output = JobOutput(spark, out_dir)
-    runs = load_table(spark, data_dir, "replay_results")
+    runs = spread(load_table(spark, data_dir, "replay_results"), "statement_id")
     output.report(unpaired_statements=replay.unpaired_statements(runs).count())
     return output.table("report").publish(replay.regressions_by_class(replay.pair_runs(runs)))
 

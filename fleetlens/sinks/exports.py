@@ -28,12 +28,3 @@ def dump_line(schema: StructType) -> Column:
         text = format_seconds(field.name) if is_time else F.col(field.name).cast("string")
         cells.append(F.coalesce(F.regexp_replace(text, r"[\t\n\\]", r"\\$0"), F.lit(r"\N")))
     return F.concat_ws("\t", *cells)
-
-
-def write_lines_per_file(lines: DataFrame, text: str, folder: str) -> None:
-    """Write the ``text`` of each ``file_id`` to a subfolder of its own, in ``line_no`` order.
-
-    A long file is written by several tasks, in parts whose names sort in line order.
-    """
-    in_order = lines.orderBy("file_id", "line_no").select("file_id", text)
-    in_order.write.partitionBy("file_id").text(folder)

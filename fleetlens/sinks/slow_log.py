@@ -16,6 +16,7 @@ _LOOKS_LIKE_LOG = (
     r"(?md)\A(?:#|use |SET timestamp=)|^(?:# Time:|# User@Host:|Tcp port:|Time +Id)|started with:$"
 )
 _PLAIN_NAME = r"\A[^;\n]+\z"
+_RECORDS_PER_FILE = 20_000
 
 
 def _line(template: str, value: Column) -> Column:
@@ -65,7 +66,8 @@ def _record() -> Column:
 
 def write_slow_log(events: DataFrame, folder: str) -> None:
     """Write one record per event in time order, with its ``event_id`` as a header."""
-    events.orderBy("ts", "event_id").select(_record()).write.text(folder)
+    records = events.orderBy("ts", "event_id").select(_record())
+    records.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(folder)
 
 
 def read_exported_events(spark: SparkSession, folder: str) -> DataFrame:

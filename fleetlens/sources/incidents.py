@@ -59,9 +59,8 @@ def read_incidents(spark: SparkSession, folder: str) -> Parsed:
         .withColumn("users_affected", parse_digits("users_affected", "double"))
         .select(*fields[:-1], F.col("users_affected").isNull().alias("users_filled"), "summary")
     )
+    as_written = F.coalesce("malformed", F.to_csv(F.struct(*fields))).alias("record")
     return Parsed(
         accepted=fill_with_median(checkpoint(typed), "users_affected"),
-        rejected=records.where(~is_sound).select(
-            "file_id", "server", F.coalesce("malformed", F.to_csv(F.struct(*fields))).alias("record")
-        ),
+        rejected=records.where(~is_sound).select("file_id", "server", as_written),
     )

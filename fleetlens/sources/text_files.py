@@ -18,10 +18,14 @@ from fleetlens.functions.times import epoch_micros, from_epoch_micros
 from fleetlens.operators.ordered import Ordering, position, previous, running_sum, with_running
 from fleetlens.operators.rows import spread
 from fleetlens.session import checkpoint, scratch_folder
+from fleetlens.sinks.named_files import write_named_files
 from fleetlens.sources.tables import load_table
 
 FILE_COLUMNS = ("file_id", "cluster_name", "server", "collected_at")
-MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
+# Spark skips files of no bytes, so an empty file is stored as a lone line end.
+_EMPTY_FILE = "\n"
 
 RecordStart = Callable[[Column, Column], Column]
 
@@ -46,7 +50,7 @@ class TextFiles:
     ) -> TextFiles:
         """Read the files below ``folder``; see :func:`file_identity` for the layout."""
         size = F.col("_metadata.file_size")
-        body = F.when(F.col("value") == "\n", "").otherwise(F.col("value"))
+        body = F.when(F.col("value") == _EMPTY_FILE, "").otherwise(F.col("value"))
         bodies = (
             folder_reader(spark, name_glob)
             .text(folder, wholetext=True)
@@ -104,12 +108,9 @@ def record_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def _without_final_line_end(body: Column) -> Column:
-    return F.when(body.endswith("\n"), F.left(body, F.length(body) - 1)).otherwise(body)
-
-
 def _split_body(body: Column) -> Column:
-    return F.when(body != "", F.split(_without_final_line_end(body), "\n"))
+    unended = F.when(body.endswith("\n"), F.left(body, F.length(body) - 1)).otherwise(body)
+    return F.when(body != "", F.split(unended, "\n"))
 
 
 def _cut_records(lines: Column, starts: RecordStart) -> Column:
@@ -163,8 +164,8 @@ def folder_reader(spark: SparkSession, name_glob: str = "*") -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_glob)
 
 
-def file_label() -> Column:
-    """Spell :data:`FILE_COLUMNS` as one folder name that needs no further escaping."""
+def _file_label() -> Column:
+    """Spell :data:`FILE_COLUMNS` as one file name that needs no further escaping."""
 
     def escape(name: str) -> Column:
         return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
@@ -177,12 +178,12 @@ def file_label() -> Column:
 def file_identity() -> list[Column]:
     """Derive :data:`FILE_COLUMNS` from the path of the file being read.
 
-    Files written by this library lie in a folder named by :func:`file_label`. Any other file is
-    expected at ``<cluster>/<server>/<name>``: its id is a hash of those three, and it counts as
-    collected when it was last changed.
+    Files restored by :func:`unpack` have all four in their name. Any other file is expected at
+    ``<cluster>/<server>/<name>``: its id is a hash of those three, and it counts as collected
+    when it was last changed.
     """
     path = F.col("_metadata.file_path")
-    label = F.split(extract(path, r"/file=([^/]+)/[^/]+\z"), ",")
+    label = F.split(extract(path, r"/(-?\d+,[^/,]*,[^/,]*,-?\d+)\.txt\z"), ",")
     folders = F.split(F.substring_index(path, "/", -3), "/")
 
     def name(index: int) -> Column:
@@ -210,10 +211,12 @@ def collected(spark: SparkSession, data_dir: str, kind: str) -> TextFiles:
 def unpack(spark: SparkSession, data_dir: str, kind: str) -> str:
     """Restore the collected files of one kind to a new folder of text files and return it."""
     folder = scratch_folder(spark, kind)
-    files = collected(spark, data_dir, kind).bodies.select(
-        file_label().alias("file"), _without_final_line_end(F.col("body"))
-    )
-    files.write.partitionBy("file").text(folder)
+    files = collected(spark, data_dir, kind).bodies
+    # Subfolders keep any one listing short and let Spark list a large archive in parallel.
+    subfolder = F.pmod(F.xxhash64("file_id"), F.lit(spark.sparkContext.defaultParallelism))
+    name = F.format_string("%d/%s.txt", subfolder, _file_label())
+    text = F.when(F.col("body") == "", _EMPTY_FILE).otherwise(F.col("body"))
+    write_named_files(files.select(name.alias("name"), text.alias("text")), folder)
     return folder
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetlens.operators.rows import greatest_per_key
+from fleetlens.operators.rows import greatest_per_key, join_skewed
 from fleetlens.sinks.tables import VersionedTable
 
 BATCHES_PER_SNAPSHOT = 50
@@ -45,7 +45,7 @@ class KeyedTable:
         """Read the current rows, or only those that agree with a row of ``matching``."""
         rows = self.revisions()
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = join_skewed(rows, matching.distinct(), matching.columns, "left_semi")
         return self._current(rows).select(*self._schema.names).drop("_batch")
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:

@@ -39,9 +39,8 @@ def route(messages: DataFrame, bindings: Sequence[tuple[str, str]], max_failures
     that no queue wants, goes only to the dead-letter queue.
     """
     matches = [F.when(matches_topic("routing_key", pattern), queue) for queue, pattern in bindings]
-    queues = F.when(
-        or_default("failures", 0) < max_failures, F.array_distinct(F.array_compact(F.array(*matches)))
-    )
+    bound = F.array_distinct(F.array_compact(F.array(*matches)))
+    queues = F.when(or_default("failures", 0) < max_failures, bound)
     routed = messages.withColumn("queue_name", F.explode_outer(queues))
     return routed.withColumn("queue_name", or_default("queue_name", DEAD_LETTER_QUEUE))
 
@@ -75,9 +74,8 @@ def run_customer_totals(messages: DataFrame, output: JobOutput) -> DataFrame:
     first message that arrives after its retry corrects the sum.
     """
     keys = ["customer_id", "order_id"]
-    announced = (
-        new_orders(messages).dropna(subset=keys).select(*keys, "log_pos", money("total").alias("total"))
-    )
+    total = money("total").alias("total")
+    announced = new_orders(messages).dropna(subset=keys).select(*keys, "log_pos", total)
     orders = KeyedTable(output.table("orders"), announced.schema, keys, -F.col("log_pos"))
     totals = KeyedTable(output.table("totals"), _totals(announced).schema, ["customer_id"])
 

@@ -48,7 +48,8 @@ def run_tail_sampling(spans: DataFrame, policy: SamplingPolicy, output: JobOutpu
     """
     keys = ["trace_id", "span_id"]
     buffered = KeyedTable(output.table("buffered_spans"), spans.schema, keys)
-    kept = KeyedTable(output.table("kept_spans"), spans.withColumn("reason", F.lit("")).schema, keys)
+    with_reason = spans.withColumn("reason", F.lit("")).schema
+    kept = KeyedTable(output.table("kept_spans"), with_reason, keys)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         buffered.merge(batch, batch_id)

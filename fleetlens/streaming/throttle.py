@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from fleetlens.functions.columns import floor_div, is_true
 from fleetlens.functions.times import MINUTE, epoch_micros, micros, period_start, time_literal
+from fleetlens.operators.rows import join_skewed
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
 from fleetlens.streaming import quotas
@@ -71,7 +72,8 @@ class Throttle:
         if memory is not None and (earliest := batch.select(reopens).first().reopens):
             horizon = time_literal(earliest - timedelta(microseconds=memory))
             stored = stored.where(F.col(self.time) >= horizon)
-        history = stored.select("*", self._key()).join(batch.groupBy(self._key()).agg(reopens), "key")
+        touched = batch.groupBy(self._key()).agg(reopens)
+        history = join_skewed(stored.select("*", self._key()), touched, ["key"])
         is_settled = F.col(self.time) < F.col("reopens")
         seeds = (
             history.where(is_settled)
@@ -115,7 +117,8 @@ class Throttle:
             seeded = slices.withColumn("seed", F.lit(None).cast("array<bigint>"))
         else:
             seeded = slices.join(seeds, "key", "left")
-        schema = _plus(slices.select("_slice").schema, "_before array<long>, quota_state array<long>")
+        states = "_before array<bigint>, quota_state array<bigint>"
+        schema = _plus(slices.select("_slice").schema, states)
         return (
             seeded.repartition("key")
             .sortWithinPartitions("_slice")

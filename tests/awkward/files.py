@@ -66,7 +66,8 @@ DELIMITER /*!*/;
 # at 4
 #250309  2:30:00 server id 1  end_log_pos 35 \tStart: binlog v 4
 # at 35
-#250309  2:30:01 server id 1  end_log_pos 90 CRC32 0x1f \tQuery\tthread_id=4\texec_time=2\terror_code=0
+#250309  2:30:01 server id 1  end_log_pos 90 CRC32 0x1f \tQuery\t\
+thread_id=4\texec_time=2\terror_code=0
 use `my db`/*!*/;
 SET TIMESTAMP=1/*!*/;
 UPDATE t
@@ -298,7 +299,8 @@ INCIDENTS = "\r\n".join(
         "Resolved At,Users Affected,Summary",
         'I1,cart,SEV1,2025-03-09 02:30:00,2025-03-09T02:40:00Z,250309  2:35:00,,1741490000,10,"a, '
         '""b""\nc\\"',
-        "I2,cart,SEV1,250309 2:30:00,2025-02-30 00:00:00,soon,2025-03-09,250310 10:00:00,many, pad ",
+        "I2,cart,SEV1,250309 2:30:00,2025-02-30 00:00:00,soon,2025-03-09,250310 10:00:00,"
+        "many, pad ",
         'I2,cart,SEV1,250311 02:30:00,,,,,15,""',
         "I3,,SEV2,1741490000,,,,,-4,é😀",
         "I4,web,SEV2,1741490000,,,,,,",

@@ -238,7 +238,8 @@ def table_catalog():
 
     def index():
         name = pick([None, "PRIMARY", "PRIMARY", "_id_", *"abcdZ"])
-        return name, pick([None, "BTREE", "BTREE", "FULLTEXT"]), pick([None, True, False]), pick(lists)
+        kind = pick([None, "BTREE", "BTREE", "FULLTEXT"])
+        return name, kind, pick([None, True, False]), pick(lists)
 
     def foreign_key():
         return pick([None, *"fghI"]), pick(lists[4:6]), pick([None, "p", "p"]), pick(lists[3:6])
@@ -357,7 +358,7 @@ def order_messages():
         partition_no=[0, 1],
         message_id=[None, "", *[f"m{n}" for n in range(12)]],
         txn_id=[None, *range(30)],
-        ts=[*_after(0, 100, 299.999999, 300, 400, 600), datetime(2025, 3, 15), datetime(2025, 3, 25)],
+        ts=_after(0, 100, 299.999999, 300, 400, 600) + [datetime(2025, 3, d) for d in (15, 25)],
         routing_key=[None, "", *keys, *["orders.created"] * 8],
         order_id=[None, *[n**2 - 1500 for n in range(30)], *range(9000, 9020)],
         customer_id=[None, 1, 2],
@@ -398,6 +399,7 @@ def orders():
 
 
 def lineitem():
+    deadline = datetime(1996, 3, 31)
     rows = _rows(
         16,
         200,
@@ -406,6 +408,6 @@ def lineitem():
         l_partkey=[None, *[1] * 20, *range(5, 45)],
         l_linenumber=[None, 1, 2],
         l_extendedprice=_PRICES,
-        l_shipdate=[None, datetime(1996, 3, 31), datetime(1996, 3, 31, 0, 0, 1), datetime(2002, 1, 1)],
+        l_shipdate=[None, deadline, deadline + timedelta(seconds=1), datetime(2002, 1, 1)],
     )
     return _redelivered(rows)

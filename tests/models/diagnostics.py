@@ -65,7 +65,7 @@ def deadlock_log(data_dir):
                 continue
             words = thread[2].split()
             host, ip, user, *_ = ["", *words] if re.fullmatch(r"[\d.]+", words[0]) else words
-            figures = [_group(pattern, block) for pattern in (r"TRANSACTION (\d+)", r"ACTIVE (\d+)")]
+            figures = [_group(rf"{word} (\d+)", block) for word in ("TRANSACTION", "ACTIVE")]
             row = (
                 *[int(figure) if figure else None for figure in figures],
                 *(user, host, ip, *_lock(blocks, number)),
@@ -210,7 +210,7 @@ def stack_profile(data_dir):
             elif line.startswith("#"):
                 frames.append(_frame_name(line))
     for depth in (0, 2):
-        stacks = [(",".join(frames[: depth or None]), server) for server, frames in threads if frames]
+        stacks = [(",".join(names[: depth or None]), server) for server, names in threads if names]
         for text, same in grouped(stacks, lambda stack: stack[0]).items():
             yield depth, text, len(same), len(set(same))
 
@@ -250,11 +250,12 @@ def file_io_profile(data_dir):
 
 
 def app_log_search(data_dir):
-    fields = {"timestamp": str, "service": str, "message": str, "error": str, "duration_ms": int}
+    kinds = {"timestamp": str, "service": str, "message": str, "error": str, "duration_ms": int}
     for file, lines in files_of(data_dir, "app"):
         for number, line in enumerate(lines, start=1):
             entry = json_object(line) or {}
-            stamp, *rest = [entry[n] if type(entry.get(n)) is t else None for n, t in fields.items()]
+            typed = {name: value for name, value in entry.items() if type(value) is kinds.get(name)}
+            stamp, *rest = map(typed.get, kinds)
             words = {word.lower() for word in re.findall("[A-Za-z0-9]+", rest[1] or "")}
             is_match = words & {"timeout", "deadlock"} and "retry" not in words
             if entry.get("level") == "ERROR" and is_match:

@@ -14,7 +14,7 @@ from tests.support import distinct_rows, grouped
 
 
 def _strength(index, indexes):
-    keys = [set(other["cols"]) for other in indexes if other["is_unique"] or other["idx"] == "PRIMARY"]
+    keys = [set(key["cols"]) for key in indexes if key["is_unique"] or key["idx"] == "PRIMARY"]
     if index["idx"] == "PRIMARY":
         return 2
     return int(bool(index["is_unique"]) and not any(key < set(index["cols"]) for key in keys))
@@ -95,7 +95,8 @@ def _comparable(name, value):
     value = value.lower()
     if name == "long_query_time" and re.fullmatch(r"[0-9]*\.?[0-9]+", value):
         return float(value)
-    value = {"on": "1", "yes": "1", "true": "1", "off": "0", "no": "0", "false": "0"}.get(value, value)
+    switches = {"on": "1", "yes": "1", "true": "1", "off": "0", "no": "0", "false": "0"}
+    value = switches.get(value, value)
     return sorted((value.removesuffix("/") if name == "datadir" else value).split(","))
 
 
@@ -107,7 +108,8 @@ def config_drift(data_dir):
         model = settings[cluster, baseline]
         for name in (own.keys() | model.keys()) - ignored:
             finding = "missing" if name not in own else "extra" if name not in model else "differs"
-            if finding != "differs" or _comparable(name, own[name]) != _comparable(name, model[name]):
+            in_both = finding == "differs"
+            if not in_both or _comparable(name, own[name]) != _comparable(name, model[name]):
                 yield server, name, cluster, baseline, finding, model.get(name), own.get(name)
 
 

@@ -133,7 +133,8 @@ def _binlog_event(offset, header, *body):
     if not (ts and match and arg):
         return None
     details = dict(re.findall(r"(\w+) ?= ?(\d+)", header))
-    numbers = [_number(int, details.get(n)) for n in ("thread_id", "exec_time", "error_code", "Xid")]
+    names = ("thread_id", "exec_time", "error_code", "Xid")
+    numbers = [_number(int, details.get(name)) for name in names]
     return int(offset[5:]), ts, int(match[1]), int(match[2]), match[3], *numbers, db, arg
 
 
@@ -161,7 +162,8 @@ def _continues(last, row):
 
 
 def queries_from_polls(data_dir):
-    for server, rows in grouped(distinct_rows(data_dir, "session_polls"), lambda r: r.server).items():
+    polls = distinct_rows(data_dir, "session_polls")
+    for server, rows in grouped(polls, lambda row: row.server).items():
         running = {}
         for now, poll in sorted(grouped(rows, lambda row: row.poll_ts).items()):
             busy = {row.conn_id: row for row in poll if row.info}

@@ -57,7 +57,7 @@ def replica_lag_alerts(data_dir):
     for key, points in _series(data_dir, "replica_lag_seconds").items():
         verdicts = {
             "lag_high": [lag > 30 for _, lag in points],
-            "lag_growing": [lag > 60 and _is_growing(points, ts, 10 * MINUTE) for ts, lag in points],
+            "lag_growing": [lag > 60 and _is_growing(points, t, 10 * MINUTE) for t, lag in points],
         }
         for name, holds in verdicts.items():
             periods = [[]]

@@ -30,7 +30,8 @@ def started_runs(request, spark, locate):
         result = JOBS[job](spark, locate(dataset))
         return result.columns, result.collect()
 
-    selected = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if "started_runs" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=4) as pool:
         keys = dict.fromkeys((params["job"], params["dataset"]) for params in selected)
         yield {key: pool.submit(run, *key) for key in keys}
@@ -109,7 +110,7 @@ def test_protect_columns_hides_and_restores_every_email(data_dir, rows):
 def test_daily_visitors_approx_is_within_five_percent(data_dir, rows):
     hits = distinct_rows(data_dir, "web_log")
     periods = grouped(hits, lambda hit: str(hit.access_ts.date())) | grouped(hits, lambda _: "all")
-    assert sorted(row[:2] for row in rows) == sorted((day, len(own)) for day, own in periods.items())
+    assert sorted(row[:2] for row in rows) == sorted((day, len(periods[day])) for day in periods)
     for row in rows:
         for estimate, column in ((row.sessions, "session_id"), (row.addresses, "ip")):
             exact = len({getattr(hit, column) for hit in periods[row.period]} - {None})
@@ -132,8 +133,9 @@ def test_order_sample_is_spread_out_and_its_run_is_unbroken(data_dir, rows):
 
 @of_jobs("span_latency_approx")
 def test_span_latency_approx_is_within_half_a_percent_of_rank(data_dir, rows):
-    spans = [s for s in distinct_rows(data_dir, "trace_spans") if s.end_ts and s.end_ts >= s.start_ts]
-    operations = grouped(spans, lambda span: (span.service, span.span_name))
+    spans = distinct_rows(data_dir, "trace_spans")
+    finished = [span for span in spans if span.end_ts and span.end_ts >= span.start_ts]
+    operations = grouped(finished, lambda span: (span.service, span.span_name))
     assert sorted(row[:2] for row in rows) == sorted(key for key in operations if None not in key)
     for row in rows:
         times = sorted(micros(span.end_ts) - micros(span.start_ts) for span in operations[row[:2]])
