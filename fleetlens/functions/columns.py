@@ -75,14 +75,6 @@ def floor_div(value: Column | str, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
-def money(amount: Column | str) -> Column:
-    """Convert an amount to exact cents, half up, so sums do not depend on row order.
-
-    NaN and the infinities become null.
-    """
-    return as_column(amount).try_cast("decimal(28,2)")
-
-
 def strip(text: Column | str) -> Column:
     """Remove all kinds of ASCII white space from both ends; ``trim`` removes only spaces."""
     return F.btrim(text, F.lit(" \t\n\r\f\v"))

@@ -12,17 +12,13 @@ from fleetlens.functions.columns import is_finite, is_true, or_default, ratio_or
 from fleetlens.functions.sql_text import fingerprint, query_id
 from fleetlens.functions.times import seconds_between
 from fleetlens.operators.ordered import Ordering, position, running_sum, with_running
-from fleetlens.operators.rows import share_of_total, with_group_totals
+from fleetlens.operators.rows import share_of_total, with_computed, with_group_totals
 
 
 def with_query_class(events: DataFrame, text: str = "arg") -> DataFrame:
     """Keep the events that have a statement and add its ``fingerprint`` and ``query_id``."""
-    return (
-        events.where(F.col(text).isNotNull())
-        # Known not to be null, or a later join would compute it once more just to test that.
-        .withColumn("fingerprint", or_default(fingerprint(text), ""))
-        .withColumn("query_id", query_id("fingerprint"))
-    )
+    shaped = with_computed(events.where(F.col(text).isNotNull()), fingerprint=fingerprint(text))
+    return shaped.withColumn("query_id", query_id("fingerprint"))
 
 
 def timed(events: DataFrame) -> DataFrame:
@@ -134,10 +130,7 @@ def profile(
     ``reason`` is ``top`` for up to ``top_count`` classes, until they cover ``top_share`` of all
     time; ``outlier`` for other classes that are both frequent and slow; otherwise ``misc``.
     """
-    digest = with_latency_statistics(latency_digest(events, ["fingerprint"]))
-    classes, ordering = _costliest_first().pin(
-        digest.select("fingerprint", "calls", "total_time", "p95_time", "stddev_time")
-    )
+    classes, ordering = _costliest_first().pin(latency_digest(events, ["fingerprint"]))
     ranked = with_running(
         classes.withColumn("time_share", share_of_total(classes, "total_time")),
         ordering,
@@ -148,7 +141,7 @@ def profile(
     is_top = (F.col("class_rank") <= top_count) & (share_before < top_share)
     is_outlier = (F.col("calls") >= outlier_calls) & (F.col("p95_time") >= outlier_p95)
     time_per_call = F.col("total_time") / F.col("calls")
-    return ranked.select(
+    return with_latency_statistics(ranked).select(
         query_id("fingerprint").alias("query_id"),
         "fingerprint",
         "class_rank",

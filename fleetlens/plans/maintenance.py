@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import is_true, money
+from fleetlens.functions.columns import is_true
+from fleetlens.functions.money import money
 from fleetlens.functions.times import TimeBound, in_time_range
 from fleetlens.operators import cleaning, sync
 from fleetlens.operators.constraints import repeated_keys

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import money, or_default
+from fleetlens.functions.columns import or_default
+from fleetlens.functions.money import money
 from fleetlens.operators.rows import greatest_per_key
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sources.order_changes import read_order_changes

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from fleetlens import filesystem
 from fleetlens.session import build_session
 from fleetlens.sources.tables import SCHEMAS
 from tests import awkward
@@ -39,6 +40,50 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def crash_before_publishing(monkeypatch):
+    """A function that makes the next attempt to publish a matching path fail, once."""
+    create_file = filesystem.create_file
+
+    def arm(path_part):
+        def crash(spark, path, text=""):
+            if path_part in path and path.endswith("_PUBLISHED"):
+                monkeypatch.setattr(filesystem, "create_file", create_file)
+                raise OSError("simulated crash")
+            create_file(spark, path, text)
+
+        monkeypatch.setattr(filesystem, "create_file", crash)
+        return pytest.raises(Exception, match="simulated crash")
+
+    return arm
+
+
+@pytest.fixture(scope="session")
+def evaluate(spark):
+    """A function that applies a column expression to each of some values."""
+
+    def apply(expression, values, data_type="string"):
+        rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+        return [row[0] for row in rows.select(expression(rows["value"])).collect()]
+
+    return apply
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return awkward.build(tmp_path_factory.mktemp("awkward"))
