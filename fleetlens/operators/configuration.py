@@ -8,13 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import lookup, names_that_hold, parse_number
-from fleetlens.operators.rows import join_skewed
+from fleetlens.operators.rows import with_group_totals
 from fleetlens.rules.advisor import OFF_WORDS, ON_WORDS, AdvisorRule
 
 # Options that differ between healthy servers or have no effect.
 IGNORED_OPTIONS = ("date_format", "datetime_format", "time_format", "timestamp", "ft_stopword_file")
 
 
+def _per_server(settings: DataFrame, *extra: str) -> DataFrame:
+    """Gather each server's options, at most one file's worth, into the map ``settings``."""
+    entries = F.collect_list(F.struct("option_name", "option_value"))
+    return settings.groupBy("server", *extra).agg(F.map_from_entries(entries).alias("settings"))
+
+
 def _meaning(value: str) -> Column:
     """Spell a value in the one way that all its equivalent spellings share."""
     as_path = F.when(F.col("option_name") == "datadir", F.regexp_replace(value, r"/\z", ""))
@@ -28,17 +34,20 @@ def drift_from_baseline(settings: DataFrame, ignore: Sequence[str] = IGNORED_OPT
 
     ``finding`` is ``differs``, ``missing`` (only the baseline sets it) or ``extra``.
     """
-    settings = settings.where(~F.col("option_name").isin(*ignore))
-    baselines = settings.groupBy("cluster_name").agg(F.min("server").alias("baseline_server"))
-    placed = join_skewed(settings, baselines, ["cluster_name"])
-    is_baseline = F.col("server") == F.col("baseline_server")
-    actual = placed.where(~is_baseline).withColumnRenamed("option_value", "server_value")
-    model = placed.where(is_baseline).select(
-        "cluster_name", "option_name", F.col("option_value").alias("baseline_value")
+    servers = with_group_totals(
+        _per_server(settings.where(~F.col("option_name").isin(*ignore)), "cluster_name"),
+        ["cluster_name"],
+        baseline_server=F.min("server"),
+        baseline=F.min_by("settings", "server"),
+    )
+    values = F.map_zip_with(
+        "baseline",
+        "settings",
+        lambda _, model, own: F.struct(model.alias("baseline_value"), own.alias("server_value")),
     )
-    servers = actual.select("server", "cluster_name", "baseline_server").distinct()
     keys = ["server", "option_name", "cluster_name", "baseline_server"]
-    compared = servers.join(model, "cluster_name").join(actual, keys, "full")
+    options = servers.select("*", F.explode(values).alias("option_name", "values"))
+    compared = options.select(*keys, "values.*")
 
     same_number = F.when(
         F.col("option_name") == "long_query_time",
@@ -57,11 +66,9 @@ def drift_from_baseline(settings: DataFrame, ignore: Sequence[str] = IGNORED_OPT
 
 def advise(settings: DataFrame, rules: Sequence[AdvisorRule]) -> DataFrame:
     """Give one row per server and rule that fires, with the value of the rule's option."""
-    entries = F.collect_list(F.struct("option_name", "option_value"))
     fired = names_that_hold({rule.name: rule.fires for rule in rules})
     return (
-        settings.groupBy("server")
-        .agg(F.map_from_entries(entries).alias("settings"))
+        _per_server(settings)
         .withColumn("rule_name", F.explode(fired))
         .select(
             "server",

@@ -65,38 +65,35 @@ def exact_quantiles(
     Groups are counted first. Those of at most ``max_sorted_in_row`` values are sorted as one
     array; larger ones are reduced to counts per value and ranked across many tasks.
     """
-    values = rows.select(F.struct(*keys).alias("group"), F.col(value).alias("value")).where(
-        F.col("value").isNotNull()
-    )
-    sizes = values.groupBy("group").agg(F.count("*").alias("n"))
-    large = checkpoint(sizes.where(F.col("n") > max_sorted_in_row))
+    values = rows.select(*keys, F.col(value).alias("_value")).dropna(subset=["_value"])
+    group = F.struct(*keys).alias("_group")
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("n"))
+    large = checkpoint(sizes.where(F.col("n") > max_sorted_in_row).select(group, "n"))
     if large.isEmpty():
-        found = _of_small_groups(values, quantiles)
-    else:
-        large = broadcast_if_small(large)
-        found = _of_small_groups(values.join(large, "group", "left_anti"), quantiles).unionByName(
-            _of_large_groups(values.join(large, "group"), quantiles)
-        )
-    return found.select("group.*", "n", *quantiles)
+        return _of_small_groups(values, keys, quantiles)
+    grouped, large = values.select("*", group), broadcast_if_small(large)
+    of_small = _of_small_groups(grouped.join(large, "_group", "left_anti"), keys, quantiles)
+    return of_small.unionByName(_of_large_groups(grouped.join(large, "_group"), keys, quantiles))
 
 
-def _of_small_groups(values: DataFrame, quantiles: dict[str, Quantile]) -> DataFrame:
-    def value_at(index: Column) -> Column:
-        return F.get("ascending", index.cast("int"))
+def _picks(quantiles: dict[str, Quantile], value_at: Callable[[Column], Column]) -> list[Column]:
+    return [quantiles[name].evaluate(F.col("n"), value_at).alias(name) for name in quantiles]
 
-    groups = values.groupBy("group").agg(
-        F.count("*").alias("n"), F.sort_array(F.collect_list("value")).alias("ascending")
-    )
-    picks = {name: quantile.evaluate(F.col("n"), value_at) for name, quantile in quantiles.items()}
-    return groups.withColumns(picks).drop("ascending")
 
+def _of_small_groups(
+    values: DataFrame, keys: Sequence[str], quantiles: dict[str, Quantile]
+) -> DataFrame:
+    groups = values.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.sort_array(F.collect_list("_value")).alias("_ascending")
+    )
+    picks = _picks(quantiles, lambda index: F.get("_ascending", index.cast("int")))
+    return groups.where(F.col("n") > 0).select(*keys, "n", *picks)
 
-def _of_large_groups(values: DataFrame, quantiles: dict[str, Quantile]) -> DataFrame:
-    def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("at_most") > index, F.col("value")))
 
-    counts = values.groupBy("group", "n", "value").count()
-    ranked = with_running(counts, Ordering(["group"], ["value"]), at_most=running_sum("count"))
-    return ranked.groupBy("group", "n").agg(
-        *[q.evaluate(F.col("n"), value_at).alias(name) for name, q in quantiles.items()]
-    )
+def _of_large_groups(
+    values: DataFrame, keys: Sequence[str], quantiles: dict[str, Quantile]
+) -> DataFrame:
+    counts = values.groupBy(*keys, "n", "_value").count()
+    ranked = with_running(counts, Ordering(keys, ["_value"]), _at_most=running_sum("count"))
+    picks = _picks(quantiles, lambda i: F.min(F.when(F.col("_at_most") > i, F.col("_value"))))
+    return ranked.groupBy(*keys, "n").agg(*picks)

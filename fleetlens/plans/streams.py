@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import MICROS_PER_SECOND, MINUTE, micros
 from fleetlens.operators.traces import SamplingPolicy
 from fleetlens.sinks.output import JobOutput
+from fleetlens.sources.tables import load_table
 from fleetlens.streaming import messages, quotas, telemetry
 from fleetlens.streaming.runner import (
     drop_redeliveries,
@@ -26,6 +27,13 @@ from fleetlens.streaming.throttle import Throttle
 
 BATCHES = 3
 ORDER_BINDINGS = (("payments", "orders.#"), ("shipping", "orders.paid"), ("all-events", "#"))
+CLIENT_QUOTAS: dict[str, quotas.Quota] = {
+    "fixed_window": quotas.FixedWindow(limit=5, window=micros(MINUTE)),
+    "sliding_log": quotas.SlidingLog(limit=5, window=micros(MINUTE)),
+    "sliding_counter": quotas.SlidingCounter(limit=5, window=micros(MINUTE)),
+    "token_bucket": quotas.TokenBucket(capacity=10, refill=MICROS_PER_SECOND),
+    "leaky_bucket": quotas.LeakyBucket(capacity=5, leak=MICROS_PER_SECOND),
+}
 
 
 def _messages(data_dir: str, output: JobOutput, batches: int) -> DataFrame:
@@ -150,49 +158,60 @@ def stream_dedupe_messages(
     return decided.where("allowed").select("log_pos", "message_id", "ts", "routing_key", "order_id")
 
 
-def _throttle_clients(
-    quota: quotas.Quota, data_dir: str, output: JobOutput, batches: int
-) -> DataFrame:
+def _client_hits(log: DataFrame) -> DataFrame:
+    return log.where(F.col("ip").isNotNull()).select("hit_id", "ip", "access_ts")
+
+
+def _client_throttle(quota: str) -> Throttle:
+    return Throttle(CLIENT_QUOTAS[quota], ["ip"], "access_ts", "hit_id")
+
+
+def _throttle_clients(quota: str, data_dir: str, output: JobOutput, batches: int) -> DataFrame:
     log = table_stream(data_dir, "web_log", "hit_id", output, batches)
-    hits = log.where(F.col("ip").isNotNull()).select("hit_id", "ip", "access_ts")
-    return Throttle(quota, ["ip"], "access_ts", "hit_id").run(hits, output)
+    return _client_throttle(quota).run(_client_hits(log), output)
 
 
 def throttle_fixed_window(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Limit each client address to five hits per clock minute."""
-    quota = quotas.FixedWindow(limit=5, window=micros(MINUTE))
-    return _throttle_clients(quota, data_dir, JobOutput(spark, out_dir), batches)
+    return _throttle_clients("fixed_window", data_dir, JobOutput(spark, out_dir), batches)
 
 
 def throttle_sliding_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Limit each client address to five admitted hits in any sixty seconds."""
-    quota = quotas.SlidingLog(limit=5, window=micros(MINUTE))
-    return _throttle_clients(quota, data_dir, JobOutput(spark, out_dir), batches)
+    return _throttle_clients("sliding_log", data_dir, JobOutput(spark, out_dir), batches)
 
 
 def throttle_sliding_counter(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Limit each client address to five hits by a weighted count of this minute and the last."""
-    quota = quotas.SlidingCounter(limit=5, window=micros(MINUTE))
-    return _throttle_clients(quota, data_dir, JobOutput(spark, out_dir), batches)
+    return _throttle_clients("sliding_counter", data_dir, JobOutput(spark, out_dir), batches)
 
 
 def throttle_token_bucket(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Limit each client address to one hit per second, with bursts of up to ten."""
-    quota = quotas.TokenBucket(capacity=10, refill=MICROS_PER_SECOND)
-    return _throttle_clients(quota, data_dir, JobOutput(spark, out_dir), batches)
+    return _throttle_clients("token_bucket", data_dir, JobOutput(spark, out_dir), batches)
 
 
 def throttle_leaky_bucket(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Limit each client address by a bucket of five hits that drains one per second."""
-    quota = quotas.LeakyBucket(capacity=5, leak=MICROS_PER_SECOND)
-    return _throttle_clients(quota, data_dir, JobOutput(spark, out_dir), batches)
+    return _throttle_clients("leaky_bucket", data_dir, JobOutput(spark, out_dir), batches)
+
+
+def throttle_impact(spark: SparkSession, data_dir: str, quota: str = "token_bucket") -> DataFrame:
+    """Try one of the client quotas on the whole log in one batch, to see whom it would deny."""
+    decided = _client_throttle(quota).decide(_client_hits(load_table(spark, data_dir, "web_log")))
+    denied_at = F.when(~F.col("allowed"), F.col("access_ts"))
+    return decided.groupBy("ip").agg(
+        F.count("*").alias("hits"),
+        F.count(denied_at).alias("denied"),
+        F.min(denied_at).alias("first_denied_at"),
+    )

@@ -37,6 +37,12 @@ def keyword_funnel(
     return funnel
 
 
+def keyword_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the funnel down by session, to tell one persistent searcher from broad demand."""
+    in_sessions = _log(spark, data_dir).dropna(subset=["session_id"])
+    return web.search_funnel(in_sessions, ["keyword", "session_id"]).drop("sessions")
+
+
 def keyword_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per keyword and product series how searches led to viewed tabs and chosen products."""
     return web.conversions(_log(spark, data_dir))

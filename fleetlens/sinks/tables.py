@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from fleetlens import filesystem
 
 _MARKER = "_PUBLISHED"
+_VERSION_FOLDER = re.compile(r"v(\d+)-\w+")
 
 
 class VerificationError(RuntimeError):
@@ -59,25 +61,28 @@ class VersionedTable:
         self.spark = spark
         self.path = path
 
-    def versions(self) -> dict[int, str]:
-        """Map each published version number to its folder, oldest first."""
-        found = {}
-        for name in filesystem.list_names(self.spark, self.path):
-            match = re.fullmatch(r"v(\d+)-\w+", name)
-            if match and filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                found[int(match[1])] = f"{self.path}/{name}"
-        return dict(sorted(found.items()))
+    def newest_first(self) -> Iterator[tuple[int, str]]:
+        """Give the number and folder of each published version, looking only as far as asked."""
+        names = filesystem.list_names(self.spark, self.path)
+        matches = filter(None, map(_VERSION_FOLDER.fullmatch, names))
+        for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
+            if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
+                yield number, f"{self.path}/{name}"
+
+    def versions(self, since: int = 0) -> dict[int, str]:
+        """Map the published version numbers from ``since`` on to their folders, newest first."""
+        return dict(takewhile(lambda version: version[0] >= since, self.newest_first()))
 
     def next_version(self) -> int:
         """Give the number that follows the current version, starting at 1."""
-        return max(self.versions(), default=0) + 1
+        return next((number for number, _ in self.newest_first()), 0) + 1
 
     def folder(self, version: int | None = None) -> str:
         """Give the folder of a version, by default the current one."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.path} has no published version")
-        return versions[max(versions) if version is None else version]
+        for number, folder in self.newest_first():
+            if version in (None, number):
+                return folder
+        raise FileNotFoundError(f"{self.path} has no such published version")
 
     def publish_files(self, write: Callable[[str], None], version: int | None = None) -> str:
         """Let ``write`` fill a new folder, publish it and return it.
@@ -85,11 +90,10 @@ class VersionedTable:
         If ``version`` is given and already published nothing is written, which lets a restarted
         job skip the steps it has finished.
         """
-        published = self.versions()
         if version is None:
-            version = max(published, default=0) + 1
-        if version in published:
-            return published[version]
+            version = self.next_version()
+        elif folder := self.versions(since=version).get(version):
+            return folder
         folder = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         write(folder)
         filesystem.create_file(self.spark, f"{folder}/{_MARKER}")
@@ -129,7 +133,7 @@ class VersionedTable:
         """
         seen: set[str] = set()
         parts = [self._scan([], schema)]
-        for folder in reversed(self.versions().values()):
+        for folder in self.versions().values():
             fresh = {name for name in filesystem.list_names(self.spark, folder) if "=" in name}
             fresh -= seen
             seen |= fresh

@@ -7,15 +7,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import extract, is_true, parse_digits, parse_number
+from fleetlens.functions.columns import extract, is_true, parse_number
 from fleetlens.functions.times import parse_epoch, parse_log_time, period_start
 from fleetlens.operators.rows import Parsed, with_computed
 from fleetlens.sources.text_files import TextFiles
 
-_BANNER = r".*started with:|Tcp port:.*|Time +Id +Command.*"
+_BANNER = r".*+(?<=started with:)|Tcp port:.*|Time +Id +Command.*"
 _ADMIN = "# administrator command:"
 _HEADERS = rf"\A(?:(?!{_ADMIN})(?:#|use |SET timestamp=)[^\n]*+\n?+)*+"
-_METRIC_LINE = r"(?md)^#(?! Time:| User@Host:).*"
+_METRIC_LINE = r"(?d)\n#(?! Time:| User@Host:).*"
 _ATTRIBUTE = (
     r"\b(?!(?:Query_time|Lock_time|Rows_sent|Rows_examined|Thread_id):)"
     r"(\w+): +(?!\w+:(?!\S))(\S+)"
@@ -28,15 +28,19 @@ def _starts_record(line: Column, above: Column) -> Column:
 
 
 def _header(pattern: str) -> Column:
-    return extract("headers", f"(?md){pattern}")
+    return extract("headers", f"(?d){pattern}")
 
 
 def _metric(name: str) -> Column:
     return _header(rf" {name}: +(\S+)")
 
 
+def _count(name: str) -> Column:
+    return _metric(name).try_cast("bigint")
+
+
 def _attributes() -> Column:
-    lines = F.array_join(F.regexp_extract_all("headers", F.lit(_METRIC_LINE), 0), "\n")
+    lines = F.array_join(F.regexp_extract_all("headers", F.lit(_METRIC_LINE), 0), "")
     return F.transform(
         F.regexp_extract_all(lines, F.lit(_ATTRIBUTE), 0),
         lambda pair: F.struct(
@@ -47,24 +51,22 @@ def _attributes() -> Column:
 
 
 def _events(records: DataFrame) -> DataFrame:
-    logged_at = period_start(parse_log_time(_header("^# Time: *(.*)")), timedelta(seconds=1))
+    logged_at = period_start(parse_log_time(_header(r"\n# Time: *(.*)")), timedelta(seconds=1))
     return records.select(
         "file_id",
         "record_no",
         "server",
-        F.coalesce(logged_at, parse_epoch(_header(r"^SET timestamp=(\d+)"))).alias("ts"),
+        F.coalesce(logged_at, parse_epoch(_header(r"\nSET timestamp=(\d+)"))).alias("ts"),
         F.when(F.col("statement").startswith(_ADMIN), "Admin").otherwise("Query").alias("cmd"),
         F.regexp_replace("statement", r"\A# |;\s*\z", "").alias("arg"),
-        _header(r"^# User@Host: *+([^\[\n]*)\[").alias("user_name"),
-        _header(r"^# User@Host:.*?\] *@ *+\[?([^\s\[\]]*)").alias("host"),
-        _header(r"^use ([^;\n]*)").alias("db"),
-        F.coalesce(*[parse_digits(_metric(name)) for name in ("Id", "Thread_id")]).alias(
-            "thread_id"
-        ),
+        _header(r"\n# User@Host: *+([^\[\n]*)\[").alias("user_name"),
+        _header(r"\n# User@Host:.*?\] *@ *+\[?([^\s\[\]]*)").alias("host"),
+        _header(r"\nuse ([^;\n]*)").alias("db"),
+        F.coalesce(_count("Id"), _count("Thread_id")).alias("thread_id"),
         "query_time",
         parse_number(_metric("Lock_time")).alias("lock_time"),
-        _metric("Rows_sent").try_cast("bigint").alias("rows_sent"),
-        _metric("Rows_examined").try_cast("bigint").alias("rows_examined"),
+        _count("Rows_sent").alias("rows_sent"),
+        _count("Rows_examined").alias("rows_examined"),
         _attributes().alias("attrs"),
     )
 
@@ -75,10 +77,12 @@ def read_slow_log(files: TextFiles) -> Parsed:
     A record is rejected if its statement is cut off or it has no numeric ``Query_time``.
     """
     records = files.without_lines(_BANNER).records(_starts_record).where(F.col("record_no") > 0)
-    records = with_computed(records, headers=F.regexp_extract("record", _HEADERS, 0))
+    # With a line end before every header, each can be found by a fast search for literal text.
+    headers = F.concat(F.lit("\n"), F.regexp_extract("record", _HEADERS, 0))
+    records = with_computed(records, headers=headers)
     records = with_computed(
         records,
-        statement=F.substr("record", F.length("headers") + 1),
+        statement=F.substr("record", F.length("headers")),
         query_time=parse_number(_metric("Query_time")),
     )
     reason = F.when(~F.col("statement").rlike(r";\s*\z"), "unterminated statement").when(

@@ -36,9 +36,11 @@ class KeyedTable:
 
     def revisions(self) -> DataFrame:
         """Read the stored rows with their ``_batch``, including those since replaced."""
-        published = self._versions.versions()
-        snapshot = max(published, default=0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-        folders = [folder for number, folder in published.items() if number >= snapshot]
+        folders = []
+        for number, folder in self._versions.newest_first():
+            folders.append(folder)
+            if number % BATCHES_PER_SNAPSHOT == 0:
+                break
         return self._versions.spark.read.schema(self._schema).parquet(*folders)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -52,7 +54,7 @@ class KeyedTable:
         """Store one batch's rows."""
         stamped = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         rows = stamped.select(*self._schema.names)
-        if batch_id in self._versions.versions():
+        if batch_id in self._versions.versions(since=batch_id):
             # A stateful stream saves a batch's state only when all its rows have been consumed.
             rows.write.format("noop").mode("append").save()
             return

@@ -162,3 +162,9 @@ def throttle_token_bucket(data_dir):
 
 def throttle_leaky_bucket(data_dir):
     return _throttled(data_dir, leaky_bucket)
+
+
+def throttle_impact(data_dir):
+    for ip, hits in grouped(throttle_token_bucket(data_dir), lambda hit: hit[1]).items():
+        denied = [ts for _, _, ts, is_allowed in hits if not is_allowed]
+        yield ip, len(hits), len(denied), min(denied, default=None)
