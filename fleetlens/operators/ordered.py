@@ -1,8 +1,8 @@
 """Ordered computations per key that stay parallel when one key is huge.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task. Here each key's rows are cut into
-consecutive blocks, such as hours. Windows run inside a block; one summary row per block is carried
-forward to the later blocks and merged in. The result equals that of the plain window.
+consecutive blocks of time, lines or rows. Windows run inside a block; one summary row per block is
+carried forward to the later blocks and merged in. The result equals that of the plain window.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import as_column, floor_div, is_true, or_default
-from fleetlens.functions.times import HOUR, period_no
+from fleetlens.functions.times import MINUTE, period_no
 from fleetlens.session import checkpoint
 
-LINES_PER_BLOCK = 100_000
+LINES_PER_BLOCK = 20_000
+TIME_PER_BLOCK = 15 * MINUTE
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Ordering:
 
     @classmethod
     def by_time(
-        cls, keys: Sequence[str], time: str, *tie_breakers: str, block: timedelta = HOUR
+        cls, keys: Sequence[str], time: str, *tie_breakers: str, block: timedelta = TIME_PER_BLOCK
     ) -> Ordering:
         """Order by a time column, in blocks of equal length."""
         return cls(keys, (time, *tie_breakers), period_no(time, block))
@@ -206,7 +207,7 @@ def with_trailing(
     axis: str,
     reach: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
-    frames_per_block: int = 16,
+    frames_per_block: int = 6,
 ) -> DataFrame:
     """Add window ``columns`` that look back at most ``reach`` along the whole-number ``axis``.
 

@@ -31,7 +31,8 @@ def protect(rows: DataFrame, column: str, key: bytes) -> DataFrame:
     """Replace a text column by ``<column>_cipher`` and ``<column>_masked``.
 
     The cipher is AES-GCM with a fresh nonce per value, so equal values cannot be linked. The mask
-    keeps only the length and the places of ``@`` and ``.``.
+    keeps only the length and the places of ``@`` and ``.``. The key is part of the query plan, so
+    guard Spark's event logs as you would the key.
     """
     protected = {
         f"{column}_cipher": F.aes_encrypt(F.col(column).cast("binary"), F.lit(key)),

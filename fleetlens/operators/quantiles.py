@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import floor_div
 from fleetlens.operators.ordered import Ordering, running_sum, with_running
-from fleetlens.operators.rows import broadcast_if_small
-from fleetlens.session import checkpoint
-
-MAX_SORTED_IN_ROW = 100_000
+from fleetlens.operators.rows import SMALL_GROUP_ROWS, split_by_group_size
 
 
 @dataclass(frozen=True)
@@ -58,22 +55,17 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     quantiles: dict[str, Quantile],
-    max_sorted_in_row: int = MAX_SORTED_IN_ROW,
+    max_small: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """Give each group's count ``n`` of non-null values and one column per quantile.
 
-    Groups are counted first. Those of at most ``max_sorted_in_row`` values are sorted as one
-    array; larger ones are reduced to counts per value and ranked across many tasks.
+    Groups are counted first. Those of at most ``max_small`` values are sorted as one array;
+    larger ones are reduced to counts per value and ranked across many tasks.
     """
     values = rows.select(*keys, F.col(value).alias("_value")).dropna(subset=["_value"])
-    group = F.struct(*keys).alias("_group")
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("n"))
-    large = checkpoint(sizes.where(F.col("n") > max_sorted_in_row).select(group, "n"))
-    if large.isEmpty():
-        return _of_small_groups(values, keys, quantiles)
-    grouped, large = values.select("*", group), broadcast_if_small(large)
-    of_small = _of_small_groups(grouped.join(large, "_group", "left_anti"), keys, quantiles)
-    return of_small.unionByName(_of_large_groups(grouped.join(large, "_group"), keys, quantiles))
+    small, large = split_by_group_size(values, keys, max_small)
+    found = _of_small_groups(small, keys, quantiles)
+    return found if large is None else found.unionByName(_of_large_groups(large, keys, quantiles))
 
 
 def _picks(quantiles: dict[str, Quantile], value_at: Callable[[Column], Column]) -> list[Column]:
@@ -93,7 +85,7 @@ def _of_small_groups(
 def _of_large_groups(
     values: DataFrame, keys: Sequence[str], quantiles: dict[str, Quantile]
 ) -> DataFrame:
-    counts = values.groupBy(*keys, "n", "_value").count()
+    counts = values.groupBy(*keys, F.col("group_size").alias("n"), "_value").count()
     ranked = with_running(counts, Ordering(keys, ["_value"]), _at_most=running_sum("count"))
     picks = _picks(quantiles, lambda i: F.min(F.when(F.col("_at_most") > i, F.col("_value"))))
     return ranked.groupBy(*keys, "n").agg(*picks)

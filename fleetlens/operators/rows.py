@@ -8,6 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import checkpoint
+
+SMALL_GROUP_ROWS = 20_000
+
 
 class Parsed(NamedTuple):
     """The outcome of reading dirty input: usable rows, and those to set aside for a person."""
@@ -84,6 +88,24 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = 8 * 2**20) -> DataFrame
     return F.broadcast(rows) if (size or 0) <= max_bytes else rows
 
 
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], max_small: int = SMALL_GROUP_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """Count the groups and give the rows of small ones and, if there are any, of large ones.
+
+    Small groups can then take the cheap way through one task each. Rows of large groups get
+    their ``group_size``.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
+    group = F.struct(*keys).alias("_group")
+    large = checkpoint(sizes.where(F.col("group_size") > max_small).select(group, "group_size"))
+    if large.isEmpty():
+        return rows, None
+    keyed, large = rows.select("*", group), broadcast_if_small(large)
+    in_small = keyed.join(large, "_group", "left_anti")
+    return in_small.drop("_group"), keyed.join(large, "_group").drop("_group")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Put aggregates of its group on every row; null is a key like any other.
 

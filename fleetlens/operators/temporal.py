@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import floor_div
-from fleetlens.functions.times import HOUR, epoch_micros, micros, micros_between
-from fleetlens.operators.ordered import Ordering, latest, with_run_numbers, with_running
+from fleetlens.functions.times import epoch_micros, micros, micros_between
+from fleetlens.operators.ordered import (
+    TIME_PER_BLOCK,
+    Ordering,
+    latest,
+    with_run_numbers,
+    with_running,
+)
 
 
 def join_asof(
@@ -35,7 +41,7 @@ def join_asof(
         .unionByName(entries.agg(pick(payload).alias("match")), allowMissingColumns=True)
         .withColumn("_at", -epoch_micros(time) if forward else epoch_micros(time))
     )
-    ordering = Ordering(keys, ("_at", "_is_event"), floor_div("_at", micros(HOUR)))
+    ordering = Ordering(keys, ("_at", "_is_event"), floor_div("_at", micros(TIME_PER_BLOCK)))
     joined = with_running(merged, ordering, match=latest("match")).where("_is_event")
     if tolerance is not None:
         is_near = F.abs(micros_between(time, f"match.{time}")) <= micros(tolerance)

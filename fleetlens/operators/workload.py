@@ -22,7 +22,6 @@ from fleetlens.operators.digest import cost_digest, once_per_event, timed, with_
 from fleetlens.operators.ordered import Ordering, position, with_run_numbers, with_running
 from fleetlens.operators.rows import with_computed, with_group_totals
 from fleetlens.rules.statements import Route
-from fleetlens.session import checkpoint
 
 
 def _finite_time() -> Column:
@@ -113,8 +112,8 @@ def attribute_values(events: DataFrame, columns: Sequence[str]) -> DataFrame:
 def event_runs(events: DataFrame) -> DataFrame:
     """Collapse each server's consecutive events of one class into a numbered run."""
     dated = with_query_class(events.where(F.col("ts").isNotNull()))
-    log = checkpoint(once_per_event(dated, "server", "ts", "query_id", _finite_time()))
-    runs = with_run_numbers(log, Ordering.by_time(["server"], "ts", "event_id"), ["query_id"])
+    log = once_per_event(dated, "server", "ts", "query_id", _finite_time())
+    runs = with_run_numbers(log, Ordering(["server"], ["ts", "event_id"]), ["query_id"])
     return runs.groupBy("server", "run_no", "query_id").agg(
         F.count("*").alias("calls"),
         F.min("ts").alias("first_ts"),

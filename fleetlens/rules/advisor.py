@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import any_of, or_default, parse_digits, parse_number
+from fleetlens.functions.columns import any_of, extract, or_default, parse_digits, parse_number
 
 KIB, MIB, GIB = 1024, 1024**2, 1024**3
 ON_WORDS = ("1", "on", "yes", "true")
@@ -77,166 +78,124 @@ def _has_value(option: str) -> Column:
     return ~text(option).isin("", *OFF_WORDS)
 
 
-def _rules(severity: str, tests: dict[str, Column]) -> list[AdvisorRule]:
-    return [AdvisorRule(name, severity, fires) for name, fires in tests.items()]
-
-
 def _version() -> Column:
-    dotted = F.nullif(F.regexp_extract(text("version"), r"\A\d+(\.\d+)+", 0), F.lit(""))
+    dotted = extract(text("version"), r"\A\d+(\.\d+)+", 0)
     return F.split(dotted, r"\.").try_cast("array<int>")
 
 
-def _writes_binlog() -> Column:
-    """The option holds either a switch or the log's base name."""
+def _is_early_release(version: Column) -> Column:
+    return any_of(
+        (version >= F.lit(list(series))) & (version < F.lit(list(stable)))
+        for series, stable in _FIRST_STABLE.items()
+    )
+
+
+def _logs() -> Column:
+    """Tell whether the binary log is on; its option holds a switch or the log's base name."""
     return ~is_off("log_bin")
 
 
-def _durability_rules() -> list[AdvisorRule]:
-    """Settings that risk committed data in a crash, or slow every write down."""
-    commit_flush = number("innodb_flush_log_at_trx_commit")
-    return _rules(
-        "warn",
-        {
-            "delay_key_write": is_on("delay_key_write"),
-            "flush": is_on("flush"),
-            "flush_time": number("flush_time") > 0,
-            "innodb_checksums": is_off("innodb_checksums"),
-            "innodb_doublewrite": is_off("innodb_doublewrite"),
-            "innodb_fast_shutdown": number("innodb_fast_shutdown") != 1,
-            "innodb_flush_log_at_trx_commit:relaxed": commit_flush != 1,
-            "innodb_flush_log_at_trx_commit:off": commit_flush == 0,
-            "innodb_force_recovery": number("innodb_force_recovery") > 0,
-            "myisam_recover_options": text("myisam_recover_options").isin("off", "default"),
-            "sync_frm": is_off("sync_frm"),
-        },
-    )
+def _usual_dirty_pct() -> Column:
+    return F.when(_version() < F.lit([5, 5]), 90).when(_version().isNotNull(), 75)
+
+
+def _steps_oddly(option: str) -> Column:
+    return (number(option) != 1) | (number("auto_increment_offset") != 1)
+
+
+def _exceeds_heap_limit(option: str) -> Column:
+    return number(option) > or_default(number("max_heap_table_size"), 0)
+
+
+# The server options worth a remark, with the defaults and limits that they are held against, as
+# name, severity and a test of the option.
+_CATALOG: tuple[tuple[str, str, Callable[[str], Column]], ...] = (
+    ("auto_increment_increment", "note", _steps_oddly),
+    ("concurrent_insert", "note", lambda o: text(o).isin("2", "always")),
+    ("connect_timeout", "note", lambda o: number(o) > 10),
+    ("debug", "crit", _has_value),
+    ("delay_key_write", "warn", is_on),
+    ("expire_logs_days", "warn", lambda o: _logs() & (number(o) == 0)),
+    ("flush", "warn", is_on),
+    ("flush_time", "warn", lambda o: number(o) > 0),
+    ("have_bdb", "note", is_on),
+    ("init_connect", "note", _has_value),
+    ("init_file", "note", _has_value),
+    ("init_replica", "note", _has_value),
+    ("init_slave", "note", _has_value),
+    ("innodb_additional_mem_pool_size", "warn", lambda o: number(o) > 20 * MIB),
+    ("innodb_buffer_pool_size", "warn", lambda o: number(o) == 128 * MIB),
+    ("innodb_checksums", "warn", is_off),
+    ("innodb_data_file_path", "note", lambda o: text(o).contains("autoextend")),
+    ("innodb_doublewrite", "warn", is_off),
+    ("innodb_fast_shutdown", "warn", lambda o: number(o) != 1),
+    ("innodb_file_io_threads", "note", lambda o: number(o) != 4),
+    ("innodb_flush_log_at_trx_commit:relaxed", "warn", lambda o: number(o) != 1),
+    ("innodb_flush_log_at_trx_commit:off", "warn", lambda o: number(o) == 0),
+    ("innodb_flush_method", "note", lambda o: text(o) != "o_direct"),
+    ("innodb_force_recovery", "warn", lambda o: number(o) > 0),
+    ("innodb_lock_wait_timeout", "warn", lambda o: number(o) > 50),
+    ("innodb_locks_unsafe_for_binlog", "warn", lambda o: _logs() & is_on(o)),
+    ("innodb_log_buffer_size", "warn", lambda o: number(o) > 64 * MIB),
+    ("innodb_log_file_size", "warn", lambda o: number(o) == 48 * MIB),
+    ("innodb_max_dirty_pages_pct", "note", lambda o: parse_number(text(o)) < _usual_dirty_pct()),
+    ("innodb_support_xa", "warn", lambda o: _logs() & is_off(o)),
+    ("key_buffer_size", "warn", lambda o: number(o) == 8 * MIB),
+    ("large_pages", "note", is_on),
+    ("locked_in_memory", "note", is_on),
+    ("log_bin", "warn", is_off),
+    ("log_output", "warn", lambda o: text(o).contains("table")),
+    ("log_warnings:off", "note", lambda o: number(o) == 0),
+    ("log_warnings:terse", "note", lambda o: number(o) == 1),
+    ("low_priority_updates", "note", is_on),
+    ("max_binlog_size", "note", lambda o: number(o) < GIB),
+    ("max_connect_errors", "note", lambda o: number(o) == 10),
+    ("max_connections", "warn", lambda o: number(o) > 1000),
+    ("max_relay_log_size", "note", lambda o: number(o).between(1, GIB - 1)),
+    ("myisam_recover_options", "warn", lambda o: text(o).isin("off", "default")),
+    ("myisam_repair_threads", "note", lambda o: number(o) > 1),
+    ("old_passwords", "warn", is_on),
+    ("optimizer_prune_level", "warn", lambda o: number(o) < 1),
+    ("port", "note", lambda o: number(o) != 3306),
+    ("query_cache_size:enabled", "note", lambda o: number(o) != 0),
+    ("query_cache_size:large", "note", lambda o: number(o) > 128 * MIB),
+    ("query_cache_size:huge", "warn", lambda o: number(o) > 512 * MIB),
+    ("read_buffer_size:changed", "note", lambda o: number(o) != 128 * KIB),
+    ("read_buffer_size:large", "warn", lambda o: number(o) > 8 * MIB),
+    ("read_rnd_buffer_size:changed", "note", lambda o: number(o) != 256 * KIB),
+    ("read_rnd_buffer_size:large", "warn", lambda o: number(o) > 4 * MIB),
+    ("relay_log_space_limit", "warn", lambda o: number(o) > 0),
+    ("replica_net_timeout", "warn", lambda o: number(o) > 60),
+    ("replica_skip_errors", "crit", _has_value),
+    ("slave_net_timeout", "warn", lambda o: number(o) > 60),
+    ("slave_skip_errors", "crit", _has_value),
+    ("sort_buffer_size:changed", "note", lambda o: number(o) != 2_097_144),
+    ("sort_buffer_size:large", "note", lambda o: number(o) > 4 * MIB),
+    ("sql_notes", "note", is_off),
+    ("storage_engine", "note", lambda o: _has_value(o) & (text(o) != "innodb")),
+    ("sync_binlog", "warn", lambda o: _logs() & (number(o) != 1)),
+    ("sync_frm", "warn", is_off),
+    ("tmp_table_size", "note", _exceeds_heap_limit),
+    ("tx_isolation:changed", "note", lambda o: text(o) != "repeatable-read"),
+    ("tx_isolation:rare", "warn", lambda o: ~text(o).isin("repeatable-read", "read-committed")),
+    ("version:early", "warn", lambda _: _is_early_release(_version())),
+    ("version:end_of_life", "note", lambda _: _version() < F.lit([8, 0])),
+)
 
 
-def _replication_rules() -> list[AdvisorRule]:
-    """Settings that let replicas drift, stall or fill their disks."""
-    logs = _writes_binlog()
-    critical = {
-        "replica_skip_errors": _has_value("replica_skip_errors"),
-        "slave_skip_errors": _has_value("slave_skip_errors"),
-    }
-    warnings = {
-        "expire_logs_days": logs & (number("expire_logs_days") == 0),
-        "innodb_locks_unsafe_for_binlog": logs & is_on("innodb_locks_unsafe_for_binlog"),
-        "innodb_support_xa": logs & is_off("innodb_support_xa"),
-        "log_bin": ~logs,
-        "relay_log_space_limit": number("relay_log_space_limit") > 0,
-        "replica_net_timeout": number("replica_net_timeout") > 60,
-        "slave_net_timeout": number("slave_net_timeout") > 60,
-        "sync_binlog": logs & (number("sync_binlog") != 1),
-    }
-    step, offset = number("auto_increment_increment"), number("auto_increment_offset")
-    notes = {
-        "auto_increment_increment": (step != 1) | (offset != 1),
-        "max_binlog_size": number("max_binlog_size") < GIB,
-        "max_relay_log_size": number("max_relay_log_size").between(1, GIB - 1),
-    }
-    return _rules("crit", critical) + _rules("warn", warnings) + _rules("note", notes)
-
-
-def _memory_rules() -> list[AdvisorRule]:
-    """Buffers left at a tiny default, or raised so far that they cost more than they save."""
-    warnings = {
-        "innodb_additional_mem_pool_size": number("innodb_additional_mem_pool_size") > 20 * MIB,
-        "innodb_buffer_pool_size": number("innodb_buffer_pool_size") == 128 * MIB,
-        "innodb_log_buffer_size": number("innodb_log_buffer_size") > 64 * MIB,
-        "innodb_log_file_size": number("innodb_log_file_size") == 48 * MIB,
-        "key_buffer_size": number("key_buffer_size") == 8 * MIB,
-        "query_cache_size:huge": number("query_cache_size") > 512 * MIB,
-        "read_buffer_size:large": number("read_buffer_size") > 8 * MIB,
-        "read_rnd_buffer_size:large": number("read_rnd_buffer_size") > 4 * MIB,
-    }
-    notes = {
-        "large_pages": is_on("large_pages"),
-        "locked_in_memory": is_on("locked_in_memory"),
-        "query_cache_size:enabled": number("query_cache_size") != 0,
-        "query_cache_size:large": number("query_cache_size") > 128 * MIB,
-        "read_buffer_size:changed": number("read_buffer_size") != 128 * KIB,
-        "read_rnd_buffer_size:changed": number("read_rnd_buffer_size") != 256 * KIB,
-        "sort_buffer_size:changed": number("sort_buffer_size") != 2_097_144,
-        "sort_buffer_size:large": number("sort_buffer_size") > 4 * MIB,
-        "tmp_table_size": number("tmp_table_size") > or_default(number("max_heap_table_size"), 0),
-    }
-    return _rules("warn", warnings) + _rules("note", notes)
-
-
-def _connection_rules() -> list[AdvisorRule]:
-    """Settings that change who can connect and what a new session gets."""
-    isolation = text("tx_isolation")
-    warnings = {
-        "innodb_lock_wait_timeout": number("innodb_lock_wait_timeout") > 50,
-        "max_connections": number("max_connections") > 1000,
-        "old_passwords": is_on("old_passwords"),
-        "tx_isolation:rare": ~isolation.isin("repeatable-read", "read-committed"),
-    }
-    notes = {
-        "connect_timeout": number("connect_timeout") > 10,
-        "init_connect": _has_value("init_connect"),
-        "init_file": _has_value("init_file"),
-        "init_replica": _has_value("init_replica"),
-        "init_slave": _has_value("init_slave"),
-        "max_connect_errors": number("max_connect_errors") == 10,
-        "port": number("port") != 3306,
-        "tx_isolation:changed": isolation != "repeatable-read",
-    }
-    return _rules("warn", warnings) + _rules("note", notes)
-
-
-def _engine_rules() -> list[AdvisorRule]:
-    """Unusual choices for the storage engines, the optimizer and logging."""
-    usual_dirty_pct = F.when(_version() < F.lit([5, 5]), 90).when(_version().isNotNull(), 75)
-    dirty_pct = parse_number(text("innodb_max_dirty_pages_pct"))
-    warnings = {
-        "log_output": text("log_output").contains("table"),
-        "optimizer_prune_level": number("optimizer_prune_level") < 1,
-    }
-    notes = {
-        "concurrent_insert": text("concurrent_insert").isin("2", "always"),
-        "have_bdb": is_on("have_bdb"),
-        "innodb_data_file_path": text("innodb_data_file_path").contains("autoextend"),
-        "innodb_file_io_threads": number("innodb_file_io_threads") != 4,
-        "innodb_flush_method": text("innodb_flush_method") != "o_direct",
-        "innodb_max_dirty_pages_pct": dirty_pct < usual_dirty_pct,
-        "log_warnings:off": number("log_warnings") == 0,
-        "log_warnings:terse": number("log_warnings") == 1,
-        "low_priority_updates": is_on("low_priority_updates"),
-        "myisam_repair_threads": number("myisam_repair_threads") > 1,
-        "sql_notes": is_off("sql_notes"),
-        "storage_engine": _has_value("storage_engine") & (text("storage_engine") != "innodb"),
-    }
-    return _rules("warn", warnings) + _rules("note", notes)
-
-
-def _build_rules() -> list[AdvisorRule]:
-    """Server builds that should not be in production."""
-    is_early = any_of(
-        (_version() >= F.lit(list(series))) & (_version() < F.lit(list(stable)))
-        for series, stable in _FIRST_STABLE.items()
-    )
-    return [
-        AdvisorRule("debug", "crit", _has_value("debug")),
-        AdvisorRule("version:early", "warn", is_early),
-        AdvisorRule("version:end_of_life", "note", _version() < F.lit([8, 0])),
-    ]
+def _option_of(rule_name: str) -> str:
+    return rule_name.partition(":")[0]
 
 
 def all_rules() -> list[AdvisorRule]:
     """Give the whole catalog."""
-    return [
-        *_durability_rules(),
-        *_replication_rules(),
-        *_memory_rules(),
-        *_connection_rules(),
-        *_engine_rules(),
-        *_build_rules(),
-    ]
+    return [AdvisorRule(name, level, test(_option_of(name))) for name, level, test in _CATALOG]
 
 
 def main_rules() -> list[AdvisorRule]:
     """Give the numeric rules that most often need action, each named after its option."""
-    chosen = [rule for rule in all_rules() if rule.name in _MAIN_RULES]
-    return [replace(rule, name=rule.name.partition(":")[0]) for rule in chosen]
+    return [
+        AdvisorRule(_option_of(name), level, test(_option_of(name)))
+        for name, level, test in _CATALOG
+        if name in _MAIN_RULES
+    ]

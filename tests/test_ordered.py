@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import ordered, quantiles
 from fleetlens.operators.ordered import Ordering
+from fleetlens.operators.sales import orders_in_context
+from fleetlens.sources.tables import load_table
 from tests.support import assert_same_rows, grouped
 
 
@@ -69,8 +71,8 @@ def test_trailing_frames_reach_into_the_previous_block(rows, window):
     assert_same_rows(actual.collect(), rows.withColumns(recent(window)).collect())
 
 
-@pytest.mark.parametrize("max_sorted_in_row", [0, 100, 1000])
-def test_quantiles_are_exact_for_small_and_large_groups(rows, configure, max_sorted_in_row):
+@pytest.mark.parametrize("max_small", [0, 100, 1000])
+def test_quantiles_are_exact_for_small_and_large_groups(rows, configure, max_small):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     wanted = {
         "between": quantiles.interpolated(95),
@@ -79,10 +81,17 @@ def test_quantiles_are_exact_for_small_and_large_groups(rows, configure, max_sor
         "last": quantiles.by_index(100),
     }
     squares = rows.withColumn("square", F.col("n") * F.col("n"))
-    actual = quantiles.exact_quantiles(squares, ["key"], "square", wanted, max_sorted_in_row)
+    actual = quantiles.exact_quantiles(squares, ["key"], "square", wanted, max_small)
     expected = []
     for key, group in grouped(squares.collect(), lambda row: row.key).items():
         values, n = sorted(row.square for row in group), len(group)
         picks = values[math.ceil(n / 2) - 1], values[math.floor(0.95 * n + 0.5) - 1], values[-1]
         expected.append((key, n, float(np.percentile(values, 95)), *picks))
     assert_same_rows(actual.collect(), expected)
+
+
+def test_a_large_customer_is_ranked_like_a_small_one(spark, awkward_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    orders = load_table(spark, awkward_dir, "orders")
+    expected = orders_in_context(orders).collect()
+    assert_same_rows(orders_in_context(orders, max_small=100).collect(), expected)
