@@ -3,7 +3,7 @@
 These are pattern matches rather than a parse, so they cope with any dialect and with broken text.
 Repeated groups are possessive: the JVM then loops instead of recursing, and a statement with a
 million values cannot overflow the stack. Patterns that run on every statement start with a literal
-or a character class and check word borders afterwards, which halves their cost.
+or a character class where they can, which lets the JVM skip most positions cheaply.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ _DUMP_PREFIX = "SELECT /*!40001 SQL_NO_CACHE */"
 
 _QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _STRING_OR_COMMENT = rf"""(?s)(?=['"/#-])(?:{_QUOTED}|/\*.*?\*/|(?:--|#)[^\n]*+)"""
+_LINE_TAIL = r"""(?:--|#)[^'"\r\n]*+"""
 _CALL = r"(?i)\A\s*call\s+([^\s(]+)\("
 # Signed, decimal, hex or binary. The JVM tests a spelled-out class much faster than ranges.
 _NUMERAL = r"[0123456789+-][0123456789abcdef.x+-]*+"
@@ -46,7 +47,9 @@ _VERB = r"\A(?:BEGIN|COMMIT|ROLLBACK|SET)\b|\b(?:SELECT|INSERT|UPDATE|DELETE|REP
 def strip_comments(statement: Column | str) -> Column:
     """Delete block comments, except executable ``/*! */`` ones, and quote-free line comments."""
     without_blocks = F.regexp_replace(statement, r"(?s)/\*(?!!).*?\*/", "")
-    return F.regexp_replace(without_blocks, r"""(?=[-#])(?:--|#)[^'"\r\n]*+(?!['"])""", "")
+    # A tail that runs into a quote is put back, so that the markers in it are not tried again.
+    tails = rf"""(?=[-#])(?:{_LINE_TAIL}(?!['"])|({_LINE_TAIL}))"""
+    return F.regexp_replace(without_blocks, tails, "$1")
 
 
 def _mask_literals(text: Column, keep_embedded_numbers: bool, fold_md5: bool) -> Column:

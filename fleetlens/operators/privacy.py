@@ -14,10 +14,10 @@ _OPENER = (
     r"(?i:\b(?:CREATE (?:TABLE|VIEW)|DROP (?:DATABASE|TABLE|VIEW)|INSERT INTO|REPLACE INTO|UPDATE"
     r"|SET|SHOW (?:TABLES|DATABASES)|COMMIT|LOAD DATA|SELECT\b(?=[^\n]*\bFROM\b))\b)"
 )
-# A host name is tried only at a word's start or the last match's end, to keep long words linear.
-_HOST_OR_ADDRESS = (
-    r"(?:\G|(?<![A-Za-z0-9-]))([A-Za-z0-9-]*[A-Za-z0-9]\.)+[A-Za-z]+|([0-9]{1,3}\.){3}[0-9]{1,3}"
-)
+# Dotted labels ending in letters. It is tried only where a word starts or the last match ended,
+# and it repeats characters rather than labels, so long words cost neither time nor stack.
+_HOST_NAME = r"(?:\G|(?<![A-Za-z0-9-]))(?!\.)(?:(?![-.]\.)[A-Za-z0-9.-])*[A-Za-z0-9]\.[A-Za-z]+"
+_HOST_OR_ADDRESS = _HOST_NAME + r"|([0-9]{1,3}\.){3}[0-9]{1,3}"
 
 
 def with_erasure_flag(rows: DataFrame, subjects: DataFrame, key: str) -> DataFrame:

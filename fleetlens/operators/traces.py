@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import or_default
 from fleetlens.functions.times import micros_between
 from fleetlens.operators.graphs import resolve_roots
-from fleetlens.operators.rows import join_skewed, with_group_totals
+from fleetlens.operators.rows import with_group_totals
 
 
 @dataclass(frozen=True)
@@ -106,8 +106,8 @@ def estimate_latency(spans: DataFrame, percents: Sequence[int], accuracy: int =
     )
 
 
-def with_sampling_reason(spans: DataFrame, policy: SamplingPolicy) -> DataFrame:
-    """Add why each span's trace is kept: ``error``, ``slow``, ``sampled``, or null if it is not."""
+def sampling_verdicts(spans: DataFrame, policy: SamplingPolicy) -> DataFrame:
+    """Give each trace the ``reason`` to keep it: ``error``, ``slow``, ``sampled`` or null."""
     began = F.col("began")
     lottery = F.pmod(F.xxhash64("trace_id"), F.lit(1_000_000))
     reason = (
@@ -115,10 +115,9 @@ def with_sampling_reason(spans: DataFrame, policy: SamplingPolicy) -> DataFrame:
         .when(F.bool_or(F.col("end_ts") > began + F.lit(policy.slow)), "slow")
         .when(lottery < policy.share * 1_000_000, "sampled")
     )
-    verdicts = (
+    return (
         with_group_totals(spans, ["trace_id"], began=F.min("start_ts"))
         .where(F.col("start_ts") <= began + F.lit(policy.wait))
         .groupBy("trace_id")
         .agg(reason.alias("reason"))
     )
-    return join_skewed(spans, verdicts, ["trace_id"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -25,8 +25,10 @@ def write_named_files(files: DataFrame, folder: str) -> None:
     Here each task writes a file under a hidden name and then moves it into place, so a repeated
     or lost task never leaves a partial file behind.
     """
-    has_scheme = re.match(r"\w+:/", folder)
-    uri = re.sub(r"\As3[an]:", "s3:", folder) if has_scheme else Path(folder).absolute().as_uri()
+    spark = files.sparkSession
+    if filesystem.exists(spark, folder):
+        raise FileExistsError(folder)
+    uri = re.sub(r"\As3[an]:", "s3:", quote(filesystem.qualified(spark, folder), safe=":/@"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -40,9 +42,6 @@ def write_named_files(files: DataFrame, folder: str) -> None:
                 system.move(draft, f"{root}/{name}")
             yield batch.select(["name"])
 
-    spark = files.sparkSession
-    if filesystem.exists(spark, folder):
-        raise FileExistsError(folder)
     files.select("name", "text").mapInArrow(write, "name string").count()
     filesystem.create_file(spark, f"{folder}/_SUCCESS")
 

@@ -7,11 +7,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import lookup, strip
-from fleetlens.operators.rows import greatest_per_key, least_per_key, with_captures
-from fleetlens.sources.text_files import TextFiles, record_lines
+from fleetlens.functions.columns import bind, lookup, strip
+from fleetlens.operators.rows import greatest_per_key
+from fleetlens.sources.text_files import FILE_COLUMNS, TextFiles
 
-_SETTING = r"(?!\s*[#;!\[])([^=]*)=?(.*)"
+_SETTING_LINE = r"\n\s*+([^#;!][^\n]*)"
 _QUOTED_VALUE = r"""(?s)\A(['"])(.*?)\1\s*(?:#.*)?\z"""
 _SIZE = r"(?i)\A(\d+)([KMGT])B?\z"
 _UNITS = {unit: 1024**power for power, unit in enumerate("KMGT", start=1)}
@@ -29,29 +29,30 @@ def _expand_size(value: Column) -> Column:
     return F.coalesce((count * unit).cast("string"), value)
 
 
+def _setting(line: Column) -> Column:
+    name = F.translate(strip(F.regexp_extract(line, r"\A[^=#]*", 0)), "-", "_")
+    value = bind(strip(F.regexp_extract(line, "(?s)=(.*)", 1)), _unquote)
+    return F.struct(name.alias("option_name"), bind(value, _expand_size).alias("option_value"))
+
+
 def read_settings(files: TextFiles, section: str = "mysqld") -> DataFrame:
     """Give each server's effective settings, from the first ``section`` of its newest file.
 
     Names are spelled with underscores, quotes and comments go, size suffixes are multiplied out
     and the last mention of a name wins.
     """
-    newest = greatest_per_key(files.listing(), ["server"], ["collected_at", "file_id"])
+    settings = F.transform(F.regexp_extract_all("record", F.lit(_SETTING_LINE), 1), _setting)
     sections = (
         files.records(lambda line, _: line.rlike(r"\A\s*\["))
         .where(F.col("record").rlike(rf"\A[ \t]*\[{re.escape(section)}\]"))
-        .join(newest.select("file_id"), "file_id", "left_semi")
+        .select(*FILE_COLUMNS, "record_no", settings.alias("settings"))
     )
-    lines = record_lines(least_per_key(sections, ["server"], ["record_no"]))
-    settings = (
-        with_captures(lines, "line", _SETTING, ["name", "value"])
-        .withColumn("value", _unquote(strip("value")))
-        .select(
-            "server",
-            F.translate(strip(F.substring_index("name", "#", 1)), "-", "_").alias("option_name"),
-            "cluster_name",
-            _expand_size(F.col("value")).alias("option_value"),
-            "line_no",
-        )
+    # Every file competes, so that a newest file without the section leaves its server unset.
+    candidates = sections.unionByName(files.listing(), allowMissingColumns=True)
+    mentions = (
+        greatest_per_key(candidates, ["server"], ["collected_at", "file_id", -F.col("record_no")])
+        .select("*", F.posexplode("settings").alias("place", "setting"))
+        .select("server", "setting.option_name", "cluster_name", "setting.option_value", "place")
         .where(F.col("option_name") != "")
     )
-    return greatest_per_key(settings, ["server", "option_name"], ["line_no"]).drop("line_no")
+    return greatest_per_key(mentions, ["server", "option_name"], ["place"]).drop("place")

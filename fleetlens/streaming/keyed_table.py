@@ -34,21 +34,24 @@ class KeyedTable:
         self._keys = keys
         self._precedence = precedence
 
-    def revisions(self) -> DataFrame:
-        """Read the stored rows with their ``_batch``, including those since replaced."""
+    def revisions(self, matching: DataFrame | None = None) -> DataFrame:
+        """Read the stored rows with their ``_batch``, including those since replaced.
+
+        With ``matching``, read only those that agree with one of its rows in its columns.
+        """
         folders = []
         for number, folder in self._versions.newest_first():
             folders.append(folder)
             if number % BATCHES_PER_SNAPSHOT == 0:
                 break
-        return self._versions.spark.read.schema(self._schema).parquet(*folders)
+        rows = self._versions.spark.read.schema(self._schema).parquet(*folders)
+        if matching is None:
+            return rows
+        return join_skewed(rows, matching.distinct(), matching.columns, "left_semi")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Read the current rows, or only those that agree with a row of ``matching``."""
-        rows = self.revisions()
-        if matching is not None:
-            rows = join_skewed(rows, matching.distinct(), matching.columns, "left_semi")
-        return self._current(rows).select(*self._schema.names).drop("_batch")
+        """Read the current rows, optionally only those ``matching`` on some key columns."""
+        return self._current(self.revisions(matching)).select(*self._schema.names).drop("_batch")
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch's rows."""

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import or_default
 from fleetlens.functions.money import money
-from fleetlens.operators.rows import greatest_per_key
+from fleetlens.operators.rows import greatest_per_key, least_per_key
+from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sources.order_changes import read_order_changes
 from fleetlens.streaming.keyed_table import KeyedTable
@@ -62,27 +64,37 @@ def run_compaction(
     return compacted.read().where(F.col(value).isNotNull())
 
 
-def _totals(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("customer_id").agg(
-        F.count("*").alias("order_count"), F.sum("total").alias("lifetime_value")
-    )
+def _contributions(orders: DataFrame, sign: int = 1) -> DataFrame:
+    value = (sign * F.col("total")).alias("lifetime_value")
+    return orders.select("customer_id", F.lit(sign).alias("order_count"), value)
+
+
+def _add_up(*parts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("order_count", "lifetime_value")]
+    return reduce(DataFrame.unionByName, parts).groupBy("customer_id").agg(*sums)
 
 
 def run_customer_totals(messages: DataFrame, output: JobOutput) -> DataFrame:
     """Maintain and return each customer's order count and value.
 
-    An order counts once, as first logged. Each batch totals anew the customers it touches, so a
-    first message that arrives after its retry corrects the sum.
+    An order counts once, as first logged. A batch takes back what its orders counted for so far
+    and adds what they count for now, so a first message that arrives after its retry corrects the
+    sum, and a large customer's other orders are not summed again.
     """
     keys = ["customer_id", "order_id"]
     total = money("total").alias("total")
     announced = new_orders(messages).dropna(subset=keys).select(*keys, "log_pos", total)
-    orders = KeyedTable(output.table("orders"), announced.schema, keys, -F.col("log_pos"))
-    totals = KeyedTable(output.table("totals"), _totals(announced).schema, ["customer_id"])
+    orders = KeyedTable(output.table("orders"), announced.schema, keys)
+    totals_schema = _add_up(_contributions(announced)).schema
+    totals = KeyedTable(output.table("totals"), totals_schema, ["customer_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        orders.merge(batch, batch_id)
-        totals.merge(_totals(orders.read(batch.select("customer_id"))), batch_id)
+        known = checkpoint(orders.read(batch.select(*keys)))
+        first = least_per_key(batch.unionByName(known), keys, ["log_pos"])
+        so_far = totals.read(batch.select("customer_id"))
+        totals.merge(_add_up(so_far, _contributions(known, -1), _contributions(first)), batch_id)
+        # Last, so that a replay of this batch still sees the orders as they were before it.
+        orders.merge(first, batch_id)
 
     run_batches(announced, update, output)
     return totals.read()

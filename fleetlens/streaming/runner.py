@@ -35,7 +35,7 @@ def table_stream(
         folder = staged.folder()
     files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(filesystem.qualified(spark, folder))
 
 
 def drop_redeliveries(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import from_epoch_micros
 from fleetlens.operators.digest import cost_digest, timed, with_query_class
 from fleetlens.operators.reliability import count_requests
-from fleetlens.operators.traces import SamplingPolicy, as_requests, with_sampling_reason
+from fleetlens.operators.rows import join_skewed
+from fleetlens.operators.traces import SamplingPolicy, as_requests, sampling_verdicts
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
 from fleetlens.streaming.keyed_table import KeyedTable
@@ -44,20 +45,28 @@ def run_tail_sampling(spans: DataFrame, policy: SamplingPolicy, output: JobOutpu
     """Keep whole traces by ``policy`` and return the kept spans with their ``reason``.
 
     All spans are buffered, and a trace is judged again whenever one arrives. A late span can thus
-    bring in its whole trace, or withdraw it by moving the period the trace is judged on.
+    bring in its whole trace, or withdraw it by moving the period the trace is judged on. Earlier
+    spans are written again only when the verdict changes.
     """
-    keys = ["trace_id", "span_id"]
-    buffered = KeyedTable(output.table("buffered_spans"), spans.schema, keys)
-    with_reason = spans.withColumn("reason", F.lit("")).schema
-    kept = KeyedTable(output.table("kept_spans"), with_reason, keys)
+    trace, span = ["trace_id"], ["trace_id", "span_id"]
+    shape = spans.withColumn("reason", F.lit(""))
+    buffered = KeyedTable(output.table("buffered_spans"), spans.schema, span)
+    kept = KeyedTable(output.table("kept_spans"), shape.schema, span)
+    verdicts = KeyedTable(output.table("verdicts"), shape.select(*trace, "reason").schema, trace)
+    is_kept = F.col("reason").isNotNull()
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         buffered.merge(batch, batch_id)
-        touched = batch.select("trace_id")
-        judged = with_sampling_reason(checkpoint(buffered.read(touched)), policy)
-        before = kept.read(touched).select(*keys, F.col("reason").alias("old_reason"))
+        touched = batch.select(*trace)
+        before = verdicts.read(touched).withColumnRenamed("reason", "old_reason")
+        now = sampling_verdicts(buffered.revisions(touched), policy)
+        judged = checkpoint(now.join(before, trace, "left"))
         has_changed = ~F.col("reason").eqNullSafe(F.col("old_reason"))
-        kept.merge(judged.join(before, keys, "left").where(has_changed), batch_id)
+        revised = join_skewed(buffered.revisions(), judged.where(has_changed), trace)
+        added = join_skewed(batch, judged.where(is_kept & ~has_changed), trace)
+        kept.merge(revised.drop("_batch").unionByName(added), batch_id)
+        # Last, so that a replay of this batch still sees the verdicts as they were before it.
+        verdicts.merge(judged.where(has_changed), batch_id)
 
     run_batches(spans, judge, output)
-    return kept.read().where(F.col("reason").isNotNull())
+    return kept.read().where(is_kept)

@@ -36,7 +36,7 @@ _OPENER = re.compile(
     r"|UPDATE|SET|SHOW TABLES|SHOW DATABASES|COMMIT|LOAD DATA|SELECT\b.*\bFROM)\b",
     re.I,
 )
-_HOST = r"([A-Za-z0-9-]*[A-Za-z0-9]\.)+[A-Za-z]+|([0-9]{1,3}\.){3}[0-9]{1,3}"
+HOST_OR_ADDRESS = r"([A-Za-z0-9-]*[A-Za-z0-9]\.)+[A-Za-z]+|([0-9]{1,3}\.){3}[0-9]{1,3}"
 
 
 def _dated_lines(data_dir):
@@ -176,4 +176,4 @@ def log_redaction(data_dir):
                     entry += "\n" + following[1]
             if opener := _OPENER.search(entry):
                 entry = entry[: opener.start()] + fingerprint(entry[opener.start() :])
-            yield file.file_id, number, re.sub(_HOST, "hostname", entry)
+            yield file.file_id, number, re.sub(HOST_OR_ADDRESS, "hostname", entry)

@@ -52,7 +52,7 @@ def test_fingerprint_options(check):
 
 
 def test_a_statement_of_megabytes_is_processed_whole(evaluate):
-    huge = f"SELECT '{'y' * 10**6}' FROM t WHERE q IN ({'1,' * 10**6}2) AND z IN (SELECT z FROM u)"
+    huge = f"SELECT '{'#' * 10**6}' FROM t WHERE q IN ({'1,' * 10**6}2) AND z IN (SELECT z FROM u)"
     shape = "select ? from t where q in(?+) and z in (select z from u)"
     assert evaluate(sql_text.fingerprint, [huge]) == [shape]
     assert evaluate(sql_text.statement_label, [huge]) == ["SELECT t u"]

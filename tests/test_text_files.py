@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from pathlib import Path
 
 import pytest
@@ -14,6 +16,7 @@ from fleetlens.sources.option_files import read_settings
 from fleetlens.sources.slow_log import read_slow_log
 from fleetlens.sources.sql_scripts import read_statements
 from fleetlens.sources.text_files import TextFiles, collected, unpack
+from tests.models.cluster import HOST_OR_ADDRESS
 from tests.models.common import files_of
 from tests.support import assert_same_rows
 
@@ -76,3 +79,12 @@ def test_listings_of_any_columns_in_mixed_layouts(folder_with):
     )
     rows = read_listings(files, ["Id", "User", "Info"]).select("Id", "User", "Info").collect()
     assert_same_rows(rows, [("1", "app", "a | b"), ("2", "etl", ""), ("3", "web", "c")])
+
+
+def test_hosts_are_masked_in_random_and_very_long_lines(folder_with):
+    chance = random.Random(5)
+    lines = ["".join(chance.choices("ab1112...- ", k=24)) for _ in range(5000)]
+    lines.append("a." * 100_000 + "example")
+    redacted = redact_log(folder_with("\n".join(lines))).orderBy("line_no").collect()
+    expected = [re.sub(HOST_OR_ADDRESS, "hostname", line) for line in lines]
+    assert [entry.redacted for entry in redacted] == expected
