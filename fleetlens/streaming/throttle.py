@@ -34,9 +34,9 @@ def _plus(schema: StructType, columns: str) -> StructType:
 class Throttle:
     """A ``quota`` for each value of ``keys``; hits count in order of ``time``, then ``hit_id``.
 
-    A hot key's rows never meet in one task. They are cut into one-minute slices, and each slice
-    is reduced, in parallel, to the times that can affect the quota. Only those are walked in
-    order, to learn the state in which each slice begins. The slices are then decided in parallel.
+    A key's hits are cut into one-minute slices, and each slice is reduced, in parallel, to the
+    times that can affect the quota. One task streams through those times to learn the state in
+    which each slice begins. The slices are then decided in parallel.
     """
 
     quota: quotas.Quota
@@ -119,8 +119,9 @@ class Throttle:
             seeded = slices.join(seeds, "key", "left")
         states = "_before array<bigint>, quota_state array<bigint>"
         schema = _plus(slices.select("_slice").schema, states)
+        # By the key itself, Spark would skip this shuffle after the join, which may split a key.
         return (
-            seeded.repartition("key")
+            seeded.repartition(F.xxhash64("key"))
             .sortWithinPartitions("_slice")
             .mapInArrow(partial(quotas.walk_slices, self.quota), schema)
         )

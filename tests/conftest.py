@@ -55,6 +55,21 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def split_eagerly(configure):
+    """Make small data behave like large data: no broadcasts, many tasks and split hot keys."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200",
+        }
+    )
+
+
 @pytest.fixture
 def crash_before_publishing(monkeypatch):
     """A function that makes the next attempt to publish a matching path fail, once."""
