@@ -12,6 +12,16 @@ from fleetlens.sources.tables import SCHEMAS
 from tests import awkward
 from tests.support import write_tables
 
+# Make small data behave like large data: no broadcasts, many tasks and split hot keys.
+SPLIT_EAGERLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -19,6 +29,9 @@ def pytest_addoption(parser):
         default="awkward,sf0.01",
         help="data sets to check every job on: awkward, empty, or folders in TEST_DATA_DIR",
     )
+    parser.addoption(
+        "--split-eagerly", action="store_true", help="plan every test as if its data were large"
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -27,12 +40,13 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, pytestconfig):
     """A session in a time zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/New_York",
+        **(SPLIT_EAGERLY if pytestconfig.getoption("split_eagerly") else {}),
     }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -47,27 +61,20 @@ def configure(spark):
 
     def change(settings):
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def split_eagerly(configure):
-    """Make small data behave like large data: no broadcasts, many tasks and split hot keys."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "16",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200",
-        }
-    )
+    configure(SPLIT_EAGERLY)
 
 
 @pytest.fixture
