@@ -21,13 +21,14 @@ class Parsed(NamedTuple):
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a scan that has fewer splits than the cluster has cores.
+    """Repartition a small scan of few files, ahead of costly work on each row.
 
-    A few compressed megabytes can hold seconds of pattern matching. Large inputs already keep
-    every core busy and pass through without a shuffle.
+    Such a file is often one row group, which one task reads however it is split, and it can hold
+    minutes of pattern matching. Large inputs keep every core busy and pass without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    is_small = rows.rdd.getNumPartitions() <= 2 * cores and len(rows.inputFiles()) < cores
+    return rows.repartition(cores, *keys) if is_small else rows
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

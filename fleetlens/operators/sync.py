@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from fleetlens.functions.columns import all_of, is_true, names_that_hold, or_default
 from fleetlens.operators.rows import greatest_per_key
+from fleetlens.session import checkpoint
 
 # Given the two rows as structs: true if the source wins, false if the replica, null if neither.
 ConflictRule = Callable[[Column, Column], Column]
@@ -69,7 +70,7 @@ def replay_log(table: DataFrame, log: DataFrame, keys: Sequence[str], position:
     Only the change with the greatest ``position`` counts per key, so repeats and order are moot.
     """
     needed = log.select(*dict.fromkeys([*table.columns, position, "is_delete"]))
-    last_changes = greatest_per_key(needed, keys, [position])
+    last_changes = checkpoint(greatest_per_key(needed, keys, [position]))
     return apply_changes(table, last_changes, keys, F.col("is_delete"))
 
 

@@ -12,7 +12,7 @@ from fleetlens.functions.money import money
 from fleetlens.functions.times import TimeBound, in_time_range
 from fleetlens.operators import cleaning, sync
 from fleetlens.operators.constraints import repeated_keys
-from fleetlens.operators.rows import join_skewed
+from fleetlens.operators.rows import join_skewed, spread
 from fleetlens.sinks.exports import dump_line
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sinks.tables import require_empty
@@ -23,7 +23,8 @@ _KEY = ["order_id"]
 
 
 def _order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "order_messages").where(F.col("order_id").isNotNull())
+    messages = spread(load_table(spark, data_dir, "order_messages"), "log_pos")
+    return messages.where(F.col("order_id").isNotNull())
 
 
 def archive_old_orders(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions import json_values
 from fleetlens.functions.sharding import modulo_node, ring_node
 from fleetlens.operators import cleaning, constraints
-from fleetlens.operators.rows import with_computed
+from fleetlens.operators.rows import spread, with_computed
 from fleetlens.operators.sync import unequal_rows
+from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sinks.tables import require_empty
 from fleetlens.sources.tables import load_table
@@ -46,15 +47,8 @@ def order_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return JobOutput(spark, out_dir).table("order_tags").publish(tags)
 
 
-def order_attributes_wide(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Turn the orders' free-form JSON into typed columns and an attribute-value table.
-
-    That table is published only if it pivots back to the same columns.
-    """
-    orders = load_table(spark, data_dir, "shop_orders")
-    typed = with_computed(orders, attrs=json_values.parse_object("attrs_json")).select(
+def _typed_attributes(orders: DataFrame) -> DataFrame:
+    return with_computed(orders, attrs=json_values.parse_object("attrs_json")).select(
         "order_id",
         F.when(F.col("attrs_json").isNotNull(), F.col("attrs").isNotNull()).alias("is_valid"),
         json_values.string_member("attrs", "$.channel").alias("channel"),
@@ -62,6 +56,17 @@ def order_attributes_wide(
         json_values.integer_member("attrs", "$.weight_g").alias("weight_g"),
         json_values.string_member("attrs", "$.ship.zone").alias("ship_zone"),
     )
+
+
+def order_attributes_wide(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Turn the orders' free-form JSON into typed columns and an attribute-value table.
+
+    That table is published only if it pivots back to the same columns.
+    """
+    orders = spread(load_table(spark, data_dir, "shop_orders"), "order_id")
+    typed = checkpoint(_typed_attributes(orders))
     wide = typed.drop("is_valid")
 
     def check(narrow: DataFrame) -> None:
