@@ -86,26 +86,29 @@ def merge_latency_digests(digests: DataFrame, by: Sequence[str]) -> DataFrame:
     return _fold_buckets(cells, by)
 
 
-def with_latency_statistics(digest: DataFrame) -> DataFrame:
-    """Add ``median_time``, ``p95_time`` and ``stddev_time`` to a latency digest.
+def _statistic(exact: Column, bucketed: Column) -> Column:
+    """Be exact where least and greatest time say everything, and otherwise within one bucket."""
+    is_exact = (F.col("min_time") == F.col("max_time")) | (F.col("calls") == 2)
+    return F.when(is_exact, exact).otherwise(bucketed)
 
-    They are exact where least and greatest time say everything, and otherwise within one bucket.
-    """
-    histogram, calls = F.col("histogram"), F.col("calls")
-    least, greatest = F.col("min_time"), F.col("max_time")
-    is_exact = (least == greatest) | (calls == 2)
-    spread = F.least(histograms.histogram_stddev(histogram, calls), (greatest - least) / 2)
-    statistics = {
-        "median_time": ((least + greatest) / 2, histograms.histogram_median(histogram, calls)),
-        "p95_time": (greatest, histograms.histogram_p95(histogram, calls)),
-        "stddev_time": ((greatest - least) / 2**0.5, spread),
-    }
-    return digest.withColumns(
-        {
-            name: F.when(is_exact, exact).otherwise(bucketed)
-            for name, (exact, bucketed) in statistics.items()
-        }
-    )
+
+def median_time() -> Column:
+    """Give the median of a row of a latency digest."""
+    bucketed = histograms.histogram_median(F.col("histogram"), F.col("calls"))
+    return _statistic((F.col("min_time") + F.col("max_time")) / 2, bucketed).alias("median_time")
+
+
+def p95_time() -> Column:
+    """Give the 95th percentile of a row of a latency digest."""
+    bucketed = histograms.histogram_p95(F.col("histogram"), F.col("calls"))
+    return _statistic(F.col("max_time"), bucketed).alias("p95_time")
+
+
+def stddev_time() -> Column:
+    """Give the standard deviation of a row of a latency digest."""
+    width = F.col("max_time") - F.col("min_time")
+    bucketed = histograms.histogram_stddev(F.col("histogram"), F.col("calls"))
+    return _statistic(width / 2**0.5, F.least(bucketed, width / 2)).alias("stddev_time")
 
 
 def _costliest_first() -> Ordering:
@@ -141,7 +144,7 @@ def profile(
     is_top = (F.col("class_rank") <= top_count) & (share_before < top_share)
     is_outlier = (F.col("calls") >= outlier_calls) & (F.col("p95_time") >= outlier_p95)
     time_per_call = F.col("total_time") / F.col("calls")
-    return with_latency_statistics(ranked).select(
+    return ranked.select("*", p95_time(), stddev_time()).select(
         query_id("fingerprint").alias("query_id"),
         "fingerprint",
         "class_rank",

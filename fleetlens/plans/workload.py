@@ -37,8 +37,9 @@ def workload_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each query shape's median, 95th percentile and spread of latency."""
     calls = digest.timed_calls(load_query_events(spark, data_dir), "query_id", "ts")
-    statistics = digest.with_latency_statistics(digest.latency_digest(calls, ["query_id"]))
-    return statistics.select("query_id", "calls", "median_time", "p95_time", "stddev_time")
+    return digest.latency_digest(calls, ["query_id"]).select(
+        "query_id", "calls", digest.median_time(), digest.p95_time(), digest.stddev_time()
+    )
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

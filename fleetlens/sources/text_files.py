@@ -1,8 +1,8 @@
 """Text files from many servers, as numbered lines or multi-line records.
 
 Files come from the ``collected_files`` table or from a folder. One of ordinary size is cut up
-within its row, without a shuffle. A longer one is read in parallel splits and numbered across
-them, so no task ever holds it whole.
+within its row, without a shuffle. The lines of a longer one are numbered and then spread over many
+tasks; from a folder it is even read in parallel splits.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from fleetlens.sinks.named_files import write_named_files
 from fleetlens.sources.tables import load_table
 
 FILE_COLUMNS = ("file_id", "cluster_name", "server", "collected_at")
-MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 # Spark skips files of no bytes, so an empty file is stored as a lone line end.
 _EMPTY_FILE = "\n"
@@ -32,7 +32,7 @@ RecordStart = Callable[[Column, Column], Column]
 
 @dataclass(frozen=True)
 class TextFiles:
-    """A set of files: whole ``bodies``, and the ``split_lines`` of those too long for one row.
+    """A set of files: whole ``bodies``, and the ``split_lines`` of those too long for one task.
 
     Both carry :data:`FILE_COLUMNS`, as does everything derived from them.
     """
@@ -40,6 +40,18 @@ class TextFiles:
     bodies: DataFrame
     split_lines: DataFrame | None = None
 
+    @classmethod
+    def from_bodies(
+        cls, bodies: DataFrame, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+    ) -> TextFiles:
+        """Take files from a table with :data:`FILE_COLUMNS` and ``body``."""
+        is_long = F.octet_length("body") > max_whole_bytes
+        long = bodies.where(is_long)
+        if long.isEmpty():
+            return cls(spread(bodies, "file_id"))
+        lines = cls(long).lines().repartition("file_id", Ordering.by_line().block)
+        return cls(spread(bodies.where(~is_long), "file_id"), checkpoint(lines))
+
     @classmethod
     def from_folder(
         cls,
@@ -147,15 +159,17 @@ def _number_lines(text: DataFrame) -> DataFrame:
 
 
 def _gather_records(lines: DataFrame, starts: RecordStart) -> DataFrame:
-    paired = with_running(lines, Ordering.by_line(), above=previous("line"))
     is_start = is_true(starts(F.col("line"), F.col("above.line"))).cast("bigint")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return (
-        with_running(paired, Ordering.by_line(), record_no=running_sum(is_start))
+    marked = checkpoint(
+        with_running(lines, Ordering.by_line(), above=previous("line"))
+        .withColumn("is_start", is_start)
+        .drop("above")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    return checkpoint(
+        with_running(marked, Ordering.by_line(), record_no=running_sum("is_start"))
         .groupBy(*FILE_COLUMNS, "record_no")
-        .agg(
-            F.min("line_no").alias("line_no"), F.array_join(in_order["line"], "\n").alias("record")
-        )
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("record"))
     )
 
 
@@ -201,17 +215,22 @@ def file_identity() -> list[Column]:
     ]
 
 
-def collected(spark: SparkSession, data_dir: str, kind: str) -> TextFiles:
-    """Read the files of one kind straight from the ``collected_files`` table."""
+def collected_bodies(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Read the rows of the ``collected_files`` table that are of one kind and have a body."""
     files = load_table(spark, data_dir, "collected_files")
     wanted = files.where((F.col("kind") == kind) & F.col("body").isNotNull())
-    return TextFiles(spread(wanted.select(*FILE_COLUMNS, "body"), "file_id"))
+    return wanted.select(*FILE_COLUMNS, "body")
+
+
+def collected(spark: SparkSession, data_dir: str, kind: str) -> TextFiles:
+    """Read the files of one kind straight from the ``collected_files`` table."""
+    return TextFiles.from_bodies(collected_bodies(spark, data_dir, kind))
 
 
 def unpack(spark: SparkSession, data_dir: str, kind: str) -> str:
     """Restore the collected files of one kind to a new folder of text files and return it."""
     folder = scratch_folder(spark, kind)
-    files = collected(spark, data_dir, kind).bodies
+    files = spread(collected_bodies(spark, data_dir, kind), "file_id")
     # Subfolders keep any one listing short and let Spark list a large archive in parallel.
     subfolder = F.pmod(F.xxhash64("file_id"), F.lit(spark.sparkContext.defaultParallelism))
     name = F.format_string("%d/%s.txt", subfolder, _file_label())

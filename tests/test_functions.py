@@ -12,7 +12,7 @@ import pytest
 from fleetlens.functions import histograms, json_values, sql_text, times
 from fleetlens.functions.money import money_sum
 from fleetlens.functions.search import matches_words
-from fleetlens.operators.digest import latency_digest, with_latency_statistics
+from fleetlens.operators import digest
 from fleetlens.streaming.messages import matches_topic
 
 
@@ -120,8 +120,9 @@ def test_bucket_edges_belong_to_the_bucket_above(check):
 
 def test_two_calls_give_exact_statistics(spark):
     calls = spark.createDataFrame([(1.0, None), (3.0, None)], "query_time double, ts timestamp_ntz")
-    row = with_latency_statistics(latency_digest(calls, [])).first()
-    assert (row.median_time, row.p95_time, row.stddev_time) == pytest.approx((2, 3, math.sqrt(2)))
+    statistics = digest.median_time(), digest.p95_time(), digest.stddev_time()
+    row = digest.latency_digest(calls, []).select(*statistics).first()
+    assert tuple(row) == pytest.approx((2, 3, math.sqrt(2)))
 
 
 def test_only_a_single_complete_object_is_json(check):

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from fleetlens.operators import ordered
 from fleetlens.operators.privacy import redact_log
 from fleetlens.sources.cluster_log import read_cluster_log
 from fleetlens.sources.general_log import read_general_log
@@ -15,8 +16,8 @@ from fleetlens.sources.listings import read_listings
 from fleetlens.sources.option_files import read_settings
 from fleetlens.sources.slow_log import read_slow_log
 from fleetlens.sources.sql_scripts import read_statements
-from fleetlens.sources.text_files import TextFiles, collected, unpack
-from tests.models.cluster import HOST_OR_ADDRESS
+from fleetlens.sources.text_files import TextFiles, collected, collected_bodies, unpack
+from tests.models.cluster import HOST_OR_ADDRESS, log_redaction
 from tests.models.common import files_of
 from tests.support import assert_same_rows
 
@@ -25,7 +26,7 @@ READERS = {
     "general": read_general_log,
     "cluster": read_cluster_log,
     "cnf": read_settings,
-    "sql": redact_log,
+    "sql": read_statements,
 }
 
 
@@ -50,6 +51,14 @@ def test_long_files_read_in_splits_give_the_same_rows(spark, awkward_dir, config
     assert_same_rows(READERS[kind](files).collect(), expected)
 
 
+def test_long_bodies_of_a_table_are_split_too(spark, awkward_dir, split_eagerly, monkeypatch):
+    monkeypatch.setattr(ordered, "LINES_PER_BLOCK", 3)
+    bodies = collected_bodies(spark, awkward_dir, "cluster")
+    files = TextFiles.from_bodies(bodies, max_whole_bytes=500)
+    assert files.split_lines is not None
+    assert_same_rows(redact_log(files).collect(), log_redaction(awkward_dir))
+
+
 def test_unpacked_files_keep_their_bytes(spark, awkward_dir):
     folder = Path(unpack(spark, awkward_dir, "incidents"))
     written = [path.read_bytes().decode() for path in folder.rglob("*.txt")]
