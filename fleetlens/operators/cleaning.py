@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.operators.quantiles import exact_quantiles, interpolated
-from fleetlens.operators.rows import join_skewed, with_group_totals
+from fleetlens.operators.skew import join_skewed, with_group_totals
 from fleetlens.session import checkpoint
 
 

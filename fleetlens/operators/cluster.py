@@ -18,7 +18,8 @@ from fleetlens.operators.ordered import (
     with_run_numbers,
     with_running,
 )
-from fleetlens.operators.rows import join_skewed, with_captures, with_group_totals
+from fleetlens.operators.rows import with_captures
+from fleetlens.operators.skew import join_skewed, with_group_totals
 from fleetlens.operators.temporal import join_asof, value_history
 from fleetlens.rules.cluster_log import TIMELINE_RULES, LogRule
 from fleetlens.session import checkpoint

@@ -11,7 +11,7 @@ from fleetlens.functions.columns import floor_div, or_default, ratio_or_zero
 from fleetlens.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, micros
 from fleetlens.operators.ordered import Ordering, running_max, with_running
 from fleetlens.operators.quantiles import exact_quantiles, rounded_rank
-from fleetlens.operators.rows import join_skewed
+from fleetlens.operators.skew import join_skewed
 from fleetlens.session import checkpoint
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import lookup, names_that_hold, parse_number
-from fleetlens.operators.rows import with_group_totals
+from fleetlens.operators.skew import with_group_totals
 from fleetlens.rules.advisor import OFF_WORDS, ON_WORDS, AdvisorRule
 
 # Options that differ between healthy servers or have no effect.
@@ -59,8 +59,8 @@ def drift_from_baseline(settings: DataFrame, ignore: Sequence[str] = IGNORED_OPT
         .when(F.col("baseline_value").isNull(), "extra")
         .when(~is_same, "differs")
     )
-    return compared.select(*keys, finding.alias("finding"), "baseline_value", "server_value").where(
-        F.col("finding").isNotNull()
+    return compared.where(finding.isNotNull()).select(
+        *keys, finding.alias("finding"), "baseline_value", "server_value"
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import or_default
-from fleetlens.operators.rows import join_skewed
+from fleetlens.operators.skew import join_skewed
 
 
 @dataclass(frozen=True)

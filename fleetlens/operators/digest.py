@@ -12,7 +12,8 @@ from fleetlens.functions.columns import is_finite, is_true, or_default, ratio_or
 from fleetlens.functions.sql_text import fingerprint, query_id
 from fleetlens.functions.times import seconds_between
 from fleetlens.operators.ordered import Ordering, position, running_sum, with_running
-from fleetlens.operators.rows import share_of_total, with_computed, with_group_totals
+from fleetlens.operators.rows import share_of_total, with_computed
+from fleetlens.operators.skew import with_group_totals
 
 
 def with_query_class(events: DataFrame, text: str = "arg") -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.rows import join_skewed
+from fleetlens.operators.skew import join_skewed
 from fleetlens.session import checkpoint
 
 

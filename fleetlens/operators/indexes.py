@@ -85,13 +85,13 @@ def redundant_indexes(catalog: DataFrame) -> DataFrame:
             "index", F.explode("indexes")
         ),
         cover=F.get(F.filter("indexes", lambda other: _covers(other, index)), 0),
-        own_length=F.size(columns) - F.size(primary),
+        own_length=F.size(columns) - F.array_size(primary),
     )
     ends_in_primary = (
         (F.col("engine") == "InnoDB")
         & ~index["is_fulltext"]
         & (F.col("own_length") > 0)
-        & (F.slice(columns, -F.size(primary), F.size(primary)) == primary)
+        & (F.slice(columns, -F.array_size(primary), F.array_size(primary)) == primary)
     )
     finding = (
         F.when(F.col("cover.shortness") == index["shortness"], "exact")

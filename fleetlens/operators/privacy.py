@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import bind, is_true
 from fleetlens.functions.sql_text import fingerprint
-from fleetlens.operators.rows import join_skewed
+from fleetlens.operators.skew import join_skewed
 from fleetlens.sources.text_files import TextFiles
 
 _OPENER = (

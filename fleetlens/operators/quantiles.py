@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import floor_div
 from fleetlens.operators.ordered import Ordering, running_sum, with_running
-from fleetlens.operators.rows import SMALL_GROUP_ROWS, split_by_group_size
+from fleetlens.operators.skew import SMALL_GROUP_ROWS, split_by_group_size
 
 
 @dataclass(frozen=True)

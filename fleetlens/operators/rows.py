@@ -8,10 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import checkpoint
-
-SMALL_GROUP_ROWS = 20_000
-
 
 class Parsed(NamedTuple):
     """The outcome of reading dirty input: usable rows, and those to set aside for a person."""
@@ -70,54 +66,6 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return winners.select(*keys, "_row.*").select(*rows.columns)
 
 
-def join_skewed(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on ``keys`` so that adaptive execution can split a hot key of ``rows``.
-
-    It only splits a join that sits right on top of two shuffles. If ``other`` was just grouped by
-    the same keys, Spark would reuse that partitioning and the hot key would stay in one task.
-    Joining on a hash of the keys as well forces both shuffles.
-    """
-    hashed = [side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, other)]
-    return hashed[0].join(hashed[1], ["_hash", *keys], how).drop("_hash")
-
-
-def broadcast_if_small(rows: DataFrame, max_bytes: int = 8 * 2**20) -> DataFrame:
-    """Measure stored ``rows`` and mark them for broadcast only if they fit in ``max_bytes``."""
-    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
-
-
-def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], max_small: int = SMALL_GROUP_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """Count the groups and give the rows of small ones and, if there are any, of large ones.
-
-    Small groups can then take the cheap way through one task each. Rows of large groups get
-    their ``group_size``.
-    """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    group = F.struct(*keys).alias("_group")
-    large = checkpoint(sizes.where(F.col("group_size") > max_small).select(group, "group_size"))
-    if large.isEmpty():
-        return rows, None
-    keyed, large = rows.select("*", group), broadcast_if_small(large)
-    in_small = keyed.join(large, "_group", "left_anti")
-    return in_small.drop("_group"), keyed.join(large, "_group").drop("_group")
-
-
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Put aggregates of its group on every row; null is a key like any other.
-
-    Unlike a window, this never gathers a group in one task: the totals combine map-side and the
-    join back can be split.
-    """
-    keyed = rows.withColumn("_group", F.struct(*keys))
-    summary = keyed.groupBy("_group").agg(*[total.alias(name) for name, total in totals.items()])
-    return join_skewed(keyed, summary, ["_group"], "left").drop("_group")
-
-
 def share_of_total(rows: DataFrame, value: str) -> Column:
     """Divide ``value`` by its sum over all ``rows``; null if that sum is 0."""
     total = rows.select(F.sum(value).cast("double")).scalar()

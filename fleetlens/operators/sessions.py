@@ -12,7 +12,7 @@ from fleetlens.functions.columns import all_of, any_of, is_true, or_default
 from fleetlens.functions.times import MICROS_PER_SECOND, micros_between, seconds_between
 from fleetlens.operators.graphs import distances_to_sinks
 from fleetlens.operators.ordered import Ordering, previous, with_run_numbers, with_running
-from fleetlens.operators.rows import with_group_totals
+from fleetlens.operators.skew import with_group_totals
 from fleetlens.session import checkpoint
 
 _POLL = ("server", "poll_ts")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import or_default
 from fleetlens.functions.times import micros_between
 from fleetlens.operators.graphs import resolve_roots
-from fleetlens.operators.rows import with_group_totals
+from fleetlens.operators.skew import with_group_totals
 
 
 @dataclass(frozen=True)

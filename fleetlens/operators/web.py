@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import or_default
 from fleetlens.operators.paging import first_rows
-from fleetlens.operators.rows import join_skewed
+from fleetlens.operators.skew import join_skewed
 
 # 2^14 registers keep the standard error under 1%.
 _SKETCH_BITS = 14

@@ -20,7 +20,8 @@ from fleetlens.functions.columns import (
 from fleetlens.functions.sql_text import code_only, statement_label, table_names
 from fleetlens.operators.digest import cost_digest, once_per_event, timed, with_query_class
 from fleetlens.operators.ordered import Ordering, position, with_run_numbers, with_running
-from fleetlens.operators.rows import with_computed, with_group_totals
+from fleetlens.operators.rows import with_computed
+from fleetlens.operators.skew import with_group_totals
 from fleetlens.rules.statements import Route
 
 

@@ -12,7 +12,8 @@ from fleetlens.functions.money import money
 from fleetlens.functions.times import TimeBound, in_time_range
 from fleetlens.operators import cleaning, sync
 from fleetlens.operators.constraints import repeated_keys
-from fleetlens.operators.rows import join_skewed, spread
+from fleetlens.operators.rows import spread
+from fleetlens.operators.skew import join_skewed
 from fleetlens.sinks.exports import dump_line
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sinks.tables import require_empty

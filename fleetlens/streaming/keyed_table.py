@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetlens.operators.rows import greatest_per_key, join_skewed
+from fleetlens.operators.rows import greatest_per_key
+from fleetlens.operators.skew import join_skewed
 from fleetlens.sinks.tables import VersionedTable
 
 BATCHES_PER_SNAPSHOT = 50

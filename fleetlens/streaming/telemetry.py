@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import from_epoch_micros
 from fleetlens.operators.digest import cost_digest, timed, with_query_class
 from fleetlens.operators.reliability import count_requests
-from fleetlens.operators.rows import join_skewed
+from fleetlens.operators.skew import join_skewed
 from fleetlens.operators.traces import SamplingPolicy, as_requests, sampling_verdicts
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from fleetlens.functions.columns import floor_div, is_true
 from fleetlens.functions.times import MINUTE, epoch_micros, micros, period_start, time_literal
-from fleetlens.operators.rows import join_skewed
+from fleetlens.operators.skew import join_skewed
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
 from fleetlens.streaming import quotas
