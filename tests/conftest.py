@@ -8,6 +8,7 @@ import pytest
 
 from fleetlens import filesystem
 from fleetlens.session import build_session
+from fleetlens.sinks.tables import VersionedTable
 from fleetlens.sources.tables import SCHEMAS
 from tests import awkward
 from tests.support import write_tables
@@ -54,6 +55,17 @@ def spark(tmp_path_factory, pytestconfig):
     session.stop()
 
 
+@pytest.fixture
+def out(tmp_path):
+    return tmp_path / "out"
+
+
+@pytest.fixture
+def table(spark, out):
+    """A function that opens one versioned table of the output folder."""
+    return lambda name: VersionedTable(spark, str(out / name))
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""

@@ -24,7 +24,7 @@ from fleetlens.plans import (
     web,
     workload_history,
 )
-from fleetlens.sinks.tables import VerificationError, VersionedTable, require_empty
+from fleetlens.sinks.tables import VerificationError, require_empty
 from fleetlens.sources.tables import load_table
 from tests.awkward.files import SLOW
 from tests.models import find_model
@@ -39,16 +39,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def out(tmp_path):
-    return tmp_path / "out"
-
-
-@pytest.fixture
-def table(spark, out):
-    return lambda name: VersionedTable(spark, str(out / name))
-
-
 def test_a_failed_check_leaves_the_previous_version_current(spark, table):
     numbers = table("numbers")
     numbers.publish(spark.range(2))
