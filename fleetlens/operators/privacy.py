@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,18 @@ from fleetlens.functions.sql_text import fingerprint
 from fleetlens.operators.skew import join_skewed
 from fleetlens.sources.text_files import TextFiles
 
-_OPENER = (
-    r"(?i:\b(?:CREATE (?:TABLE|VIEW)|DROP (?:DATABASE|TABLE|VIEW)|INSERT INTO|REPLACE INTO|UPDATE"
-    r"|SET|SHOW (?:TABLES|DATABASES)|COMMIT|LOAD DATA|SELECT\b(?=[^\n]*\bFROM\b))\b)"
+# The words that mark the start of a statement in a log line.
+_OPENERS = (
+    "CREATE (?:TABLE|VIEW)",
+    "DROP (?:DATABASE|TABLE|VIEW)",
+    "INSERT INTO",
+    "REPLACE INTO",
+    "UPDATE",
+    "SET",
+    "SHOW (?:TABLES|DATABASES)",
+    "COMMIT",
+    "LOAD DATA",
+    r"SELECT\b(?=[^\n]*\bFROM\b)",
 )
 # Dotted labels ending in letters. It is tried only where a word starts or the last match ended,
 # and it repeats characters rather than labels, so long words cost neither time nor stack.
@@ -46,28 +57,30 @@ def reveal(cipher: Column | str, key: bytes) -> Column:
     return F.aes_decrypt(cipher, F.lit(key)).cast("string")
 
 
-def _entries(record: Column) -> Column:
+def _entries(record: Column, opener: str) -> Column:
     """Split a record into lines, except that a line opening a statement takes all the rest."""
 
     def split(parts: Column) -> Column:
         return F.concat(F.split(F.get(parts, 0), "\n"), F.slice(parts, 2, 1))
 
-    before_and_from = F.split(record, rf"\n(?={_OPENER})", 2)
-    return F.when(record.rlike(rf"\A{_OPENER}"), F.array(record)).otherwise(
+    before_and_from = F.split(record, rf"\n(?={opener})", 2)
+    return F.when(record.rlike(rf"\A{opener}"), F.array(record)).otherwise(
         bind(before_and_from, split)
     )
 
 
-def redact_log(files: TextFiles) -> DataFrame:
+def redact_log(files: TextFiles, extra_openers: Sequence[str] = ()) -> DataFrame:
     """Replace statements by their fingerprints, and host names and addresses by ``hostname``.
 
     A statement that starts a line runs through the next line ending in ``;`` and becomes one
     entry. The result has ``file_id``, the entry's first ``line_no`` and its ``redacted`` text.
     """
-    records = files.records(lambda _, above: above.endswith(";"))
-    entries = records.select(
-        "file_id", "line_no", F.posexplode(_entries(F.col("record"))).alias("offset", "entry")
-    ).withColumn("statement", F.regexp_extract("entry", rf"(?s){_OPENER}.*", 0))
+    opener = rf"(?i:\b(?:{'|'.join([*_OPENERS, *extra_openers])})\b)"
+    entries = (
+        files.records(lambda _, above: above.endswith(";"))
+        .select("*", F.posexplode(_entries(F.col("record"), opener)).alias("offset", "entry"))
+        .withColumn("statement", F.regexp_extract("entry", rf"(?s){opener}.*", 0))
+    )
     lead = F.left("entry", F.length("entry") - F.length("statement"))
     shape = F.when(F.col("statement") != "", fingerprint("statement"))
     masked = F.regexp_replace(F.concat_ws("", lead, shape), _HOST_OR_ADDRESS, "hostname")

@@ -27,6 +27,7 @@ def erase_customers(
     """Carry out erasure requests by overwriting personal fields, or by deleting the orders.
 
     The new version is published only if no requesting customer has personal values left in it.
+    The input and older versions still hold them, so retire those to complete the erasure.
     """
     messages = load_table(spark, data_dir, "order_messages")
     requests = messages.where(F.col("routing_key") == "customers.erased")
@@ -97,9 +98,18 @@ def protect_columns(
     return stored.select("order_id", "email_cipher", "email_masked", restored)
 
 
-def log_redaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write copies of the node logs without query values, host names and addresses."""
-    entries = checkpoint(privacy.redact_log(collected(spark, data_dir, "cluster")))
+def log_redaction(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    extra_openers: Sequence[str] = (),
+) -> DataFrame:
+    """Write copies of the node logs without query values, host names and addresses.
+
+    Statements are known by their first words. If your logs quote other kinds than the usual ones,
+    such as ``DELETE FROM`` or ``GRANT``, name them in ``extra_openers``.
+    """
+    entries = checkpoint(privacy.redact_log(collected(spark, data_dir, "cluster"), extra_openers))
     logs = JobOutput(spark, out_dir).table("redacted_logs")
     logs.publish_files(partial(write_lines_per_file, entries, "redacted"))
     return entries

@@ -97,3 +97,9 @@ def test_hosts_are_masked_in_random_and_very_long_lines(folder_with):
     redacted = redact_log(folder_with("\n".join(lines))).orderBy("line_no").collect()
     expected = [re.sub(HOST_OR_ADDRESS, "hostname", line) for line in lines]
     assert [entry.redacted for entry in redacted] == expected
+
+
+def test_further_kinds_of_statements_can_be_redacted(folder_with):
+    files = folder_with("failed: DELETE FROM t WHERE name = 'made up for the test'\n")
+    redacted = redact_log(files, extra_openers=["DELETE FROM"]).first().redacted
+    assert redacted == "failed: delete from t where name = ?"
