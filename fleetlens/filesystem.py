@@ -44,3 +44,9 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    """Give the length of an existing file in bytes."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
