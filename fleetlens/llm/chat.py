@@ -218,7 +218,7 @@ def read_spans(formatted: Column, spans: Column, attachments: Column) -> Column:
     return F.transform(
         spans,
         lambda span: bind(
-            F.substring(formatted, span["start"], span["length"]),
+            F.substring(formatted, span["start"] + 1, span["length"]),
             lambda content: _restore(content, attachments),
         ),
     )
