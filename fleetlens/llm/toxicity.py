@@ -147,11 +147,12 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     usual = sample.agg(F.avg(is_toxic)).first()[0]
     distinct = map_texts(F.col("text"), lambda text: list(set(_terms(text))), "array<string>")
     surplus = (F.sum(is_toxic) - F.count("*") * usual) / F.sqrt(F.count("*"))
+    by_chance = 2 * math.sqrt(usual * (1 - usual))
     ranked = (
         sample.select("grade", F.explode(distinct).alias("term"))
         .groupBy("term")
         .agg(surplus.alias("surplus"), F.sum(is_toxic).alias("toxic_texts"))
-        .where((F.col("surplus") > 0) & (F.col("toxic_texts") > 1))
+        .where((F.col("surplus") > by_chance) & (F.col("toxic_texts") > 1))
         .orderBy(F.desc("surplus"), "term")
     )
     return [row.term for row in ranked.take(max_terms)]
@@ -174,9 +175,9 @@ def _collect_examples(sample: DataFrame, terms: list[str]) -> tuple[_Examples, n
 def _refine(
     examples: _Examples, is_toxic: np.ndarray, n_terms: int, plan: TrainingPlan
 ) -> np.ndarray:
-    """Grade the toxic examples from 1 up, by how much they use the terms of a yes/no model."""
+    """Grade the toxic examples from 1 up, by how heavily they use the terms of a yes/no model."""
     weights, _ = _fit(examples, is_toxic.astype(int), n_terms, plan)
-    density = examples.row_sums((weights[examples.term] > 0) * examples.value)
+    density = examples.row_sums(weights[examples.term] * examples.value)
     borders = np.quantile(density[is_toxic], np.arange(1, plan.toxic_grades) / plan.toxic_grades)
     return is_toxic * (1 + np.searchsorted(borders, density))
 
