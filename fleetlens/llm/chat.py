@@ -176,6 +176,7 @@ def format_conversations(
         .withColumn("text", F.concat(header, "content", F.lit(_CLOSE)))
         .withColumn("offset", so_far(F.length("text")))
     )
+    is_trained = F.col("role") == trained_role
     span = F.struct(
         (F.col("offset") + F.length(header)).alias("start"), F.length("content").alias("length")
     )
@@ -184,7 +185,7 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct("offset", "text", "attachments")))
     return written.groupBy("conv_id", "segment").agg(
         F.concat_ws("", in_order["text"]).alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
+        F.sort_array(F.collect_list(F.when(is_trained, span))).alias("loss_spans"),
         F.flatten(in_order["attachments"]).alias("attachments"),
         F.sum(tokens).alias("n_tokens"),
     )

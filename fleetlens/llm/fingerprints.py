@@ -107,7 +107,9 @@ def from_hex(digits: Column) -> Column:
     return _read_lanes(digits, LANES)
 
 
-def fingerprint_documents(docs: DataFrame, text: str = "text", to: str = "fingerprint") -> DataFrame:
+def fingerprint_documents(
+    docs: DataFrame, text: str = "text", to: str = "fingerprint"
+) -> DataFrame:
     """Add the :func:`fingerprint` of the column ``text`` as the column ``to``.
 
     Rows are hashed alone, so repeated rows repeat and an empty table stays empty. Other columns

@@ -22,6 +22,7 @@ from fleetlens.llm.sampling import balanced_sample
 
 UNDETERMINED = "und"
 
+_NO_GUESS = (UNDETERMINED, 0.0)
 _WINDOWS_PER_BATCH = 128
 _SPACE = ord(" ")
 
@@ -92,7 +93,7 @@ class LanguageModel:
     def predict(self, batch: pa.Array) -> list[tuple[str, float]]:
         """Give each text's likeliest language and its probability."""
         if not self.languages:
-            return [(UNDETERMINED, 0.0)] * len(batch)
+            return [_NO_GUESS] * len(batch)
         width = self.window_bytes
         texts = [_as_bytes(text) if _has_letter(text) else b"" for text in batch.to_pylist()]
         padded = [text + b" " * (-len(text) % width) for text in texts]
@@ -104,7 +105,7 @@ class LanguageModel:
             some = slice(start, start + _WINDOWS_PER_BATCH)
             np.add.at(votes, owners[some], self.probabilities(windows[some]) * letters[some])
         return [
-            (self.languages[vote.argmax()], vote.max() / vote.sum()) if text else (UNDETERMINED, 0.0)
+            (self.languages[vote.argmax()], vote.max() / vote.sum()) if text else _NO_GUESS
             for text, vote in zip(texts, votes, strict=True)
         ]
 
@@ -164,7 +165,8 @@ def train_language_model(docs: DataFrame, shape: NetworkShape = NetworkShape())
     excerpt = F.substring(text, F.pmod(F.hash(text), starts) + 1, shape.excerpt_chars)
     excerpts = docs.select("lang", F.make_valid_utf8(excerpt).alias("excerpt"))
     sample = balanced_sample(excerpts, "lang", F.col("excerpt"), shape.max_examples).collect()
-    return _fit(sorted({(row.lang, row.excerpt) for row in sample if _has_letter(row.excerpt)}), shape)
+    examples = {(row.lang, row.excerpt) for row in sample if _has_letter(row.excerpt)}
+    return _fit(sorted(examples), shape)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

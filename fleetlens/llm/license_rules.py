@@ -34,6 +34,7 @@ _GPL = f"(?:gnu )?general public {_LIC}"
 _LGPL = f"(?:gnu )?(?:lesser|library) general public {_LIC}"
 _AGPL = f"(?:gnu )?affero general public {_LIC}"
 _GFDL = f"(?:gnu )?free documentation {_LIC}"
+_CDDL = f"common development and distribution {_LIC}"
 _FSF = "(?:as published by the free software foundation )?(?:either )?"
 _LATER = f"(?:of the {_LIC} )?or (?:at your option )?(?:any )?(?:later|newer)"
 _CC = "creative commons attribution"
@@ -48,22 +49,22 @@ LICENSE_TEXTS = _tier(
     5,
     0.99,
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    ("mit", "substantial", "be included in all copies or substantial portions of the software"),
     ("bsl-1.0", "organization", "free of charge to any person or organization obtaining a copy"),
     ("ncsa", "deal", "to deal with the software without restriction"),
-    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted"),
-    ("0bsd", "fee", "distribute this software for any purpose with or without fee is hereby granted the"),
+    ("isc", "fee", "this software for any purpose with or without fee is hereby granted"),
+    ("0bsd", "fee", "this software for any purpose with or without fee is hereby granted the"),
     ("hpnd", "fee", "this software and its documentation for any purpose and without fee"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
     ("bsd", "redistributions", "redistributions in binary form must reproduce the above copyright"),
-    ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this software"),
+    ("bsd-3-clause", "endorse", "to endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of"),
     ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights"),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("apache-1.1", "apache", "includes software developed by the apache software foundation"),
     ("gpl-3.0", "copyleft", f"{_GPL} is a free copyleft license for software"),
-    ("gpl-2.0", "guarantee", f"{_GPL} is intended to guarantee your freedom to share and change free"),
+    ("gpl-2.0", "guarantee", "is intended to guarantee your freedom to share and change free"),
     ("agpl-3.0", "affero", f"{_AGPL} is a free copyleft license for software"),
     ("lgpl-2.1", "designated", f"{_LGPL} applies to some specially designated software packages"),
     ("lgpl-3.0", "incorporates", f"this version of the {_LGPL} incorporates the terms"),
@@ -81,7 +82,7 @@ LICENSE_TEXTS = _tier(
     ("ofl-1.1", "font", "neither the font software nor any of its individual components"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
-    ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
+    ("fsfap", "royalty", "without modification are permitted in any medium without royalty"),
     ("fsful", "unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
     ("artistic-1.0-perl", "perl", "under the same terms as perl(?: 5)? itself"),
     ("fair", "instrument", "provided that this instrument is retained with the works"),
@@ -159,8 +160,8 @@ EXACT_NAMES = _tier(
     ("epl-1.0", "eclipse epl", f"(?:eclipse public {_LIC}|epl) {_V}1 0"),
     ("epl-2.0", "eclipse epl", f"(?:eclipse public {_LIC}|epl) {_V}2 0"),
     ("epl-1.0", "eclipse", "eclipse org legal epl v10"),
-    ("cddl-1.0", "development cddl", f"(?:common development and distribution {_LIC}|cddl) {_V}1 0"),
-    ("cddl-1.1", "development cddl", f"(?:common development and distribution {_LIC}|cddl) {_V}1 1"),
+    ("cddl-1.0", "development cddl", f"(?:{_CDDL}|cddl) {_V}1 0"),
+    ("cddl-1.1", "development cddl", f"(?:{_CDDL}|cddl) {_V}1 1"),
     ("cpl-1.0", "common cpl", f"(?:common public {_LIC}|cpl) {_V}1 0"),
     ("eupl-1.1", "european eupl", f"(?:european union public {_LIC}|eupl) {_V}1 1"),
     ("eupl-1.2", "european eupl", f"(?:european union public {_LIC}|eupl) {_V}1 2"),
@@ -251,7 +252,7 @@ FAMILY_NAMES = _tier(
     ("npl", "netscape", f"netscape public {_LIC}"),
     ("epl", "eclipse", f"eclipse public {_LIC}"),
     ("edl-1.0", "eclipse", f"eclipse distribution {_LIC}"),
-    ("cddl", "development", f"common development and distribution {_LIC}"),
+    ("cddl", "development", _CDDL),
     ("cpal-1.0", "attribution", f"common public attribution {_LIC}"),
     ("ipl-1.0", "ibm", f"ibm public {_LIC}"),
     ("eupl", "european eupl", f"(?:european union public {_LIC}|eupl)"),
@@ -316,7 +317,7 @@ FAMILY_NAMES = _tier(
     ("reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("no-training", "train", "(?:may|must) not be used to train (?:ai|machine learning) models"),
-    ("no-training", "mining", "rights (?:are reserved )?including (?:those )?for text and data mining"),
+    ("no-training", "mining", "including (?:those|rights) for text and data mining"),
 )
 
 # The three stock phrases that mark most licensed text on the web.

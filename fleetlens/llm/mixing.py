@@ -128,7 +128,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, policy: MixPolicy = MixPolicy(
     )
 
 
-def mix_documents(docs: DataFrame, weights: DataFrame, policy: MixPolicy = MixPolicy()) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, weights: DataFrame, policy: MixPolicy = MixPolicy()
+) -> DataFrame:
     """Carry out :func:`plan_mix`: give each document, with all its columns, once per epoch.
 
     The one document in which a source's budget ends is cut after its last word that fits.

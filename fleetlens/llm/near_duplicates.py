@@ -152,7 +152,8 @@ def _near_links(
     if not large.isEmpty():
         large_sets = _only(sets, large)
         held = checkpoint(_hold_against_leaders(large, large_sets, similarity))
-        to_compare = to_compare.unionByName(checkpoint(_still_linkable(held, large_sets, similarity)))
+        linkable = checkpoint(_still_linkable(held, large_sets, similarity))
+        to_compare = to_compare.unionByName(linkable)
         settled = held.where("settled")
     return (
         _tiles(to_compare, block_docs)
