@@ -8,6 +8,9 @@ or a character class where they can, which lets the JVM skip most positions chea
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,22 +25,27 @@ _LINE_TAIL = r"""(?:--|#)[^'"\r\n]*+"""
 _CALL = r"(?i)\A\s*call\s+([^\s(]+)\("
 # Signed, decimal, hex or binary. The JVM tests a spelled-out class much faster than ranges.
 _NUMERAL = r"[0123456789+-][0123456789abcdef.x+-]*+"
-_THROUGH_FIRST_TUPLE = (
-    r"(?is)\A(\s*(?:insert|replace)\b(?>.*?\bvalues\s*\()"
-    rf"""(?:{_QUOTED}|[^'")]++|\)(?!\s*,\s*\())*+\))\s*,\s*\("""
+_TO_FIRST_TUPLE = (
+    r"(?is)\A\s*(?:insert|replace)\b(?>.*?\b(?:values\s*\(|on\s+duplicate\b))(?<=\()"
 )
-_REPEATED_UNION_ARMS = r"(?s)\b(select .*?)(?:( union(?: all)?) \1)++"
+_TO_BRACKET = rf"""(?:{_QUOTED}|[^'"()]++)*+"""
+_NEXT_TUPLE = r"\A\s*,\s*\("
+_UNION = r" union(?: all)?(?= select )"
+_AFTER_LAST_ARM = r"\A(?:\z| ?[);]| (?:order by|limit|on duplicate|for update|lock in|into)\b)"
 _FIRST_LIMIT = r"(?s)limit \?(?<=\blimit \?)(?:, ?\?| offset \?)?(.*)"
 _ASC_AFTER_ORDER_BY = r"(?s)((?:\border by\b|\G(?!\A)).*?) asc\b"
 _VALUE_LIST = r"(?i)\bin\s*\((?!\s*select\b)[^)]*+(?=\))"
 
 _IDENTIFIER = r"(?:\w++|`[^`]++`)"
 _TABLE = rf"{_IDENTIFIER}(?:\.{_IDENTIFIER})?"
-_TABLE_LIST = rf"{_TABLE}(?:(?:\s+(?:as\s+)?{_IDENTIFIER})?\s*,\s*{_TABLE})*+"
+_MODIFIERS = r"(?:\s+(?:low_priority|ignore|if(?:\s+not)?\s+exists)\b)*+"
+_LOCK_MODE = r"(?:\s+(?:read(?:\s+local)?|(?:low_priority\s+)?write))?"
+_TABLE_LIST = rf"{_TABLE}(?:(?:\s+(?:as\s+)?{_IDENTIFIER})?{_LOCK_MODE}\s*,\s*{_TABLE})*+"
 # The list sits in a lookahead because its last word may be the next keyword.
 _TABLE_CLAUSE = (
-    r"(?i)(?=[kfjiut])\b(?:key\s+update\b|"
-    rf"(?:from|join|into|update|table(?:\s+if(?:\s+not)?\s+exists)?+)\b(?=\s*({_TABLE_LIST})))"
+    r"(?i)(?=[kfjiutl])\b(?:(?:key|for)\s+update\b|"
+    r"(?:from|join|into(?:\s+table\b)?+|update|table|lock\s+tables)\b"
+    rf"{_MODIFIERS}(?=\s*({_TABLE_LIST})))"
 )
 
 _DDL_VERB = r"\A\s*((?:CREATE|ALTER|DROP|TRUNCATE|RENAME)\b(?:\s+TABLE\b)?)"
@@ -62,22 +70,106 @@ def _mask_literals(text: Column, keep_embedded_numbers: bool, fold_md5: bool) ->
     return F.regexp_replace(F.lower(squeeze(text)), r"null(?<=\bnull)\b", "?")
 
 
-def _replace_if_found(text: Column, word: str, pattern: str, replacement: str) -> Column:
-    """Run a costly pattern only on the few texts that have the word it needs."""
+def _if_found(text: Column, word: str, rewrite: Callable[[Column], Column]) -> Column:
+    """Run a costly rewrite only on the few texts that have the word it needs."""
+    return bind(text, lambda bound: F.when(bound.contains(word), rewrite(bound)).otherwise(bound))
+
+
+def _balanced_length(tokens: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Measure ``tokens`` up to the one that leaves a bracket; 0 if none does.
+
+    ``step`` gives the depth after a token from the depth before it, which starts at 1.
+    """
+
+    def state(depth: Column, length: Column) -> Column:
+        return F.struct(depth.alias("depth"), length.alias("length"))
+
+    def advance(seen: Column, token: Column) -> Column:
+        further = state(step(seen["depth"], token), seen["length"] + F.length(token))
+        return F.when(seen["depth"] > 0, further).otherwise(seen)
+
+    return F.aggregate(
+        tokens,
+        state(F.lit(1), F.lit(0)),
+        advance,
+        lambda seen: F.when(seen["depth"] == 0, seen["length"]).otherwise(0),
+    )
+
+
+def _cut_after_first_tuple(statement: Column, instead: Callable[[Column], Column]) -> Column:
+    """Replace all that follows the first of an INSERT's several tuples by ``instead`` of it."""
+
+    def nested_end(start: Column) -> Column:
+        tokens = F.regexp_extract_all(
+            F.substr(statement, start + 1), F.lit(rf"(?s)\G{_TO_BRACKET}[()]"), 0
+        )
+        length = _balanced_length(
+            tokens, lambda depth, token: depth + F.when(token.endswith("("), 1).otherwise(-1)
+        )
+        return bind(length, lambda found: F.when(found > 0, start + found))
+
+    def cut(end: Column) -> Column:
+        rest = F.substr(statement, end + 1)
+        shortened = F.concat(F.left(statement, end), instead(rest))
+        return F.when(rest.rlike(_NEXT_TUPLE), shortened).otherwise(statement)
+
+    def reach(pattern: str) -> Column:
+        return F.length(F.regexp_extract(statement, pattern, 0))
+
+    # Brackets are counted only if the first tuple holds some of its own.
+    end = bind(
+        reach(rf"{_TO_FIRST_TUPLE}{_TO_BRACKET}\)"),
+        lambda flat: F.when(flat > 0, flat).otherwise(bind(reach(_TO_FIRST_TUPLE), nested_end)),
+    )
+    return F.when(statement.rlike(_TO_FIRST_TUPLE), bind(end, cut)).otherwise(statement)
+
+
+def _last_arm(text: Column) -> Column:
+    """Give the end of ``text`` from the last SELECT that is inside no bracket closed after it."""
+
+    def step(depth: Column, token: Column) -> Column:
+        leaves = token.startswith("(") | (token.startswith("select ") & (depth == 1))
+        return depth + F.when(token.startswith(")"), 1).when(leaves, -1).otherwise(0)
+
+    backwards = F.reverse(F.split(text, r"(?=[()]|\bselect )"))
+    return bind(_balanced_length(backwards, step), lambda length: F.right(text, length))
+
 
-    def replace(bound: Column) -> Column:
-        replaced = F.regexp_replace(bound, pattern, replacement)
-        return F.when(bound.contains(word), replaced).otherwise(bound)
+def _fold_unions(shape: Column) -> Column:
+    """Replace the arms of a UNION that equal the whole arm before them by one note."""
 
-    return bind(text, replace)
+    def after_repeat(piece: Column, arm: Column) -> Column:
+        rest = F.substr(piece, F.length(arm) + 2)
+        repeats = piece.startswith(F.concat(F.lit(" "), arm)) & rest.rlike(_AFTER_LAST_ARM)
+        return F.when(arm.startswith("select ") & repeats, rest)
+
+    def join(pieces: Column, unions: Column, rests: Column) -> Column:
+        def spell(piece: Column, i: Column) -> Column:
+            union, rest = F.get(unions, i - 1), F.get(rests, i)
+            return (
+                F.when(rest.isNull(), F.concat_ws("", union, piece))
+                .when((rest == "") & F.get(rests, i + 1).isNotNull(), "")
+                .otherwise(F.concat(F.lit(" /*repeat"), union, F.lit("*/"), rest))
+            )
+
+        return F.array_join(F.transform(pieces, spell), "")
+
+    def fold(pieces: Column, unions: Column) -> Column:
+        rests = F.transform(
+            pieces,
+            lambda piece, i: bind(_last_arm(F.get(pieces, i - 1)), partial(after_repeat, piece)),
+        )
+        return bind(rests, partial(join, pieces, unions))
+
+    unions = F.regexp_extract_all(shape, F.lit(_UNION), 0)
+    return bind(F.split(shape, _UNION), lambda pieces: bind(unions, partial(fold, pieces)))
 
 
 def _fold_variants(shape: Column) -> Column:
     """Erase what varies between calls of one query: list lengths, offsets and a default ASC."""
     shape = F.regexp_replace(shape, r"\b(in|values?)(?:[ ,]*+\([ ?,]*+\))++", "$1(?+)")
-    shape = _replace_if_found(shape, " union", _REPEATED_UNION_ARMS, "$1 /*repeat$2*/")
-    shape = F.regexp_replace(shape, _FIRST_LIMIT, "limit ?$1")
-    return _replace_if_found(shape, " asc", _ASC_AFTER_ORDER_BY, "$1")
+    shape = F.regexp_replace(_if_found(shape, " union", _fold_unions), _FIRST_LIMIT, "limit ?$1")
+    return _if_found(shape, " asc", lambda text: F.regexp_replace(text, _ASC_AFTER_ORDER_BY, "$1"))
 
 
 def fingerprint(
@@ -89,7 +181,7 @@ def fingerprint(
     unless ``keep_embedded_numbers`` is set. ``fold_md5`` treats an MD5 name suffix as one value.
     """
     statement = as_column(statement)
-    single_row = F.regexp_replace(statement, _THROUGH_FIRST_TUPLE + ".*", "$1")
+    single_row = _cut_after_first_tuple(statement, lambda _: F.lit(""))
     shape = _mask_literals(strip_comments(single_row), keep_embedded_numbers, fold_md5)
     procedure = F.lower(F.regexp_extract(statement, _CALL, 1))
     return (
@@ -182,9 +274,9 @@ def compact_statement(
         )
         return F.when(F.length(text) > max_length, F.array_join(pieces, "")).otherwise(text)
 
-    single_row = F.regexp_replace(
-        strip_comments(statement),
-        _THROUGH_FIRST_TUPLE + rf"(?:{_QUOTED}|(?!\bon\s+duplicate\b).)*+",
-        "$1 /*... omitted ...*/",
-    )
+    def omit_rows(rest: Column) -> Column:
+        rows = rf"(?is)\A(?:{_QUOTED}|(?!\bon\s+duplicate\b).)*+"
+        return F.regexp_replace(rest, rows, " /*... omitted ...*/")
+
+    single_row = bind(strip_comments(statement), lambda s: _cut_after_first_tuple(s, omit_rows))
     return bind(single_row, cut_lists)

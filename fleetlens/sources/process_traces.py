@@ -24,7 +24,7 @@ def _function_name(frame: Column) -> Column:
     """Drop template arguments from the inside out, then keep the name without symbol version."""
     nesting = F.sequence(F.lit(0), F.regexp_count(frame, F.lit("<")))
     plain = F.aggregate(nesting, frame, lambda text, _: F.regexp_replace(text, "<[^<>]*>", ""))
-    return F.substring_index(F.regexp_extract(plain, r"\A\S*", 0), "@@", 1)
+    return F.substring_index(F.regexp_extract(plain, r"\S+", 0), "@@", 1)
 
 
 def read_stacks(files: TextFiles) -> DataFrame:

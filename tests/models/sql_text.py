@@ -43,6 +43,24 @@ def _without_comments(text):
     return "".join(lines)
 
 
+def _without_repeated_arms(text):
+    """Try every balanced stretch from a SELECT to a UNION as an arm."""
+    endings = (" union", ")", " )", ";", " ;", " order by", " limit")
+    for union in re.finditer(" union", text):
+        for select in reversed(list(re.finditer(r"\bselect ", text[: union.start()]))):
+            arm, rest, note = text[select.start() : union.start()], text[union.start() :], None
+            if arm.count("(") != arm.count(")"):
+                continue
+            while again := re.match(f"( union(?: all)?) {re.escape(arm)}(.*)", rest):
+                if again[2] and not again[2].startswith(endings):
+                    break
+                note, rest = f" /*repeat{again[1]}*/", again[2]
+            if note:
+                return text[: union.start()] + note + _without_repeated_arms(rest)
+            break
+    return text
+
+
 @cache
 def fingerprint(text):
     if text.startswith("administrator command: "):
@@ -60,7 +78,7 @@ def fingerprint(text):
     text = squeeze(re.sub(r"[xb.]?[0-9+-][0-9a-f.xb+-]*", "?", text)).lower()
     text = re.sub(r"\bnull\b", "?", text)
     text = re.sub(r"\b(in|value|values)([ ,]*\([ ,?]*\))+", r"\1(?+)", text)
-    text = re.sub(r"\b(select .*?)(( union| union all) \1)+", r"\1 /*repeat\3*/", text)
+    text = _without_repeated_arms(text)
     text = re.sub(r"\blimit \?(,\?|, \?| offset \?)?", "limit ?", text, count=1)
     head, clause, tail = text.partition("order by")
     return head + clause + re.sub(r" asc\b", "", tail)
@@ -94,17 +112,22 @@ def tables_of(text):
     is_name = [bool(re.match(r"\w|`.", token, re.ASCII)) for token in tokens]
     found = []
     for start, word in enumerate(words):
-        if word not in ("FROM", "JOIN", "INTO", "UPDATE", "TABLE"):
+        opens = word in ("FROM", "JOIN", "INTO", "UPDATE", "TABLE")
+        if not opens and (words[start - 1], word) != ("LOCK", "TABLES"):
+            continue
+        if word == "UPDATE" and words[start - 1] in ("KEY", "FOR"):
             continue
-        if word == "UPDATE" and words[start - 1] == "KEY":
+        if word == "INTO" and words[start + 1] == "TABLE":
             continue
         at = start + 1
-        while word == "TABLE" and words[at] in ("IF", "NOT", "EXISTS"):
+        while words[at] in ("IF", "NOT", "EXISTS", "LOW_PRIORITY", "IGNORE"):
             at += 1
         while is_name[at]:
             found.append(tokens[at].replace("`", ""))
             at += 1 + (words[at + 1] == "AS")
             at += is_name[at]
+            while words[at] in ("READ", "LOCAL", "LOW_PRIORITY", "WRITE"):
+                at += 1
             if tokens[at] != ",":
                 break
             at += 1
