@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -18,10 +19,17 @@ from fleetlens.session import build_session
 
 Job = Callable[..., DataFrame]
 
+_JSON = {"type": json.loads, "metavar": "JSON"}
+
 # How a job's parameter is read from the command line, by its annotation.
 _OPTION_TYPES = {
     "str": {},
     "TimeBound": {"metavar": "TIME"},
+    "Predicate": {"metavar": "SQL"},
+    "HashFunction": {"metavar": "NAME"},
+    "Mapping[str, str]": _JSON,
+    "Mapping[str, Predicate]": _JSON,
+    "Mapping[str, Sequence[str]]": _JSON,
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": "store_true"},
@@ -49,9 +57,11 @@ def _add_job(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="folder of input tables")
     command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
-    for parameter in inspect.signature(job).parameters.values():
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
         reading = _OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"))
-        if parameter.default is not parameter.empty and reading is not None:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name, **reading)
+        elif reading is not None:
             flag = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(flag, default=parameter.default, help="[%(default)s]", **reading)
 

@@ -50,3 +50,20 @@ def file_size(spark: SparkSession, path: str) -> int:
     """Give the length of an existing file in bytes."""
     system, location = _resolve(spark, path)
     return system.getFileStatus(location).getLen()
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Give the bytes and the number of the files below an existing folder."""
+    system, location = _resolve(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()

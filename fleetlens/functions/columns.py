@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
+# A user's condition on a row, as a column or as SQL text.
+Predicate = Column | str
+
+
+def as_predicate(condition: Predicate | None) -> Column:
+    """Accept a condition in either form; no condition holds for every row."""
+    if condition is None:
+        return F.lit(True)
+    return F.expr(condition) if isinstance(condition, str) else condition
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""

@@ -6,20 +6,32 @@ give null for a member of the wrong type and leave the other members alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import as_column
+from fleetlens.functions.columns import as_column, bind
 
+_BRACED = r"(?s)\A\s*\{.*\}\s*\z"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def parse_object(text: Column | str) -> Column:
-    """Parse text that is exactly one JSON object into a variant; anything else is null."""
+def with_object(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
+    """Add the variant ``name``: the ``text`` if that is exactly one JSON object, else null.
+
+    Of repeated members the last counts. Spark takes that from a setting, which is turned on here.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = as_column(text)
-    # The parser stops after the first value; enclosing the text makes trailing junk an error.
-    enclosed = F.try_parse_json(F.concat(F.lit('[{"v":'), text, F.lit("}]")))
-    return F.when(text.rlike(r"(?s)\A\s*\{.*\}\s*\z"), member(enclosed, "$[0].v"))
+    # The parser ignores what follows its first value. It reaches the text's own hash, which the
+    # text cannot hold, only if exactly one value comes before.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    whole = bind(
+        F.try_parse_json(sealed),
+        lambda pair: F.when(integer_member(pair, "$[1]") == seal, member(pair, "$[0]")),
+    )
+    # As the output of a generator it is not parsed again by each filter that tests it.
+    return rows.withColumn(name, F.explode(F.array(F.when(text.rlike(_BRACED), whole))))
 
 
 def member(document: Column | str, path: str) -> Column:

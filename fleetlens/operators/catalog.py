@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import all_of, any_of, names_that_hold, or_default
 from fleetlens.operators.indexes import TABLE_KEY
+from fleetlens.session import checkpoint
 
 
 def total_bytes() -> Column:
@@ -51,17 +53,22 @@ def storage_totals(catalog: DataFrame) -> DataFrame:
     def total(name: str) -> Column:
         return or_default(F.sum(name), 0)
 
-    scope = F.when(F.grouping("server") == 1, "fleet").when(F.grouping("db") == 1, "server")
     measures = {
         "table_count": F.count("*"),
         "unsized_tables": F.count_if(total_bytes().isNull()),
         **{name: total(name) for name in ("row_estimate", "data_bytes", "index_bytes")},
     }
-    totals = catalog.rollup("server", "db").agg(
-        scope.otherwise("db").alias("scope"),
-        *[measure.alias(name) for name, measure in measures.items()],
+    databases = checkpoint(
+        catalog.groupBy("server", "db").agg(*[measures[name].alias(name) for name in measures])
     )
-    fleet_bytes = catalog.select(total("data_bytes") + total("index_bytes")).scalar()
+    sums = [total(name).alias(name) for name in measures]
+    levels = [
+        databases.withColumn("scope", F.lit("db")),
+        databases.groupBy("server").agg(*sums, F.lit("server").alias("scope")),
+        databases.agg(*sums, F.lit("fleet").alias("scope")),
+    ]
+    totals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
+    fleet_bytes = databases.select(total("data_bytes") + total("index_bytes")).scalar()
     return totals.fillna("", ["server", "db"]).select(
         "scope",
         "server",

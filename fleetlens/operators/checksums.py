@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,17 @@ _HASHES = {
     "sha1": lambda text: F.conv(F.substring(F.sha1(text), 1, 15), 16, 10).cast("bigint"),
     "xxhash64": F.xxhash64,
 }
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+# The name of a built-in hash, or the user's own function from a binary column to a bigint one.
+HashFunction = str | Callable[[Column], Column]
+
+
+def _hash(function: HashFunction, text: Column) -> Column:
+    return (function if callable(function) else _HASHES[function])(text.cast("binary"))
 
 
 @dataclass(frozen=True)
@@ -31,7 +42,7 @@ class RowHash:
     altogether. ``float_digits`` and ``trim`` hide differences that do not matter to the caller.
     """
 
-    function: str = "crc32"
+    function: HashFunction = "crc32"
     required: Sequence[str] = ()
     ignore: Sequence[str] = ()
     float_digits: int | None = None
@@ -44,7 +55,7 @@ class RowHash:
         optional = [F.col(field.name) for field in fields if field.name not in self.required]
         if optional:
             parts.append(F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in optional]))
-        return _HASHES[self.function](F.concat_ws("#", *parts).cast("binary"))
+        return _hash(self.function, F.concat_ws("#", *parts))
 
     def _value(self, field: T.StructField) -> Column:
         value = F.col(field.name)
@@ -82,6 +93,10 @@ def compare_chunks(
         *[F.count(side).alias(f"{side}_cnt") for side in sides],
         *[F.printf(F.lit("%x"), or_default(F.bit_xor(s), 0)).alias(f"{s}_crc") for s in sides],
     )
+    return _with_flags(chunks)
+
+
+def _with_flags(chunks: DataFrame) -> DataFrame:
     return chunks.withColumns(
         {
             "cnt_diff": F.col("replica_cnt") - F.col("source_cnt"),
@@ -90,6 +105,33 @@ def compare_chunks(
     )
 
 
+def sum_chunks(
+    source: DataFrame, replica: DataFrame, chunk: Column, function: HashFunction = "xxhash64"
+) -> DataFrame:
+    """Do as :func:`compare_chunks` for rows of any type, which may also repeat.
+
+    A row is hashed twice, as JSON, which hides no difference. The hashes are added up rather than
+    XORed, so that two copies of a row do not cancel out.
+    """
+
+    def hashed(rows: DataFrame, side: str) -> DataFrame:
+        text = F.to_json(F.struct(*source.columns), _EXACT_TIMES)
+        spelled = rows.select(chunk.alias("chunk"), F.explode(F.array(text)).alias("text"))
+        lanes = [_hash(function, F.concat(F.lit(salt), "text")) for salt in ("0", "1")]
+        return spelled.select("chunk", F.array(*lanes).cast("array<decimal(19)>").alias(side))
+
+    sides = ("source", "replica")
+    hashes = hashed(source, "source").unionByName(
+        hashed(replica, "replica"), allowMissingColumns=True
+    )
+    return _with_flags(
+        hashes.groupBy("chunk").agg(
+            *[F.count(side).alias(f"{side}_cnt") for side in sides],
+            *[F.array(F.sum(F.col(s)[0]), F.sum(F.col(s)[1])).alias(f"{s}_crc") for s in sides],
+        )
+    )
+
+
 def differing_chunks(checksums: DataFrame) -> DataFrame:
     """Keep the chunks whose counts or checksums differ."""
     return checksums.where(F.col("crc_diff") | (F.col("cnt_diff") != 0))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import DAY, epoch_micros, micros_between
+from fleetlens.functions.columns import any_of, or_default
+from fleetlens.functions.times import DAY, epoch_micros, micros_between, time_literal
 from fleetlens.operators.graphs import connected_components
 from fleetlens.operators.ordered import (
     Ordering,
@@ -31,6 +32,13 @@ _MEMBER_LINE = r"\s+\d+: (\w+)-\w+-\w+-(\w+)-\w+, (.+)"
 _ADDRESS_LINE = r".*?(?:declaring (\S+) at |forgetting (\S+) \()tcp://([^:]+):.*"
 _VOTE_LINE = r".*?Member [\d.]+\(([^)]*)\) (initiates|responds to) vote on [^:]+:(\d+),([^:]*):.*"
 _WINNER_LINE = r".*?Winner: (\w+).*"
+_REQUEST = r"(?s)\(([^()]*)\) requested state transfer.*Selected [^ ]+ \(([^()]*)\)"
+_TRANSFER_END = r"\(([^()]*)\): State transfer to [^ ]+ \(([^()]*)\) (complete|failed)"
+# The messages that tell a full transfer from an incremental one.
+_FULL_HINT = "Proceeding with SST|Failed to prepare for incremental|IST receiver for 0-"
+_INCREMENTAL_HINT = "Prepared IST receiver|IST sender starting|Bypassing SST|_ist received"
+# What counts among a donor's events of one instant: first a new request, which leaves one open.
+_OUTCOMES = ["open", "joiner_left", "failed", "complete"]
 
 
 def classify_lines(lines: DataFrame, rules: Sequence[LogRule]) -> DataFrame:
@@ -44,7 +52,8 @@ def classify_lines(lines: DataFrame, rules: Sequence[LogRule]) -> DataFrame:
             F.lit(rule.family).alias("family"),
             fields.cast("map<string,string>").alias("fields"),
         )
-        return F.when(F.col("line").rlike(rule.jvm_pattern), found)
+        line = F.col("line")
+        return F.when(line.contains(rule.guard) & line.rlike(rule.jvm_pattern), found)
 
     events = F.array_compact(F.array(*[event(rule) for rule in rules]))
     return lines.select("*", F.inline(events)).drop("line")
@@ -89,7 +98,7 @@ def fold_repeats(events: DataFrame) -> DataFrame:
     """Keep the first and last of a node's consecutive equal events; ``repeats`` counts the rest."""
     where = F.struct("ts", "file_id", "line_no")
     runs = (
-        with_run_numbers(events, Ordering.by_time(NODE, "ts", *_EVENT_ID), ["rule_name", "detail"])
+        with_run_numbers(events, Ordering(NODE, ("ts", *_EVENT_ID)), ["rule_name", "detail"])
         .groupBy(*NODE, "run_no", "rule_name", "detail")
         .agg(F.count("*").alias("n"), F.array(F.min(where), F.max(where)).alias("ends"))
     )
@@ -104,8 +113,9 @@ def fold_repeats(events: DataFrame) -> DataFrame:
 def build_timeline(events: DataFrame) -> DataFrame:
     """Stitch and fold each node's dated events, then number them across the cluster."""
     dated = checkpoint(events.where(F.col("ts").isNotNull()))
-    folded = checkpoint(fold_repeats(stitch_rotated_files(dated)))
-    ordering = Ordering.by_time(["cluster_name"], "ts", "server", *_EVENT_ID)
+    folded = fold_repeats(stitch_rotated_files(dated))
+    # Blocks are cut by range rather than by time, so that a burst of lines is spread out too.
+    ordering = Ordering(["cluster_name"], ("ts", "server", *_EVENT_ID))
     numbered = with_running(folded, ordering, seq_no=position())
     return numbered.select("cluster_name", "seq_no", *folded.columns[1:])
 
@@ -123,7 +133,7 @@ def node_states(timeline: DataFrame) -> DataFrame:
         "server_version": latest(F.when(rule == "start", detail)),
         "member_count": latest(F.when(rule == "view", detail.try_cast("int"))),
     }
-    carried = with_running(timeline, Ordering.by_time(NODE, "ts", "seq_no"), **context)
+    carried = with_running(timeline, Ordering(NODE, ["seq_no"]), **context)
     last_rows = timeline.groupBy(*NODE).agg(F.max("seq_no").alias("last_no"))
     is_latest = (F.col("seq_no") == F.col("last_no")).alias("is_latest")
     return join_skewed(carried, last_rows, NODE).select(
@@ -233,3 +243,53 @@ def state_transfers(
         F.col("match.detail").alias("local_role"),
         micros_between("ts", "match.ts").alias("delay_us"),
     )
+
+
+def transfer_outcomes(lines: DataFrame) -> DataFrame:
+    """Follow each state transfer that a node logged to its end, and tell full from incremental.
+
+    A transfer ends with its donor's next report, unless that donor is asked again first. Its type
+    is the last one hinted at before its end and before any further request.
+    """
+    line, instant = F.col("line"), timedelta(microseconds=1)
+    words = any_of(line.contains(word) for word in ("tate transfer", "ST", "incremental", "_ist "))
+    noted = checkpoint(lines.where(F.col("ts").isNotNull() & words).select(*NODE, "ts", "line"))
+
+    def groups(pattern: str, *names: str) -> DataFrame:
+        found = [F.regexp_extract(line, pattern, n).alias(name) for n, name in enumerate(names, 1)]
+        return noted.where(line.rlike(pattern)).select(*NODE, "ts", *found).distinct()
+
+    def ranked(events: DataFrame, outcome: Column) -> DataFrame:
+        rank = F.array_position(F.lit(_OUTCOMES), outcome)
+        return events.select(*NODE, "donor", "ts", rank.alias("rank"), outcome.alias("outcome"))
+
+    requests = checkpoint(groups(_REQUEST, "joiner", "donor"))
+    has_left = F.when(F.col("name") == "left the group", "joiner_left")
+    ends = ranked(groups(_TRANSFER_END, "donor", "name", "word"), has_left.otherwise(F.col("word")))
+    of_donors = ends.union(ranked(requests, F.lit("open")))
+    hint = F.when(line.rlike(_FULL_HINT), "SST").when(line.rlike(_INCREMENTAL_HINT), "IST")
+    hints = noted.select(*NODE, "ts", hint.alias("type")).dropna(subset="type")
+
+    transfers = requests.withColumns({"requested_at": F.col("ts"), "ts": F.col("ts") + instant})
+    outcome = or_default("match.outcome", "open")
+    transfers = checkpoint(
+        join_asof(transfers, of_donors, [*NODE, "donor"], forward=True)
+        .withColumns({"outcome": outcome, "ended_at": F.when(outcome != "open", F.col("match.ts"))})
+        .drop("match")
+    )
+    last_moment = F.least("ended_at", "match.ts", time_literal(datetime.max)) - instant
+    transfers = checkpoint(
+        join_asof(transfers, requests.select(*NODE, "ts"), NODE, forward=True)
+        .withColumn("ts", last_moment)
+        .drop("match")
+    )
+    transfer_type = F.when(F.col("match.ts") > F.col("requested_at"), F.col("match.type"))
+    return join_asof(transfers, hints, NODE).select(
+        *NODE,
+        "requested_at",
+        "joiner",
+        "donor",
+        "outcome",
+        micros_between("requested_at", "ended_at").alias("duration_us"),
+        transfer_type.alias("transfer_type"),
+    )

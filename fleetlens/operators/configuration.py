@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import lookup, names_that_hold, parse_number
@@ -13,6 +13,8 @@ from fleetlens.rules.advisor import OFF_WORDS, ON_WORDS, AdvisorRule
 
 # Options that differ between healthy servers or have no effect.
 IGNORED_OPTIONS = ("date_format", "datetime_format", "time_format", "timestamp", "ft_stopword_file")
+# Options that name a file, which lies in the data folder unless its path is absolute.
+_FILE_OPTIONS = ("general_log_file", "log_error", "pid_file", "slow_query_log_file", "socket")
 
 
 def _per_server(settings: DataFrame, *extra: str) -> DataFrame:
@@ -29,6 +31,43 @@ def _meaning(value: str) -> Column:
     return F.when(text.isin(*ON_WORDS), "1").when(text.isin(*OFF_WORDS), "0").otherwise(in_order)
 
 
+def _mean_the_same(one: str, other: str) -> Column:
+    is_number = F.col("option_name") == "long_query_time"
+    same_number = F.when(is_number, parse_number(one) == parse_number(other))
+    return F.coalesce(same_number, _meaning(one) == _meaning(other))
+
+
+def _with_paths_resolved(settings: DataFrame, side: str) -> DataFrame:
+    """Give ``<side>_value`` and, as ``side``, that value with folders and files spelled one way."""
+    name, value = F.col("option_name"), F.col("option_value")
+    folder = F.regexp_replace(value, r"/\z", "")
+    own_datadir = F.when((name == "datadir") & (value != ""), folder)
+    datadir = F.max(own_datadir).over(Window.partitionBy("server"))
+    below_datadir = F.concat(datadir, F.lit("/"), F.regexp_replace(value, r"\A\./", ""))
+    resolved = F.when(name.endswith("dir"), folder).when(
+        name.isin(*_FILE_OPTIONS) & value.rlike(r"\A[^/]"), below_datadir
+    )
+    return settings.withColumn(side, F.coalesce(resolved, value)).withColumnRenamed(
+        "option_value", f"{side}_value"
+    )
+
+
+def drift_from_option_files(stated: DataFrame, running: DataFrame) -> DataFrame:
+    """List the options whose ``running`` value is not the ``stated`` one, spelling aside."""
+    name = F.col("option_name")
+    both = _with_paths_resolved(stated, "file").join(
+        _with_paths_resolved(running.drop("cluster_name"), "running"), ["server", "option_name"]
+    )
+    # A server shows only whether it keeps a binary log, and may not show these two paths at all.
+    is_off = _meaning("file").isin("", "0") | _meaning("running").isin("", "0")
+    both_log = (name == "log_bin") & ~is_off
+    is_unshown = name.isin("log_error", "secure_file_priv") & (F.col("running_value") == "")
+    agrees = _mean_the_same("file", "running") | both_log | is_unshown
+    return both.where(~name.isin(*IGNORED_OPTIONS) & ~agrees).select(
+        "server", "option_name", "cluster_name", "file_value", "running_value"
+    )
+
+
 def drift_from_baseline(settings: DataFrame, ignore: Sequence[str] = IGNORED_OPTIONS) -> DataFrame:
     """Compare every server with the first by name in its cluster, ignoring mere spelling.
 
@@ -49,11 +88,7 @@ def drift_from_baseline(settings: DataFrame, ignore: Sequence[str] = IGNORED_OPT
     options = servers.select("*", F.explode(values).alias("option_name", "values"))
     compared = options.select(*keys, "values.*")
 
-    same_number = F.when(
-        F.col("option_name") == "long_query_time",
-        parse_number("baseline_value") == parse_number("server_value"),
-    )
-    is_same = F.coalesce(same_number, _meaning("baseline_value") == _meaning("server_value"))
+    is_same = _mean_the_same("baseline_value", "server_value")
     finding = (
         F.when(F.col("server_value").isNull(), "missing")
         .when(F.col("baseline_value").isNull(), "extra")

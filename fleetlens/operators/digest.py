@@ -47,18 +47,19 @@ def _bounds() -> list[Column]:
     ]
 
 
-def _fold_buckets(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+def _fold_buckets(cells: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()) -> DataFrame:
     """Add up cells per bucket, then per class; a hot class is never more than 1,000 rows."""
-    sums = [F.sum(name).alias(name) for name in ("partials", "calls", "total_time")]
+    sums = [F.sum(name).alias(name) for name in ("partials", "calls", "total_time", *also_sum)]
     histogram = F.sort_array(F.collect_list(F.struct("bucket", F.col("calls").alias("n"))))
     buckets = cells.groupBy(*by, "bucket").agg(*sums, *_bounds())
     return buckets.groupBy(*by).agg(*sums, *_bounds(), histogram.alias("histogram"))
 
 
-def latency_digest(events: DataFrame, by: Sequence[str]) -> DataFrame:
+def latency_digest(events: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()) -> DataFrame:
     """Summarise timed events per class in a row of bounded size that can be merged later.
 
-    It holds ``calls``, total, least and greatest time, first and last ``ts``, and a ``histogram``.
+    It holds ``calls``, total, least and greatest time, first and last ``ts``, a ``histogram``, and
+    the sums of any further columns named in ``also_sum``.
     """
     seconds, ts = F.col("query_time"), F.col("ts")
     cells = events.withColumns(
@@ -70,7 +71,7 @@ def latency_digest(events: DataFrame, by: Sequence[str]) -> DataFrame:
             **dict.fromkeys(("first_seen", "last_seen"), ts),
         }
     )
-    return _fold_buckets(cells, by).drop("partials")
+    return _fold_buckets(cells, by, also_sum).drop("partials")
 
 
 def merge_latency_digests(digests: DataFrame, by: Sequence[str]) -> DataFrame:

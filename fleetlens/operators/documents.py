@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import non_empty, or_default
-from fleetlens.functions.json_values import member, member_names, parse_object, string_member
+from fleetlens.functions.json_values import member, member_names, string_member, with_object
 from fleetlens.functions.times import seconds_between
 from fleetlens.operators.ordered import Ordering, position, with_running
 from fleetlens.operators.quantiles import exact_quantiles, interpolated, nearest_rank
-from fleetlens.operators.rows import Parsed, with_computed
+from fleetlens.operators.rows import with_computed
 from fleetlens.session import checkpoint
 
 _OPS_WITH_KEYS = ("query", "update", "remove", "command")
@@ -47,13 +47,13 @@ def _keys() -> Column:
     return F.array_join(F.sort_array(F.array_distinct(fields)), ",")
 
 
-def shape_documents(records: DataFrame) -> Parsed:
+def shape_documents(records: DataFrame) -> DataFrame:
     """Add ``operation``, ``collection`` and a ``fingerprint`` such as ``FIND users age,name``.
 
-    Records whose query is not a JSON object are rejected.
+    Only a record that ``is_readable``, its query being a JSON object, has a fingerprint.
     """
     text = F.coalesce("command_json", "query_json", F.lit("{}"))
-    parsed = with_computed(records, body=parse_object(text), members=F.json_object_keys(text))
+    parsed = with_computed(with_object(records, text, "body"), members=F.json_object_keys(text))
     command = F.col("command")
     operation = F.coalesce(command, F.when(F.col("op") == "query", "find"), "op", F.lit(""))
     first_value = F.try_parse_json(F.regexp_extract(text, _FIRST_TEXT_VALUE, 1)).cast("string")
@@ -63,10 +63,8 @@ def shape_documents(records: DataFrame) -> Parsed:
         .otherwise(F.regexp_extract("ns", r"(?s)\.(.*)", 1))
     )
     shape = F.concat_ws(" ", *[non_empty(part) for part in ("operation", "collection", "keys")])
-    is_readable = F.col("body").isNotNull()
-    shaped = (
-        parsed.where(is_readable)
-        .withColumn("command", F.when(F.col("op") == "command", F.get("members", 0)))
+    return (
+        parsed.withColumn("command", F.when(F.col("op") == "command", F.get("members", 0)))
         .withColumns(
             {
                 "operation": F.upper(operation),
@@ -74,10 +72,10 @@ def shape_documents(records: DataFrame) -> Parsed:
                 "keys": _keys(),
             }
         )
-        .withColumn("fingerprint", shape)
+        .withColumn("is_readable", F.col("body").isNotNull())
+        .withColumn("fingerprint", F.when(F.col("is_readable"), shape))
         .drop("body", "members", "command", "keys")
     )
-    return Parsed(shaped, parsed.where(~is_readable).select(*records.columns))
 
 
 def digest_documents(shaped: DataFrame) -> DataFrame:

@@ -115,17 +115,17 @@ def _extend(paths: DataFrame, steps: DataFrame, scope: Sequence[str]) -> DataFra
 
 
 def _search_from_sinks(sinks: DataFrame, steps: DataFrame, scope: Sequence[str]) -> DataFrame:
-    best = frontier = sinks.withColumns({"sink": F.col("node"), "distance": F.lit(0)})
+    """Store per level only the paths that are new or shorter, so none is written twice."""
+    pair = [*scope, "node", "sink"]
+    shortest = F.min("distance").alias("distance")
+    known = frontier = sinks.withColumns({"sink": F.col("node"), "distance": F.lit(0)})
     while not frontier.isEmpty():
-        found = _extend(frontier, steps, scope).withColumn("is_new", F.lit(True))
-        best = checkpoint(
-            found.unionByName(best.withColumn("is_new", F.lit(False)))
-            .groupBy(*scope, "node", "sink")
-            .agg(F.min(F.struct("distance", "is_new")).alias("shortest"))
-            .select(*scope, "node", "sink", "shortest.*")
-        )
-        frontier = best.where("is_new")
-    return best.where(F.col("distance") > 0).drop("is_new")
+        found = _extend(frontier, steps, scope).groupBy(*pair).agg(shortest)
+        rivals = known.select(F.struct(*pair).alias("pair"), F.col("distance").alias("known"))
+        is_beaten = (F.struct(*pair) == F.col("pair")) & (F.col("known") <= F.col("distance"))
+        frontier = checkpoint(found.join(rivals, is_beaten, "left_anti"))
+        known = known.unionByName(frontier)
+    return known.where(F.col("distance") > 0).groupBy(*pair).agg(shortest)
 
 
 def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -40,3 +40,10 @@ def top_per_group(
     """
     ranked = rows.withColumn(rank, F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= count)
+
+
+def sorted_by(rows: DataFrame, keys: str, limit: int | None = None) -> DataFrame:
+    """Sort by a comma list such as ``-calls,db``, where a minus reverses; keep ``limit`` rows."""
+    names = [key.strip() for key in keys.split(",")]
+    ordered = rows.orderBy(*[F.desc(key[1:]) if key[:1] == "-" else F.asc(key) for key in names])
+    return ordered if limit is None else ordered.limit(limit)

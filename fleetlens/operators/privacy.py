@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import bind, is_true
+from fleetlens.functions.columns import bind, is_true, or_default
 from fleetlens.functions.sql_text import fingerprint
+from fleetlens.operators.ordered import Ordering, running_max, with_running
 from fleetlens.operators.skew import join_skewed
 from fleetlens.sources.text_files import TextFiles
 
@@ -69,6 +70,32 @@ def _entries(record: Column, opener: str) -> Column:
     )
 
 
+def _entries_of_bodies(bodies: DataFrame, opener: str) -> DataFrame:
+    records = TextFiles(bodies).records(lambda _, above: above.endswith(";"))
+    return records.select(
+        "*", F.posexplode(_entries(F.col("record"), opener)).alias("offset", "entry")
+    ).select("file_id", (F.col("line_no") + F.col("offset")).alias("line_no"), "entry")
+
+
+def _entries_of_lines(lines: DataFrame, opener: str) -> DataFrame:
+    """Join the lines of each statement; all other lines stay apart, however few ``;`` there are."""
+    line, line_no = F.col("line"), F.col("line_no")
+    marked = with_running(
+        lines.select("file_id", "line_no", "line"),
+        Ordering.by_line(),
+        opened=running_max(F.when(line.rlike(rf"\A{opener}"), line_no)),
+        closed=running_max(F.when(line.endswith(";"), line_no), include_current=False),
+    )
+    closed = or_default("closed", 0)
+    entry_id = F.when(F.col("opened") > closed, -closed).otherwise(line_no)
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, line)))["line"]
+    return (
+        marked.groupBy("file_id", entry_id)
+        .agg(F.min(line_no).alias("line_no"), F.array_join(in_order, "\n").alias("entry"))
+        .select("file_id", "line_no", "entry")
+    )
+
+
 def redact_log(files: TextFiles, extra_openers: Sequence[str] = ()) -> DataFrame:
     """Replace statements by their fingerprints, and host names and addresses by ``hostname``.
 
@@ -76,13 +103,11 @@ def redact_log(files: TextFiles, extra_openers: Sequence[str] = ()) -> DataFrame
     entry. The result has ``file_id``, the entry's first ``line_no`` and its ``redacted`` text.
     """
     opener = rf"(?i:\b(?:{'|'.join([*_OPENERS, *extra_openers])})\b)"
-    entries = (
-        files.records(lambda _, above: above.endswith(";"))
-        .select("*", F.posexplode(_entries(F.col("record"), opener)).alias("offset", "entry"))
-        .withColumn("statement", F.regexp_extract("entry", rf"(?s){opener}.*", 0))
-    )
+    entries = _entries_of_bodies(files.bodies, opener)
+    if files.split_lines is not None:
+        entries = entries.unionByName(_entries_of_lines(files.split_lines, opener))
+    entries = entries.withColumn("statement", F.regexp_extract("entry", rf"(?s){opener}.*", 0))
     lead = F.left("entry", F.length("entry") - F.length("statement"))
     shape = F.when(F.col("statement") != "", fingerprint("statement"))
     masked = F.regexp_replace(F.concat_ws("", lead, shape), _HOST_OR_ADDRESS, "hostname")
-    line_no = F.col("line_no") + F.col("offset")
-    return entries.select("file_id", line_no.alias("line_no"), masked.alias("redacted"))
+    return entries.select("file_id", "line_no", masked.alias("redacted"))

@@ -23,7 +23,7 @@ def pair_runs(results: DataFrame) -> DataFrame:
     time in whole microseconds, null unless finite and at least 0.
     """
     seconds = F.col("query_time")
-    micros = F.round(seconds * MICROS_PER_SECOND).try_cast("bigint")
+    micros = whole_micros(seconds)
     rows = F.transform("result_rows", lambda row: F.coalesce(row, F.array()))
     outcome = F.struct(
         "arg",
@@ -94,22 +94,31 @@ def row_differences(pairs: DataFrame, examples: int = 3) -> DataFrame:
     )
 
 
-def timing_changes(pairs: DataFrame) -> DataFrame:
-    """Find statements whose time moved to another decade, or notably within its decade."""
+def whole_micros(seconds: Column) -> Column:
+    """Round a run time to whole microseconds."""
+    return F.round(seconds * MICROS_PER_SECOND).try_cast("bigint")
 
-    def decade(micros: str) -> Column:
-        return F.least(F.length(F.col(micros).cast("string")), F.lit(len(_NOTABLE_PERCENT))) - 1
 
-    old, new = F.col("old_us"), F.col("new_us")
+def _decade(micros: Column) -> Column:
+    return F.least(F.length(micros.cast("string")), F.lit(len(_NOTABLE_PERCENT))) - 1
+
+
+def timing_change(old: Column, new: Column) -> Column:
+    """Say how two times in microseconds differ: ``different_bin``, ``within_bin`` or null."""
     gap, smaller = F.abs(new - old).cast("decimal(20,0)"), F.least(old, new)
-    is_notable = (gap > 0) & (gap * 100 >= smaller * F.get(F.lit(_NOTABLE_PERCENT), "old_bin"))
-    kind = F.when(F.col("old_bin") != F.col("new_bin"), "different_bin")
+    is_notable = (gap > 0) & (gap * 100 >= smaller * F.get(F.lit(_NOTABLE_PERCENT), _decade(old)))
+    return F.when(_decade(old) != _decade(new), "different_bin").when(is_notable, "within_bin")
+
+
+def timing_changes(pairs: DataFrame) -> DataFrame:
+    """Find statements whose time moved to another decade, or notably within its decade."""
+    old, new = F.col("old_us"), F.col("new_us")
     return (
         _succeeded(pairs)
         .selectExpr("statement_id", "old.micros AS old_us", "new.micros AS new_us")
         .dropna()
-        .withColumns({"old_bin": decade("old_us"), "new_bin": decade("new_us")})
-        .withColumns({"change_kind": kind.when(is_notable, "within_bin"), "is_slower": new > old})
+        .withColumns({"old_bin": _decade(old), "new_bin": _decade(new)})
+        .withColumns({"change_kind": timing_change(old, new), "is_slower": new > old})
         .where(F.col("change_kind").isNotNull())
     )
 

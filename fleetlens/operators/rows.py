@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import Predicate, as_predicate
+from fleetlens.functions.times import TimeBound, in_time_range
+
 
 class Parsed(NamedTuple):
     """The outcome of reading dirty input: usable rows, and those to set aside for a person."""
@@ -27,6 +31,33 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if is_small else rows
 
 
+def matching_events(
+    events: DataFrame,
+    since: TimeBound | None = None,
+    until: TimeBound | None = None,
+    where: Predicate | None = None,
+) -> DataFrame:
+    """Keep the events with ``since <= ts < until`` for which ``where`` holds; each is optional."""
+    return events.where(in_time_range("ts", since, until) & as_predicate(where))
+
+
+def counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, Callable[[], int]]:
+    """Give ``rows`` and a function that tells, once they were computed, how many met ``condition``.
+
+    The count rides on that pass. Spark drops it with a stage that turns out empty, and only then
+    are the rows read again.
+    """
+    observation = Observation()
+
+    def count() -> int:
+        try:
+            return observation.get["matches"]
+        except (KeyError, Py4JJavaError):
+            return rows.where(condition).count()
+
+    return rows.observe(observation, F.count_if(condition).alias("matches")), count
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters test, computing each once.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.columns import all_of, is_true, names_that_hold, or_default
+from fleetlens.operators.checksums import differing_chunks, sum_chunks
 from fleetlens.operators.rows import greatest_per_key
 from fleetlens.session import checkpoint
 
@@ -198,6 +199,59 @@ def unequal_rows(source: DataFrame, replica: DataFrame) -> DataFrame:
     return count_copies(source, replica).where(F.col("source_copies") != F.col("replica_copies"))
 
 
+def are_equal(source: DataFrame, replica: DataFrame) -> bool:
+    """Tell whether two tables hold the same rows, shuffling them only if their checksums differ."""
+    suspect = differing_chunks(sum_chunks(source, replica, F.lit(0)))
+    return suspect.isEmpty() or unequal_rows(source, replica).isEmpty()
+
+
+def table_changes(
+    source: DataFrame, replica: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()
+) -> DataFrame:
+    """List what turns the replica into the source, with or without ``keys``.
+
+    A change has an ``action``, the ``row`` as a struct and the number of ``copies`` that it
+    concerns. Differences in the ``ignore`` columns alone are none.
+    """
+    if not keys:
+        source, replica = source.drop(*ignore), replica.drop(*ignore)
+        row = F.struct(*source.columns).alias("row")
+        missing = F.col("source_copies") - F.col("replica_copies")
+        action = F.when(missing > 0, "INSERT").otherwise("DELETE")
+        return unequal_rows(source.select(row), replica.select(row)).select(
+            action.alias("action"), F.abs(missing).alias("copies"), "row"
+        )
+    wanted, found = F.col("source"), F.col("replica")
+    is_same = all_of(wanted[name].eqNullSafe(found[name]) for name in source.drop(*ignore).columns)
+    action = F.when(found.isNull(), "INSERT").when(wanted.isNull(), "DELETE")
+    changes = side_by_side(source, replica, keys).select(
+        action.when(~is_same, "UPDATE").alias("action"),
+        F.lit(1).cast("bigint").alias("copies"),
+        F.coalesce(wanted, found).alias("row"),
+    )
+    return changes.where(F.col("action").isNotNull())
+
+
+def apply_table_changes(
+    replica: DataFrame, changes: DataFrame, keys: Sequence[str], source: DataFrame
+) -> DataFrame:
+    """Apply :func:`table_changes`. Without keys, a changed row gets the ``source``'s copies."""
+    if keys:
+        identity = keys
+        written = changes.where(F.col("action") != "DELETE").select("row.*")
+    else:
+        identity = changes.select("row.*").columns
+        written = _with_identity_in(source, changes, identity, "left_semi")
+    return _with_identity_in(replica, changes, identity, "left_anti").unionByName(written)
+
+
+def _with_identity_in(
+    rows: DataFrame, changes: DataFrame, identity: Sequence[str], how: str
+) -> DataFrame:
+    touched = changes.select("row.*").select(F.struct(*identity).alias("_key"))
+    return rows.join(touched, F.struct(*identity) == F.col("_key"), how)
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Emit each row ``times`` times, spreading a row with very many copies over many tasks."""
     starts = F.sequence(F.lit(0), times - 1, F.lit(_COPIES_PER_ROW))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import or_default
 from fleetlens.operators.paging import first_rows
 from fleetlens.operators.skew import join_skewed
+from fleetlens.session import checkpoint
 
 # 2^14 registers keep the standard error under 1%.
 _SKETCH_BITS = 14
@@ -87,10 +88,17 @@ def attribute_choices(log: DataFrame) -> DataFrame:
     by_page = _seen(log, "code_fix", F.col("referer_url").alias("page"), "product_code").join(
         _seen(log, "detail_tab", F.col("url").alias("page")), ["session_id", "page"], "left_semi"
     )
+    # Pages are summed up before they meet the products of their series, and a match by page counts
+    # only where the series gave none, so a session's pages are never paired with its products.
+    in_series = clicks.groupBy("session_id", "keyword", "series_code").agg(
+        F.sum("clicks").alias("clicks")
+    )
+    only_by_page = clicks.join(by_page, ["session_id", "page"]).join(
+        by_series, by_series.columns, "left_anti"
+    )
     return (
-        clicks.join(by_series, ["session_id", "series_code"])
-        .unionByName(clicks.join(by_page, ["session_id", "page"]))
-        .distinct()
+        in_series.join(by_series, ["session_id", "series_code"])
+        .unionByName(only_by_page.drop("page"))
         .groupBy("keyword", or_default("series_code", "").alias("series_code"), "product_code")
         .agg(F.sum("clicks").alias("click_count"), F.count_distinct("session_id").alias("sessions"))
     )
@@ -116,14 +124,11 @@ def estimate_visitors(log: DataFrame) -> DataFrame:
         # Sketches skip empty text, so they are fed hashes.
         return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
 
-    days = log.groupBy(F.col("access_ts").cast("date").alias("day")).agg(
+    days = log.groupBy(F.col("access_ts").cast("date").cast("string").alias("period")).agg(
         F.count("*").alias("hits"), *[sketch(counted[name]).alias(name) for name in counted]
     )
-    return (
-        days.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
-        .groupBy("period")
-        .agg(
-            F.sum("hits").alias("hits"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
-        )
+    days = checkpoint(days)
+    overall = days.agg(
+        F.lit("all"), or_default(F.sum("hits"), 0), *[F.hll_union_agg(name) for name in counted]
     )
+    return days.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in counted})

@@ -1,4 +1,8 @@
-"""Jobs that explain what happened in replicated clusters, from their nodes' error logs."""
+"""Jobs that explain what happened in replicated clusters, from their nodes' error logs.
+
+Jobs that take ``messages_dir`` can read the table that :func:`pod_log_ingest` stored there instead
+of error logs. ``since`` and ``until`` limit them to the lines of a time range.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import Predicate
+from fleetlens.functions.times import TimeBound
 from fleetlens.operators import cluster
+from fleetlens.operators.ordered import Ordering, position, with_running
+from fleetlens.operators.rows import matching_events
 from fleetlens.rules.cluster_log import ALL_RULES, LogRule
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
+from fleetlens.sinks.tables import VersionedTable
 from fleetlens.sources.cluster_log import read_cluster_log
+from fleetlens.sources.pod_log import read_pod_log
 from fleetlens.sources.text_files import collected, raw_files
 
 
@@ -19,31 +29,78 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cluster_log(collected(spark, data_dir, "cluster"))
 
 
+def _chosen_lines(
+    spark: SparkSession, data_dir: str, raw_dir: str | None, messages_dir: str | None
+) -> DataFrame:
+    if messages_dir:
+        return _as_lines(VersionedTable(spark, messages_dir).read())
+    return read_cluster_log(raw_files(spark, data_dir, "cluster", raw_dir))
+
+
+def _as_lines(messages: DataFrame) -> DataFrame:
+    """Number the messages of pods as the lines of the logs that they were cut from."""
+    numbered = with_running(
+        messages.select("file_id", "line_no", "part_no", *cluster.NODE, "ts", "message"),
+        Ordering.by_line().then_by("part_no"),
+        place=position(),
+    )
+    renamed = ("place AS line_no", *cluster.NODE, "ts", "message AS line")
+    return numbered.selectExpr("file_id", *renamed)
+
+
+def pod_log_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
+) -> DataFrame:
+    """Unwrap the JSON logs of Kubernetes pods into dated messages and quarantine broken lines."""
+    output = JobOutput(spark, out_dir)
+    messages, rejected = read_pod_log(raw_files(spark, data_dir, "pod", raw_dir, "node_logs"))
+    output.table("rejected").publish(rejected)
+    return output.table("messages").publish(messages)
+
+
 def cluster_log_events(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     raw_dir: str | None = None,
     extra_rules: Sequence[LogRule] = (),
+    messages_dir: str | None = None,
+    since: TimeBound | None = None,
+    until: TimeBound | None = None,
 ) -> DataFrame:
     """Load node logs into a table of dated events: starts, crashes, state shifts and the like."""
-    lines = read_cluster_log(raw_files(spark, data_dir, "cluster", raw_dir))
+    lines = matching_events(_chosen_lines(spark, data_dir, raw_dir, messages_dir), since, until)
     events = cluster.timeline_events(lines, extra_rules)
     return JobOutput(spark, out_dir).table("events").publish(events)
 
 
-def cluster_log_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_log_all_rules(
+    spark: SparkSession, data_dir: str, messages_dir: str | None = None
+) -> DataFrame:
     """Classify node logs with the full rule catalog, giving each event's fields as JSON."""
-    events = cluster.classify_lines(_lines(spark, data_dir), ALL_RULES)
-    return events.withColumn("fields", F.to_json("fields"))
+    if messages_dir:
+        lines = _as_lines(VersionedTable(spark, messages_dir).read())
+    else:
+        lines = _lines(spark, data_dir)
+    return cluster.classify_lines(lines, ALL_RULES).withColumn("fields", F.to_json("fields"))
 
 
 def cluster_timeline(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    raw_dir: str | None = None,
+    messages_dir: str | None = None,
+    since: TimeBound | None = None,
+    until: TimeBound | None = None,
+    where: Predicate | None = None,
 ) -> DataFrame:
-    """Merge all nodes' rotated logs into one stored, ordered timeline per cluster."""
-    lines = read_cluster_log(raw_files(spark, data_dir, "cluster", raw_dir))
-    timeline = cluster.build_timeline(cluster.timeline_events(lines))
+    """Merge all nodes' rotated logs into one stored, ordered timeline per cluster.
+
+    ``where`` selects events, for example by ``server`` or ``rule_name``.
+    """
+    events = cluster.timeline_events(_chosen_lines(spark, data_dir, raw_dir, messages_dir))
+    timeline = cluster.build_timeline(matching_events(events, since, until, where))
     table = JobOutput(spark, out_dir).table("timeline")
     return table.publish(timeline.orderBy("cluster_name", "seq_no"))
 
@@ -74,3 +131,11 @@ def cluster_peer_names(spark: SparkSession, data_dir: str, out_dir: str | None =
 def cluster_state_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each state transfer a node logged whether it was the donor or the joiner."""
     return cluster.state_transfers(cluster.timeline_events(_lines(spark, data_dir)))
+
+
+def cluster_transfer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each state transfer in host and pod logs its type, its outcome and its duration."""
+    on_hosts = read_cluster_log(collected(spark, data_dir, "cluster", "node_logs"))
+    in_pods = read_pod_log(collected(spark, data_dir, "pod", "node_logs")).accepted
+    lines = on_hosts.select(*cluster.NODE, "ts", "line")
+    return cluster.transfer_outcomes(lines.union(in_pods.select(*cluster.NODE, "ts", "message")))

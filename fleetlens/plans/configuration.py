@@ -1,23 +1,38 @@
-"""Jobs over the fleet's option files."""
+"""Jobs over the fleet's settings.
+
+Drift and advice work on option files or, given ``settings_dir``, on one ``kind`` of the settings
+that :func:`variable_dump_ingest` stored there.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.cluster import running_versions
-from fleetlens.operators.configuration import advise, drift_from_baseline
+from fleetlens.operators.configuration import advise, drift_from_baseline, drift_from_option_files
 from fleetlens.rules.advisor import AdvisorRule, all_rules, main_rules
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
+from fleetlens.sinks.tables import VersionedTable
 from fleetlens.sources.cluster_log import read_cluster_log
 from fleetlens.sources.option_files import read_settings
 from fleetlens.sources.text_files import collected, raw_files
+from fleetlens.sources.variable_dumps import (
+    DUMP_KINDS,
+    read_variable_dumps,
+    unfold_provider_options,
+)
+
+_DUMPS = "settings_files"
 
 
-def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _settings(spark: SparkSession, data_dir: str, settings_dir: str | None, kind: str) -> DataFrame:
+    if settings_dir:
+        return VersionedTable(spark, settings_dir).read().where(F.col("kind") == kind).drop("kind")
     return read_settings(collected(spark, data_dir, "cnf"))
 
 
@@ -29,25 +44,65 @@ def config_ingest(
     return JobOutput(spark, out_dir).table("settings").publish(settings)
 
 
-def config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def variable_dump_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    raw_dir: str | None = None,
+    kinds: Sequence[str] = DUMP_KINDS,
+) -> DataFrame:
+    """Load variable listings, server help output and printed defaults into one table of settings.
+
+    ``raw_dir`` has a subfolder for each of the ``kinds``.
+    """
+
+    def read(kind: str) -> DataFrame:
+        folder = raw_dir and f"{raw_dir}/{kind}"
+        settings = read_variable_dumps(raw_files(spark, data_dir, kind, folder, _DUMPS), kind)
+        return settings.select("server", F.lit(kind).alias("kind"), *settings.columns[1:])
+
+    settings = reduce(DataFrame.unionByName, map(read, kinds))
+    return JobOutput(spark, out_dir).table("settings").publish(settings)
+
+
+def config_runtime_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the settings that a restart would change, because the option file says otherwise."""
+    stated = read_settings(collected(spark, data_dir, "cnf", _DUMPS))
+    running = read_variable_dumps(collected(spark, data_dir, "variables", _DUMPS), "variables")
+    switched_on = stated.replace("", "ON", "option_value")
+    return drift_from_option_files(unfold_provider_options(switched_on), running)
+
+
+def config_drift(
+    spark: SparkSession, data_dir: str, settings_dir: str | None = None, kind: str = "variables"
+) -> DataFrame:
     """Show where servers of one cluster are configured differently."""
-    return drift_from_baseline(checkpoint(_settings(spark, data_dir)))
+    return drift_from_baseline(checkpoint(_settings(spark, data_dir, settings_dir, kind)))
 
 
 def config_advice(
-    spark: SparkSession, data_dir: str, extra_rules: Sequence[AdvisorRule] = ()
+    spark: SparkSession,
+    data_dir: str,
+    extra_rules: Sequence[AdvisorRule] = (),
+    settings_dir: str | None = None,
+    kind: str = "variables",
 ) -> DataFrame:
     """Check every server against the main numeric advisor rules and any ``extra_rules``."""
-    return advise(_settings(spark, data_dir), [*main_rules(), *extra_rules])
+    return advise(_settings(spark, data_dir, settings_dir, kind), [*main_rules(), *extra_rules])
 
 
-def config_advice_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_advice_all_rules(
+    spark: SparkSession, data_dir: str, settings_dir: str | None = None, kind: str = "variables"
+) -> DataFrame:
     """Check every server against the whole advisor catalog.
 
     Option files do not state the server's version, so it is taken from the last start it logged.
     """
+    settings = _settings(spark, data_dir, settings_dir, kind)
+    if settings_dir:
+        return advise(settings, all_rules())
     versions = running_versions(read_cluster_log(collected(spark, data_dir, "cluster"))).select(
         "server", F.lit("version").alias("option_name"), F.col("version").alias("option_value")
     )
-    settings = _settings(spark, data_dir).where(F.col("option_name") != "version")
+    settings = settings.where(F.col("option_name") != "version")
     return advise(settings.unionByName(versions, allowMissingColumns=True), all_rules())

@@ -115,9 +115,12 @@ def app_log_search(
     Lines that are not JSON objects are quarantined.
     """
     key = ["file_id", "line_no"]
-    entries, rejected = read_app_log(raw_files(spark, data_dir, "app", raw_dir))
-    append_new(rejected, JobOutput(spark, out_dir).path("rejected"), key)
-    found = entries.where((F.col("level") == level) & matches_words("message", some, none=none))
-    return found.selectExpr(
+    entries = read_app_log(raw_files(spark, data_dir, "app", raw_dir))
+    is_broken = F.col("unreadable").isNotNull()
+    is_wanted = (F.col("level") == level) & matches_words("message", some, none=none)
+    noted = checkpoint(entries.where(is_broken | is_wanted))
+    rejected = noted.where(is_broken).select(*key, "server", F.col("unreadable").alias("line"))
+    append_new(rejected, JobOutput(spark, out_dir).path("rejected"), [*key, "line"])
+    return noted.where(~is_broken).selectExpr(
         *key, "timestamp AS ts", "service", "message", "error AS error_text", "duration_ms"
     )

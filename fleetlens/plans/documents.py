@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import is_true
 from fleetlens.operators.documents import digest_documents, shape_documents
-from fleetlens.operators.rows import spread
+from fleetlens.operators.paging import sorted_by
+from fleetlens.operators.rows import counting, spread
 from fleetlens.session import checkpoint, scratch_folder
 from fleetlens.sinks.exports import write_json_lines
 from fleetlens.sinks.output import JobOutput
@@ -23,7 +24,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each operation to its kind, its collection and the fields it filters or sorts on."""
-    shaped = shape_documents(_records(spark, data_dir)).accepted
+    shaped = shape_documents(_records(spark, data_dir)).where("is_readable")
     return shaped.select("profile_id", "operation", "collection", "fingerprint")
 
 
@@ -33,15 +34,21 @@ def document_digest(
     out_dir: str | None = None,
     raw_dir: str | None = None,
     skip_collection: str = "system.profile",
+    sort_by: str = "class_rank",
+    limit: int | None = None,
 ) -> DataFrame:
-    """Digest a JSON-lines export of the profiler by query shape and write a JSON report."""
+    """Digest a JSON-lines export of the profiler by query shape and write a JSON report.
+
+    ``sort_by`` lists the report's sort columns with commas; a leading minus reverses one.
+    """
     output = JobOutput(spark, out_dir)
     if raw_dir is None:
         raw_dir = scratch_folder(spark, "profiler")
         write_json_lines(_records(spark, data_dir), raw_dir)
-    shaped, unreadable = shape_documents(read_json_lines(spark, raw_dir, SCHEMAS["profile_docs"]))
-    wanted = shaped.where(~is_true(F.col("ns").endswith(skip_collection)))
-    classes = checkpoint(digest_documents(wanted))
+    shaped = shape_documents(read_json_lines(spark, raw_dir, SCHEMAS["profile_docs"]))
+    shaped, count_unreadable = counting(shaped, ~F.col("is_readable"))
+    wanted = shaped.where(F.col("is_readable") & ~is_true(F.col("ns").endswith(skip_collection)))
+    classes = sorted_by(checkpoint(digest_documents(wanted)), f"{sort_by},class_rank", limit)
 
     identity = ("db", "fingerprint", "class_rank")
     timings = [name for name in classes.columns if name.endswith("_ms")]
@@ -50,6 +57,6 @@ def document_digest(
         F.struct(*timings).alias("latency"),
         F.struct(*classes.drop(*identity, *timings).columns).alias("activity"),
     )
-    output.table("report").publish_files(partial(write_json_lines, report.orderBy("class_rank")))
-    output.report(unreadable_records=unreadable.count())
+    output.table("report").publish_files(partial(write_json_lines, report))
+    output.report(unreadable_records=count_unreadable())
     return classes

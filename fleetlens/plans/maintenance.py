@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import is_true
+from fleetlens.functions.columns import Predicate, as_predicate, is_true
 from fleetlens.functions.money import money
 from fleetlens.functions.times import TimeBound, in_time_range
 from fleetlens.operators import cleaning, sync
@@ -16,7 +18,7 @@ from fleetlens.operators.rows import spread
 from fleetlens.operators.skew import join_skewed
 from fleetlens.sinks.exports import dump_line
 from fleetlens.sinks.output import JobOutput
-from fleetlens.sinks.tables import require_empty
+from fleetlens.sinks.tables import require_empty, require_equal
 from fleetlens.sources.order_changes import read_order_changes
 from fleetlens.sources.tables import load_table
 
@@ -45,14 +47,16 @@ def archive_old_orders(
     is_expired = in_time_range("created_at", until=before) & (F.col("order_id") < last_id)
     line = dump_line(orders.schema)
 
-    new = orders.where(is_expired).join(archive.read_all(orders.schema), _KEY, "left_anti")
-    moved = archive.publish(new, version=run)
-    output.table("dump").publish_files(moved.select(line).write.text, version=run)
-    archived = archive.read_all(orders.schema)
+    new = orders.where(is_expired)
+    if run > 1:
+        new = new.join(archive.read(run - 1), _KEY, "left_anti")
+    archive.extend(new, version=run)
+    output.table("dump").publish_files(new.select(line).write.text, version=run)
+    archived = archive.read()
 
     def check(kept: DataFrame) -> None:
         both = kept.unionByName(archived.join(orders, _KEY, "left_semi"))
-        require_empty(sync.unequal_rows(orders, both), "archived and kept rows miss the input")
+        require_equal(orders, both, "archived and kept rows miss the input")
 
     kept = live.publish(orders.where(~is_true(is_expired)), version=run, check=check)
     return archived.select(
@@ -62,6 +66,76 @@ def archive_old_orders(
     )
 
 
+def _in_families(rows: DataFrame, key: str, families: DataFrame, how: str) -> DataFrame:
+    keyed = rows.withColumn("_family", F.col(key).cast(families.schema["_family"].dataType))
+    return join_skewed(keyed, families, ["_family"], how).select(*rows.columns)
+
+
+def archive_with_dependents(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "orders",
+    key: str = "o_orderkey",
+    dependents: Mapping[str, str] = MappingProxyType({"lineitem": "l_orderkey"}),
+    due: Predicate = "o_orderdate < TIMESTAMP_NTZ '1998-01-01'",
+    hold_back: Mapping[str, Predicate] = MappingProxyType({"lineitem": "l_linestatus = 'O'"}),
+    amounts: Mapping[str, str] = MappingProxyType(
+        {"orders": "o_totalprice", "lineitem": "l_extendedprice"}
+    ),
+) -> DataFrame:
+    """Archive a table's ``due`` rows together with the rows that depend on them.
+
+    ``dependents`` maps further tables to their column that refers to ``key``. A family stays if
+    any of its rows meets its table's ``hold_back`` condition, or if it has the greatest key, which
+    a database could otherwise hand out again.
+
+    All archives are written before any row is dropped, and the parent loses its rows last, so no
+    stop splits a family; a restarted run skips the steps that it has finished. The result counts
+    the stored rows, and sums their ``amounts`` column, per table, family and destination.
+    """
+    output, keys = JobOutput(spark, out_dir), {**dependents, table: key}
+    tables = {name: load_table(spark, data_dir, name) for name in keys}
+    run = output.table(f"kept/{table}").next_version()
+
+    def families(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.col(keys[name]).alias("_family")).distinct()
+
+    last_key = tables[table].select(F.max(key)).scalar()
+    moving = families(table, tables[table].where(as_predicate(due) & (F.col(key) < last_key)))
+    for name in hold_back.keys() & keys.keys():
+        held = families(name, tables[name].where(hold_back[name]))
+        moving = moving.join(held, "_family", "left_anti")
+    moving = output.table("moving").publish(moving, version=run)
+
+    for name, rows in tables.items():
+        new = _in_families(rows, keys[name], moving, "left_semi")
+        if run > 1:
+            moved = families(table, output.table(f"archive/{table}").read(run - 1))
+            new = _in_families(new, keys[name], moved, "left_anti")
+        output.table(f"archive/{name}").extend(new, version=run)
+
+    def drop_archived(name: str) -> DataFrame:
+        archived = output.table(f"archive/{name}").read()
+
+        def check(kept: DataFrame) -> None:
+            both = kept.unionByName(_in_families(archived, keys[name], moving, "left_semi"))
+            require_equal(tables[name], both, f"archived and kept rows miss the input of {name}")
+
+        staying = _in_families(tables[name], keys[name], moving, "left_anti")
+        kept = output.table(f"kept/{name}").publish(staying, version=run, check=check)
+        columns = (F.lit(name), keys[name], F.expr(amounts.get(name, "NULL")).cast("double"))
+        stays = kept.select(*columns, F.lit("kept"))
+        return stays.union(archived.select(*columns, F.lit("archive")))
+
+    return (
+        reduce(DataFrame.union, map(drop_archived, tables))
+        .toDF("source_table", "order_key", "amount", "destination")
+        .groupBy("source_table", "order_key", "destination")
+        .agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
+    )
+
+
 def _in_new_schema(orders: DataFrame, *extra: str) -> DataFrame:
     domain = F.when(F.col("email").contains("@"), F.lower(F.substring_index("email", "@", -1)))
     return orders.select(

@@ -2,22 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import Predicate
+from fleetlens.functions.times import TimeBound
 from fleetlens.operators.digest import sampled_digest, with_class_rank, with_query_class
+from fleetlens.operators.rows import counting, matching_events
 from fleetlens.operators.sessions import executions_from_polls
 from fleetlens.session import checkpoint
 from fleetlens.sinks.exports import write_json_lines
+from fleetlens.sinks.log_tables import append_records, identify_by_content
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sinks.tables import append_new
 from fleetlens.sources.binlog import read_binlog
 from fleetlens.sources.general_log import read_general_log
-from fleetlens.sources.slow_log import read_slow_log
+from fleetlens.sources.slow_log import parse_slow_log, read_slow_log, sort_out
 from fleetlens.sources.tables import load_table
-from fleetlens.sources.text_files import collected, raw_files
+from fleetlens.sources.text_files import TextFiles, collected, log_homes, raw_files, unpack
+
+
+def _identified(
+    spark: SparkSession,
+    folder: str,
+    read: Callable[[TextFiles], DataFrame],
+    position: str,
+    is_sound: Column | None = None,
+) -> DataFrame:
+    records = read(TextFiles.from_folder(spark, folder))
+    return identify_by_content(records, log_homes(spark, folder), position, is_sound)
 
 
 def slow_log_ingest(
@@ -25,23 +41,37 @@ def slow_log_ingest(
 ) -> DataFrame:
     """Load slow logs into an event table partitioned by date and quarantine broken records.
 
-    Only records that are not stored yet are added, so the job can be rerun at any time.
+    Only records that are not stored yet are added, and a log is known by its content rather than
+    its name, so the job can be rerun at any time while logs grow and rotate.
     """
     output = JobOutput(spark, out_dir)
-    events, rejected = read_slow_log(raw_files(spark, data_dir, "slow", raw_dir))
-    key = ["file_id", "record_no"]
-    append_new(rejected, output.path("rejected"), key)
+    folder = raw_dir or unpack(spark, data_dir, "slow")
+    is_sound = F.col("reason").isNull()
+    events, rejected = sort_out(_identified(spark, folder, parse_slow_log, "record_no", is_sound))
     dated = events.withColumn("log_date", F.col("ts").cast("date"))
-    return append_new(dated, output.path("events"), key, ["log_date"]).drop("attrs", "log_date")
+    stored = append_records(dated, output.path("events"), "record_no", ["log_date"])
+    append_new(rejected.distinct(), output.path("rejected"), ["file_id", "record_no"])
+    return stored.drop("attrs", "log_date")
 
 
 def slow_log_digest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    raw_dir: str | None = None,
+    since: TimeBound | None = None,
+    until: TimeBound | None = None,
+    where: Predicate | None = None,
 ) -> DataFrame:
-    """Turn slow logs into a ranked JSON report with each query shape's slowest statement."""
+    """Turn slow logs into a ranked JSON report with each query shape's slowest statement.
+
+    Only events from ``since``, before ``until`` and for which ``where`` holds are digested.
+    """
     output = JobOutput(spark, out_dir)
-    events, rejected = read_slow_log(raw_files(spark, data_dir, "slow", raw_dir))
-    classes = sampled_digest(with_query_class(events), ["file_id", "record_no"])
+    parsed = parse_slow_log(raw_files(spark, data_dir, "slow", raw_dir))
+    parsed, count_rejected = counting(parsed, F.col("reason").isNotNull())
+    events = matching_events(sort_out(parsed).accepted, since, until, where)
+    classes = checkpoint(sampled_digest(with_query_class(events), ["file_id", "record_no"]))
     identity = ("query_id", "fingerprint", "class_rank")
     metrics = classes.drop(*identity, "worst_sample").columns
     ranked = checkpoint(with_class_rank(classes).select(*identity, *metrics, "worst_sample"))
@@ -51,7 +81,7 @@ def slow_log_digest(
         F.expr("struct(worst_sample AS statement, max_time AS query_time)").alias("sample"),
     )
     output.table("report").publish_files(partial(write_json_lines, report.orderBy("class_rank")))
-    output.report(rejected_records=rejected.count())
+    output.report(rejected_records=count_rejected())
     return ranked
 
 
@@ -59,18 +89,19 @@ def general_log_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
 ) -> DataFrame:
     """Load general query logs into an event table, with the database of each statement."""
-    events = read_general_log(raw_files(spark, data_dir, "general", raw_dir))
+    folder = raw_dir or unpack(spark, data_dir, "general")
+    events = _identified(spark, folder, read_general_log, "line_no")
     path = JobOutput(spark, out_dir).path("events")
-    return append_new(events, path, ["file_id", "line_no"]).drop("query_time")
+    return append_records(events, path, "line_no").drop("query_time")
 
 
 def binlog_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
 ) -> DataFrame:
     """Load text dumps of binary logs into a table of statements and their log positions."""
-    statements = read_binlog(raw_files(spark, data_dir, "binlog", raw_dir))
-    path = JobOutput(spark, out_dir).path("statements")
-    return append_new(statements, path, ["file_id", "event_no"])
+    folder = raw_dir or unpack(spark, data_dir, "binlog")
+    statements = _identified(spark, folder, read_binlog, "event_no")
+    return append_records(statements, JobOutput(spark, out_dir).path("statements"), "event_no")
 
 
 def multi_source_digest(spark: SparkSession, data_dir: str) -> DataFrame:

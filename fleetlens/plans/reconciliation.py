@@ -1,77 +1,88 @@
-"""Jobs that find and repair drift between the orders table and its replica."""
+"""Jobs that find and repair drift between tables and their replicas, by default the orders."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import filesystem
-from fleetlens.functions.columns import floor_div
+from fleetlens.functions.columns import Predicate, as_predicate, floor_div
 from fleetlens.operators import checksums, sync
+from fleetlens.operators.checksums import HashFunction
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
-from fleetlens.sinks.tables import VersionedTable, append_new, require_empty
-from fleetlens.sources.tables import load_table
+from fleetlens.sinks.tables import VersionedTable, append_new, require_equal
+from fleetlens.sources.tables import load_table, table_names, table_path
 
 CHUNK_WIDTH = 1000
 
 _KEY = ["order_id"]
-_ORDER_HASH = checksums.RowHash(
-    required=("order_id", "customer_id", "total", "status", "created_at")
-)
+_NEVER_NULL = {"shop_orders": ("order_id", "customer_id", "total", "status", "created_at")}
 
 
-def _copies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    source = load_table(spark, data_dir, "shop_orders")
-    return source, load_table(spark, data_dir, "shop_orders_replica")
+def _copies(
+    spark: SparkSession, data_dir: str, table: str = "shop_orders", replica: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    source = load_table(spark, data_dir, table)
+    return source, load_table(spark, data_dir, replica or f"{table}_replica")
 
 
-def _chunk() -> Column:
-    return floor_div("order_id", CHUNK_WIDTH)
+def _chunk(key: str) -> Column:
+    return floor_div(key, CHUNK_WIDTH)
 
 
-def _waves(source: DataFrame, rows_per_wave: int) -> list[Column]:
+def _waves(source: DataFrame, key: str, rows_per_wave: int) -> list[Column]:
     """Cut the key space, on chunk borders, into ranges of about ``rows_per_wave`` rows."""
     count = math.ceil(source.count() / rows_per_wave)
     if count <= 1:
         return [F.lit(True)]
     fractions = [number / count for number in range(1, count)]
-    chunks = source.select(F.percentile_approx(_chunk(), fractions)).first()[0]
+    chunks = source.select(F.percentile_approx(_chunk(key), fractions)).first()[0]
     cuts = sorted({chunk * CHUNK_WIDTH for chunk in chunks})
-    key = F.col("order_id")
-    inner = [(key >= low) & (key < high) for low, high in pairwise(cuts)]
-    return [key < cuts[0], *inner, key >= cuts[-1]]
+    value = F.col(key)
+    inner = [(value >= low) & (value < high) for low, high in pairwise(cuts)]
+    return [value < cuts[0], *inner, value >= cuts[-1]]
 
 
 def _publish_if_equal(table: VersionedTable, repaired: DataFrame, source: DataFrame) -> None:
-    def check(written: DataFrame) -> None:
-        require_empty(sync.unequal_rows(source, written), "the repaired copy still differs")
-
+    check = partial(require_equal, source, problem="the repaired copy still differs")
     table.publish(repaired, check=check)
 
 
 def table_checksum(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rows_per_wave: int = 10**10
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rows_per_wave: int = 10**10,
+    table: str = "shop_orders",
+    replica: str | None = None,
+    key: str = "order_id",
+    hash_function: HashFunction = "crc32",
+    ignore: Sequence[str] = (),
 ) -> DataFrame:
-    """Checksum the orders and their replica in shared key ranges and flag those that differ.
+    """Checksum a table and its replica in shared key ranges and flag those that differ.
 
-    Results are stored after each wave of keys. A restarted run hashes only the chunks that are
-    not stored yet, so use a new ``out_dir`` for a new comparison.
+    ``key`` is a whole number that is never null, and the replica is ``<table>_replica`` unless
+    named. Results are stored after each wave of keys. A restarted run hashes only the chunks that
+    are not stored yet, so use a new ``out_dir`` for a new comparison.
     """
     output = JobOutput(spark, out_dir)
     path = output.path("checksums")
-    copies = _copies(spark, data_dir)
+    copies = _copies(spark, data_dir, table, replica)
+    row_hash = checksums.RowHash(hash_function, _NEVER_NULL.get(table, [key]), ignore)
     lower = F.col("chunk") * CHUNK_WIDTH
-    for wave in _waves(copies[0], rows_per_wave):
+    for wave in _waves(copies[0], key, rows_per_wave):
         pending = [rows.where(wave) for rows in copies]
         if filesystem.exists(spark, path):
             done = spark.read.schema("chunk bigint").parquet(path)
-            pending = [checksums.in_chunks(rows, _chunk(), done, keep=False) for rows in pending]
-        compared = checksums.compare_chunks(*pending, _chunk(), _ORDER_HASH)
+            pending = [checksums.in_chunks(rows, _chunk(key), done, keep=False) for rows in pending]
+        compared = checksums.compare_chunks(*pending, _chunk(key), row_hash)
         bounded = compared.withColumns({"lower_bound": lower, "upper_bound": lower + CHUNK_WIDTH})
         stored = append_new(bounded, path, ["chunk"])
     output.report(differing_chunks=checksums.differing_chunks(stored).count())
@@ -83,26 +94,109 @@ def table_sync(
     data_dir: str,
     out_dir: str | None = None,
     checksums_dir: str | None = None,
+    table: str = "shop_orders",
+    replica: str | None = None,
+    keys: Sequence[str] = ("order_id",),
+    show: Sequence[str] = ("total", "status"),
 ) -> DataFrame:
     """Find the rows in which the replica differs and write a repaired, verified version of it.
 
-    The change set is stored with one SQL statement per change. ``checksums_dir`` may name the
-    table stored by :func:`table_checksum`; only its flagged chunks are then joined.
+    The change set is stored with one SQL statement per change, and returned with those columns of
+    ``show`` that the table has. ``checksums_dir`` may name the table that :func:`table_checksum`
+    stored for the first key; only its flagged chunks are then joined.
     """
     output = JobOutput(spark, out_dir)
-    source, replica = compared = _copies(spark, data_dir)
+    source, copy = compared = _copies(spark, data_dir, table, replica)
     if checksums_dir:
         flagged = checksums.differing_chunks(spark.read.parquet(checksums_dir))
-        compared = [checksums.in_chunks(rows, _chunk(), flagged) for rows in compared]
-    statement = sync.repair_statement("shop_orders", source.schema, _KEY)
+        compared = [checksums.in_chunks(rows, _chunk(keys[0]), flagged) for rows in compared]
+    statement = sync.repair_statement(table, source.schema, keys)
     changes = output.table("changes").publish(
-        sync.row_changes(*compared, _KEY).withColumn("statement", statement)
+        sync.row_changes(*compared, keys).withColumn("statement", statement)
     )
-    repaired = sync.apply_changes(replica, changes, _KEY, F.col("action") == "DELETE")
-    _publish_if_equal(output.table("shop_orders_replica"), repaired, source)
+    repaired = sync.apply_changes(copy, changes, keys, F.col("action") == "DELETE")
+    _publish_if_equal(output.table(replica or f"{table}_replica"), repaired, source)
     counts = dict(changes.groupBy("action").count().collect())
     output.report(**{name: counts.get(name.upper(), 0) for name in ("insert", "update", "delete")})
-    return changes.select("order_id", "action", "changed_columns", "total", "status")
+    shown = [name for name in show if name in source.columns]
+    return changes.select(*keys, "action", "changed_columns", *shown)
+
+
+def _repair_table(
+    output: JobOutput,
+    source: DataFrame,
+    replica: DataFrame,
+    keys: Sequence[str],
+    ignore: Sequence[str],
+    is_compared: Column,
+    hash_function: HashFunction,
+) -> DataFrame:
+    """Store one table's checksums, changes and repaired replica, each unless already there."""
+    sides = [rows.where(is_compared) for rows in (source, replica)]
+    compared = [rows.drop(*ignore) for rows in sides]
+    # Hashing, unlike ranges, gives even chunks for keys of any type and for tables without one.
+    chunk_count = source.count() // CHUNK_WIDTH + 1
+    chunk = F.pmod(F.xxhash64(*(keys or compared[0].columns)), F.lit(chunk_count))
+    sums = output.table("checksums").publish(
+        checksums.sum_chunks(*compared, chunk, hash_function), version=1
+    )
+    suspect = [checksums.in_chunks(rows, chunk, checksums.differing_chunks(sums)) for rows in sides]
+    changes = output.table("changes").publish(sync.table_changes(*suspect, keys, ignore), version=1)
+
+    def check(written: DataFrame) -> None:
+        found = written.where(is_compared).drop(*ignore)
+        require_equal(compared[0], found, f"the repaired copy in {output.folder} still differs")
+
+    repaired = sync.apply_table_changes(replica, changes, keys, source)
+    output.table("replica").publish(repaired, version=1, check=check)
+    return changes
+
+
+def database_sync(
+    spark: SparkSession,
+    data_dir: str,
+    replica_dir: str,
+    out_dir: str | None = None,
+    include: str = "",
+    exclude: str | None = None,
+    keys: Mapping[str, Sequence[str]] | None = None,
+    labels: Mapping[str, Sequence[str]] | None = None,
+    ignore: Sequence[str] = (),
+    where: Mapping[str, Predicate] | None = None,
+    hash_function: HashFunction = "xxhash64",
+) -> DataFrame:
+    """Checksum every table of a folder against its replica, and write repaired, verified copies.
+
+    Tables are chosen by the name patterns ``include`` and ``exclude``. ``keys`` gives each table's
+    unique key; one without a key is compared as a multiset of rows, which the result names by
+    their ``labels`` columns. ``where`` limits a table to some rows and leaves the others alone.
+    Columns may be of any type but maps. A table that the replica lacks is copied whole.
+
+    Each table gets a subfolder with ``checksums``, ``changes`` and ``replica``. A restarted run
+    skips what is stored there, so use a new ``out_dir`` for a new comparison. The result counts
+    the changes per table, ``row_key`` and action.
+    """
+    output, keys, results = JobOutput(spark, out_dir), keys or {}, []
+    for name in table_names(spark, data_dir, include, exclude):
+        source = spark.read.parquet(table_path(data_dir, name))
+        replica = source.limit(0)
+        if filesystem.exists(spark, table_path(replica_dir, name)):
+            replica = spark.read.parquet(table_path(replica_dir, name))
+        folder = JobOutput(spark, output.path(name))
+        is_compared = as_predicate((where or {}).get(name))
+        changes = _repair_table(
+            folder, source, replica, keys.get(name, ()), ignore, is_compared, hash_function
+        )
+        naming = keys.get(name) or (labels or {}).get(name) or changes.select("row.*").columns
+        row_key = F.concat_ws("#", *[F.col("row")[column].cast("string") for column in naming])
+        named = changes.withColumns({"table_name": F.lit(name), "row_key": row_key})
+        results.append(named.drop("row"))
+    if not results:
+        raise FileNotFoundError(f"no table in {data_dir} matches")
+    changes = reduce(DataFrame.unionByName, results)
+    counts = changes.groupBy(F.concat_ws(".", "table_name", F.lower("action"))).sum("copies")
+    output.report(**dict(counts.collect()))
+    return changes.groupBy("table_name", "row_key", "action").agg(F.sum("copies").alias("changes"))
 
 
 def two_way_sync(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.functions.times import HOUR
 from fleetlens.operators import reliability, traces
 from fleetlens.sinks.output import JobOutput
-from fleetlens.sources.incidents import read_incidents
+from fleetlens.sources.incidents import parse_incidents, read_incidents
 from fleetlens.sources.tables import load_table
-from fleetlens.sources.text_files import unpack
+from fleetlens.sources.text_files import collected_bodies, unpack
 
 
 def _spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,10 @@ def incident_csv_load(
 
 def incident_metrics(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Report how often incidents happen and how long they take to detect, mitigate and resolve."""
-    incidents, _ = read_incidents(spark, raw_dir or unpack(spark, data_dir, "incidents"))
+    if raw_dir:
+        incidents, _ = read_incidents(spark, raw_dir)
+    else:
+        incidents, _ = parse_incidents(collected_bodies(spark, data_dir, "incidents"))
     return reliability.incident_statistics(incidents)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import json_values
 from fleetlens.functions.sharding import modulo_node, ring_node
 from fleetlens.operators import cleaning, constraints
-from fleetlens.operators.rows import spread, with_computed
+from fleetlens.operators.rows import spread
 from fleetlens.operators.sync import unequal_rows
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
@@ -48,7 +48,7 @@ def order_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def _typed_attributes(orders: DataFrame) -> DataFrame:
-    return with_computed(orders, attrs=json_values.parse_object("attrs_json")).select(
+    return json_values.with_object(orders, "attrs_json", "attrs").select(
         "order_id",
         F.when(F.col("attrs_json").isNotNull(), F.col("attrs").isNotNull()).alias("is_valid"),
         json_values.string_member("attrs", "$.channel").alias("channel"),

@@ -10,6 +10,8 @@ WITH totals AS (
         (VALUES ('db', t.server, t.db), ('server', t.server, ''), ('fleet', '', ''))
             place(scope, server, db)
     GROUP BY ALL
+    UNION ALL
+    SELECT 'fleet', '', '', 0, 0, 0, 0, 0 WHERE NOT EXISTS (FROM table_catalog)
 )
 SELECT *,
     (data_bytes + index_bytes) / nullif(sum(data_bytes + index_bytes) OVER (PARTITION BY scope), 0)

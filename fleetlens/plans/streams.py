@@ -2,6 +2,9 @@
 
 Each runs until it has caught up with its table, in about ``batches`` batches, and returns its
 stored result. Run again with the same ``out_dir``, it goes on from where it stopped.
+
+Jobs that look up earlier rows store them in partitions of ``partition_span``. A batch opens only
+the partitions near its own rows, so choose a span that holds about one batch.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import MICROS_PER_SECOND, MINUTE, micros
+from fleetlens.functions.times import DAY, MICROS_PER_SECOND, MINUTE, micros
 from fleetlens.operators.traces import SamplingPolicy
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sources.tables import load_table
@@ -23,11 +26,11 @@ from fleetlens.streaming.runner import (
     run_into_table,
     table_stream,
 )
-from fleetlens.streaming.throttle import Throttle
+from fleetlens.streaming.throttle import Throttle, publish_allowed
 
 BATCHES = 3
 ORDER_BINDINGS = (("payments", "orders.#"), ("shipping", "orders.paid"), ("all-events", "#"))
-CLIENT_QUOTAS: dict[str, quotas.Quota] = {
+CLIENT_QUOTAS: dict[str, quotas.Quota | quotas.FixedWindow] = {
     "fixed_window": quotas.FixedWindow(limit=5, window=micros(MINUTE)),
     "sliding_log": quotas.SlidingLog(limit=5, window=micros(MINUTE)),
     "sliding_counter": quotas.SlidingCounter(limit=5, window=micros(MINUTE)),
@@ -78,10 +81,12 @@ def stream_tail_sample(
     out_dir: str | None = None,
     batches: int = BATCHES,
     policy: SamplingPolicy = SamplingPolicy(),
+    partition_span: timedelta = DAY,
 ) -> DataFrame:
     """Keep all spans of the traces that failed or were slow, and of a small share of the rest."""
     output = JobOutput(spark, out_dir)
-    kept = telemetry.run_tail_sampling(_spans(data_dir, output, batches), policy, output)
+    spans = _spans(data_dir, output, batches)
+    kept = telemetry.run_tail_sampling(spans, policy, output, partition_span)
     return kept.select("trace_id", "span_id", "reason", "service", "start_ts")
 
 
@@ -144,18 +149,20 @@ def stream_dedupe_messages(
     out_dir: str | None = None,
     batches: int = BATCHES,
     within_minutes: int = 5,
+    partition_span: timedelta = DAY,
 ) -> DataFrame:
     """Drop redeliveries, and retries that follow a kept message of the same id too closely.
 
     That is a rate limit of one message per id and period. A message without an id is its own key.
+    The table ``kept_messages`` holds what is left, with all columns.
     """
     output = JobOutput(spark, out_dir)
-    log = _messages(data_dir, output, batches).withColumn(
-        "anonymous_pos", F.when(F.col("message_id").isNull(), F.col("log_pos"))
-    )
+    anonymous_pos = F.when(F.col("message_id").isNull(), F.col("log_pos")).alias("anonymous_pos")
     quota = quotas.SlidingLog(limit=1, window=micros(within_minutes * MINUTE))
-    decided = Throttle(quota, ["message_id", "anonymous_pos"], "ts", "log_pos").run(log, output)
-    return decided.where("allowed").select("log_pos", "message_id", "ts", "routing_key", "order_id")
+    throttle = Throttle(quota, ["message_id", anonymous_pos], "ts", "log_pos")
+    decisions = throttle.run(_messages(data_dir, output, batches), output, partition_span)
+    kept = publish_allowed(decisions, output.table("kept_messages"))
+    return kept.select("log_pos", "message_id", "ts", "routing_key", "order_id")
 
 
 def _client_hits(log: DataFrame) -> DataFrame:
@@ -166,44 +173,71 @@ def _client_throttle(quota: str) -> Throttle:
     return Throttle(CLIENT_QUOTAS[quota], ["ip"], "access_ts", "hit_id")
 
 
-def _throttle_clients(quota: str, data_dir: str, output: JobOutput, batches: int) -> DataFrame:
+def _throttle_clients(
+    quota: str, data_dir: str, output: JobOutput, batches: int, partition_span: timedelta
+) -> DataFrame:
     log = table_stream(data_dir, "web_log", "hit_id", output, batches)
-    return _client_throttle(quota).run(_client_hits(log), output)
+    return _client_throttle(quota).run(_client_hits(log), output, partition_span).read()
 
 
 def throttle_fixed_window(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    partition_span: timedelta = DAY,
 ) -> DataFrame:
     """Limit each client address to five hits per clock minute."""
-    return _throttle_clients("fixed_window", data_dir, JobOutput(spark, out_dir), batches)
+    output = JobOutput(spark, out_dir)
+    return _throttle_clients("fixed_window", data_dir, output, batches, partition_span)
 
 
 def throttle_sliding_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    partition_span: timedelta = DAY,
 ) -> DataFrame:
     """Limit each client address to five admitted hits in any sixty seconds."""
-    return _throttle_clients("sliding_log", data_dir, JobOutput(spark, out_dir), batches)
+    output = JobOutput(spark, out_dir)
+    return _throttle_clients("sliding_log", data_dir, output, batches, partition_span)
 
 
 def throttle_sliding_counter(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    partition_span: timedelta = DAY,
 ) -> DataFrame:
     """Limit each client address to five hits by a weighted count of this minute and the last."""
-    return _throttle_clients("sliding_counter", data_dir, JobOutput(spark, out_dir), batches)
+    output = JobOutput(spark, out_dir)
+    return _throttle_clients("sliding_counter", data_dir, output, batches, partition_span)
 
 
 def throttle_token_bucket(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    partition_span: timedelta = DAY,
 ) -> DataFrame:
     """Limit each client address to one hit per second, with bursts of up to ten."""
-    return _throttle_clients("token_bucket", data_dir, JobOutput(spark, out_dir), batches)
+    output = JobOutput(spark, out_dir)
+    return _throttle_clients("token_bucket", data_dir, output, batches, partition_span)
 
 
 def throttle_leaky_bucket(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    partition_span: timedelta = DAY,
 ) -> DataFrame:
     """Limit each client address by a bucket of five hits that drains one per second."""
-    return _throttle_clients("leaky_bucket", data_dir, JobOutput(spark, out_dir), batches)
+    output = JobOutput(spark, out_dir)
+    return _throttle_clients("leaky_bucket", data_dir, output, batches, partition_span)
 
 
 def throttle_impact(spark: SparkSession, data_dir: str, quota: str = "token_bucket") -> DataFrame:

@@ -25,12 +25,17 @@ def keyword_funnel(
     out_dir: str | None = None,
     raw_dir: str | None = None,
     separator: str = "\t",
+    one_line_records: bool = False,
 ) -> DataFrame:
-    """Load the log from delimited files and export searches and clicks per keyword as CSV."""
+    """Load the log from delimited files and export searches and clicks per keyword as CSV.
+
+    If no field spans lines, ``one_line_records`` lets many tasks share a large file.
+    """
     if raw_dir is None:
         raw_dir = scratch_folder(spark, "web_log")
         write_csv(spread(_log(spark, data_dir), "hit_id"), raw_dir, sep=separator)
-    log = read_csv(spark, raw_dir, SCHEMAS["web_log"], sep=separator)
+    options = {"sep": separator, "multiLine": not one_line_records}
+    log = read_csv(spark, raw_dir, SCHEMAS["web_log"], **options)
     funnel = checkpoint(web.search_funnel(log))
     report = JobOutput(spark, out_dir).table("report")
     report.publish_files(partial(write_csv, funnel, quoteAll=True))

@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import Predicate, as_predicate
+from fleetlens.functions.times import TimeBound, in_time_range
 from fleetlens.operators import digest, workload
+from fleetlens.operators.paging import sorted_by
+from fleetlens.operators.periods import compare_periods
+from fleetlens.operators.rows import matching_events
 from fleetlens.rules.statements import READ_WRITE_SPLIT, RISKY_STATEMENTS, Route
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
@@ -15,13 +20,49 @@ from fleetlens.sources.tables import load_query_events
 
 
 def query_profile(
-    spark: SparkSession, data_dir: str, top_count: int = 20, top_share: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    top_count: int = 20,
+    top_share: float = 0.95,
+    since: TimeBound | None = None,
+    until: TimeBound | None = None,
+    where: Predicate | None = None,
 ) -> DataFrame:
-    """Rank query shapes by the time they cost and mark the top ones and the slow outliers."""
-    calls = digest.timed_calls(load_query_events(spark, data_dir), "fingerprint", "ts")
+    """Rank query shapes by the time they cost and mark the top ones and the slow outliers.
+
+    Only events from ``since``, before ``until`` and for which ``where`` holds are counted.
+    """
+    events = matching_events(load_query_events(spark, data_dir), since, until, where)
+    calls = digest.timed_calls(events, "fingerprint", "ts")
     return digest.profile(calls, top_count, top_share)
 
 
+def workload_period_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    before_since: TimeBound | None = None,
+    before_until: TimeBound = "2025-03-18 12:00",
+    after_since: TimeBound | None = None,
+    after_until: TimeBound | None = None,
+    where: Predicate | None = None,
+    sort_by: str = "impact_rank",
+    limit: int | None = None,
+) -> DataFrame:
+    """Rank the query shapes that appeared, vanished, slowed or sped up across a change.
+
+    The later period starts where the earlier one ends, unless ``after_since`` says otherwise.
+    ``sort_by`` lists the report's sort columns with commas; a leading minus reverses one.
+    """
+    events = load_query_events(spark, data_dir).where(as_predicate(where))
+    periods = {
+        "before": in_time_range("ts", before_since, before_until),
+        "after": in_time_range("ts", after_since or before_until, after_until),
+    }
+    report = sorted_by(compare_periods(events, periods), sort_by, limit)
+    return JobOutput(spark, out_dir).table("report").publish(report)
+
+
 def query_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every logged statement its literal-free shape and that shape's id."""
     classified = digest.with_query_class(load_query_events(spark, data_dir))

@@ -7,6 +7,11 @@ from dataclasses import dataclass
 
 _NAMED_GROUP = re.compile(r"\(\?P<\w+>")
 
+_TOKEN = re.compile(r"(?s)(\\.|\[\^?\]?(?:\\.|[^\]])*\]|.)((?:[?*+]|\{[\d,]*\})*)")
+_LITERAL = re.compile(r"\\(\W)|([^\\.^$\[()|])")
+# Flags, and escapes that go on after their second character.
+_BEYOND_TOKENS = re.compile(r"\(\?[a-zA-Z]+\)|\\[^\WdDwWsSbBAZ]")
+
 
 @dataclass(frozen=True)
 class LogRule:
@@ -29,6 +34,20 @@ class LogRule:
         """Give the pattern without group names, which the JVM spells differently."""
         return "(?s)" + _NAMED_GROUP.sub("(", self.pattern)
 
+    @property
+    def guard(self) -> str:
+        """Give the longest text that every match must hold, which is far cheaper to look for."""
+        runs, depth = [""], 0
+        for token, repeat in _TOKEN.findall(self.pattern):
+            depth += (token == "(") - (token == ")")
+            if token == "|" and not depth:
+                return ""
+            if not depth and not repeat and (literal := _LITERAL.fullmatch(token)):
+                runs[-1] += literal[1] or literal[2]
+            else:
+                runs.append("")
+        return "" if _BEYOND_TOKENS.search(self.pattern) else max(runs, key=len)
+
 
 def _family(family: str, **patterns: str) -> tuple[LogRule, ...]:
     return tuple(LogRule(name, pattern, family) for name, pattern in patterns.items())

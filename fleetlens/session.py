@@ -12,29 +12,39 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when the aggregation after the join then needs its own shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One job can compile more classes than the default 100, and streams reuse theirs every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
-_CLUSTER_DEFAULTS = {
-    # Deduplication state grows with the stream, so it must not live on the executor heap.
+# What the jobs need in order to scale, on whichever session they are given.
+_JOB_SETTINGS = {
+    # Split a hot join key even when the aggregation after the join then needs its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Deduplication state grows with the stream, so it must not live on the executor heap, and a
+    # batch must store only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def configure_for_jobs(spark: SparkSession) -> SparkSession:
+    """Make the settings that the jobs rely on, except those that the user has set."""
+    for name, value in _JOB_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session on ``local_cores`` threads, or on the cluster given to spark-submit."""
-    placement = _CLUSTER_DEFAULTS
+    placement = {}
     if local_cores:
         placement = {
             "spark.master": f"local[{local_cores}]",
@@ -42,7 +52,7 @@ def build_session(
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
             "spark.ui.showConsoleProgress": "false",
         }
-    options = {**_DEFAULTS, **placement, **(settings or {})}
+    options = {**_DEFAULTS, **_JOB_SETTINGS, **placement, **(settings or {})}
     return SparkSession.builder.appName("fleetlens").config(map=options).getOrCreate()
 
 

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from itertools import takewhile
+from itertools import chain, groupby, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetlens import filesystem
+from fleetlens.operators.rows import greatest_per_key
+from fleetlens.operators.sync import are_equal
 
 _MARKER = "_PUBLISHED"
+_CONTENTS = "_contents.json"
 _VERSION_FOLDER = re.compile(r"v(\d+)-\w+")
 
 
@@ -27,6 +32,12 @@ def require_empty(offending: DataFrame, problem: str) -> None:
         raise VerificationError(problem)
 
 
+def require_equal(expected: DataFrame, written: DataFrame, problem: str) -> None:
+    """Raise :class:`VerificationError` unless both tables hold the same rows equally often."""
+    if not are_equal(expected, written):
+        raise VerificationError(problem)
+
+
 def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str) -> None:
     if partition_by:
         # Rebalancing gives each partition few files and still splits a hot one across tasks.
@@ -50,11 +61,30 @@ def append_new(
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+@dataclass(frozen=True)
+class Contents:
+    """What a version consists of, as noted in its folder.
+
+    ``parts`` lists per partition the folders, of this and earlier versions, that hold its rows.
+    With ``keys``, only each key's row of the greatest ``precedence`` counts, and only if it is
+    ``live``. ``hidden`` columns serve the writer alone.
+    """
+
+    schema: dict = field(default_factory=dict)
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    partitioning: str = ""
+    keys: Sequence[str] = ()
+    precedence: str = ""
+    live: str = "true"
+    hidden: Sequence[str] = ()
+
+
 class VersionedTable:
     """A folder of numbered, immutable versions, for one writer at a time.
 
     Each attempt writes a folder of its own, which counts only once a marker is placed in it. A
-    job that stops or fails its check therefore leaves the previous version current.
+    job that stops or fails its check therefore leaves the previous version current. A version may
+    build on the folders of earlier ones; :meth:`read` always gives the whole table.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -84,6 +114,13 @@ class VersionedTable:
                 return folder
         raise FileNotFoundError(f"{self.path} has no such published version")
 
+    def contents(self, version: int | None = None) -> Contents:
+        """Describe a version, by default the current one; a table without any has no parts."""
+        if version is None and not any(self.newest_first()):
+            return Contents()
+        note = filesystem.read_file(self.spark, f"{self.folder(version)}/{_CONTENTS}")
+        return Contents(**json.loads(note))
+
     def publish_files(self, write: Callable[[str], None], version: int | None = None) -> str:
         """Let ``write`` fill a new folder, publish it and return it.
 
@@ -106,7 +143,7 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Store ``rows`` as a version and return them as read back.
+        """Store ``rows`` as a version that replaces all before it, and return them as read back.
 
         ``check`` sees the written rows before they are published and may raise to prevent that.
         """
@@ -114,35 +151,81 @@ class VersionedTable:
         def write(folder: str) -> None:
             _write(rows, folder, partition_by, "error")
             if check:
-                check(self._scan([folder], rows.schema))
+                check(self.scan([_name(folder)], rows.schema))
+            self._describe(folder, Contents(rows.schema.jsonValue(), {"": [_name(folder)]}))
 
-        return self._scan([self.publish_files(write, version)], rows.schema)
+        return self.scan([_name(self.publish_files(write, version))], rows.schema)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Read one version, by default the current one."""
-        return self.spark.read.parquet(self.folder(version))
-
-    def read_all(self, schema: StructType) -> DataFrame:
-        """Read all versions together, for a table whose versions each add rows."""
-        return self._scan(self.versions().values(), schema)
-
-    def read_latest_partitions(self, schema: StructType) -> DataFrame:
-        """Read each partition from the newest version that has it.
-
-        Publishing some partitions thus replaces them without touching the others.
+    def extend(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        partition_by: str | None = None,
+        replaced: Collection[str] | None = (),
+        view: Contents = Contents(),
+    ) -> None:
+        """Store a version that holds ``rows`` and, without copying it, what the table held.
+
+        The earlier rows of the ``replaced`` partitions, named ``column=value``, are left out; with
+        None, those of every partition that ``rows`` fill. ``view`` says how the table is read.
         """
-        seen: set[str] = set()
-        parts = [self._scan([], schema)]
-        for folder in self.versions().values():
-            fresh = {name for name in filesystem.list_names(self.spark, folder) if "=" in name}
-            fresh -= seen
-            seen |= fresh
-            if fresh:
-                parts.append(self._scan([f"{folder}/{name}" for name in fresh], schema, folder))
-        return reduce(DataFrame.unionByName, parts)
-
-    def _scan(
-        self, folders: Iterable[str], schema: StructType, base: str | None = None
-    ) -> DataFrame:
-        reader = self.spark.read.schema(schema).options(**({"basePath": base} if base else {}))
-        return reader.parquet(*folders).select(*schema.names)
+
+        def write(folder: str) -> None:
+            _write(rows, folder, [partition_by] if partition_by else [], "error")
+            names = filesystem.list_names(self.spark, folder)
+            filled = [name for name in names if "=" in name] if partition_by else [""]
+            dropped = set(filled if replaced is None else replaced)
+            before = self.contents().parts
+            parts = {name: before[name] for name in before if name not in dropped}
+            for name in filled:
+                parts.setdefault(name, []).append(f"{_name(folder)}/{name}")
+            self._describe(folder, replace(view, schema=rows.schema.jsonValue(), parts=parts))
+
+        self.publish_files(write, version)
+
+    def read(self, version: int | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """Read the table as of a version, by default the current one, or only some ``parts``."""
+        contents = self.contents(version)
+        if not contents.schema:
+            raise FileNotFoundError(f"{self.path} has no published version")
+        names = contents.parts if parts is None else parts
+        folders = chain.from_iterable(contents.parts[name] for name in names)
+        needed = [
+            column
+            for column in StructType.fromJson(contents.schema)
+            if column.name not in contents.hidden or column.name == contents.precedence
+        ]
+        rows = self.scan(folders, StructType(needed))
+        if contents.keys:
+            rows = greatest_per_key(rows, contents.keys, [contents.precedence]).where(contents.live)
+        return rows.drop(*contents.hidden)
+
+    def changed_parts(self, since: int) -> list[str]:
+        """Name the partitions that versions from ``since`` on wrote to."""
+        return [
+            name
+            for name, folders in self.contents().parts.items()
+            if int(_VERSION_FOLDER.match(folders[-1])[1]) >= since
+        ]
+
+    def scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        """Read the rows stored in some of the table's folders, superseded ones included."""
+
+        def base(folder: str) -> dict[str, str]:
+            version, _, partition = folder.partition("/")
+            is_column = partition.partition("=")[0] in schema.names
+            return {"basePath": f"{self.path}/{version}"} if is_column else {}
+
+        def read(options: dict[str, str], some: Iterable[str]) -> DataFrame:
+            reader = self.spark.read.schema(schema).options(**options)
+            return reader.parquet(*[f"{self.path}/{name}" for name in some]).select(*schema.names)
+
+        scans = [read(*group) for group in groupby(sorted(folders), base)]
+        return reduce(DataFrame.unionByName, scans or [read({}, [])])
+
+    def _describe(self, folder: str, contents: Contents) -> None:
+        filesystem.create_file(self.spark, f"{folder}/{_CONTENTS}", json.dumps(asdict(contents)))
+
+
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]

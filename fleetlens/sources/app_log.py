@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import json_values
 from fleetlens.functions.times import parse_log_time
-from fleetlens.operators.rows import Parsed, with_computed
 from fleetlens.sources.text_files import TextFiles
 
 APP_LOG_SCHEMA = {
@@ -37,15 +36,12 @@ _READERS = {
 }
 
 
-def read_app_log(files: TextFiles, schema: Mapping[str, str] = APP_LOG_SCHEMA) -> Parsed:
+def read_app_log(files: TextFiles, schema: Mapping[str, str] = APP_LOG_SCHEMA) -> DataFrame:
     """Decode the fields of ``schema``; a missing or mistyped one is null.
 
-    Only a line that is not a complete JSON object is rejected.
+    A line that is not a complete JSON object has no fields and is given as ``unreadable``.
     """
-    lines = with_computed(files.lines(), entry=json_values.parse_object("line"))
+    lines = json_values.with_object(files.lines(), "line", "entry")
     fields = [_READERS[kind]("entry", f"$.{name}").alias(name) for name, kind in schema.items()]
-    is_object = F.col("entry").isNotNull()
-    return Parsed(
-        accepted=lines.where(is_object).select("file_id", "line_no", "server", *fields),
-        rejected=lines.where(~is_object).select("file_id", "line_no", "server", "line"),
-    )
+    unreadable = F.when(F.col("entry").isNull(), F.col("line")).alias("unreadable")
+    return lines.select("file_id", "line_no", "server", *fields, unreadable)

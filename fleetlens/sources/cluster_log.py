@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetlens.functions.times import parse_log_time
-from fleetlens.operators.rows import with_computed
-from fleetlens.sources.text_files import TextFiles, record_lines
+from fleetlens.sources.text_files import TextFiles
 
 
 def read_cluster_log(files: TextFiles) -> DataFrame:
     """Give every line its time ``ts``; an undated line takes that of the last dated one above."""
-    entries = files.records(lambda line, _: parse_log_time(line).isNotNull())
-    dated = record_lines(with_computed(entries, ts=parse_log_time("record")))
+    dated = files.lines_with_latest("ts", parse_log_time)
     return dated.select("file_id", "line_no", "cluster_name", "server", "ts", "line")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import parse_digits
@@ -10,7 +10,7 @@ from fleetlens.functions.times import parse_epoch, parse_log_time
 from fleetlens.operators.cleaning import fill_with_median, snake_case_columns
 from fleetlens.operators.rows import Parsed
 from fleetlens.session import checkpoint
-from fleetlens.sources.text_files import file_identity, folder_reader
+from fleetlens.sources.text_files import FILE_COLUMNS, file_identity, folder_reader
 
 _HEADER = (
     "Incident Id",
@@ -24,6 +24,10 @@ _HEADER = (
     "Users Affected",
     "Summary",
 )
+_SCHEMA = ", ".join(f"`{name}` string" for name in (*_HEADER, "malformed"))
+_OPTIONS = {"escape": '"', "columnPruning": "false", "columnNameOfCorruptRecord": "malformed"}
+_FIELD = r'(?:"(?:[^"]++|"")*+)?[^,\n]*+'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _WRITTEN_TIME = rf"\A(?:\d{{4}}-\d\d-\d\d(?: {_CLOCK}|T{_CLOCK}Z)|\d{{6}} [ \d]?\d:\d\d:\d\d)\z"
 
@@ -41,14 +45,24 @@ def read_incidents(spark: SparkSession, folder: str) -> Parsed:
     Records with the wrong number of fields or no id are rejected. Unreadable times become null,
     and an unreadable user count becomes the median of the others, marked by ``users_filled``.
     """
-    schema = ", ".join(f"`{name}` string" for name in (*_HEADER, "malformed"))
-    exported = (
-        folder_reader(spark)
-        .options(header=True, multiLine=True, escape='"', columnPruning=False)
-        .csv(folder, schema=schema, columnNameOfCorruptRecord="malformed")
+    reader = folder_reader(spark).options(**_OPTIONS, header=True, multiLine=True)
+    return _typed(reader.csv(folder, schema=_SCHEMA).select(*file_identity(spark, folder), "*"))
+
+
+def parse_incidents(bodies: DataFrame) -> Parsed:
+    """Do as :func:`read_incidents` for exports that are the ``body`` of a table of files."""
+    text = F.replace("body", F.lit("\r\n"), F.lit("\n"))
+    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
+    return _typed(
+        bodies.select(*FILE_COLUMNS, F.posexplode(records).alias("place", "record"))
+        .where(F.col("place") > 0)
+        .select(*FILE_COLUMNS, F.inline(F.array(F.from_csv("record", _SCHEMA, _OPTIONS))))
     )
-    records = snake_case_columns(exported.select(*file_identity(), "*"))
-    fields = snake_case_columns(exported.drop("malformed")).columns
+
+
+def _typed(exported: DataFrame) -> Parsed:
+    records = snake_case_columns(exported)
+    fields = records.drop(*FILE_COLUMNS, "malformed").columns
     is_sound = F.col("malformed").isNull() & F.col("incident_id").isNotNull()
 
     typed = (

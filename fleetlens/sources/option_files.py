@@ -29,10 +29,16 @@ def _expand_size(value: Column) -> Column:
     return F.coalesce((count * unit).cast("string"), value)
 
 
-def _setting(line: Column) -> Column:
-    name = F.translate(strip(F.regexp_extract(line, r"\A[^=#]*", 0)), "-", "_")
-    value = bind(strip(F.regexp_extract(line, "(?s)=(.*)", 1)), _unquote)
-    return F.struct(name.alias("option_name"), bind(value, _expand_size).alias("option_value"))
+def clean_setting(name: Column, value: Column) -> Column:
+    """Spell a name with underscores, and a value without quotes, comment or size suffix."""
+    name = F.translate(strip(F.substring_index(name, "#", 1)), "-", "_")
+    value = bind(bind(strip(value), _unquote), _expand_size)
+    return F.struct(name.alias("option_name"), value.alias("option_value"))
+
+
+def parse_assignment(line: Column) -> Column:
+    """Read ``name = value``, or a bare name, as a :func:`clean_setting`."""
+    return clean_setting(F.substring_index(line, "=", 1), F.regexp_extract(line, "(?s)=(.*)", 1))
 
 
 def read_settings(files: TextFiles, section: str = "mysqld") -> DataFrame:
@@ -41,7 +47,8 @@ def read_settings(files: TextFiles, section: str = "mysqld") -> DataFrame:
     Names are spelled with underscores, quotes and comments go, size suffixes are multiplied out
     and the last mention of a name wins.
     """
-    settings = F.transform(F.regexp_extract_all("record", F.lit(_SETTING_LINE), 1), _setting)
+    lines = F.regexp_extract_all("record", F.lit(_SETTING_LINE), 1)
+    settings = F.transform(lines, parse_assignment)
     sections = (
         files.records(lambda line, _: line.rlike(r"\A\s*\["))
         .where(F.col("record").rlike(rf"\A[ \t]*\[{re.escape(section)}\]"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.json_values import number_member, parse_object, string_member
+from fleetlens.functions.json_values import number_member, string_member, with_object
 from fleetlens.functions.times import parse_log_time
-from fleetlens.operators.rows import Parsed, with_computed
+from fleetlens.operators.rows import Parsed
 
 _TEXT_FIELDS = ("status", "email", "note", "tag_list", "attrs_json")
 _TIME_FIELDS = ("created_at", "updated_at")
@@ -19,7 +19,7 @@ def read_order_changes(messages: DataFrame) -> Parsed:
     A null payload sets ``is_delete``. Any other must be a JSON object whose ``total`` is a number,
     or the message is rejected. ``total`` keeps all its decimals.
     """
-    decoded = with_computed(messages, _order=parse_object("payload")).withColumns(
+    decoded = with_object(messages, "payload", "_order").withColumns(
         {
             "is_delete": F.col("payload").isNull(),
             "total": number_member("_order", "$.total"),

@@ -50,9 +50,9 @@ def _attributes() -> Column:
     )
 
 
-def _events(records: DataFrame) -> DataFrame:
+def _event_columns() -> list[Column | str]:
     logged_at = period_start(parse_log_time(_header(r"\n# Time: *(.*)")), timedelta(seconds=1))
-    return records.select(
+    return [
         "file_id",
         "record_no",
         "server",
@@ -68,13 +68,14 @@ def _events(records: DataFrame) -> DataFrame:
         _count("Rows_sent").alias("rows_sent"),
         _count("Rows_examined").alias("rows_examined"),
         _attributes().alias("attrs"),
-    )
+    ]
 
 
-def read_slow_log(files: TextFiles) -> Parsed:
+def parse_slow_log(files: TextFiles) -> DataFrame:
     """Parse slow logs into query events; headers without a column of their own go to ``attrs``.
 
-    A record is rejected if its statement is cut off or it has no numeric ``Query_time``.
+    A record whose statement is cut off, or that has no numeric ``Query_time``, also has a
+    ``reason`` to reject it and its raw ``record`` text.
     """
     records = files.without_lines(_BANNER).records(_starts_record).where(F.col("record_no") > 0)
     # With a line end before every header, each can be found by a fast search for literal text.
@@ -88,9 +89,19 @@ def read_slow_log(files: TextFiles) -> Parsed:
     reason = F.when(~F.col("statement").rlike(r";\s*\z"), "unterminated statement").when(
         F.col("query_time").isNull(), "no numeric Query_time"
     )
+    raw = F.when(reason.isNotNull(), F.col("record"))
+    return records.select(*_event_columns(), reason.alias("reason"), raw.alias("record"))
+
+
+def sort_out(parsed: DataFrame) -> Parsed:
+    """Separate the events of :func:`parse_slow_log` from its rejected records."""
+    is_sound = F.col("reason").isNull()
     return Parsed(
-        accepted=_events(records.where(reason.isNull())),
-        rejected=records.where(reason.isNotNull()).select(
-            "file_id", "record_no", "server", reason.alias("reason"), "record"
-        ),
+        parsed.where(is_sound).drop("reason", "record"),
+        parsed.where(~is_sound).select("file_id", "record_no", "server", "reason", "record"),
     )
+
+
+def read_slow_log(files: TextFiles) -> Parsed:
+    """Give the query events of slow logs and the records that had to be rejected."""
+    return sort_out(parse_slow_log(files))

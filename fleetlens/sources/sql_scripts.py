@@ -14,7 +14,8 @@ from fleetlens.sources.text_files import TextFiles
 
 def read_statements(files: TextFiles, delimiter: str = ";") -> DataFrame:
     """Split files at every ``delimiter`` and number the non-blank statements of each from 1."""
-    records = files.records(lambda _, above: above.endswith(delimiter.removesuffix("\n")))
+    ends_statement = rf"{re.escape(delimiter)}\s*+\z"
+    records = files.records(lambda _, above: F.concat(above, F.lit("\n")).rlike(ends_statement))
     split = F.split(F.concat("record", F.lit("\n")), re.escape(delimiter))
     pieces = (
         records.select("*", F.posexplode(split).alias("piece_no", "piece"))

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens import filesystem
 from fleetlens.operators.rows import spread
+from fleetlens.session import configure_for_jobs
 
 _SHOP_ORDERS = """
     order_id bigint, customer_id bigint, total decimal(10,2), status string,
     created_at timestamp_ntz, updated_at timestamp_ntz, email string, note string,
     tag_list string, attrs_json string"""
+_FILES = """
+    file_id bigint, cluster_name string, server string, kind string, file_path string,
+    collected_at timestamp_ntz, body string"""
 
 SCHEMAS = {
     "query_events": """
@@ -22,9 +26,9 @@ SCHEMAS = {
         attrs array<struct<attr: string, val: string>>,
         plan_rows array<struct<
             tbl: string, chosen_keys: string, possible_keys: string, extra: string>>""",
-    "collected_files": """
-        file_id bigint, cluster_name string, server string, kind string, file_path string,
-        collected_at timestamp_ntz, body string""",
+    "collected_files": _FILES,
+    "settings_files": _FILES,
+    "node_logs": _FILES,
     "profile_docs": """
         profile_id bigint, server string, ns string, op string, ts timestamp_ntz,
         query_json string, command_json string, millis bigint, nreturned bigint,
@@ -86,7 +90,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    reader = configure_for_jobs(spark).read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
 
 
@@ -95,14 +101,22 @@ def load_query_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load_table(spark, data_dir, "query_events"), "event_id")
 
 
-def scan_tables(
+def table_names(
     spark: SparkSession, data_dir: str, include: str = "", exclude: str | None = None
-) -> dict[str, DataFrame]:
-    """Open every table whose name matches the pattern ``include`` and not ``exclude``."""
+) -> list[str]:
+    """Name the tables of a folder that match the pattern ``include`` and not ``exclude``."""
     entries = filesystem.list_names(spark, data_dir)
     names = [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
-    return {
-        name: load_table(spark, data_dir, name)
+    return [
+        name
         for name in names
         if re.search(include, name) and not (exclude and re.search(exclude, name))
-    }
+    ]
+
+
+def scan_tables(
+    spark: SparkSession, data_dir: str, include: str = "", exclude: str | None = None
+) -> dict[str, DataFrame]:
+    """Open each of the :func:`table_names`."""
+    names = table_names(spark, data_dir, include, exclude)
+    return {name: load_table(spark, data_dir, name) for name in names}

@@ -1,31 +1,44 @@
 """Text files from many servers, as numbered lines or multi-line records.
 
 Files come from the ``collected_files`` table or from a folder. One of ordinary size is cut up
-within its row, without a shuffle. The lines of a longer one are numbered and then spread over many
-tasks; from a folder it is even read in parallel splits.
+within its row, without a shuffle. The lines of a longer or a compressed one are numbered and then
+spread over many tasks; from a folder it is even read in parallel splits. Both ways give the same
+rows, without a byte-order mark.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens import filesystem
 from fleetlens.functions.columns import bind, extract, is_true
 from fleetlens.functions.times import epoch_micros, from_epoch_micros
-from fleetlens.operators.ordered import Ordering, position, previous, running_sum, with_running
+from fleetlens.operators.ordered import (
+    Ordering,
+    latest,
+    position,
+    previous,
+    running_sum,
+    with_running,
+)
 from fleetlens.operators.rows import spread
-from fleetlens.session import checkpoint, scratch_folder
+from fleetlens.session import checkpoint, configure_for_jobs, scratch_folder
 from fleetlens.sinks.named_files import write_named_files
 from fleetlens.sources.tables import load_table
 
 FILE_COLUMNS = ("file_id", "cluster_name", "server", "collected_at")
 MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-# Spark skips files of no bytes, so an empty file is stored as a lone line end.
-_EMPTY_FILE = "\n"
+# The size of a compressed file says nothing about that of its text.
+_COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z"
+# Spark skips files of no bytes, so an empty file is restored as a line end under this suffix.
+_EMPTY_SUFFIX = ".empty.txt"
+_LABELLED = r"/(-?\d+,[^/,]*,[^/,]*,-?\d+)(?:\.empty)?\.txt\z"
 
 RecordStart = Callable[[Column, Column], Column]
 
@@ -45,6 +58,7 @@ class TextFiles:
         cls, bodies: DataFrame, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
     ) -> TextFiles:
         """Take files from a table with :data:`FILE_COLUMNS` and ``body``."""
+        bodies = bodies.withColumn("body", _without_mark(F.col("body")))
         is_long = F.octet_length("body") > max_whole_bytes
         long = bodies.where(is_long)
         if long.isEmpty():
@@ -61,17 +75,18 @@ class TextFiles:
         max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
     ) -> TextFiles:
         """Read the files below ``folder``; see :func:`file_identity` for the layout."""
-        size = F.col("_metadata.file_size")
-        body = F.when(F.col("value") == _EMPTY_FILE, "").otherwise(F.col("value"))
+        name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+        is_long = (size > max_whole_bytes) | name.rlike(_COMPRESSED)
+        is_empty = name.endswith(_EMPTY_SUFFIX) & _path().rlike(_LABELLED)
+        body = F.when(is_empty, "").otherwise(_without_mark(F.col("value")))
         bodies = (
             folder_reader(spark, name_glob)
             .text(folder, wholetext=True)
-            .where(size <= max_whole_bytes)
-            .select(*file_identity(), body.alias("body"))
+            .where(~is_long)
+            .select(*file_identity(spark, folder), body.alias("body"))
         )
-        long = folder_reader(spark, name_glob).text(folder, lineSep="\n")
-        long = long.where(size > max_whole_bytes)
-        return cls(bodies, None if long.isEmpty() else _number_lines(long))
+        long = folder_reader(spark, name_glob).text(folder, lineSep="\n").where(is_long)
+        return cls(bodies, None if long.isEmpty() else _number_lines(long, folder))
 
     def listing(self) -> DataFrame:
         """Give one row per file, telling whether it ``is_empty``."""
@@ -94,17 +109,26 @@ class TextFiles:
     def lines(self) -> DataFrame:
         """Give one row per ``line``, with its ``line_no`` from 1."""
         lines = self.bodies.select(
-            *FILE_COLUMNS, F.posexplode(_split_body(F.col("body"))).alias("line_no", "line")
+            *FILE_COLUMNS, F.posexplode(_body_lines()).alias("line_no", "line")
         ).withColumn("line_no", F.col("line_no").cast("bigint") + 1)
         return lines if self.split_lines is None else lines.unionByName(self.split_lines)
 
+    def lines_with_latest(self, name: str, value: Callable[[Column], Column]) -> DataFrame:
+        """Give the :meth:`lines` with the last non-null ``value(line)`` so far as ``name``."""
+        filled = bind(_body_lines(), lambda lines: _fill_forward(lines, name, value))
+        lines = self.bodies.select(*FILE_COLUMNS, F.inline(filled))
+        if self.split_lines is None:
+            return lines
+        marked = self.split_lines.withColumn(name, value(F.col("line")))
+        return lines.unionByName(with_running(marked, Ordering.by_line(), **{name: latest(name)}))
+
     def records(self, starts: RecordStart) -> DataFrame:
         """Cut the files before each line for which ``starts(line, line_above)`` holds.
 
         A row has the ``record`` text without its last line end, the ``line_no`` of its first line
         and a ``record_no`` from 1. Text above a file's first record is record 0.
         """
-        found = bind(_split_body(F.col("body")), lambda lines: _cut_records(lines, starts))
+        found = bind(_body_lines(), lambda lines: _cut_records(lines, starts))
         records = self.bodies.select(*FILE_COLUMNS, F.inline(found))
         if self.split_lines is None:
             return records
@@ -120,11 +144,39 @@ def record_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def _split_body(body: Column) -> Column:
+def _without_mark(body: Column) -> Column:
+    return F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
+
+
+def split_into_lines(body: Column) -> Column:
+    """Split a text at line feeds. A final one starts no line, and an empty text gives null."""
     unended = F.when(body.endswith("\n"), F.left(body, F.length(body) - 1)).otherwise(body)
     return F.when(body != "", F.split(unended, "\n"))
 
 
+def _body_lines() -> Column:
+    return split_into_lines(F.col("body"))
+
+
+def _fill_forward(lines: Column, name: str, value: Callable[[Column], Column]) -> Column:
+    def fill(values: Column) -> Column:
+        def repeat(starts: Column) -> Column:
+            def stretch(first: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(values))
+                return F.array_repeat(F.get(values, first), end - first)
+
+            return F.flatten(F.transform(starts, stretch))
+
+        marks = F.transform(values, lambda own, i: F.when(own.isNotNull() | (i == 0), i))
+        return bind(F.array_compact(marks), repeat)
+
+    def row(carried: Column, i: Column) -> Column:
+        line_no = (i + 1).cast("bigint").alias("line_no")
+        return F.struct(line_no, F.get(lines, i).alias("line"), carried.alias(name))
+
+    return F.transform(bind(F.transform(lines, lambda line: value(line)), fill), row)
+
+
 def _cut_records(lines: Column, starts: RecordStart) -> Column:
     def between(cuts: Column) -> Column:
         def record(first: Column, number: Column) -> Column:
@@ -147,9 +199,9 @@ def _take(items: Column, first: Column, length: Column) -> Column:
     return F.transform(F.sequence(first, first + length - 1), lambda i: F.get(items, i))
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
+def _number_lines(text: DataFrame, folder: str) -> DataFrame:
     lines = text.select(
-        *file_identity(),
+        *file_identity(text.sparkSession, folder),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
@@ -175,7 +227,8 @@ def _gather_records(lines: DataFrame, starts: RecordStart) -> DataFrame:
 
 def folder_reader(spark: SparkSession, name_glob: str = "*") -> DataFrameReader:
     """Prepare to read all files with a matching name, at any depth of a folder."""
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_glob)
+    reader = configure_for_jobs(spark).read
+    return reader.options(recursiveFileLookup=True, pathGlobFilter=name_glob)
 
 
 def _file_label() -> Column:
@@ -189,16 +242,27 @@ def _file_label() -> Column:
     )
 
 
-def file_identity() -> list[Column]:
-    """Derive :data:`FILE_COLUMNS` from the path of the file being read.
+def _path() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """List the parts of the file's path below ``folder``, but at least the last three."""
+    depth = len(re.split("/+", filesystem.qualified(spark, folder).rstrip("/")))
+    parts = F.split(_path(), "/+")
+    return F.filter(parts, lambda _, i: (i >= depth) | (i >= F.size(parts) - 3))
+
+
+def file_identity(spark: SparkSession, folder: str) -> list[Column]:
+    """Derive :data:`FILE_COLUMNS` from the path of the file being read below ``folder``.
 
     Files restored by :func:`unpack` have all four in their name. Any other file is expected at
-    ``<cluster>/<server>/<name>``: its id is a hash of those three, and it counts as collected
-    when it was last changed.
+    ``<cluster>/<server>/<name>``, at any depth: its id is a hash of its path below the folder, and
+    it counts as collected when it was last changed.
     """
-    path = F.col("_metadata.file_path")
-    label = F.split(extract(path, r"/(-?\d+,[^/,]*,[^/,]*,-?\d+)\.txt\z"), ",")
-    folders = F.split(F.substring_index(path, "/", -3), "/")
+    label = F.split(extract(_path(), _LABELLED), ",")
+    folders = F.split(F.substring_index(_path(), "/", -3), "/")
+    path_id = F.xxhash64(_path_below(spark, folder))
 
     def name(index: int) -> Column:
         labelled = F.translate(F.get(label, index + 1), "~", "%")
@@ -208,37 +272,57 @@ def file_identity() -> list[Column]:
     changed = F.unix_micros(F.col("_metadata.file_modification_time"))
     collected = from_epoch_micros(F.coalesce(F.get(label, 3).cast("bigint"), changed))
     return [
-        F.coalesce(F.get(label, 0).cast("bigint"), F.xxhash64(folders)).alias("file_id"),
+        F.coalesce(F.get(label, 0).cast("bigint"), path_id).alias("file_id"),
         name(0).alias("cluster_name"),
         name(1).alias("server"),
         collected.alias("collected_at"),
     ]
 
 
-def collected_bodies(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Read the rows of the ``collected_files`` table that are of one kind and have a body."""
-    files = load_table(spark, data_dir, "collected_files")
+def log_homes(spark: SparkSession, folder: str) -> DataFrame:
+    """List the files that only their path identifies: ``file_id`` and their folder, ``home``."""
+    parts = _path_below(spark, folder)
+    home = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
+    files = folder_reader(spark).load(folder, format="binaryFile").where(~_path().rlike(_LABELLED))
+    return files.select(file_identity(spark, folder)[0], home.alias("home"))
+
+
+def collected_bodies(
+    spark: SparkSession, data_dir: str, kind: str, table: str = "collected_files"
+) -> DataFrame:
+    """Read the rows of a table of files that are of one kind and have a body."""
+    files = load_table(spark, data_dir, table)
     wanted = files.where((F.col("kind") == kind) & F.col("body").isNotNull())
     return wanted.select(*FILE_COLUMNS, "body")
 
 
-def collected(spark: SparkSession, data_dir: str, kind: str) -> TextFiles:
-    """Read the files of one kind straight from the ``collected_files`` table."""
-    return TextFiles.from_bodies(collected_bodies(spark, data_dir, kind))
+def collected(
+    spark: SparkSession, data_dir: str, kind: str, table: str = "collected_files"
+) -> TextFiles:
+    """Read the files of one kind straight from a table of files."""
+    return TextFiles.from_bodies(collected_bodies(spark, data_dir, kind, table))
 
 
-def unpack(spark: SparkSession, data_dir: str, kind: str) -> str:
+def unpack(spark: SparkSession, data_dir: str, kind: str, table: str = "collected_files") -> str:
     """Restore the collected files of one kind to a new folder of text files and return it."""
     folder = scratch_folder(spark, kind)
-    files = spread(collected_bodies(spark, data_dir, kind), "file_id")
+    files = spread(collected_bodies(spark, data_dir, kind, table), "file_id")
     # Subfolders keep any one listing short and let Spark list a large archive in parallel.
     subfolder = F.pmod(F.xxhash64("file_id"), F.lit(spark.sparkContext.defaultParallelism))
-    name = F.format_string("%d/%s.txt", subfolder, _file_label())
-    text = F.when(F.col("body") == "", _EMPTY_FILE).otherwise(F.col("body"))
+    is_empty = F.col("body") == ""
+    suffix = F.when(is_empty, _EMPTY_SUFFIX).otherwise(".txt")
+    name = F.format_string("%d/%s%s", subfolder, _file_label(), suffix)
+    text = F.when(is_empty, "\n").otherwise(F.col("body"))
     write_named_files(files.select(name.alias("name"), text.alias("text")), folder)
     return folder
 
 
-def raw_files(spark: SparkSession, data_dir: str, kind: str, raw_dir: str | None) -> TextFiles:
+def raw_files(
+    spark: SparkSession,
+    data_dir: str,
+    kind: str,
+    raw_dir: str | None,
+    table: str = "collected_files",
+) -> TextFiles:
     """Read the text files in ``raw_dir``, or else unpack and read the collected ones."""
-    return TextFiles.from_folder(spark, raw_dir or unpack(spark, data_dir, kind))
+    return TextFiles.from_folder(spark, raw_dir or unpack(spark, data_dir, kind, table))

@@ -1,26 +1,64 @@
-"""A stored table that a stream updates by key."""
+"""A stored table that a stream updates by key, at a cost that does not grow with its history."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from fleetlens.functions.columns import floor_div
+from fleetlens.functions.times import period_no
 from fleetlens.operators.rows import greatest_per_key
 from fleetlens.operators.skew import join_skewed
-from fleetlens.sinks.tables import VersionedTable
+from fleetlens.sinks.tables import Contents, VersionedTable
 
-BATCHES_PER_SNAPSHOT = 50
+MAX_FOLDERS_PER_PART = 16
+
+
+@dataclass(frozen=True)
+class ByTime:
+    """One partition per ``span`` of a time column."""
+
+    column: str
+    span: timedelta
+
+    def number(self) -> Column:
+        return period_no(self.column, self.span)
+
+
+@dataclass(frozen=True)
+class ByRange:
+    """One partition per ``width`` values of a whole-number column."""
+
+    column: str
+    width: int = 10_000_000
+
+    def number(self) -> Column:
+        return floor_div(self.column, self.width)
+
+
+@dataclass(frozen=True)
+class ByHash:
+    """A fixed number of partitions, for keys without any order."""
+
+    column: str
+    buckets: int = 16
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
 
 
 class KeyedTable:
     """Rows by ``keys``, where the greatest ``precedence`` wins, by default the latest batch.
 
     A batch writes only its own rows, as the version numbered like the batch, so a replayed batch
-    changes nothing. Every :data:`BATCHES_PER_SNAPSHOT` batches the whole table is written instead,
-    which bounds the number of versions a reader has to combine.
+    changes nothing. A lookup opens only the partitions that it needs, and a partition is rewritten
+    only once :data:`MAX_FOLDERS_PER_PART` batches have added to it. All rows of one key must fall
+    in one partition. Readers see the ``live`` rows without the ``hidden`` columns.
     """
 
     def __init__(
@@ -28,43 +66,62 @@ class KeyedTable:
         versions: VersionedTable,
         schema: StructType,
         keys: Sequence[str],
-        precedence: Column | str = "_batch",
+        partitioning: ByTime | ByRange | ByHash,
+        precedence: str = "_batch",
+        live: str = "true",
+        hidden: Sequence[str] = (),
     ) -> None:
-        self._versions = versions
+        self.versions = versions
+        self.partitioning = partitioning
         self._schema = StructType([*schema, StructField("_batch", LongType())])
-        self._keys = keys
-        self._precedence = precedence
-
-    def revisions(self, matching: DataFrame | None = None) -> DataFrame:
-        """Read the stored rows with their ``_batch``, including those since replaced.
-
-        With ``matching``, read only those that agree with one of its rows in its columns.
-        """
-        folders = []
-        for number, folder in self._versions.newest_first():
-            folders.append(folder)
-            if number % BATCHES_PER_SNAPSHOT == 0:
-                break
-        rows = self._versions.spark.read.schema(self._schema).parquet(*folders)
-        if matching is None:
-            return rows
-        return join_skewed(rows, matching.distinct(), matching.columns, "left_semi")
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Read the current rows, optionally only those ``matching`` on some key columns."""
-        return self._current(self.revisions(matching)).select(*self._schema.names).drop("_batch")
+        self._view = Contents(
+            partitioning=repr(partitioning),
+            keys=keys,
+            precedence=precedence,
+            live=live,
+            hidden=[*hidden, "_batch", "part"],
+        )
+        if (stored := versions.contents().partitioning) not in ("", repr(partitioning)):
+            raise ValueError(f"{versions.path} is partitioned {stored}, which cannot be changed")
+
+    def parts(self) -> list[int]:
+        """Number the partitions that hold rows."""
+        return [int(name.removeprefix("part=")) for name in self.versions.contents().parts]
+
+    def revisions(self, parts: Iterable[int]) -> DataFrame:
+        """Read the rows of some partitions with their ``_batch``, replaced ones included."""
+        stored = self.versions.contents().parts
+        folders = [folder for number in parts for folder in stored.get(f"part={number}", ())]
+        return self.versions.scan(folders, self._schema)
+
+    def current(self, revisions: DataFrame) -> DataFrame:
+        """Keep the winning one of each key's revisions."""
+        return greatest_per_key(revisions, self._view.keys, [self._view.precedence])
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """Read the current rows, live or not, of the keys in ``wanted``."""
+        parts = [row[0] for row in wanted.select(self.partitioning.number()).distinct().collect()]
+        found = join_skewed(self.revisions(parts), wanted.distinct(), wanted.columns, "left_semi")
+        return self.current(found).select(*self._schema.names).drop("_batch")
+
+    def read(self) -> DataFrame:
+        """Read the table as any reader sees it; it is empty before the first batch."""
+        if any(self.versions.newest_first()):
+            return self.versions.read()
+        return self.revisions(()).drop(*self._view.hidden)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch's rows."""
         stamped = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         rows = stamped.select(*self._schema.names)
-        if batch_id in self._versions.versions(since=batch_id):
+        if batch_id in self.versions.versions(since=batch_id):
             # A stateful stream saves a batch's state only when all its rows have been consumed.
             rows.write.format("noop").mode("append").save()
             return
-        if batch_id > 0 and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            rows = self._current(rows.unionByName(self.revisions()))
-        self._versions.publish(rows, version=batch_id)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, self._keys, [self._precedence])
+        stored = self.versions.contents().parts
+        crowded = [name for name in stored if len(stored[name]) >= MAX_FOLDERS_PER_PART]
+        if crowded:
+            folders = [folder for name in crowded for folder in stored[name]]
+            rows = self.current(rows.unionByName(self.versions.scan(folders, self._schema)))
+        placed = rows.withColumn("part", self.partitioning.number())
+        self.versions.extend(placed, batch_id, "part", replaced=crowded, view=self._view)

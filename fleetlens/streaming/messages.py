@@ -15,7 +15,7 @@ from fleetlens.operators.rows import greatest_per_key, least_per_key
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sources.order_changes import read_order_changes
-from fleetlens.streaming.keyed_table import KeyedTable
+from fleetlens.streaming.keyed_table import ByRange, KeyedTable
 from fleetlens.streaming.runner import run_batches
 
 DEAD_LETTER_QUEUE = "dead_letter"
@@ -55,13 +55,15 @@ def run_compaction(
 
     Deletions stay stored, so that an older change arriving late cannot revive a key.
     """
-    compacted = KeyedTable(output.table("compacted"), log.schema, [key], position)
+    compacted = KeyedTable(
+        output.table("compacted"), log.schema, [key], ByRange(key), position, f"{value} IS NOT NULL"
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         compacted.merge(greatest_per_key(batch, [key], [position]), batch_id)
 
     run_batches(log.where(F.col(key).isNotNull()), merge, output)
-    return compacted.read().where(F.col(value).isNotNull())
+    return compacted.read()
 
 
 def _contributions(orders: DataFrame, sign: int = 1) -> DataFrame:
@@ -84,14 +86,14 @@ def run_customer_totals(messages: DataFrame, output: JobOutput) -> DataFrame:
     keys = ["customer_id", "order_id"]
     total = money("total").alias("total")
     announced = new_orders(messages).dropna(subset=keys).select(*keys, "log_pos", total)
-    orders = KeyedTable(output.table("orders"), announced.schema, keys)
+    orders = KeyedTable(output.table("orders"), announced.schema, keys, ByRange("order_id"))
     totals_schema = _add_up(_contributions(announced)).schema
-    totals = KeyedTable(output.table("totals"), totals_schema, ["customer_id"])
+    totals = KeyedTable(output.table("totals"), totals_schema, keys[:1], ByRange("customer_id"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        known = checkpoint(orders.read(batch.select(*keys)))
+        known = checkpoint(orders.look_up(batch.select(*keys)))
         first = least_per_key(batch.unionByName(known), keys, ["log_pos"])
-        so_far = totals.read(batch.select("customer_id"))
+        so_far = totals.look_up(batch.select("customer_id"))
         totals.merge(_add_up(so_far, _contributions(known, -1), _contributions(first)), batch_id)
         # Last, so that a replay of this batch still sees the orders as they were before it.
         orders.merge(first, batch_id)

@@ -1,7 +1,7 @@
 """Rate limits, each a step from a key's state and a hit's time to a decision.
 
-Every decision depends on the ones before it, which no window function can express, so these steps
-run in Python tasks. All times and lengths are whole microseconds, which keeps arithmetic exact.
+Except in a fixed window, every decision depends on the ones before it, which no window function
+can express, so these steps run in Python tasks. All times and lengths are whole microseconds.
 This module imports nothing from the package and is sent to the executors with the tasks.
 """
 
@@ -23,12 +23,14 @@ class Reach(NamedTuple):
     """Which hits can affect a quota's state.
 
     Within each epoch-aligned ``grain`` only the first and the last ``burst`` hits can. A key that
-    has been idle for ``memory`` is like a new one; None means that it never is.
+    has been idle for ``memory`` is like a new one; None means that it never is. The first ``free``
+    hits of a new key are always admitted.
     """
 
     grain: int
     burst: int
     memory: int | None
+    free: int
 
 
 class Quota(Protocol):
@@ -48,14 +50,6 @@ class FixedWindow:
     limit: int
     window: int
 
-    def reach(self) -> Reach:
-        return Reach(self.window, self.limit, self.window)
-
-    def offer(self, state: State, time: int) -> tuple[State, int | None]:
-        closes = time - time % self.window + self.window
-        used = state[1] if state and state[0] == closes else 0
-        return ([closes, used + 1], None) if used < self.limit else (state, closes)
-
 
 @dataclass(frozen=True)
 class SlidingLog:
@@ -65,7 +59,7 @@ class SlidingLog:
     window: int
 
     def reach(self) -> Reach:
-        return Reach(1, self.limit, self.window)
+        return Reach(1, self.limit, self.window, self.limit)
 
     def offer(self, state: State, time: int) -> tuple[State, int | None]:
         if len(state) == self.limit and time < state[0] + self.window:
@@ -81,7 +75,7 @@ class SlidingCounter:
     window: int
 
     def reach(self) -> Reach:
-        return Reach(self.window, self.limit, None)
+        return Reach(self.window, self.limit, None, self.limit)
 
     def offer(self, state: State, time: int) -> tuple[State, int | None]:
         closes = time - time % self.window + self.window
@@ -109,7 +103,7 @@ class TokenBucket:
         # A bucket with room for two hits cannot overflow within one hit's refill after a denial.
         hits = self.capacity // self.cost
         grain = self.cost * self.refill if hits >= 2 else 1
-        return Reach(grain, hits + 1, self.capacity * self.refill)
+        return Reach(grain, hits + 1, self.capacity * self.refill, hits)
 
     def offer(self, state: State, time: int) -> tuple[State, int | None]:
         full_at = max([time, *state]) + self.cost * self.refill
@@ -125,7 +119,7 @@ class LeakyBucket:
     leak: int
 
     def reach(self) -> Reach:
-        return Reach(1, self.capacity, self.capacity * self.leak)
+        return Reach(1, self.capacity, self.capacity * self.leak, self.capacity)
 
     def offer(self, state: State, time: int) -> tuple[State, int | None]:
         level, clock = state or (0, time)
@@ -154,12 +148,12 @@ def admit(quota: Quota, state: State, times: Sequence[int]) -> tuple[State, list
 
 
 def walk_slices(quota: Quota, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each ``_slice`` the state before and after its ``times``, in order within each key."""
+    """Give each ``_slice`` the state before and after its ``times``, in order per ``stretch``."""
     last_key, state = None, []
     for batch in batches:
         times = memoryview(batch["times"].values.to_numpy())
         spans = pairwise(batch["times"].offsets.to_pylist())
-        keys = batch["_slice"].field("key").to_pylist()
+        keys = batch["stretch"].to_pylist()
         before, after = [], []
         for key, seed, (start, end) in zip(keys, batch["seed"].to_pylist(), spans, strict=True):
             if key != last_key:

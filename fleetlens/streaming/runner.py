@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens import filesystem
-from fleetlens.functions.times import epoch_micros
+from fleetlens.functions.times import DAY, epoch_micros
 from fleetlens.sinks.output import JobOutput
 from fleetlens.sources.tables import load_table, table_path
-from fleetlens.streaming.keyed_table import KeyedTable
+from fleetlens.streaming.keyed_table import ByTime, KeyedTable
+
+MAX_BATCH_BYTES = 64 * 2**30
 
 
 def table_stream(
     data_dir: str, name: str, arrival: str, output: JobOutput, batches: int
 ) -> DataFrame:
-    """Stream a table in about ``batches`` batches.
+    """Stream a table in about ``batches`` batches, or in more if they would be too large.
 
     A folder is streamed in place, and a later run picks up the files added since. A table that is
     one file is first cut into ranges of the ``arrival`` column, once, within the job's output.
@@ -33,8 +35,10 @@ def table_stream(
         staged = output.table("input")
         table = staged.publish(table.repartitionByRange(parts, arrival), version=1)
         folder = staged.folder()
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    size, files = filesystem.folder_size(spark, folder)
+    # Files do not fill a batch exactly; the slack saves a last one for what is left over.
+    limit = min(size // batches + size // max(files, 1) + 1, MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", limit)
     return reader.parquet(filesystem.qualified(spark, folder))
 
 
@@ -43,8 +47,9 @@ def drop_redeliveries(
 ) -> DataFrame:
     """Pass each value of ``keys`` once, given that its copies are equal in ``time``.
 
-    Without ``lateness`` no row is ever lost and the state grows with the stream. With it, a
-    watermark on the added ``event_time`` expires the state, and rows later than that are dropped.
+    Without ``lateness`` no row is ever lost and the state, kept on disk, grows with the stream.
+    With it, a watermark on the added ``event_time`` expires the state; rows later than that are
+    dropped and counted in the job's summary.
     """
     timed = stream.withColumn("event_time", F.timestamp_micros(epoch_micros(time)))
     if lateness is not None:
@@ -53,8 +58,16 @@ def drop_redeliveries(
 
 
 def _catch_up(writer: DataStreamWriter, output: JobOutput) -> None:
-    query = writer.option("checkpointLocation", output.path("checkpoint"))
-    query.trigger(availableNow=True).start().awaitTermination()
+    writer = writer.option("checkpointLocation", output.path("checkpoint"))
+    query = writer.trigger(availableNow=True).start()
+    dropped, is_done = {}, False
+    while not is_done:
+        # Spark remembers only the latest batches, so their figures are fetched as it goes.
+        is_done = query.awaitTermination(10)
+        for batch in query.recentProgress:
+            dropped[batch.batchId] = sum(s.numRowsDroppedByWatermark for s in batch.stateOperators)
+    if any(dropped.values()):
+        output.report(late_rows_dropped=sum(dropped.values()))
 
 
 def run_batches(
@@ -67,8 +80,8 @@ def run_batches(
 def run_into_table(
     stream: DataFrame, output: JobOutput, name: str, keys: Sequence[str]
 ) -> DataFrame:
-    """Keep a streaming aggregate in a stored table and return its current rows."""
-    table = KeyedTable(output.table(name), stream.schema, keys)
+    """Keep a streaming aggregate per ``window_start`` in a stored table and return its rows."""
+    table = KeyedTable(output.table(name), stream.schema, keys, ByTime("window_start", 7 * DAY))
     run_batches(stream, table.merge, output)
     return table.read()
 

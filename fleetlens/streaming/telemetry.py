@@ -14,7 +14,7 @@ from fleetlens.operators.skew import join_skewed
 from fleetlens.operators.traces import SamplingPolicy, as_requests, sampling_verdicts
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
-from fleetlens.streaming.keyed_table import KeyedTable
+from fleetlens.streaming.keyed_table import ByHash, ByTime, KeyedTable
 from fleetlens.streaming.runner import drop_redeliveries, run_batches
 
 
@@ -41,32 +41,43 @@ def sliding_error_rate(
     return counts.withColumn("error_ratio", F.col("bad_requests") / F.col("requests"))
 
 
-def run_tail_sampling(spans: DataFrame, policy: SamplingPolicy, output: JobOutput) -> DataFrame:
+def run_tail_sampling(
+    spans: DataFrame, policy: SamplingPolicy, output: JobOutput, partition_span: timedelta
+) -> DataFrame:
     """Keep whole traces by ``policy`` and return the kept spans with their ``reason``.
 
     All spans are buffered, and a trace is judged again whenever one arrives. A late span can thus
-    bring in its whole trace, or withdraw it by moving the period the trace is judged on. Earlier
+    bring in its whole trace, or withdraw it by moving the period the trace is judged on. A trace's
+    verdict notes which partitions of the buffer hold it, so a batch opens only those. Earlier
     spans are written again only when the verdict changes.
     """
     trace, span = ["trace_id"], ["trace_id", "span_id"]
+    by_start, is_kept = ByTime("start_ts", partition_span), "reason IS NOT NULL"
     shape = spans.withColumn("reason", F.lit(""))
-    buffered = KeyedTable(output.table("buffered_spans"), spans.schema, span)
-    kept = KeyedTable(output.table("kept_spans"), shape.schema, span)
-    verdicts = KeyedTable(output.table("verdicts"), shape.select(*trace, "reason").schema, trace)
-    is_kept = F.col("reason").isNotNull()
+    verdict = shape.select(*trace, "reason", F.array(by_start.number()).alias("parts"))
+    buffered = KeyedTable(output.table("buffered_spans"), spans.schema, span, by_start)
+    kept = KeyedTable(output.table("kept_spans"), shape.schema, span, by_start, live=is_kept)
+    verdicts = KeyedTable(
+        output.table("verdicts"), verdict.schema, trace, ByHash("trace_id"), hidden=["parts"]
+    )
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        buffered.merge(batch, batch_id)
-        touched = batch.select(*trace)
-        before = verdicts.read(touched).withColumnRenamed("reason", "old_reason")
-        now = sampling_verdicts(buffered.revisions(touched), policy)
-        judged = checkpoint(now.join(before, trace, "left"))
+        before = checkpoint(verdicts.look_up(batch.select(*trace)))
+        parts = [row[0] for row in before.select(F.explode("parts")).distinct().collect()]
+        earlier = join_skewed(buffered.revisions(parts), before, trace, "left_semi")
+        whole = checkpoint(batch.unionByName(earlier, allowMissingColumns=True))
+        places = whole.groupBy(*trace).agg(F.collect_set(by_start.number()).alias("parts"))
+        judged = checkpoint(
+            sampling_verdicts(whole, policy)
+            .join(places, trace)
+            .join(before.select(*trace, F.col("reason").alias("old_reason")), trace, "left")
+        )
         has_changed = ~F.col("reason").eqNullSafe(F.col("old_reason"))
-        revised = join_skewed(buffered.revisions(), judged.where(has_changed), trace)
-        added = join_skewed(batch, judged.where(is_kept & ~has_changed), trace)
-        kept.merge(revised.drop("_batch").unionByName(added), batch_id)
+        noted = join_skewed(whole, judged.where(has_changed | F.expr(is_kept)), trace)
+        buffered.merge(batch, batch_id)
+        kept.merge(noted.where(has_changed | F.col("_batch").isNull()), batch_id)
         # Last, so that a replay of this batch still sees the verdicts as they were before it.
-        verdicts.merge(judged.where(has_changed), batch_id)
+        verdicts.merge(judged, batch_id)
 
     run_batches(spans, judge, output)
-    return kept.read().where(is_kept)
+    return kept.read()

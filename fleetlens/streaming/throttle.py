@@ -12,18 +12,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.functions.columns import floor_div, is_true
-from fleetlens.functions.times import MINUTE, epoch_micros, micros, period_start, time_literal
+from fleetlens.functions.columns import floor_div, is_true, or_default
+from fleetlens.functions.times import MINUTE, epoch_micros, micros
+from fleetlens.operators.rows import greatest_per_key
 from fleetlens.operators.skew import join_skewed
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
+from fleetlens.sinks.tables import Contents, VersionedTable
 from fleetlens.streaming import quotas
-from fleetlens.streaming.keyed_table import KeyedTable
+from fleetlens.streaming.keyed_table import ByHash, ByTime, KeyedTable
 from fleetlens.streaming.runner import run_batches
 
 cloudpickle.register_pickle_by_value(quotas)
 
-_SLICE = MINUTE
+_SLICE = micros(MINUTE)
+_STATE = "quota_state array<bigint>"
 
 
 def _plus(schema: StructType, columns: str) -> StructType:
@@ -34,63 +37,144 @@ def _plus(schema: StructType, columns: str) -> StructType:
 class Throttle:
     """A ``quota`` for each value of ``keys``; hits count in order of ``time``, then ``hit_id``.
 
-    A key's hits are cut into one-minute slices, and each slice is reduced, in parallel, to the
-    times that can affect the quota. One task streams through those times to learn the state in
-    which each slice begins. The slices are then decided in parallel.
+    A fixed window is ranked in the JVM. For the other quotas a key's hits fall into stretches that
+    idle gaps make independent, and one too short to use up the quota is admitted outright. Only
+    ids and times of the contested stretches reach Python: each minute of them is reduced, in
+    parallel, to the times that can affect the quota; one task per stretch streams through those
+    to learn the state in which each minute begins; and the minutes are decided in parallel.
     """
 
-    quota: quotas.Quota
-    keys: Sequence[str]
+    quota: quotas.Quota | quotas.FixedWindow
+    keys: Sequence[Column | str]
     time: str
     hit_id: str
 
     def decide(self, hits: DataFrame) -> DataFrame:
-        """Add ``allowed`` to a batch of hits."""
-        return self._decide(hits, seeds=None).drop("quota_state")
+        """Add ``allowed`` to a batch of distinct hits."""
+        if isinstance(self.quota, quotas.FixedWindow):
+            return self._rank(hits)
+        return self._step(hits, seeds=None).drop("quota_state")
 
-    def run(self, hits: DataFrame, output: JobOutput) -> DataFrame:
-        """Decide a stream into a stored table and return it; the result equals :meth:`decide`.
+    def run(self, hits: DataFrame, output: JobOutput, partition_span: timedelta) -> KeyedTable:
+        """Decide a stream into the stored table ``decisions``, with the result of :meth:`decide`.
 
-        Each decision is stored with its slice's final state, from which later batches and
-        restarts go on. A late hit reopens its key from its own slice and revises what followed.
+        A late hit revises the decisions that followed it. A batch reads only the partitions from
+        shortly before its earliest hit on.
         """
-        schema = _plus(hits.schema, "quota_state array<bigint>, allowed boolean")
-        decisions = KeyedTable(output.table("decisions"), schema, [self.hit_id])
-
-        def revise(batch: DataFrame, batch_id: int) -> None:
-            decisions.merge(self._revise(batch, decisions.revisions()), batch_id)
-
+        is_ranked = isinstance(self.quota, quotas.FixedWindow)
+        schema = _plus(hits.schema, "allowed boolean" + ("" if is_ranked else f", {_STATE}"))
+        by_time = ByTime(self.time, partition_span)
+        decisions = KeyedTable(
+            output.table("decisions"), schema, [self.hit_id], by_time, hidden=["quota_state"]
+        )
+        if is_ranked:
+            revise = partial(self._rank_again, decisions)
+        elif self.quota.reach().memory is None:
+            states = self._closing_states(decisions.revisions(()), by_time).schema
+            closing = KeyedTable(output.table("quotas"), states, ["key", "period"], ByHash("key"))
+            revise = partial(self._resume_from_closing_states, decisions, closing)
+        else:
+            revise = partial(self._resume_from_recent_hits, decisions)
         run_batches(hits, revise, output)
-        return decisions.read().drop("quota_state")
+        return decisions
 
     def _key(self) -> Column:
         return F.struct(*self.keys).alias("key")
 
-    def _revise(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        reopens = period_start(F.min(self.time), _SLICE).alias("reopens")
-        memory = self.quota.reach().memory
-        if memory is not None and (earliest := batch.select(reopens).first().reopens):
-            horizon = time_literal(earliest - timedelta(microseconds=memory))
-            stored = stored.where(F.col(self.time) >= horizon)
-        touched = batch.groupBy(self._key()).agg(reopens)
+    def _slot(self, length: int) -> Column:
+        """Name a hit's key and its epoch-aligned period of ``length``."""
+        return F.struct(self._key(), floor_div(epoch_micros(self.time), length).alias("number"))
+
+    def _rank(self, hits: DataFrame) -> DataFrame:
+        """Compare each hit with the last one that its window admits; tasks shuffle only those."""
+        placed = hits.withColumn("_window", self._slot(self.quota.window))
+        place = F.struct(self.time, self.hit_id)
+        number = F.row_number().over(Window.partitionBy("_window").orderBy(self.time, self.hit_id))
+        last_admitted = (
+            placed.select("_window", place.alias("_last"), number.alias("number"))
+            .where(F.col("number") == self.quota.limit)
+            .drop("number")
+        )
+        allowed = or_default(place <= F.col("_last"), self.quota.limit > 0)
+        joined = join_skewed(placed, last_admitted, ["_window"], "left")
+        return joined.select(*hits.columns, allowed.alias("allowed"))
+
+    def _stored_near(self, decisions: KeyedTable, batch: DataFrame, lookback: int) -> DataFrame:
+        """Read the partitions from ``lookback`` before the batch's earliest hit on."""
+        earliest = batch.select(F.min(epoch_micros(self.time))).first()[0]
+        if earliest is None:
+            return decisions.revisions(())
+        first = (earliest - lookback) // micros(decisions.partitioning.span)
+        return decisions.revisions(part for part in decisions.parts() if part >= first)
+
+    def _rank_again(self, decisions: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+        window = self._slot(self.quota.window).alias("_window")
+        stored = self._stored_near(decisions, batch, self.quota.window).select("*", window)
+        rivals = join_skewed(stored, batch.select(window).distinct(), ["_window"], "left_semi")
+        hits = checkpoint(batch.unionByName(rivals.select(*batch.columns)).distinct())
+        decisions.merge(self._rank(hits), batch_id)
+
+    def _resume_from_recent_hits(
+        self, decisions: KeyedTable, batch: DataFrame, batch_id: int
+    ) -> None:
+        """Look back as far as a stretch that was admitted outright, and has no state, can reach."""
+        _, _, memory, free = self.quota.reach()
+        decisions.merge(self._revise(decisions, batch, (free + 1) * (memory + _SLICE)), batch_id)
+
+    def _closing_states(self, decided: DataFrame, by_time: ByTime) -> DataFrame:
+        period = by_time.number().alias("period")
+        states = decided.select(self._key(), period, self.time, "quota_state")
+        return greatest_per_key(states, ["key", "period"], [self.time])
+
+    def _resume_from_closing_states(
+        self, decisions: KeyedTable, closing: KeyedTable, batch: DataFrame, batch_id: int
+    ) -> None:
+        """Serve a quota that never forgets from one stored state per key and partition."""
+        earlier = closing.look_up(batch.select(self._key()))
+        decided = checkpoint(self._revise(decisions, batch, None, earlier))
+        closing.merge(self._closing_states(decided, decisions.partitioning), batch_id)
+        decisions.merge(decided, batch_id)
+
+    def _revise(
+        self,
+        decisions: KeyedTable,
+        batch: DataFrame,
+        lookback: int | None,
+        earlier_states: DataFrame | None = None,
+    ) -> DataFrame:
+        """Decide a batch together with all hits of its keys since their last state before it."""
+        at = epoch_micros(self.time)
+        first_minute = F.min(floor_div(at, _SLICE)) * _SLICE
+        touched = batch.groupBy(self._key()).agg(first_minute.alias("start"))
+        stored = self._stored_near(decisions, batch, (lookback or 0) + _SLICE)
         history = join_skewed(stored.select("*", self._key()), touched, ["key"])
-        is_settled = F.col(self.time) < F.col("reopens")
+        if lookback is not None:
+            history = history.where(at >= F.col("start") - lookback)
+        states = history = checkpoint(decisions.current(history))
+        if earlier_states is not None:
+            earlier = earlier_states.join(touched, "key")
+            states = states.unionByName(earlier, allowMissingColumns=True)
         seeds = (
-            history.where(is_settled)
+            states.where((at < F.col("start")) & F.col("quota_state").isNotNull())
             .groupBy("key")
-            .agg(F.max_by("quota_state", F.struct(self.time, "_batch")).alias("seed"))
+            .agg(F.max_by("quota_state", at).alias("seed"), F.max(at).alias("settled"))
+        )
+        reopened = join_skewed(history, seeds, ["key"], "left").where(
+            or_default(at > F.col("settled"), True)
         )
-        reopened = history.where(~is_settled).select(*batch.columns)
-        return self._decide(checkpoint(batch.unionByName(reopened).distinct()), seeds)
+        hits = checkpoint(batch.unionByName(reopened.select(*batch.columns)).distinct())
+        return self._step(hits, seeds.drop("settled"))
 
-    def _decide(self, hits: DataFrame, seeds: DataFrame | None) -> DataFrame:
-        slice_no = floor_div("_at", micros(_SLICE)).alias("number")
-        sliced = hits.withColumn("_at", epoch_micros(self.time)).withColumn(
-            "_slice", F.struct(self._key(), slice_no)
+    def _step(self, hits: DataFrame, seeds: DataFrame | None) -> DataFrame:
+        """Add ``allowed`` and, to contested hits, the ``quota_state`` after their minute."""
+        timed = hits.select(
+            self.hit_id, epoch_micros(self.time).alias("_at"), self._slot(_SLICE).alias("_slice")
         )
+        contested = checkpoint(join_skewed(timed, self._contested_slices(timed, seeds), ["_slice"]))
         in_order = Window.partitionBy("_slice").orderBy("_at", self.hit_id)
         primed = (
-            sliced.join(self._slice_states(sliced, in_order, seeds), "_slice")
+            contested.select(*timed.columns)
+            .join(self._slice_states(contested, in_order), "_slice")
             .withColumn("_before", F.when(F.row_number().over(in_order) == 1, F.col("_before")))
             .sortWithinPartitions("_slice", "_at", self.hit_id)
             .drop("_slice")
@@ -98,30 +182,58 @@ class Throttle:
         decided = primed.mapInArrow(
             partial(quotas.decide_hits, self.quota), _plus(primed.schema, "allowed boolean")
         )
-        return decided.drop("_at", "_before")
+        return hits.join(decided, self.hit_id, "left").select(
+            *hits.columns, or_default("allowed", True).alias("allowed"), "quota_state"
+        )
 
-    def _slice_states(
-        self, sliced: DataFrame, in_order: WindowSpec, seeds: DataFrame | None
-    ) -> DataFrame:
-        grain, burst, _ = self.quota.reach()
+    def _contested_slices(self, timed: DataFrame, seeds: DataFrame | None) -> DataFrame:
+        """Give the ``stretch`` and its ``seed`` for each minute of the stretches in doubt."""
+        _, _, memory, free = self.quota.reach()
+        slices = timed.groupBy("_slice").agg(
+            F.count("*").alias("hits"), F.min("_at").alias("first"), F.max("_at").alias("last")
+        )
+        slices = slices.withColumn("key", F.col("_slice.key"))
+        if seeds is None:
+            slices = slices.withColumn("seed", F.lit(None).cast("array<bigint>"))
+        else:
+            slices = slices.join(seeds, "key", "left")
+            # A stream must store every state of a quota that never forgets.
+            free = 0 if memory is None else free
+        by_key = Window.partitionBy("key").orderBy("first")
+        is_fresh = F.col("first") - F.lag("last").over(by_key) >= F.lit(memory).cast("bigint")
+        return (
+            slices.withColumn("is_fresh", is_fresh)
+            .withColumn("gaps", F.count_if("is_fresh").over(by_key))
+            .withColumn("hits", F.sum("hits").over(Window.partitionBy("key", "gaps")))
+            .withColumn("seed", F.when(F.col("gaps") == 0, F.col("seed")))
+            .where((F.col("hits") > free) | F.col("seed").isNotNull())
+            .select("_slice", F.struct("key", "gaps").alias("stretch"), "seed")
+        )
+
+    def _slice_states(self, contested: DataFrame, in_order: WindowSpec) -> DataFrame:
+        grain, burst, _, _ = self.quota.reach()
         cell = floor_div("_at", grain)
         is_inner = F.lag(cell, burst).over(in_order) == F.lead(cell, burst).over(in_order)
         slices = (
-            sliced.withColumn("_is_inner", is_true(is_inner))
+            contested.withColumn("_is_inner", is_true(is_inner))
             .where(~F.col("_is_inner"))
-            .groupBy("_slice")
+            .groupBy("_slice", "stretch", "seed")
             .agg(F.sort_array(F.collect_list("_at")).alias("times"))
-            .withColumn("key", F.col("_slice.key"))
         )
-        if seeds is None:
-            seeded = slices.withColumn("seed", F.lit(None).cast("array<bigint>"))
-        else:
-            seeded = slices.join(seeds, "key", "left")
-        states = "_before array<bigint>, quota_state array<bigint>"
-        schema = _plus(slices.select("_slice").schema, states)
-        # By the key itself, Spark would skip this shuffle after the join, which may split a key.
+        schema = _plus(slices.select("_slice").schema, f"_before array<bigint>, {_STATE}")
         return (
-            seeded.repartition(F.xxhash64("key"))
+            slices.repartition("stretch")
             .sortWithinPartitions("_slice")
             .mapInArrow(partial(quotas.walk_slices, self.quota), schema)
         )
+
+
+def publish_allowed(decisions: KeyedTable, table: VersionedTable) -> DataFrame:
+    """Keep the allowed hits in a ``table`` of their own, rewriting only the revised partitions."""
+    decided = decisions.versions
+    revised = decided.changed_parts(since=table.next_version() if any(table.newest_first()) else 0)
+    if revised:
+        allowed = decided.read(parts=revised).where("allowed").drop("allowed")
+        placed = allowed.withColumn("part", decisions.partitioning.number())
+        table.extend(placed, decided.next_version() - 1, "part", revised, Contents(hidden=["part"]))
+    return table.read() if decisions.parts() else decisions.read().drop("allowed")

@@ -14,5 +14,5 @@ from tests.support import write_tables
 
 def build(folder: Path) -> str:
     """Write every input table into ``folder`` and return it."""
-    makers = {**vars(tables), "collected_files": files.collected_files}
+    makers = vars(tables) | vars(files)
     return write_tables(folder, **{name: makers[name]() for name in SCHEMAS})

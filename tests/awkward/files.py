@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta
 
 BANNER = """\
@@ -349,6 +350,69 @@ def collected_files() -> list[dict]:
     files += [("cnf", "a", 1, OPTIONS[0]), ("cnf", "a", 0, OPTIONS[1]), ("cnf", "a", 2, None)]
     files += [("cnf", odd_name, 0, OPTIONS[0]), ("cnf", odd_name, 0, OPTIONS[1])]
     files += [("cnf", "A emptied", 0, OPTIONS[1]), ("cnf", "A emptied", 1, "")]
+    return _numbered(files)
+
+
+def settings_files() -> list[dict]:
+    """Give each kind of dump, older and empty versions of them, and an option file that differs."""
+    pairs = [
+        ("datadir", "/data/", "/data"),
+        ("socket", "/data/db.sock", "./db.sock"),
+        ("pid_file", "/run/db.pid", "db.pid"),
+        ("log_bin", "ON", "/logs/bin"),
+        ("log_error", "", "error.log"),
+        ("long_query_time", "2.000000", "2"),
+        ("sql_mode", "B,A", "a,b"),
+        ("read_only", "OFF", ""),
+        ("time_format", "%H | %i", "other"),
+        ("wsrep_provider_options", "cache = 128M; a=b=c; =x; junk;", "'cache=1G;a=b=c'"),
+    ]
+    running = [("Variable_name", "Value"), *(pair[:2] for pair in pairs)]
+    running += [("max_connections", "2000")]
+    boxed = "".join(f"| {name} | {value} |\n" for name, value in running)
+    tabbed = "".join(f"{name}\t{value}\n" for name, value in [*running, ("log_bin", "OFF")])
+    stated = "[mysqld]\n" + "".join(f"{name} = {value}\n" for name, _, value in pairs)
+    usage = (
+        "Usage\n--port=#\n\n----- ---\nlog-error\nlog-slow (No default value)\nskip-x\ndebug\n"
+        "size  4M # note\n  indented 1\nname 'a # b'\nsize 5K\n\nafter 1\n-- --\nagain 2\n"
+    )
+    defaults = "note\n--a-b=1\n--flag\n--a_b=2G\n--empty=\n--\n--wsrep-provider-options=p=1;q=\n"
+    files = [("variables", "a", 1, boxed), ("variables", "a", 0, tabbed), ("variables", "a", 2, "")]
+    files += [("variables", "b", 0, boxed), ("variables", "b", 0, tabbed), ("help", "b", 0, None)]
+    files += [("cnf", "a", 0, stated), ("cnf", "b", 0, stated), ("cnf", "c", 0, stated)]
+    files += [("help", "a", 0, usage), ("help", "c", 0, usage), ("help", "c", 1, "\n")]
+    return _numbered([*files, ("defaults", "a", 0, defaults)])
+
+
+def node_logs() -> list[dict]:
+    """Give overlapping and tied state transfers as a host's log, and wrapped as a pod's."""
+
+    def asks(joiner: str, donor: str) -> str:
+        return f"Member 1.0 ({joiner}) requested state transfer. Selected 0.0 ({donor})(SYNCED)"
+
+    def ends(donor: str, joiner: str, word: str) -> str:
+        return f"0.0 ({donor}): State transfer to 1.0 ({joiner}) {word}."
+
+    seconds = [
+        [asks("j", "d"), "Proceeding with SST", ends("d", "j", "failed")],
+        ["IST sender starting", "Prepared IST receiver for 0-5"],
+        [ends("d", "j", "complete"), ends("d", "j", "failed"), "Bypassing SST"],
+        [asks("j", "d"), asks("k", "e")],
+        ["Prepared IST receiver for 3-5"],
+        [asks("k", "d"), ends("d", "j", "complete"), "Proceeding with SST"],
+        [ends("e", "left the group", "complete")],
+    ]
+    lines = [f"2025-03-09T02:30:0{n}Z {one}\n" for n, said in enumerate(seconds) for one in said]
+    start = "+ NODE_NAME=p-0.x\n+ NODE_IP=10.0.0.1\n\nwsrep_node_incoming_address=p-0.db.ns.svc:1\n"
+    wrapped = [{"log": "".join(lines[:4]) + "\nundated é\n", "file": "/var/error.log"}]
+    wrapped += [{"log": ""}, {"log": 5}, *({"log": line, "file": 7} for line in lines[4:])]
+    pod = start + "".join(json.dumps(one) + "\n" for one in wrapped) + '{"log":"cu\n+ NODE_IP=\nend'
+    host = asks("undated", "d") + "\n" + "".join(lines)
+    files = [("cluster", "a", 0, host), ("cluster", "a", 0, _cut(host, 0, 10))]
+    return _numbered([*files, ("pod", "p", 0, pod), ("pod", "p", 0, ""), ("pod", "q", 0, None)])
+
+
+def _numbered(files: list[tuple]) -> list[dict]:
     return [
         {
             "file_id": number,

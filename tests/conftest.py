@@ -123,9 +123,15 @@ def awkward_dir(spark, tmp_path_factory):
     return awkward.build(tmp_path_factory.mktemp("awkward"))
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -133,4 +139,4 @@ def locate(spark, awkward_dir, tmp_path_factory):
     """A function from a data set's name to its folder."""
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
     built = {"awkward": awkward_dir, "empty": empty_dir}
-    return lambda name: built.get(name) or os.path.join(os.environ["TEST_DATA_DIR"], name)
+    return lambda name: built.get(name) or _sample(name)

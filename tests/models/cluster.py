@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from itertools import groupby
 
 from fleetlens.rules.cluster_log import ALL_RULES
-from tests.models.common import files_of, leading_time, micros
+from tests.models.common import files_of, json_object, leading_time, micros
 from tests.models.sql_text import fingerprint
 from tests.support import grouped
 
@@ -39,8 +39,8 @@ _OPENER = re.compile(
 HOST_OR_ADDRESS = r"([A-Za-z0-9-]*[A-Za-z0-9]\.)+[A-Za-z]+|([0-9]{1,3}\.){3}[0-9]{1,3}"
 
 
-def _dated_lines(data_dir):
-    for file, lines in files_of(data_dir, "cluster"):
+def _dated_lines(data_dir, table="collected_files"):
+    for file, lines in files_of(data_dir, "cluster", table):
         ts = None
         for number, line in enumerate(lines, start=1):
             ts = leading_time(line) or ts
@@ -177,3 +177,58 @@ def log_redaction(data_dir):
             if opener := _OPENER.search(entry):
                 entry = entry[: opener.start()] + fingerprint(entry[opener.start() :])
             yield file.file_id, number, re.sub(HOST_OR_ADDRESS, "hostname", entry)
+
+
+def _unwrapped(line):
+    if not line.startswith("{"):
+        return [line], None
+    text, path = ((json_object(line) or {}).get(name) for name in ("log", "file"))
+    messages = text.removesuffix("\n").split("\n") if text and isinstance(text, str) else []
+    return messages, path.rpartition("/")[2] if isinstance(path, str) else None
+
+
+def pod_log_ingest(data_dir):
+    for file, lines in files_of(data_dir, "pod", "node_logs"):
+        ts, name, ip, pod = None, None, None, [None] * 3
+        for line_no, (messages, inner_log) in enumerate(map(_unwrapped, lines), start=1):
+            for part_no, message in enumerate(messages, start=1):
+                ts = leading_time(message) or ts
+                value = message.partition("=")[2]
+                if message.startswith("+ NODE_NAME="):
+                    name = value.partition(".")[0]
+                elif message.startswith("+ NODE_IP="):
+                    ip = value
+                elif message.startswith("wsrep_node_incoming_address=") and value.count(".") > 2:
+                    pod = value.split(".")[:3]
+                place = file.file_id, line_no, part_no, file.cluster_name, file.server
+                yield *place, ts, inner_log, message, name, ip, *pod
+
+
+def _transfer_hint(line):
+    if re.search("Proceeding with SST|Failed to prepare for incremental|IST receiver for 0-", line):
+        return "SST"
+    phrases = ("Prepared IST receiver", "IST sender starting", "Bypassing SST", "_ist received")
+    return "IST" if any(phrase in line for phrase in phrases) else None
+
+
+def cluster_transfer_outcomes(data_dir):
+    hosts = _dated_lines(data_dir, "node_logs")
+    lines = [((file.cluster_name, file.server), ts, line) for file, _, ts, line in hosts]
+    lines += [(row[3:5], row[5], row[7]) for row in pod_log_ingest(data_dir)]
+    name = r"\(([^()]*)\)"
+    for node, own in grouped((line for line in lines if line[1]), lambda line: line[0]).items():
+        requests, ends = set(), []
+        hints = [(ts, hint) for _, ts, line in own if (hint := _transfer_hint(line))]
+        for _, ts, line in own:
+            if found := re.search(rf"{name} requested state transfer.*Selected \S+ {name}", line):
+                requests.add((ts, *found.groups()))
+            if found := re.search(rf"{name}: State transfer to \S+ {name} (complete|failed)", line):
+                ends.append((ts, found[1], "joiner_left" if "left the" in found[2] else found[3]))
+        for at, joiner, donor in requests:
+            later = [request for request in requests if request[0] > at]
+            again = min([datetime.max, *(ts for ts, _, asked in later if asked == donor)])
+            ended = min((ts for ts, by, _ in ends if by == donor and at < ts < again), default=None)
+            outcome = max((end[2] for end in ends if end[:2] == (ended, donor)), default="open")
+            limit = min([ended or datetime.max, *(request[0] for request in later)])
+            _, kind = max((hint for hint in hints if at < hint[0] < limit), default=(None, None))
+            yield *node, at, joiner, donor, outcome, ended and micros(ended) - micros(at), kind

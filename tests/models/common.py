@@ -69,9 +69,9 @@ def json_object(text):
     return value if isinstance(value, dict) else None
 
 
-def files_of(data_dir, kind):
+def files_of(data_dir, kind, table="collected_files"):
     """Give the files of one kind that have a body, by id, each with its list of lines."""
-    files = sorted(distinct_rows(data_dir, "collected_files"), key=lambda file: file.file_id)
+    files = sorted(distinct_rows(data_dir, table), key=lambda file: file.file_id)
     return [
         (file, file.body.removesuffix("\n").split("\n") if file.body else [])
         for file in files

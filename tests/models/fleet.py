@@ -7,7 +7,7 @@ import re
 import zlib
 from collections import Counter
 from datetime import datetime
-from itertools import takewhile
+from itertools import dropwhile, takewhile
 
 from tests.models.common import files_of, is_digits, micros, squeeze
 from tests.support import distinct_rows, grouped
@@ -70,9 +70,9 @@ def _option_value(text):
     return value
 
 
-def _settings(data_dir):
+def _settings(data_dir, table="collected_files"):
     """Map each cluster and server to its options."""
-    files = sorted(files_of(data_dir, "cnf"), key=lambda pair: pair[0].collected_at)
+    files = sorted(files_of(data_dir, "cnf", table), key=lambda pair: pair[0].collected_at)
     found = {}
     for file, lines in {file.server: (file, lines) for file, lines in files}.values():
         lines = [*(line.strip() for line in lines), "[mysqld]"]
@@ -113,6 +113,73 @@ def config_drift(data_dir):
                 yield server, name, cluster, baseline, finding, model.get(name), own.get(name)
 
 
+def _listed_variables(lines):
+    for line, below in zip(lines, [*lines[1:], ""]):
+        if line.startswith("|") and line.rstrip().endswith("|"):
+            yield line.strip()[1:-1].partition("|")[::2]
+        elif line.strip().startswith("Variable_name:") and below.strip().startswith("Value:"):
+            yield line.partition(":")[2], below.partition(":")[2]
+        elif "\t" in line:
+            yield line.partition("\t")[::2]
+
+
+def _dumped(kind, lines):
+    if kind == "variables":
+        pairs = [(name.strip(), value.strip()) for name, value in _listed_variables(lines)]
+        return dict(pair for pair in pairs if pair != ("Variable_name", "Value"))
+    if kind == "help":
+        below = list(dropwhile(lambda line: not re.fullmatch("-+ -+", line), lines))[1:]
+        pairs = [line.partition(" ")[::2] for line in takewhile(str.strip, below)]
+    else:
+        pairs = [line[2:].partition("=")[::2] for line in lines if line.startswith("--")]
+    options = {}
+    for name, value in pairs:
+        name = name.partition("#")[0].strip().replace("-", "_")
+        is_switch = name.startswith(("log", "skip", "ignore")) and name != "log_error"
+        unset = "ON" if kind == "defaults" else "OFF" if is_switch else ""
+        options[name] = _option_value(value.strip()).replace("(No default value)", "") or unset
+    return options
+
+
+def _unfolded(options):
+    found = {}
+    for name, value in options.items():
+        is_list = name == "wsrep_provider_options" and value
+        parts = [map(str.strip, part.split("=", 1)) for part in value.split(";") if "=" in part]
+        found.update(parts if is_list else {name: value})
+    return {name: value for name, value in found.items() if name}
+
+
+def variable_dump_ingest(data_dir):
+    for kind in ("variables", "help", "defaults"):
+        files = sorted(files_of(data_dir, kind, "settings_files"), key=lambda f: f[0].collected_at)
+        for file, lines in {file.server: (file, lines) for file, lines in files if lines}.values():
+            for name, value in _unfolded(_dumped(kind, lines)).items():
+                yield file.server, kind, name, file.cluster_name, value
+
+
+def _resolved(name, options):
+    value, datadir = options[name], options.get("datadir")
+    files = ("general_log_file", "log_error", "pid_file", "slow_query_log_file", "socket")
+    if name in files and datadir and value[:1] not in ("", "/"):
+        value = f"{datadir.removesuffix('/')}/{value.removeprefix('./')}"
+    return _comparable(name, value.removesuffix("/") if name.endswith("dir") else value)
+
+
+def config_runtime_drift(data_dir):
+    ignored = {"date_format", "datetime_format", "time_format", "timestamp", "ft_stopword_file"}
+    dumps = grouped(variable_dump_ingest(data_dir), lambda row: row[:2])
+    for (cluster, server), options in _settings(data_dir, "settings_files").items():
+        stated = _unfolded({name: value or "ON" for name, value in options.items()})
+        running = {row[2]: row[4] for row in dumps[server, "variables"]}
+        for name in (stated.keys() & running.keys()) - ignored:
+            sides = [_resolved(name, side) for side in (stated, running)]
+            both_log = name == "log_bin" and all(side not in ([""], ["0"]) for side in sides)
+            is_unshown = name in ("log_error", "secure_file_priv") and not running[name]
+            if sides[0] != sides[1] and not both_log and not is_unshown:
+                yield server, name, cluster, stated[name], running[name]
+
+
 def config_advice(data_dir):
     rules = {
         "max_connections": ("warn", lambda n, _: n > 1000),

@@ -82,6 +82,35 @@ def query_profile(data_dir):
         yield class_id, fingerprint(events[0].arg), rank, calls, *costs, spread, reason
 
 
+def _period_figures(events):
+    micros = [Decimal(time * 10**6).to_integral_value(ROUND_HALF_UP) for time in _times(events)]
+    if not events:
+        return 0, None, None
+    return len(events), int(sum(micros)) // len(events), _statistics(_times(events))[1]
+
+
+def _verdict(old, new):
+    if old is None or new is None:
+        return "new" if old is None else "gone"
+    old_bin, new_bin = (min(len(str(mean)), 8) - 1 for mean in (old, new))
+    percent = (500, 100, 100, 500, 50, 50, 20, 1)[old_bin]
+    if old == new or (old_bin == new_bin and 100 * abs(new - old) < percent * min(old, new)):
+        return "steady"
+    return "slower" if new > old else "faster"
+
+
+def workload_period_comparison(data_dir):
+    shapes = []
+    queries = [e for e in _timed(data_dir) if e.cmd == "Query" and e.ts and e.arg]
+    for key, events in _by_class(queries):
+        periods = grouped(events, lambda event: event.ts >= datetime(2025, 3, 18, 12))
+        calls, means, p95s = zip(_period_figures(periods[False]), _period_figures(periods[True]))
+        added = calls[1] * ((means[1] or 0) - (means[0] or 0))
+        shapes.append((key, _verdict(*means), *calls, *means, *p95s, added))
+    shapes.sort(key=lambda shape: (-shape[-1], shape[0]))
+    return [(key, rank, *rest) for rank, (key, *rest) in enumerate(shapes, start=1)]
+
+
 def latency_percentiles(data_dir):
     return [(key, len(es), *_statistics(_times(es))) for key, es in _by_class(_timed(data_dir))]
 

@@ -22,6 +22,12 @@ def test_job_arguments_become_typed_options():
     assert (options.batches, options.lateness, options.out_dir) == (5, timedelta(seconds=90), None)
 
 
+def test_a_job_may_take_further_folders_and_mappings():
+    arguments = ["database_sync", "a", "b", "--keys", '{"users": ["id"]}']
+    options = cli.build_parser().parse_args(arguments)
+    assert (options.replica_dir, options.keys) == ("b", {"users": ["id"]})
+
+
 def test_a_job_runs_and_saves_its_result(spark, sample_dir, tmp_path):
     cli.main(["top_talkers", sample_dir, "--count", "3", "--save", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3

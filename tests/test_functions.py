@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import time
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from itertools import islice, product
 
 import pytest
 
@@ -45,6 +47,51 @@ def test_fingerprints(check):
     check(sql_text.fingerprint, cases)
 
 
+def test_only_inserts_of_several_rows_are_cut(check):
+    nested = "INSERT INTO t VALUES (NOW(), (SELECT max(id) FROM u))"
+    upsert = "INSERT INTO t VALUES (1) ON DUPLICATE KEY UPDATE q=IF((q>1),(z),0)"
+    copying = "INSERT INTO t SET q=1 ON DUPLICATE KEY UPDATE q=IF(VALUES(q),(z),0)"
+    several = "INSERT INTO t VALUES (g((q), ('),(')), 1) , (2, 3) ON DUPLICATE KEY UPDATE q=1"
+    shapes = {
+        nested: "insert into t values (now(), (select max(id) from u))",
+        upsert: "insert into t values(?+) on duplicate key update q=if((q>?),(z),?)",
+        copying: "insert into t set q=? on duplicate key update q=if(values(q),(z),?)",
+        several: "insert into t values (g((q), (?)), ?)",
+        "INSERT INTO t VALUES (g(q), (z": "insert into t values (g(q), (z",
+    }
+    check(sql_text.fingerprint, shapes)
+    shortened = several.replace(" , (2, 3) ", " /*... omitted ...*/")
+    check(sql_text.compact_statement, {text: text for text in shapes} | {several: shortened})
+
+
+def test_only_whole_equal_union_arms_are_folded(check):
+    unequal = [
+        "select id from orders union select id from orders_archive",
+        "select id from t union select id from t where q = z",
+        "select q from (select id from t) z union select id from t",
+    ]
+    cases = {
+        "select q from t union all select q from t union all select q from tt": (
+            "select q from t /*repeat union all*/ union all select q from tt"
+        ),
+        "insert into z select q from t union select q from t order by q": (
+            "insert into z select q from t /*repeat union*/ order by q"
+        ),
+        "select * from (select (select q) union select (select q)) z": (
+            "select * from (select (select q) /*repeat union*/) z"
+        ),
+    }
+    check(sql_text.fingerprint, {text: text for text in unequal} | cases)
+
+
+def test_many_distinct_union_arms_take_linear_time(evaluate):
+    names = ("".join(letters) for letters in product("ghijklmnopqrstuvwyz", repeat=4))
+    statement = " union ".join(f"select q from z_{name}" for name in islice(names, 30_000))
+    started = time.monotonic()
+    assert evaluate(sql_text.fingerprint, [statement]) == [statement]
+    assert time.monotonic() - started < 30
+
+
 def test_fingerprint_options(check):
     keeping = partial(sql_text.fingerprint, keep_embedded_numbers=True)
     check(keeping, {"SELECT q FROM t7 WHERE q = 7": "select q from t7 where q = ?"})
@@ -65,6 +112,11 @@ def test_table_names(check):
         "INSERT INTO a (x) VALUES (1) ON DUPLICATE KEY  UPDATE x = 1, y = 2": ["a"],
         "CREATE TABLE IF NOT EXISTS a (x int) -- from b": ["a"],
         "SELECT valid_from, updated": [],
+        "UPDATE LOW_PRIORITY IGNORE a SET x = 1": ["a"],
+        "SELECT x FROM a FOR UPDATE SKIP LOCKED": ["a"],
+        "LOAD DATA INFILE 'x' INTO TABLE a": ["a"],
+        "INSERT INTO table_a SELECT x FROM ignored": ["table_a", "ignored"],
+        "LOCK TABLES a AS p READ LOCAL, b WRITE, c LOW_PRIORITY WRITE, d READ": list("abcd"),
     }
     check(lambda text: sql_text.table_names(sql_text.code_only(text)), cases)
 
@@ -125,9 +177,14 @@ def test_two_calls_give_exact_statistics(spark):
     assert tuple(row) == pytest.approx((2, 3, math.sqrt(2)))
 
 
-def test_only_a_single_complete_object_is_json(check):
-    cases = {' {"a": {}} ': True, '{"a": 1}}': False, "{} {}": False, "[{}]": False, "": False}
-    check(lambda text: json_values.parse_object(text).isNotNull(), cases)
+def test_only_a_single_complete_object_is_json_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    broken = ['{"a": 1}}', "{} {}", "{},{}", "[{}]", "", '{},"x":{}', '{"a":1}},{"v":{}', "{}]}"]
+    cases = dict.fromkeys(broken, False) | {' {"a": {}} ': True, '{"a": 1, "a": 2}': True}
+    texts = plain.createDataFrame([(text,) for text in cases], "text string")
+    parsed = json_values.with_object(texts, "text", "body")
+    assert dict(parsed.select("text", parsed["body"].isNotNull()).collect()) == cases
 
 
 def test_money_sums_are_exact_beyond_64_bits(spark):

@@ -109,7 +109,7 @@ def test_protect_columns_hides_and_restores_every_email(data_dir, rows):
 @of_jobs("daily_visitors_approx")
 def test_daily_visitors_approx_is_within_five_percent(data_dir, rows):
     hits = distinct_rows(data_dir, "web_log")
-    periods = grouped(hits, lambda hit: str(hit.access_ts.date())) | grouped(hits, lambda _: "all")
+    periods = grouped(hits, lambda hit: str(hit.access_ts.date())) | {"all": hits}
     assert sorted(row[:2] for row in rows) == sorted((day, len(periods[day])) for day in periods)
     for row in rows:
         for estimate, column in ((row.sessions, "session_id"), (row.addresses, "ip")):
@@ -172,3 +172,19 @@ def test_stream_tail_sample_keeps_whole_bad_traces_and_a_few_others(data_dir, ro
 def test_config_advice_all_rules_includes_the_main_advice(data_dir, rows):
     found = {(server, rule.partition(":")[0], *rest) for server, rule, *rest in rows}
     assert found >= set(find_model("config_advice")(data_dir))
+
+
+def test_database_sync_finds_nothing_between_a_folder_and_itself(spark, awkward_dir):
+    tables = "^(query_events|table_catalog)$"
+    assert JOBS["database_sync"](spark, awkward_dir, awkward_dir, include=tables).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "total"),
+    [
+        ("daily_visitors_approx", ("all", 0, 0, 0)),
+        ("storage_summary", ("fleet", "", "", 0, 0, 0, 0, 0, None)),
+    ],
+)
+def test_an_empty_table_still_has_its_grand_total(spark, locate, name, total):
+    assert JOBS[name](spark, locate("empty")).collect() == [total]

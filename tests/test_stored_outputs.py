@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import json
 from collections import Counter
@@ -77,6 +78,67 @@ def test_slow_log_ingest_adds_only_what_a_growing_log_gained(spark, tmp_path, ou
     assert_same_rows(rejected.collect(), expected)
 
 
+LOGGED = {
+    "slow_log_ingest": "# Time: 250301  9:00:00\n# Query_time: 1\nSELECT {};\n",
+    "general_log_ingest": "250301  9:00:00\t 1 Query\tSELECT {}\n",
+    "binlog_ingest": "# at 4\n#250301  9:00:00 server id 1  end_log_pos 9 \tQuery\nSELECT {}\n",
+}
+
+
+@pytest.mark.parametrize("job", LOGGED)
+def test_rotation_loses_and_repeats_no_event(spark, tmp_path, out, job):
+    def ingest(snapshot, logs):
+        folder = tmp_path / snapshot / "east" / "db1"
+        folder.mkdir(parents=True)
+        for name, numbers in logs.items():
+            data = "".join(map(LOGGED[job].format, numbers)).encode()
+            (folder / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+        events = find_jobs()[job](spark, "", str(out), raw_dir=str(tmp_path / snapshot))
+        return sorted(int(event.arg.split()[1]) for event in events.collect())
+
+    assert ingest("first", {"db.log": [1, 2]}) == [1, 2]
+    rotated = {"db.log": [4, 5], "db.log.1": [1, 2, 3], "db.log.1.gz": [1, 2, 3]}
+    assert ingest("rotated", rotated) == [1, 2, 3, 4, 5]
+    with pytest.raises(VerificationError, match="begin alike"):
+        ingest("rewritten", {"db.log": [1, 7, 8]})
+
+
+def test_a_restarted_review_load_numbers_its_batches_alike(
+    spark, awkward_dir, out, crash_before_publishing
+):
+    with crash_before_publishing("/query_review/v000002"):
+        workload_history.query_review_upsert(spark, awkward_dir, str(out), since="2030-01-01")
+    review = workload_history.query_review_upsert(spark, awkward_dir, str(out), since="2030-01-01")
+    assert {row.first_batch for row in review.collect()} == {2}
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        ("query_history_load", "query_history"),
+        ("stream_compact_changelog", "compacted"),
+        ("stream_tail_sample", "kept_spans"),
+        ("stream_dedupe_messages", "kept_messages"),
+        ("throttle_fixed_window", "decisions"),
+    ],
+)
+def test_the_plain_reader_gives_a_jobs_whole_result(spark, awkward_dir, out, table, job, name):
+    result = find_jobs()[job](spark, awkward_dir, str(out))
+    stored = table(name).read()
+    assert_same_rows(stored.select(*result.columns).collect(), result.collect())
+    assert not {"_batch", "part", "quota_state"} & set(stored.columns)
+    if name == "kept_messages":
+        assert stored.columns == load_table(spark, awkward_dir, "order_messages").columns
+
+
+def test_a_second_archive_run_adds_to_the_first(spark, awkward_dir, out, table):
+    maintenance.archive_old_orders(spark, awkward_dir, str(out))
+    first = table("archive").read().count()
+    maintenance.archive_old_orders(spark, awkward_dir, str(out), before="2030-01-01")
+    orders = distinct_rows(awkward_dir, "shop_orders")
+    assert 0 < first < table("archive").read().count() == len(orders) - 1
+
+
 def test_slow_log_digest_writes_a_nested_report(spark, awkward_dir, out):
     classes = query_logs.slow_log_digest(spark, awkward_dir, str(out)).orderBy("class_rank")
     report = map(json.loads, text_of(current_version(out / "report")).splitlines())

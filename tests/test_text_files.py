@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from fleetlens.operators import ordered
 from fleetlens.operators.privacy import redact_log
+from fleetlens.sources import text_files
 from fleetlens.sources.cluster_log import read_cluster_log
 from fleetlens.sources.general_log import read_general_log
 from fleetlens.sources.listings import read_listings
@@ -19,7 +22,7 @@ from fleetlens.sources.sql_scripts import read_statements
 from fleetlens.sources.text_files import TextFiles, collected, collected_bodies, unpack
 from tests.models.cluster import HOST_OR_ADDRESS, log_redaction
 from tests.models.common import files_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 READERS = {
     "slow": lambda files: read_slow_log(files).accepted,
@@ -59,6 +62,53 @@ def test_long_bodies_of_a_table_are_split_too(spark, awkward_dir, split_eagerly,
     assert_same_rows(redact_log(files).collect(), log_redaction(awkward_dir))
 
 
+@pytest.mark.parametrize("max_whole_bytes", [1, 10**6])
+@pytest.mark.parametrize(("name", "pack"), [("a.log", bytes), ("a.log.gz", gzip.compress)])
+def test_marked_and_compressed_files_read_alike_at_any_size(
+    spark, tmp_path, name, pack, max_whole_bytes
+):
+    (tmp_path / name).write_bytes(pack("2025-03-01 09:00:00 é\r\n\nlast".encode("utf-8-sig")))
+    files = TextFiles.from_folder(spark, str(tmp_path), max_whole_bytes=max_whole_bytes)
+    lines = read_cluster_log(files).orderBy("line_no").collect()
+    assert [line.line for line in lines] == ["2025-03-01 09:00:00 é\r", "", "last"]
+    assert {line.ts for line in lines} == {datetime(2025, 3, 1, 9)}
+    assert pack is bytes or files.bodies.isEmpty()
+
+
+def test_equal_names_in_different_folders_stay_apart(spark, tmp_path):
+    for day in ("day 1", "day 2"):
+        (tmp_path / day / "east" / "db1").mkdir(parents=True)
+        (tmp_path / day / "east" / "db1" / "slow.log").write_text("same")
+    listed = TextFiles.from_folder(spark, f"{tmp_path}/").listing().collect()
+    assert len({file.file_id for file in listed}) == 2
+    assert {(file.cluster_name, file.server) for file in listed} == {("east", "db1")}
+
+
+def test_a_lone_line_end_is_no_empty_file(spark, tmp_path):
+    file = {"cluster_name": "c", "server": "s", "kind": "k", "collected_at": datetime(2025, 3, 1)}
+    rows = [file | {"file_id": number, "body": body} for number, body in enumerate(["", "\n"])]
+    folder = unpack(spark, write_tables(tmp_path, collected_files=rows), "k")
+    listed = TextFiles.from_folder(spark, folder).listing().select("file_id", "is_empty")
+    assert dict(listed.collect()) == {0: True, 1: False}
+
+
+def test_a_long_log_without_dates_or_semicolons_is_never_gathered(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.log").write_text("no date here\n" * 50)
+    files = TextFiles.from_folder(spark, str(tmp_path), max_whole_bytes=1)
+    monkeypatch.delattr(text_files, "_gather_records")
+    assert read_cluster_log(files).count() == redact_log(files).count() == 50
+
+
+def test_a_long_script_with_carriage_returns_is_gathered_by_statement(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.sql").write_bytes(b"SELECT\r\n1;\r\n" * 20)
+    gathered, gather = [], text_files._gather_records
+    monkeypatch.setattr(
+        text_files, "_gather_records", lambda *given: gathered.append(gather(*given)) or gathered[0]
+    )
+    statements = read_statements(TextFiles.from_folder(spark, str(tmp_path), max_whole_bytes=1))
+    assert statements.count() == gathered[0].count() == 20
+
+
 def test_unpacked_files_keep_their_bytes(spark, awkward_dir):
     folder = Path(unpack(spark, awkward_dir, "incidents"))
     written = [path.read_bytes().decode() for path in folder.rglob("*.txt")]

@@ -11,7 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetlens.streaming import quotas
+from fleetlens.sinks.output import JobOutput
+from fleetlens.streaming import quotas, throttle
 from fleetlens.streaming.throttle import Throttle
 from tests.models import services
 from tests.models.common import micros
@@ -28,7 +29,7 @@ SECOND = 10**6
 
 sizes, lengths = st.integers(1, 4), st.integers(1, 12)
 any_quota = st.one_of(
-    *[st.builds(kind, sizes, lengths) for kind in NAIVE],
+    *[st.builds(kind, sizes, lengths) for kind in NAIVE if kind is not quotas.FixedWindow],
     st.builds(quotas.TokenBucket, st.integers(1, 7), lengths, sizes),
 )
 hit_times = st.lists(st.sampled_from([0, 0, 0, 1, 1, 2, 9, 60]), min_size=30, max_size=90).map(
@@ -50,7 +51,8 @@ def test_quotas_decide_like_naive_limiters(quota, times):
 @settings(max_examples=600, deadline=None, derandomize=True)
 @given(any_quota, hit_times)
 def test_hits_out_of_reach_do_not_affect_the_state(quota, times):
-    grain, burst, memory = quota.reach()
+    grain, burst, memory, free = quota.reach()
+    assert all(naive_decisions(quota, times)[:free])
     cells = grouped(times, lambda time: time // grain).values()
     thinned = [time for cell in cells for time in cell[:burst] + cell[burst:][-burst:]]
     state, _ = quotas.admit(quota, [], times)
@@ -75,3 +77,42 @@ def test_a_flood_from_one_key_is_decided_exactly(spark, configure, kind):
     assert len(decided) == len(hits)
     for own in grouped(decided, lambda hit: hit.client).values():
         assert [hit.allowed for hit in own] == naive_decisions(quota, [micros(h.ts) for h in own])
+
+
+@pytest.mark.parametrize("kind", NAIVE)
+def test_late_batches_of_bursts_and_pauses_are_decided_exactly(spark, tmp_path, monkeypatch, kind):
+    quota, chance = kind(3, 20 * SECOND), random.Random(6)
+    times = accumulate(chance.choices([0, 1, 3, 11, 50, 70, 900], [4, 4, 4, 4, 2, 2, 1], k=500))
+    hits = [
+        (datetime(2025, 3, 9) + timedelta(seconds=second), number, chance.choice("aab"))
+        for number, second in enumerate(times)
+    ]
+    arrivals = grouped(hits, lambda hit: min(2, hit[1] // 200 + (chance.random() < 0.02)))
+    schema = "ts timestamp_ntz, id int, client string"
+    batches = [spark.createDataFrame(arrivals[number], schema) for number in range(3)]
+    monkeypatch.setattr(
+        throttle, "run_batches", lambda _, revise, __: list(map(revise, batches, range(3)))
+    )
+    limiter = Throttle(quota, ["client"], "ts", "id")
+    stored = limiter.run(batches[0], JobOutput(spark, str(tmp_path)), timedelta(hours=1))
+    decided = sorted(stored.read().collect())
+    assert len(decided) == len(hits)
+    for own in grouped(decided, lambda hit: hit.client).values():
+        assert [hit.allowed for hit in own] == naive_decisions(quota, [micros(h.ts) for h in own])
+
+
+def test_only_ids_and_times_of_contested_stretches_reach_python(spark, capsys, monkeypatch):
+    seconds = [0, 1, 500, 501, 502, 1000]
+    rows = [(datetime(2025, 3, 1) + timedelta(seconds=n), n, "a", "payload") for n in seconds]
+    hits = spark.createDataFrame(rows, "ts timestamp_ntz, id int, client string, payload string")
+    Throttle(quotas.FixedWindow(2, SECOND), ["client"], "ts", "id").decide(hits).explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+    def deny_all(_, batches):
+        for batch in batches:
+            assert "payload" not in batch.schema.names
+            yield batch.append_column("allowed", [False] * len(batch))
+
+    monkeypatch.setattr(quotas, "decide_hits", deny_all)
+    decided = Throttle(quotas.SlidingLog(2, 60 * SECOND), ["client"], "ts", "id").decide(hits)
+    assert sorted(hit.id for hit in decided.collect() if not hit.allowed) == [500, 501, 502]
