@@ -123,6 +123,27 @@ def with_class_rank(digest: DataFrame) -> DataFrame:
     return with_running(digest, _costliest_first(), class_rank=position())
 
 
+def _shape_digest(events: DataFrame) -> DataFrame:
+    """Digest classified events per ``fingerprint``, counting equal ``event_id`` rows once.
+
+    The events are shuffled with the id of their shape only. Its text travels in a row of its own,
+    which collapses within each task, and rejoins the class at the end.
+    """
+    if "event_id" not in events.columns:
+        return latency_digest(events, ["fingerprint"])
+    is_text = F.col("is_text")
+    rows = events.withColumn("is_text", F.explode(F.lit([False, True]))).select(
+        "query_id",
+        F.when(is_text, F.col("fingerprint")).alias("text"),
+        *[F.when(~is_text, F.col(name)).alias(name) for name in ("event_id", "query_time", "ts")],
+    )
+    return (
+        latency_digest(rows.distinct(), ["query_id", "text"])
+        .withColumn("fingerprint", F.max("text").over(Window.partitionBy("query_id")))
+        .where(F.col("text").isNull())
+    )
+
+
 def profile(
     events: DataFrame,
     top_count: int = 20,
@@ -135,7 +156,7 @@ def profile(
     ``reason`` is ``top`` for up to ``top_count`` classes, until they cover ``top_share`` of all
     time; ``outlier`` for other classes that are both frequent and slow; otherwise ``misc``.
     """
-    classes, ordering = _costliest_first().pin(latency_digest(events, ["fingerprint"]))
+    classes, ordering = _costliest_first().pin(_shape_digest(events))
     ranked = with_running(
         classes.withColumn("time_share", share_of_total(classes, "total_time")),
         ordering,

@@ -52,33 +52,32 @@ def summarise_traces(spans: DataFrame) -> DataFrame:
         F.greatest("start_ts", "end_ts").alias("end_ts"),
         _failed().alias("failed"),
     )
-    has_parent = F.col("parent_span_id").isNotNull()
-    root = F.min(F.when(~has_parent, F.struct("start_ts", "span_id", "service")))
-    traces = distinct.groupBy("trace_id").agg(
-        F.count("*").alias("span_count"),
+    # Each span reports once for itself and once to its parent, so the two meet without a join.
+    is_own, is_root = F.col("to_parent") == 0, F.col("parent_span_id").isNull()
+    addressees = F.array_compact(F.array("span_id", "parent_span_id"))
+    by_duration = F.struct(micros_between("end_ts", "start_ts"), "span_id")
+    span = F.struct("service", "start_ts", "end_ts", "failed", is_root.alias("is_root"))
+    families = (
+        distinct.select("*", F.posexplode(addressees).alias("to_parent", "head_id"))
+        .groupBy("trace_id", "head_id")
+        .agg(
+            F.max(F.when(is_own, span)).alias("head"),
+            F.count_if(~is_own).alias("children"),
+            F.min(F.when(~is_own, by_duration))["span_id"].alias("slowest"),
+        )
+        .select("*", "head.*")
+    )
+    root = F.min(F.when(F.col("is_root"), F.struct("start_ts", "head_id", "service", "slowest")))
+    orphans = F.sum(F.when(F.col("head").isNull(), F.col("children")))
+    return families.groupBy("trace_id").agg(
+        F.count("head").alias("span_count"),
         F.count_distinct("service").alias("services"),
         micros_between(F.min("start_ts"), F.max("end_ts")).alias("duration_us"),
         F.bool_or("failed").alias("has_error"),
-        root["span_id"].alias("root_span_id"),
+        root["head_id"].alias("root_span_id"),
         root["service"].alias("root_service"),
-    )
-    slowest = F.min(F.struct(micros_between("end_ts", "start_ts"), "span_id"))["span_id"]
-    siblings = (
-        distinct.where(has_parent)
-        .groupBy("trace_id", "parent_span_id")
-        .agg(F.count("*").alias("children"), slowest.alias("slowest_child_id"))
-    )
-    orphans = (
-        siblings.withColumnRenamed("parent_span_id", "span_id")
-        .join(distinct, ["trace_id", "span_id"], "left_anti")
-        .groupBy("trace_id")
-        .agg(F.sum("children").alias("orphans"))
-    )
-    below_root = siblings.withColumnRenamed("parent_span_id", "root_span_id")
-    return (
-        traces.join(orphans, "trace_id", "left")
-        .join(below_root, ["trace_id", "root_span_id"], "left")
-        .select(*traces.columns, "slowest_child_id", or_default("orphans", 0).alias("orphan_spans"))
+        root["slowest"].alias("slowest_child_id"),
+        or_default(orphans, 0).alias("orphan_spans"),
     )
 
 

@@ -51,25 +51,34 @@ def search_funnel(log: DataFrame, by: Sequence[str] = ("keyword",)) -> DataFrame
 def conversions(log: DataFrame) -> DataFrame:
     """Count per keyword and series the pages that led to a product choice and the tabs viewed."""
     keys = ["keyword", "series_code"]
-    in_series = _searches(log).where(F.col("series_code") != "")
-    visits = in_series.select(*keys, "session_id", "url").distinct()
-    choices = _seen(log, "code_fix", F.col("referer_url").alias("url"), "referer_url")
-    converting = (
-        visits.join(choices, ["session_id", "url"], "left")
-        .groupBy(*keys)
-        .agg(F.count_distinct("referer_url").alias("converting_urls"))
+    kind = F.col("log_type")
+    # A visit looks for choices made from its page and for tabs of its series, in one join.
+    sought = F.create_map(F.lit("code_fix"), "url", F.lit("detail_tab"), "series_code")
+    visits = (
+        _searches(log)
+        .where(F.col("series_code") != "")
+        .select(*keys, "session_id", F.explode(sought).alias("log_type", "clue"))
+    )
+    is_choice, referer = kind == "code_fix", F.col("referer_url")
+    seen = log.where(kind.isin("code_fix", "detail_tab")).select(
+        "session_id",
+        "log_type",
+        F.when(is_choice, referer).otherwise(F.col("series_code")).alias("clue"),
+        F.when(is_choice, referer).otherwise(F.col("tab_name")).alias("found"),
     )
-    viewed = (
-        visits.drop("url")
+    counts = (
+        visits.distinct()
+        .join(seen.dropna().distinct(), ["session_id", "log_type", "clue"], "left")
+        .select(*keys, "log_type", "found")
         .distinct()
-        .join(_seen(log, "detail_tab", "series_code", "tab_name"), ["session_id", "series_code"])
         .groupBy(*keys)
-        .agg(F.count_distinct("tab_name").alias("tabs_viewed"))
+        .agg(
+            F.count(F.when(is_choice, F.col("found"))).alias("converting_urls"),
+            F.count(F.when(~is_choice, F.col("found"))).alias("tabs_viewed"),
+        )
     )
-    return (
-        join_skewed(converting.join(viewed, keys, "left"), search_funnel(log), ["keyword"])
-        .fillna(0, ["tabs_viewed"])
-        .select(*keys, "searches", "link_clicks", "converting_urls", "tabs_viewed")
+    return join_skewed(counts, search_funnel(log), ["keyword"]).select(
+        *keys, "searches", "link_clicks", "converting_urls", "tabs_viewed"
     )
 
 

@@ -33,8 +33,7 @@ def query_profile(
     Only events from ``since``, before ``until`` and for which ``where`` holds are counted.
     """
     events = matching_events(load_query_events(spark, data_dir), since, until, where)
-    calls = digest.timed_calls(events, "fingerprint", "ts")
-    return digest.profile(calls, top_count, top_share)
+    return digest.profile(digest.with_query_class(digest.timed(events)), top_count, top_share)
 
 
 def workload_period_comparison(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -19,16 +18,26 @@ _LINES_PER_PART = 100_000
 
 
 def write_named_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``text``, byte for byte, to its relative path ``name`` in a new folder.
+    """Write each row's ``text`` as the file ``name`` of its ``subfolder`` in a new folder.
 
-    Spark's text writer would need a folder per file and would rename them all in one process.
-    Here each task writes a file under a hidden name and then moves it into place, so a repeated
-    or lost task never leaves a partial file behind.
+    On a store that only Spark's connectors and credentials reach, the file is the one part below
+    ``subfolder=.../name=...`` and ends in a line feed. On a mounted file system that would cost
+    a folder and a rename per file, so there it is written directly and byte for byte.
     """
     spark = files.sparkSession
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
-    uri = re.sub(r"\As3[an]:", "s3:", quote(filesystem.qualified(spark, folder), safe=":/@"))
+    location = filesystem.qualified(spark, folder)
+    if location.startswith("file:"):
+        _write_directly(files, quote(location, safe=":/@"))
+        filesystem.create_file(spark, f"{folder}/_SUCCESS")
+    else:
+        unended = files.select("subfolder", "name", F.regexp_replace("text", r"\n\z", ""))
+        unended.write.partitionBy("subfolder", "name").text(folder)
+
+
+def _write_directly(files: DataFrame, uri: str) -> None:
+    """Write under a hidden name and then move, so that a lost task leaves no partial file."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -42,8 +51,8 @@ def write_named_files(files: DataFrame, folder: str) -> None:
                 system.move(draft, f"{root}/{name}")
             yield batch.select(["name"])
 
-    files.select("name", "text").mapInArrow(write, "name string").count()
-    filesystem.create_file(spark, f"{folder}/_SUCCESS")
+    paths = files.select(F.concat_ws("/", "subfolder", "name").alias("name"), "text")
+    paths.mapInArrow(write, "name string").count()
 
 
 def write_lines_per_file(lines: DataFrame, text: str, folder: str) -> None:
@@ -51,9 +60,9 @@ def write_lines_per_file(lines: DataFrame, text: str, folder: str) -> None:
 
     A long file is written by several tasks, in parts whose names sort in line order.
     """
-    name = F.format_string("%d/part-%06d.txt", "file_id", floor_div("line_no", _LINES_PER_PART))
+    name = F.format_string("part-%06d.txt", floor_div("line_no", _LINES_PER_PART))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))[text]
-    parts = lines.groupBy(name.alias("name")).agg(
+    parts = lines.groupBy(F.col("file_id").alias("subfolder"), name.alias("name")).agg(
         F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text")
     )
     write_named_files(parts, folder)

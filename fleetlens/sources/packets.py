@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import LOG_TIME, micros_between, parse_log_time
 from fleetlens.operators.ordered import Ordering, with_run_numbers
 from fleetlens.operators.rows import with_captures, with_computed
+from fleetlens.session import checkpoint
 from fleetlens.sources.text_files import TextFiles
 
 _PACKET = rf"({LOG_TIME}) IP6? (\S+) > (\S+): tcp \d+\s*"
@@ -21,7 +22,7 @@ def read_tcp_requests(files: TextFiles, port: int = 3306) -> DataFrame:
     """
     lines = with_captures(files.lines(), "line", _PACKET, ["stamp", "source", "destination"])
     is_sent = F.col("destination").endswith(f".{port}")
-    packets = (
+    packets = checkpoint(
         with_computed(lines, ts=parse_log_time("stamp"))
         .where(F.col("ts").isNotNull())
         .select(

@@ -38,7 +38,7 @@ MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z"
 # Spark skips files of no bytes, so an empty file is restored as a line end under this suffix.
 _EMPTY_SUFFIX = ".empty.txt"
-_LABELLED = r"/(-?\d+,[^/,]*,[^/,]*,-?\d+)(?:\.empty)?\.txt\z"
+_LABELLED = r"[/=](-?\d+,[^/,]*,[^/,]*,-?\d+)((?:\.empty)?\.txt)(?:/part-[^/]+)?\z"
 
 RecordStart = Callable[[Column, Column], Column]
 
@@ -77,7 +77,7 @@ class TextFiles:
         """Read the files below ``folder``; see :func:`file_identity` for the layout."""
         name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
         is_long = (size > max_whole_bytes) | name.rlike(_COMPRESSED)
-        is_empty = name.endswith(_EMPTY_SUFFIX) & _path().rlike(_LABELLED)
+        is_empty = F.regexp_extract(_path(), _LABELLED, 2) == _EMPTY_SUFFIX
         body = F.when(is_empty, "").otherwise(_without_mark(F.col("value")))
         bodies = (
             folder_reader(spark, name_glob)
@@ -311,9 +311,9 @@ def unpack(spark: SparkSession, data_dir: str, kind: str, table: str = "collecte
     subfolder = F.pmod(F.xxhash64("file_id"), F.lit(spark.sparkContext.defaultParallelism))
     is_empty = F.col("body") == ""
     suffix = F.when(is_empty, _EMPTY_SUFFIX).otherwise(".txt")
-    name = F.format_string("%d/%s%s", subfolder, _file_label(), suffix)
+    name = F.concat(_file_label(), suffix)
     text = F.when(is_empty, "\n").otherwise(F.col("body"))
-    write_named_files(files.select(name.alias("name"), text.alias("text")), folder)
+    write_named_files(files.select(subfolder, name, text).toDF("subfolder", "name", "text"), folder)
     return folder
 
 

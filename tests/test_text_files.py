@@ -116,6 +116,16 @@ def test_unpacked_files_keep_their_bytes(spark, awkward_dir):
     assert sorted(written) == sorted(bodies)
 
 
+def test_files_unpack_to_a_store_that_only_spark_reaches(spark, awkward_dir, tmp_path, monkeypatch):
+    mount = "fs.viewfs.mounttable.unpacking.link./shared"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    stored = collected(spark, awkward_dir, "counters")
+    monkeypatch.setattr(text_files, "scratch_folder", lambda *_: "viewfs://unpacking/shared/logs")
+    unpacked = TextFiles.from_folder(spark, unpack(spark, awkward_dir, "counters"))
+    assert_same_rows(unpacked.lines().collect(), stored.lines().collect())
+    assert_same_rows(unpacked.listing().collect(), stored.listing().collect())
+
+
 def test_plain_files_take_cluster_and_server_from_their_folders(folder_with):
     lines = folder_with("one\ntwo").lines().select("cluster_name", "server", "line_no", "line")
     assert_same_rows(lines.collect(), [("east+1", "db 7", 1, "one"), ("east+1", "db 7", 2, "two")])
