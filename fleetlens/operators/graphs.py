@@ -128,23 +128,33 @@ def _search_from_sinks(sinks: DataFrame, steps: DataFrame, scope: Sequence[str])
     return known.where(F.col("distance") > 0).groupBy(*pair).agg(shortest)
 
 
-def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Label each ``node`` of the undirected links ``(a, b)`` with the least node it reaches.
+def _downward(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
+    return checkpoint(links.select(*scope, *ends).distinct())
 
-    The label is ``component``. This is the alternating large-star and small-star method of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never has more
-    edges than it started with.
-    """
-    pairs = checkpoint(
-        links.select(
-            *scope, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
-        ).distinct()
-    )
+
+def _into_stars(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
     edges = pairs.where(F.col("node") != F.col("other"))
     while not _are_stars(edges, scope):
         edges = checkpoint(_small_star(_large_star(edges, scope), scope))
+    return edges
+
+
+def links_to_least(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Tie each ``node`` of the undirected links ``(a, b)`` to the least ``other`` that it reaches.
+
+    The least nodes themselves get no row. This is the alternating large-star and small-star method
+    of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never has more
+    edges than it started with.
+    """
+    return _into_stars(_downward(links, scope), scope)
+
+
+def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Label every ``node`` with its ``component``, as found by :func:`links_to_least`."""
+    pairs = _downward(links, scope)
     nodes = pairs.select(*scope, F.explode(F.array("node", "other")).alias("node")).distinct()
-    return nodes.join(edges, [*scope, "node"], "left").select(
+    return nodes.join(_into_stars(pairs, scope), [*scope, "node"], "left").select(
         *scope, "node", F.coalesce("other", "node").alias("component")
     )
 
