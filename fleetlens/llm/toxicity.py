@@ -155,7 +155,9 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
         .where((F.col("surplus") > by_chance) & (F.col("toxic_texts") > 1))
         .orderBy(F.desc("surplus"), "term")
     )
-    return [row.term for row in ranked.take(max_terms)]
+    # A word that tells no more than its stem would only take weight from the other inflections.
+    best = {row.term: row.surplus for row in ranked.take(max_terms)}
+    return [term for term in best if term == _STEM(term) or best[term] != best.get(_STEM(term))]
 
 
 def _collect_examples(sample: DataFrame, terms: list[str]) -> tuple[_Examples, np.ndarray]:
