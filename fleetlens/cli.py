@@ -8,7 +8,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from pathlib import Path
 
@@ -66,20 +66,20 @@ def _add_job(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, default=parameter.default, help="[%(default)s]", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """Make one subcommand per job, with the job's keyword arguments as options."""
     parser = argparse.ArgumentParser(prog="fleetlens")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_job(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job and save its result, or else show its first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, cores, target = (options.pop(name) for name in ("job", "local", "save"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fleetlens").setLevel(logging.INFO)

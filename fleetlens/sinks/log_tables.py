@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import filesystem
-from fleetlens.operators.skew import join_skewed
+from fleetlens.operators.skew import broadcast_if_small, join_skewed
 from fleetlens.session import checkpoint
 from fleetlens.sinks.tables import append_new, require_empty
 
@@ -46,8 +46,8 @@ def _contradictions(records: DataFrame, key: list[str]) -> DataFrame:
     places = records.groupBy(*key).agg(differ.alias("differ")).where("differ")
     unfinished = records.where(F.col("content_hash").isNull()).selectExpr(*key, "arg AS begun")
     has_grown = F.startswith("arg", "begun") | F.startswith("begun", "arg")
-    rewritten = records.select(*key, "arg").join(unfinished, key).where(~has_grown)
-    return places.select(*key).union(rewritten.select(*key))
+    compared = records.select(*key, "arg").join(broadcast_if_small(checkpoint(unfinished)), key)
+    return places.select(*key).union(compared.where(~has_grown).select(*key))
 
 
 def append_records(

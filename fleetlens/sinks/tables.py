@@ -184,10 +184,16 @@ class VersionedTable:
         self.publish_files(write, version)
 
     def read(self, version: int | None = None, parts: Iterable[str] | None = None) -> DataFrame:
-        """Read the table as of a version, by default the current one, or only some ``parts``."""
+        """Read the table as of a version, by default the current one, or only some ``parts``.
+
+        A folder that is only ever appended to, and so has no versions, is read as it is.
+        """
         contents = self.contents(version)
         if not contents.schema:
-            raise FileNotFoundError(f"{self.path} has no published version")
+            entries = filesystem.list_names(self.spark, self.path)
+            if not entries or any(map(_VERSION_FOLDER.fullmatch, entries)):
+                raise FileNotFoundError(f"{self.path} has no published version")
+            return self.spark.read.parquet(self.path)
         names = contents.parts if parts is None else parts
         folders = chain.from_iterable(contents.parts[name] for name in names)
         needed = [

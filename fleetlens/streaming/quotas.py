@@ -148,7 +148,7 @@ def admit(quota: Quota, state: State, times: Sequence[int]) -> tuple[State, list
 
 
 def walk_slices(quota: Quota, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each ``_slice`` the state before and after its ``times``, in order per ``stretch``."""
+    """Give the state before and after each ``piece`` of ``times``, in order per ``stretch``."""
     last_key, state = None, []
     for batch in batches:
         times = memoryview(batch["times"].values.to_numpy())
@@ -162,7 +162,8 @@ def walk_slices(quota: Quota, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             state, _ = admit(quota, state, times[start:end])
             after.append(state)
         states = [pa.array(column, pa.list_(pa.int64())) for column in (before, after)]
-        yield pa.record_batch([batch["_slice"], *states], ["_slice", "_before", "quota_state"])
+        names = ["_slice", "piece", "_before", "quota_state"]
+        yield pa.record_batch([batch["_slice"], batch["piece"], *states], names)
 
 
 def decide_hits(quota: Quota, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,7 @@ from fleetlens.streaming.runner import run_batches
 cloudpickle.register_pickle_by_value(quotas)
 
 _SLICE = micros(MINUTE)
+_TIMES_PER_ROW = 10_000
 _STATE = "quota_state array<bigint>"
 
 
@@ -217,14 +218,20 @@ class Throttle:
         slices = (
             contested.withColumn("_is_inner", is_true(is_inner))
             .where(~F.col("_is_inner"))
-            .groupBy("_slice", "stretch", "seed")
+            .withColumn("piece", floor_div(F.row_number().over(in_order), _TIMES_PER_ROW))
+            .groupBy("_slice", "piece", "stretch", "seed")
             .agg(F.sort_array(F.collect_list("_at")).alias("times"))
         )
-        schema = _plus(slices.select("_slice").schema, f"_before array<bigint>, {_STATE}")
+        schema = _plus(slices.select("_slice", "piece").schema, f"_before array<bigint>, {_STATE}")
         return (
             slices.repartition("stretch")
-            .sortWithinPartitions("_slice")
+            .sortWithinPartitions("_slice", "piece")
             .mapInArrow(partial(quotas.walk_slices, self.quota), schema)
+            .groupBy("_slice")
+            .agg(
+                F.min_by("_before", "piece").alias("_before"),
+                F.max_by("quota_state", "piece").alias("quota_state"),
+            )
         )
 
 

@@ -11,6 +11,8 @@ from fleetlens.operators.configuration import advise
 from fleetlens.plans import cluster, configuration, schema_audit
 from fleetlens.rules import advisor
 from fleetlens.rules.cluster_log import ALL_RULES, LogRule
+from fleetlens.sources.pod_log import read_pod_log
+from fleetlens.sources.text_files import collected
 
 UUID = "«0000000a-1111-11f0-aaaa-000000000001»"
 PEER = "tcp://«10.0.0.2»:4567"
@@ -129,6 +131,15 @@ def test_every_log_rule_finds_its_line_and_fields(spark):
     assert found == {name: sorted(re.findall("«(.*?)»", line)) for name, line in EXAMPLES.items()}
 
 
+def test_the_log_rules_fire_on_logs_that_were_not_written_for_them(spark, sample_dir):
+    on_hosts = collected(spark, sample_dir, "cluster", "node_logs").lines().select("line")
+    in_pods = read_pod_log(collected(spark, sample_dir, "pod", "node_logs")).accepted
+    events = classify_lines(on_hosts.union(in_pods.select("message")), ALL_RULES)
+    fired = {row.rule_name for row in events.select("rule_name").distinct().collect()}
+    # A whole view is one line only while it is still wrapped.
+    assert fired == set(EXAMPLES) - {"pod_view"}
+
+
 def test_every_advisor_rule_can_fire(spark):
     fired = advice_for(spark, RECKLESS) | advice_for(spark, "log_bin=OFF log_warnings=1")
     assert fired == {rule.name for rule in advisor.all_rules()}

@@ -116,6 +116,7 @@ def test_a_restarted_review_load_numbers_its_batches_alike(
     ("job", "name"),
     [
         ("query_history_load", "query_history"),
+        ("stream_high_value_orders", "high_value_orders"),
         ("stream_compact_changelog", "compacted"),
         ("stream_tail_sample", "kept_spans"),
         ("stream_dedupe_messages", "kept_messages"),

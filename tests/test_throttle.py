@@ -63,7 +63,8 @@ def test_hits_out_of_reach_do_not_affect_the_state(quota, times):
 
 
 @pytest.mark.parametrize("kind", NAIVE)
-def test_a_flood_from_one_key_is_decided_exactly(spark, configure, kind):
+def test_a_flood_from_one_key_is_decided_exactly(spark, configure, monkeypatch, kind):
+    monkeypatch.setattr(throttle, "_TIMES_PER_ROW", 20)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     quota = kind(3, 7 * SECOND)
     chance = random.Random(3)
