@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import is_true
 from fleetlens.llm import credentials, language, licenses, mixing, pieces, quality, toxicity
+from fleetlens.llm.chat import format_conversations, parts_from_markdown
+from fleetlens.llm.fingerprints import fingerprint_documents, to_hex
 from fleetlens.llm.license_rules import LICENSE_RULES, STOCK_PHRASES
 from fleetlens.llm.minhash import Similarity
 from fleetlens.llm.near_duplicates import near_duplicate_groups
@@ -63,6 +65,18 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint that ignores the order of its paragraphs."""
+    hashed = fingerprint_documents(load_corpus_table(spark, data_dir))
+    return hashed.select("doc_id", to_hex(F.col("fingerprint")).alias("fingerprint"))
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every conversation as training text with its loss mask and attachments."""
+    turns = load_table(spark, data_dir, "conversations")
+    return format_conversations(turns.withColumn("parts", parts_from_markdown("text")))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document mentions.
 
@@ -117,3 +131,17 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
     """Give every document its group of near copies and mark the one to keep."""
     return near_duplicate_groups(load_corpus_table(spark, data_dir), Similarity(shingle_words))
+
+
+REPORTS = (
+    quality_report,
+    toxicity_report,
+    language_report,
+    secret_report,
+    license_report,
+    paragraph_fingerprints,
+    near_duplicate_report,
+    source_mix,
+    chat_transcripts,
+    piece_encoding,
+)
