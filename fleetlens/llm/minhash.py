@@ -19,7 +19,6 @@ from fleetlens.llm.batches import map_texts
 Sizes = TypeVar("Sizes", Column, np.ndarray)
 
 _SKETCH = "n_shingles bigint, set_key binary, signature array<bigint>"
-_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_STEP = 1024
 
@@ -81,6 +80,10 @@ class Similarity:
         """Test the size of an intersection against the summed sizes of its two sets."""
         return (100 + self.min_percent) * shared >= self.min_percent * both_sizes
 
+    def largest_partner(self, shared: Column, size: Column) -> Column:
+        """Say how large a set may be that shares ``shared`` with one of ``size`` and links."""
+        return F.floor((100 + self.min_percent) * shared / self.min_percent) - size
+
     def links(self, one: Column, other: Column) -> Column:
         """Count the collisions of two sketches and, if there are enough, confirm on full sets."""
         collisions = F.zip_with(one["signature"], other["signature"], lambda a, b: a == b)
@@ -91,20 +94,19 @@ class Similarity:
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Give links ``(a, b)`` that connect whatever a tile's probes link with among its targets.
 
-        Rows have a sketch, ``doc_id``, ``is_probe``, ``is_target`` and a ``group`` of documents
-        known to be connected. Targets that a probe is connected with by then are skipped, so there
-        are fewer links than rows.
+        Rows have a sketch, ``is_probe``, ``is_target`` and as ``group`` the id of a document that
+        they are known to be connected with. Targets that a probe is connected with by then are
+        skipped, and each group gets one link, to the least group that it reaches.
         """
-        ids, sizes, groups, is_probe, is_target = (
-            tile[name].to_numpy().copy()
-            for name in ("doc_id", "n_shingles", "group", "is_probe", "is_target")
+        known, sizes, is_probe, is_target = (
+            tile[name].to_numpy() for name in ("group", "n_shingles", "is_probe", "is_target")
         )
         signatures, shingles = (
             tile[name].combine_chunks().flatten().to_numpy() for name in ("signature", "shingles")
         )
-        signatures = signatures.reshape(len(ids), -1)
+        signatures = signatures.reshape(len(sizes), -1)
         vocabulary, codes = np.unique(shingles, return_inverse=True)
-        starts, links = sizes.cumsum() - sizes, []
+        starts, groups = sizes.cumsum() - sizes, known.copy()
         for probe in np.flatnonzero(is_probe):
             others = np.flatnonzero(is_target & (groups != groups[probe]))
             collisions = (signatures[others] == signatures[probe]).sum(axis=1)
@@ -114,8 +116,7 @@ class Similarity:
             in_probe = np.zeros(len(vocabulary), bool)
             in_probe[codes[starts[probe] : starts[probe] + sizes[probe]]] = True
             shared = np.add.reduceat(in_probe[codes], starts, dtype=np.int64)[others]
-            for other in others[self.is_close(shared, sizes[others] + sizes[probe])]:
-                if groups[other] != groups[probe]:
-                    groups[groups == groups[other]] = groups[probe]
-                    links.append({"a": ids[probe], "b": ids[other]})
-        return pa.Table.from_pylist(links, _LINKS)
+            met = groups[[probe, *others[self.is_close(shared, sizes[others] + sizes[probe])]]]
+            groups[np.isin(groups, met)] = met.min()
+        links = np.unique([known, groups], axis=1)
+        return pa.table(list(links[:, links[0] != links[1]]), names=["a", "b"])

@@ -7,21 +7,21 @@
 4. Within a crowd, collisions are counted and the pairs above the match threshold are confirmed on
    their full sets. That happens in tiles of bounded size, which emit only spanning links.
 5. A crowd too large for one tile is first held against its leader, which settles a family of near
-   copies in linear time, and loses the members that provably link with no other group.
+   copies in linear time. An exact prefix filter on how the members differ from the leader then
+   regroups those that could still link into far smaller crowds.
 
-No list or crowd is capped. Only the members of a huge crowd that neither link with its leader nor
-can be ruled out cost time in proportion to the crowd, spread over as many tiles as that takes.
+No list or crowd is capped: one that stays large is spread over as many tiles as it takes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import or_default
 from fleetlens.llm.columns import text_or_empty
 from fleetlens.llm.minhash import Similarity
-from fleetlens.operators.graphs import connected_components
+from fleetlens.operators.graphs import links_to_least
 from fleetlens.operators.skew import broadcast_if_small, join_skewed
 from fleetlens.session import checkpoint
 
@@ -39,13 +39,14 @@ def _sketches(docs: DataFrame, similarity: Similarity, with_shingles: bool = Fal
 def _prefix_postings(distinct: DataFrame, min_matches: int) -> DataFrame:
     """Post each document under its shared lists, without the ``min_matches - 1`` longest."""
     list_id = F.xxhash64("coordinate", "value").alias("list_id")
-    postings = distinct.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
+    member = ("doc_id", "n_shingles")
+    postings = distinct.select(*member, F.posexplode("signature").alias("coordinate", "value"))
     shared = postings.groupBy("coordinate", "value").count().where(F.col("count") > 1)
     shortest_first = F.sort_array(F.collect_list(F.struct("count", "list_id")))["list_id"]
     return (
-        postings.select("doc_id", list_id)
+        postings.select(*member, list_id)
         .join(shared.select(list_id, "count"), "list_id")
-        .groupBy("doc_id")
+        .groupBy(*member)
         .agg(shortest_first.alias("lists"), F.sum("count").alias("typicality"))
         .where(F.size("lists") >= min_matches)
         .withColumn("list_id", F.explode(F.slice("lists", 1, F.size("lists") - min_matches + 1)))
@@ -58,40 +59,73 @@ def _crowds(postings: DataFrame) -> DataFrame:
     leader = F.max_by("doc_id", F.struct("typicality", "doc_id"))
     leaders = postings.groupBy("list_id").agg(leader.alias("leader"), F.count("*").alias("members"))
     led = join_skewed(postings, leaders.where(F.col("members") > 1), ["list_id"])
-    return led.select("leader", "doc_id").distinct()
+    return led.select("leader", "doc_id", "n_shingles").distinct()
 
 
 def _hold_against_leaders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add whether each member is ``settled``: linked with its crowd's leader."""
+    """Tell whether each member is ``settled``, that is linked with its leader, and how it differs.
+
+    ``extra`` lists its shingles that the leader lacks. Its ``group`` is the leader of the largest
+    crowd that it is settled in, or else its own id.
+    """
     sketch = F.struct("n_shingles", "signature", "shingles")
-    leaders = sets.select(F.col("doc_id").alias("leader"), sketch.alias("theirs"))
-    return (
-        members.join(sets.select("doc_id", "set_key", sketch.alias("own")), ["doc_id", "set_key"])
-        .join(leaders, "leader")
-        .select(*members.columns, similarity.links(F.col("own"), F.col("theirs")).alias("settled"))
+    compared = (
+        members.join(sets.select("doc_id", sketch.alias("own")), "doc_id")
+        .join(sets.select(F.col("doc_id").alias("leader"), sketch.alias("theirs")), "leader")
+        .select(
+            "leader",
+            "blocks",
+            "doc_id",
+            "own.n_shingles",
+            similarity.links(F.col("own"), F.col("theirs")).alias("settled"),
+            F.array_except("own.shingles", "theirs.shingles").alias("extra"),
+        )
     )
+    claim = F.when(F.col("settled"), F.struct("blocks", "leader"))
+    strongest = F.max(claim).over(Window.partitionBy("doc_id"))["leader"]
+    return compared.withColumn("group", F.coalesce(strongest, "doc_id"))
 
 
-def _still_linkable(held: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give members a ``group`` and drop those that share too little with any other group.
+def _regroup(held: DataFrame, similarity: Similarity) -> DataFrame:
+    """Form crowds of only those members that could still link with another group.
 
-    A document can have in common with another group only the shingles that several groups hold.
-    Pages that fill one template with text of their own end here, however many there are.
+    Members are posted under their extra shingles, rarest first, and last under their leader. Two
+    that first meet in some list share nothing before it, which bounds their intersection. Pages
+    that fill one template with text of their own end here, however many there are.
     """
-    settled_with = F.min(F.when(F.col("settled"), F.col("leader")))
-    groups = held.groupBy("doc_id").agg(F.coalesce(settled_with, "doc_id").alias("group"))
-    holders = sets.join(groups, "doc_id").select(
-        "doc_id", "set_key", "group", F.explode("shingles").alias("shingle")
+    size, settled = F.col("n_shingles"), F.col("settled")
+    postings = held.select("*", F.explode(F.array_append("extra", None)).alias("shingle")).select(
+        "leader",
+        "doc_id",
+        "n_shingles",
+        "settled",
+        "group",
+        F.xxhash64("leader", "shingle").alias("list_id"),
+        F.col("shingle").isNull().alias("is_last"),
+        F.when(F.col("shingle").isNull(), size - F.size("extra")).otherwise(1).alias("worth"),
+    )
+    grouped_first = F.struct(F.col("group") == F.col("doc_id"), F.expr("group != leader"), "doc_id")
+    generously = F.when(F.col("is_last"), F.col("worth")).otherwise(size)
+    lists = postings.groupBy("list_id").agg(
+        F.count("*").alias("length"),
+        F.min_by(F.struct("doc_id", "group"), grouped_first).alias("head"),
+        (F.min("group") < F.max("group")).alias("is_mixed"),
+        F.min(size).alias("smallest"),
+        F.max(F.when(~settled, similarity.largest_partner(generously, size))).alias("wanted"),
     )
-    spread = holders.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_common"))
-    common = join_skewed(holders, spread.where("is_common"), ["shingle"], "left_semi")
-    reach = common.groupBy("doc_id", "set_key", "group").agg(F.count("*").alias("at_most"))
-    smallest = held.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
-    best_partner = F.greatest("smallest", "at_most")
+    hopeful = lists.where(F.col("is_mixed") & F.col("wanted").isNotNull())
+    from_last = Window.partitionBy("leader", "doc_id").orderBy(
+        F.desc("is_last"), F.desc("length"), "list_id"
+    )
+    at_most = F.col("at_most")
     return (
-        join_skewed(held.join(reach, ["doc_id", "set_key"]), smallest, ["leader"])
-        .where(similarity.is_close(F.col("at_most"), F.col("n_shingles") + best_partner))
-        .select(*held.columns, "group")
+        join_skewed(postings, hopeful, ["list_id"])
+        .withColumn("at_most", F.sum("worth").over(from_last))
+        .where(similarity.largest_partner(at_most, size) >= F.greatest("smallest", at_most))
+        .where(~settled | (size <= F.col("wanted")))
+        .withColumns({"leader": F.col("head.doc_id"), "settled": F.expr("group = head.group")})
+        .select("leader", "doc_id", "n_shingles", "group", "settled")
+        .distinct()
     )
 
 
@@ -116,7 +150,6 @@ def _tiles(members: DataFrame, block_docs: int) -> DataFrame:
         .withColumns({"block": own_block, "other": F.explode(F.sequence(F.lit(0), n_partners - 1))})
         .select(
             "doc_id",
-            "set_key",
             "group",
             "leader",
             F.least(block, other).alias("probe_block"),
@@ -127,10 +160,20 @@ def _tiles(members: DataFrame, block_docs: int) -> DataFrame:
     )
 
 
+def _single_tiles(crowds: DataFrame) -> DataFrame:
+    """Make each small crowd one tile, in which all members meet."""
+    return crowds.select("doc_id", "leader").withColumns(
+        {
+            "group": F.col("doc_id"),
+            **dict.fromkeys(("probe_block", "target_block"), F.lit(0)),
+            **dict.fromkeys(("is_probe", "is_target"), F.lit(True)),
+        }
+    )
+
+
 def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Keep the wide ``rows`` whose ``doc_id`` is in ``ids``, unshuffled if those are few."""
-    listed = broadcast_if_small(checkpoint(ids.select("doc_id").distinct()))
-    return rows.join(listed, "doc_id", "left_semi")
+    """Keep the wide ``rows`` whose ``doc_id`` is in the stored ``ids``, unshuffled if few are."""
+    return rows.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_semi")
 
 
 def _near_links(
@@ -139,25 +182,18 @@ def _near_links(
     crowds = checkpoint(_crowds(checkpoint(_prefix_postings(distinct, similarity.min_matches))))
     # Full sets are larger than their texts, so only the documents in a crowd get one.
     sets = _sketches(_only(docs, crowds), similarity, with_shingles=True)
-    sets = checkpoint(sets.dropDuplicates(["doc_id", "set_key"]))
-    members = crowds.join(sets.select("doc_id", "set_key", "n_shingles"), "doc_id")
-    sizes = members.groupBy("leader").agg(_blocks_for(F.lit(True), block_docs).alias("blocks"))
-    members = checkpoint(join_skewed(members, sizes, ["leader"]))
-
-    large = members.where(F.col("blocks") > 1)
-    to_compare = members.where(F.col("blocks") == 1).withColumns(
-        {"settled": F.lit(False), "group": F.col("doc_id")}
-    )
-    settled = large
+    sets = checkpoint(sets.dropDuplicates(["doc_id", "set_key"]).drop("set_key"))
+    sizes = crowds.groupBy("leader").agg(_blocks_for(F.lit(True), block_docs).alias("blocks"))
+    large = broadcast_if_small(checkpoint(sizes.where(F.col("blocks") > 1)))
+
+    tiles, settled = _single_tiles(crowds.join(large, "leader", "left_anti")), crowds.limit(0)
     if not large.isEmpty():
-        large_sets = _only(sets, large)
-        held = checkpoint(_hold_against_leaders(large, large_sets, similarity))
-        linkable = checkpoint(_still_linkable(held, large_sets, similarity))
-        to_compare = to_compare.unionByName(linkable)
-        settled = held.where("settled")
+        members = crowds.join(large, "leader")
+        held = checkpoint(_hold_against_leaders(members, _only(sets, members), similarity))
+        regrouped = checkpoint(_regroup(held, similarity))
+        tiles, settled = tiles.unionByName(_tiles(regrouped, block_docs)), held.where("settled")
     return (
-        _tiles(to_compare, block_docs)
-        .join(sets, ["doc_id", "set_key"])
+        tiles.join(sets, "doc_id")
         .groupBy("leader", "probe_block", "target_block")
         .applyInArrow(lambda tile: similarity.link_tile(tile), "a bigint, b bigint")
         .union(settled.select("doc_id", "leader"))
@@ -183,15 +219,15 @@ def near_duplicate_groups(
         linkable.groupBy("set_key").agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
+            F.first("n_shingles").alias("n_shingles"),
             F.first("signature").alias("signature"),
         )
     )
     copied = distinct.where(F.col("copies") > 1).select("set_key", F.col("doc_id").alias("first"))
     copies = join_skewed(linkable.select("set_key", "doc_id"), copied, ["set_key"])
     links = _near_links(docs, distinct, similarity, block_docs).union(copies.drop("set_key"))
-    components = connected_components(links, scope=())
-    component = F.coalesce("component", "doc_id")
-    return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
+    component = F.coalesce("other", "doc_id")
+    return sketches.join(links_to_least(links), F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),

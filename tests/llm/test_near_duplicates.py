@@ -72,7 +72,7 @@ def test_large_families_and_templates_need_no_tiles(documents, monkeypatch):
     template = [prose(9, 90) + "".join(f" own{n}x{i}" for i in range(25)) for n in range(3000)]
     groups = near_duplicate_groups(documents(family + template))
     assert groups.where("kept").count() == 1 + len(template)
-    assert tiled[0].count() < len(template)
+    assert tiled[0].isEmpty()
 
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
