@@ -42,15 +42,15 @@ def _origin() -> Column:
     return F.struct("source").alias("origin")
 
 
-def _in_ranges(docs: DataFrame, seed: int) -> DataFrame:
-    """Wrap each row as ``doc`` beside its ``size``, random ``key`` and the key's ``range``.
+def _in_ranges(docs: DataFrame, carried: Sequence[str], seed: int) -> DataFrame:
+    """Wrap the ``carried`` columns as ``doc``, beside a ``size``, random ``key`` and ``range``.
 
     Keys are uniform, so even ranges need no sample. A source of n documents gets the square root
     of n of them, which bounds both the rows of a range and the ranges of a source.
     """
     counts = docs.groupBy(_origin()).agg(F.ceil(F.sqrt(F.count("*"))).alias("ranges"))
     keyed = docs.select(
-        F.struct("*").alias("doc"),
+        F.struct(*carried).alias("doc"),
         _origin(),
         word_count(text_or_empty()).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
@@ -100,8 +100,8 @@ def _sum_before(within: str, *order: str) -> Column:
     return or_default(F.sum("size").over(earlier), 0)
 
 
-def _allot(docs: DataFrame, weights: DataFrame, policy: MixPolicy) -> DataFrame:
-    keyed = _in_ranges(docs, policy.seed)
+def _allot(docs: DataFrame, weights: DataFrame, policy: MixPolicy, *carried: str) -> DataFrame:
+    keyed = _in_ranges(docs, carried, policy.seed)
     ranges = checkpoint(keyed.groupBy("range").agg(F.sum("size").alias("size")))
     placed = keyed.join(_budgets(ranges, weights, policy), "range").withColumn(
         "offset", F.col("before") + _sum_before("range", "key", "size")
@@ -123,7 +123,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, policy: MixPolicy = MixPolicy(
     empty text has size 0. Rows with equal or null ids each count, and equal rows tie in any order.
     Other columns are ignored; an empty table gives no rows. Reruns with one seed agree.
     """
-    return _allot(docs.select("doc_id", "text", "source"), weights, policy).select(
+    return _allot(docs, weights, policy, "doc_id", "source").select(
         "doc.doc_id", "doc.source", "size", "source_size", "target", "offset", "taken"
     )
 
@@ -136,7 +136,7 @@ def mix_documents(
     The one document in which a source's budget ends is cut after its last word that fits.
     Documents without words are left out.
     """
-    taken = _allot(docs, weights, policy).where(F.col("taken") > 0)
+    taken = _allot(docs, weights, policy, "*").where(F.col("taken") > 0)
     copies = taken.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
     spaced_words = F.split("doc.text", r"(?<=\S)(?=\s)")
     opening = F.concat_ws("", F.slice(spaced_words, 1, F.col("left").cast("int")))
