@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import filesystem
+from fleetlens.operators.rows import greatest_per_key
 from fleetlens.operators.skew import broadcast_if_small, join_skewed
 from fleetlens.session import checkpoint
 from fleetlens.sinks.tables import append_new, require_empty
@@ -62,4 +63,5 @@ def append_records(
     if filesystem.exists(spark, path):
         known = records.unionByName(spark.read.schema(records.schema).parquet(path))
     require_empty(_contradictions(known, key), f"two logs that begin alike then differ: {path}")
-    return append_new(records.dropDuplicates(key), path, key, partition_by).drop("content_hash")
+    fullest = greatest_per_key(records, key, [F.length("arg")])
+    return append_new(fullest, path, key, partition_by).drop("content_hash")
