@@ -6,15 +6,18 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fleetlens import llm
 
+MAX_BATCH_BYTES = 4 * 2**20
 MAX_SLICE_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Tasks carry the code that they run, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(llm)
 
@@ -34,8 +37,12 @@ def map_batches(
     """Map slices of ``values`` to as many results of the type ``returns``.
 
     ``start_task`` runs once per task and gives the function that maps a slice, so it can build
-    tables that all slices share.
+    tables that all slices share. Both the JVM and Python hold a batch several times over, so the
+    session's batches are made small unless the user has sized them.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, MAX_BATCH_BYTES)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
