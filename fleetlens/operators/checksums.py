@@ -25,6 +25,16 @@ _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_PLAIN_TYPES = (
+    T.StringType(),
+    T.BinaryType(),
+    T.BooleanType(),
+    T.DateType(),
+    T.TimestampType(),
+    T.TimestampNTZType(),
+)
+_LANES = ("first", "second")
+_BROADCAST_CHUNKS = 1_000_000
 
 # The name of a built-in hash, or the user's own function from a binary column to a bigint one.
 HashFunction = str | Callable[[Column], Column]
@@ -105,29 +115,80 @@ def _with_flags(chunks: DataFrame) -> DataFrame:
     )
 
 
+def plain_columns(rows: DataFrame, other: DataFrame) -> list[str]:
+    """Name the columns of ``rows`` whose values Spark's own hash tells apart in both tables.
+
+    That hash overlooks how values are nested, ignores collations and depends on a number's type.
+    """
+    return [
+        ours.name
+        for ours, theirs in zip(rows.schema, other.select(*rows.columns).schema, strict=True)
+        if ours.dataType == theirs.dataType
+        and (isinstance(ours.dataType, T.NumericType) or ours.dataType in _PLAIN_TYPES)
+    ]
+
+
+def hash_values(values: Sequence[Column | str], salt: int = 0) -> Column:
+    """Hash some :func:`plain_columns` together with where their nulls are, which Spark skips."""
+    parts = [part for value in values for part in (F.isnull(value), value)]
+    return F.xxhash64(F.lit(salt), *parts)
+
+
+def _hash_text_twice(
+    rows: DataFrame, chunk: Column, names: Sequence[str], function: HashFunction
+) -> DataFrame:
+    text = F.to_json(F.struct(*names), _EXACT_TIMES)
+    spelled = rows.select(chunk.alias("chunk"), F.explode(F.array(text)).alias("text"))
+    lanes = [_hash(function, F.concat(F.lit(salt), "text")) for salt in ("0", "1")]
+    return spelled.select("chunk", *lanes).toDF("chunk", *_LANES)
+
+
+def _hash_values_twice(
+    rows: DataFrame, chunk: Column, names: Sequence[str], plain: Sequence[str]
+) -> DataFrame:
+    values = [F.col(name) for name in plain]
+    if others := [name for name in names if name not in plain]:
+        values.append(F.explode(F.array(F.to_json(F.struct(*others), _EXACT_TIMES))))
+    places = [f"_{place}" for place in range(len(values))]
+    lanes = [hash_values(places, salt).alias(lane) for salt, lane in enumerate(_LANES)]
+    return rows.select(chunk, *values).toDF("chunk", *places).select("chunk", *lanes)
+
+
+def _wide_sum(name: str) -> Column:
+    """Add bigints up to an exact decimal, in 22-bit pieces because adding decimals is slow."""
+    mask = 2**22 - 1
+    low, middle, high = (F.shiftright(name, bits) for bits in (0, 22, 44))
+    pieces = {0: low.bitwiseAND(mask), 22: middle.bitwiseAND(mask), 44: high}
+    total = sum(F.sum(piece).cast("decimal(19)") * 2**bits for bits, piece in pieces.items())
+    return total.cast("decimal(29)")
+
+
 def sum_chunks(
     source: DataFrame, replica: DataFrame, chunk: Column, function: HashFunction = "xxhash64"
 ) -> DataFrame:
     """Do as :func:`compare_chunks` for rows of any type, which may also repeat.
 
-    A row is hashed twice, as JSON, which hides no difference. The hashes are added up rather than
+    A row is hashed twice, as JSON, which hides no difference; ``xxhash64`` takes the
+    :func:`plain_columns` as they are, which is much faster. The hashes are added up rather than
     XORed, so that two copies of a row do not cancel out.
     """
 
-    def hashed(rows: DataFrame, side: str) -> DataFrame:
-        text = F.to_json(F.struct(*source.columns), _EXACT_TIMES)
-        spelled = rows.select(chunk.alias("chunk"), F.explode(F.array(text)).alias("text"))
-        lanes = [_hash(function, F.concat(F.lit(salt), "text")) for salt in ("0", "1")]
-        return spelled.select("chunk", F.array(*lanes).cast("array<decimal(19)>").alias(side))
+    def summed(rows: DataFrame, side: str) -> DataFrame:
+        if function == "xxhash64":
+            hashes = _hash_values_twice(rows, chunk, source.columns, plain_columns(source, replica))
+        else:
+            hashes = _hash_text_twice(rows, chunk, source.columns, function)
+        sums = [_wide_sum(lane).alias(f"{side}_{lane}") for lane in _LANES]
+        return hashes.groupBy("chunk").agg(F.count("*").alias(f"{side}_cnt"), *sums)
 
     sides = ("source", "replica")
-    hashes = hashed(source, "source").unionByName(
-        hashed(replica, "replica"), allowMissingColumns=True
+    sums = summed(source, "source").unionByName(
+        summed(replica, "replica"), allowMissingColumns=True
     )
     return _with_flags(
-        hashes.groupBy("chunk").agg(
-            *[F.count(side).alias(f"{side}_cnt") for side in sides],
-            *[F.array(F.sum(F.col(s)[0]), F.sum(F.col(s)[1])).alias(f"{s}_crc") for s in sides],
+        sums.groupBy("chunk").agg(
+            *[or_default(F.max(f"{side}_cnt"), 0).alias(f"{side}_cnt") for side in sides],
+            *[F.array(*[F.max(f"{s}_{lane}") for lane in _LANES]).alias(f"{s}_crc") for s in sides],
         )
     )
 
@@ -143,6 +204,20 @@ def in_chunks(rows: DataFrame, chunk: Column, chunks: DataFrame, keep: bool = Tr
     return rows.join(listed, chunk == F.col("_chunk"), "left_semi" if keep else "left_anti")
 
 
+def in_differing_chunks(
+    copies: Sequence[DataFrame], chunk: Column, checksums: DataFrame
+) -> list[DataFrame]:
+    """Keep each copy's rows that fall in one of the :func:`differing_chunks`.
+
+    Spark sizes that list by all the stored checksums and would shuffle whole tables to meet it,
+    so it is counted, and broadcast unless it really is long.
+    """
+    differing = differing_chunks(checksums).select("chunk")
+    if differing.count() <= _BROADCAST_CHUNKS:
+        differing = F.broadcast(differing)
+    return [in_chunks(rows, chunk, differing) for rows in copies]
+
+
 def balanced_ranges(source: DataFrame, replica: DataFrame, key: str, size: int) -> DataFrame:
     """Cut the unique ``key`` into ranges of about ``size`` source rows and count both copies.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.columns import all_of, is_true, names_that_hold, or_default
-from fleetlens.operators.checksums import differing_chunks, sum_chunks
+from fleetlens.operators.checksums import differing_chunks, hash_values, plain_columns, sum_chunks
 from fleetlens.operators.rows import greatest_per_key
 from fleetlens.session import checkpoint
 
@@ -55,12 +55,25 @@ def row_changes(source: DataFrame, replica: DataFrame, keys: Sequence[str]) -> D
     )
 
 
+def _match(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join ``rows`` with ``listed`` on all the columns of the latter.
+
+    Sorting by a struct rebuilds it for every comparison, so rows meet by a hash and are then
+    compared exactly. Written as a range, that comparison stays out of the sort; it has to be
+    part of it only if the hash leaves out some columns.
+    """
+    plain = plain_columns(listed, rows)
+    key, other = F.struct(*listed.columns), F.col("_listed_key")
+    same_hash = hash_values(plain) == hash_values([other[name] for name in plain])
+    same_key = key.between(other, other) if plain == listed.columns else key == other
+    return rows.join(listed.select(key.alias("_listed_key")), same_hash & same_key, how)
+
+
 def apply_changes(
     table: DataFrame, changes: DataFrame, keys: Sequence[str], is_delete: Column | None = None
 ) -> DataFrame:
     """Replace, insert or delete whole rows, given at most one change per key."""
-    touched = changes.select(F.struct(*keys).alias("_key"))
-    untouched = table.join(touched, F.struct(*keys) == F.col("_key"), "left_anti")
+    untouched = _match(table, changes.select(*keys), "left_anti")
     written = changes if is_delete is None else changes.where(~is_delete)
     return untouched.unionByName(written.select(*table.columns))
 
@@ -216,9 +229,11 @@ def table_changes(
     if not keys:
         source, replica = source.drop(*ignore), replica.drop(*ignore)
         row = F.struct(*source.columns).alias("row")
+        # Groups that outgrow memory are sorted, which is faster with a hash in front of the row.
+        row_hash = hash_values(plain_columns(source, replica)).alias("hash")
         missing = F.col("source_copies") - F.col("replica_copies")
         action = F.when(missing > 0, "INSERT").otherwise("DELETE")
-        return unequal_rows(source.select(row), replica.select(row)).select(
+        return unequal_rows(source.select(row_hash, row), replica.select(row_hash, row)).select(
             action.alias("action"), F.abs(missing).alias("copies"), "row"
         )
     wanted, found = F.col("source"), F.col("replica")
@@ -248,8 +263,7 @@ def apply_table_changes(
 def _with_identity_in(
     rows: DataFrame, changes: DataFrame, identity: Sequence[str], how: str
 ) -> DataFrame:
-    touched = changes.select("row.*").select(F.struct(*identity).alias("_key"))
-    return rows.join(touched, F.struct(*identity) == F.col("_key"), how)
+    return _match(rows, changes.select("row.*").select(*identity), how)
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
@@ -274,8 +288,7 @@ def keyless_changes(unequal: DataFrame) -> DataFrame:
 
 def repair_keyless(replica: DataFrame, unequal: DataFrame) -> DataFrame:
     """Give each of the :func:`unequal_rows` as many copies in the replica as the source has."""
-    wrong = unequal.select(F.struct(*replica.columns).alias("_row"))
-    sound = replica.join(wrong, F.struct(*replica.columns) == F.col("_row"), "left_anti")
+    sound = _match(replica, unequal.select(*replica.columns), "left_anti")
     return sound.unionByName(repeat_rows(unequal, F.col("source_copies")).select(*replica.columns))
 
 

@@ -140,7 +140,7 @@ def _repair_table(
     sums = output.table("checksums").publish(
         checksums.sum_chunks(*compared, chunk, hash_function), version=1
     )
-    suspect = [checksums.in_chunks(rows, chunk, checksums.differing_chunks(sums)) for rows in sides]
+    suspect = checksums.in_differing_chunks(sides, chunk, sums)
     changes = output.table("changes").publish(sync.table_changes(*suspect, keys, ignore), version=1)
 
     def check(written: DataFrame) -> None:
@@ -194,8 +194,8 @@ def database_sync(
     if not results:
         raise FileNotFoundError(f"no table in {data_dir} matches")
     changes = reduce(DataFrame.unionByName, results)
-    counts = changes.groupBy(F.concat_ws(".", "table_name", F.lower("action"))).sum("copies")
-    output.report(**dict(counts.collect()))
+    counts = changes.groupBy("table_name", "action").sum("copies").collect()
+    output.report(**{f"{name}.{action.lower()}": count for name, action, count in counts})
     return changes.groupBy("table_name", "row_key", "action").agg(F.sum("copies").alias("changes"))
 
 

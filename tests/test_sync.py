@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import constraints, sync
+from fleetlens.operators import checksums, constraints, sync
 from fleetlens.operators.checksums import RowHash, balanced_ranges, compare_chunks
 from tests.support import assert_same_rows
 
@@ -50,6 +53,89 @@ def test_a_row_with_very_many_copies_is_repaired(spark):
     assert sync.repair_keyless(replica, unequal).count() == 25_003
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def repaired(source, replica, keys=()):
+    changes = sync.table_changes(source, replica, keys).localCheckpoint()
+    return sync.apply_table_changes(replica, changes, keys, source)
+
+
+@pytest.mark.parametrize("keys", [(), ("a", "b")])
+def test_a_repair_sorts_by_a_hash_and_not_by_whole_rows(spark, configure, keys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    same = [(None, None, float("nan")), (3, "z", -0.0)]
+    source = spark.createDataFrame([(1, None, 1.0), (2, "y", -0.0), *same], SCHEMA)
+    replica = spark.createDataFrame([(1, None, None), (None, "y", 2.0), *same], SCHEMA)
+    rows = repaired(source, replica, keys)
+    sorts = re.findall(r"Sort \[.*", plan_of(rows))
+    assert sorts and all("[xxhash64(" in line and "struct" not in line for line in sorts)
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, source.collect()))
+
+
+def test_rows_with_equal_hashes_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(sync, "hash_values", lambda values: F.pmod(values[0], F.lit(2)))
+    source = spark.createDataFrame([(1, "x", 1.0), (1, None, 1.0), (3, "x", None)], SCHEMA)
+    replica = spark.createDataFrame([(1, "x", 1.0), (1, "x", None), (3, "x", None)], SCHEMA)
+    assert_same_rows(repaired(source, replica).collect(), source.collect())
+    changes = spark.createDataFrame([(1, None, 9.0)], SCHEMA)
+    updated = [(1, "x", 1.0), (1, None, 9.0), (3, "x", None)]
+    assert_same_rows(sync.apply_changes(source, changes, ["a", "b"]).collect(), updated)
+
+
+@pytest.mark.parametrize(
+    ("types", "stored", "changed"),
+    [
+        (("int", "bigint"), (1, 2), 1),
+        (("double", "double"), (-0.0, 2.0), 0.0),
+        (("array<int>", "array<int>"), ([1, None], [None, 1]), [1, None]),
+        (("string collate UTF8_LCASE",) * 2, ("a", "b"), "A"),
+    ],
+)
+def test_keys_match_by_value_whatever_their_type(spark, types, stored, changed):
+    rows = spark.createDataFrame([(key, "old") for key in stored], f"id {types[0]}, v string")
+    changes = spark.createDataFrame([(changed, "new")], f"id {types[1]}, v string")
+    found = sync.apply_changes(rows, changes, ["id"]).orderBy("v").collect()
+    assert found == [(changed, "new"), (stored[1], "old")]
+
+
+def test_plain_rows_are_checksummed_without_being_spelled_out(spark):
+    rows = spark.createDataFrame([(1, "x", 1.0)], SCHEMA)
+    assert "json" not in plan_of(checksums.sum_chunks(rows, rows, F.col("a"))).lower()
+
+
+@pytest.mark.parametrize(
+    ("schemas", "ours", "theirs"),
+    [
+        (["a int, b int"] * 2, (1, None), (None, 1)),
+        (["a string, b string"] * 2, ("ab", ""), ("a", "b")),
+        (["a array<array<int>>"] * 2, ([[1], [2]],), ([[1, 2]],)),
+        (["a array<int>"] * 2, ([],), (None,)),
+        (["a decimal(5,2)", "a decimal(5,1)"], (Decimal("1.00"),), (Decimal("10.0"),)),
+    ],
+)
+def test_summed_checksums_hide_no_difference(spark, schemas, ours, theirs):
+    source, replica = map(spark.createDataFrame, ([ours] * 2, [theirs] * 2), schemas)
+    assert checksums.sum_chunks(source, replica, F.lit(0)).first().crc_diff
+
+
+@pytest.mark.parametrize("value", [2**63 - 1, -(2**63), -1])
+def test_hashes_add_up_exactly(spark, value):
+    rows = spark.range(3)
+    sums = checksums.sum_chunks(rows, rows.limit(0), F.lit(0), lambda _: F.lit(value).cast("long"))
+    assert sums.collect() == [(0, 3, 0, [3 * value] * 2, [None] * 2, -3, True)]
+
+
+def test_rows_are_not_shuffled_to_find_the_differing_chunks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    copies, chunk = [spark.range(6), spark.range(5)], F.col("id") % 3
+    sums = checksums.sum_chunks(*copies, chunk).localCheckpoint()
+    suspect = checksums.in_differing_chunks(copies, chunk, sums)
+    assert not any("hashpartitioning" in plan_of(rows) for rows in suspect)
+    assert [sorted(row.id for row in rows.collect()) for rows in suspect] == [[2, 5], [2]]
+
+
 @pytest.mark.parametrize(
     ("row_hash", "differs"),
     [
