@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -193,6 +194,21 @@ def sum_chunks(
     )
 
 
+def matches_source_sums(source: DataFrame, copy: DataFrame, checksums: DataFrame) -> bool:
+    """Tell whether ``copy`` adds up to what :func:`sum_chunks` found for ``source`` by default.
+
+    The sums of the chunks add up to those of the table, so the source is not read.
+    """
+
+    def signed(sums: DataFrame, side: str, sign: int) -> DataFrame:
+        lanes = [F.col(f"{side}_crc")[place] * sign for place in range(len(_LANES))]
+        return sums.select(F.col(f"{side}_cnt") * sign, *lanes).toDF("cnt", *_LANES)
+
+    found = sum_chunks(source.limit(0), copy, F.lit(0))
+    gaps = signed(checksums, "source", 1).unionByName(signed(found, "replica", -1))
+    return not any(gaps.groupBy().sum().first())
+
+
 def differing_chunks(checksums: DataFrame) -> DataFrame:
     """Keep the chunks whose counts or checksums differ."""
     return checksums.where(F.col("crc_diff") | (F.col("cnt_diff") != 0))
@@ -205,15 +221,15 @@ def in_chunks(rows: DataFrame, chunk: Column, chunks: DataFrame, keep: bool = Tr
 
 
 def in_differing_chunks(
-    copies: Sequence[DataFrame], chunk: Column, checksums: DataFrame
+    copies: Sequence[DataFrame], chunk: Column, checksums: DataFrame, chunk_count: float = math.inf
 ) -> list[DataFrame]:
     """Keep each copy's rows that fall in one of the :func:`differing_chunks`.
 
     Spark sizes that list by all the stored checksums and would shuffle whole tables to meet it,
-    so it is counted, and broadcast unless it really is long.
+    so it is broadcast unless it really is long. It is counted only if ``chunk_count`` allows that.
     """
     differing = differing_chunks(checksums).select("chunk")
-    if differing.count() <= _BROADCAST_CHUNKS:
+    if chunk_count <= _BROADCAST_CHUNKS or differing.count() <= _BROADCAST_CHUNKS:
         differing = F.broadcast(differing)
     return [in_chunks(rows, chunk, differing) for rows in copies]
 

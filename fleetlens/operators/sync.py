@@ -12,8 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.columns import all_of, is_true, names_that_hold, or_default
-from fleetlens.operators.checksums import differing_chunks, hash_values, plain_columns, sum_chunks
+from fleetlens.functions.columns import all_of, any_of, is_true, names_that_hold, or_default
+from fleetlens.operators.checksums import (
+    differing_chunks,
+    hash_values,
+    matches_source_sums,
+    plain_columns,
+    sum_chunks,
+)
 from fleetlens.operators.rows import greatest_per_key
 from fleetlens.session import checkpoint
 
@@ -212,8 +218,14 @@ def unequal_rows(source: DataFrame, replica: DataFrame) -> DataFrame:
     return count_copies(source, replica).where(F.col("source_copies") != F.col("replica_copies"))
 
 
-def are_equal(source: DataFrame, replica: DataFrame) -> bool:
-    """Tell whether two tables hold the same rows, shuffling them only if their checksums differ."""
+def are_equal(source: DataFrame, replica: DataFrame, source_sums: DataFrame | None = None) -> bool:
+    """Tell whether two tables hold the same rows, shuffling them only if their checksums differ.
+
+    ``source_sums`` may give the source's :func:`sum_chunks` by the default hash, against any copy.
+    The source is then read only if the replica does not match them.
+    """
+    if source_sums is not None and matches_source_sums(source, replica, source_sums):
+        return True
     suspect = differing_chunks(sum_chunks(source, replica, F.lit(0)))
     return suspect.isEmpty() or unequal_rows(source, replica).isEmpty()
 
@@ -224,7 +236,8 @@ def table_changes(
     """List what turns the replica into the source, with or without ``keys``.
 
     A change has an ``action``, the ``row`` as a struct and the number of ``copies`` that it
-    concerns. Differences in the ``ignore`` columns alone are none.
+    concerns; without keys, also the row's ``source_copies``. Differences in the ``ignore`` columns
+    alone are none.
     """
     if not keys:
         source, replica = source.drop(*ignore), replica.drop(*ignore)
@@ -234,7 +247,7 @@ def table_changes(
         missing = F.col("source_copies") - F.col("replica_copies")
         action = F.when(missing > 0, "INSERT").otherwise("DELETE")
         return unequal_rows(source.select(row_hash, row), replica.select(row_hash, row)).select(
-            action.alias("action"), F.abs(missing).alias("copies"), "row"
+            action.alias("action"), F.abs(missing).alias("copies"), "row", "source_copies"
         )
     wanted, found = F.col("source"), F.col("replica")
     is_same = all_of(wanted[name].eqNullSafe(found[name]) for name in source.drop(*ignore).columns)
@@ -247,15 +260,31 @@ def table_changes(
     return changes.where(F.col("action").isNotNull())
 
 
+def is_inexact_in_changes(source: DataFrame, replica: DataFrame, ignore: Sequence[str]) -> Column:
+    """Flag the source rows that keyless :func:`table_changes` may not give back as they are.
+
+    A change lacks the ignored columns, and grouping keeps one of several values that compare
+    equal, such as the spellings under a collation or 0.0 for -0.0.
+    """
+    if plain_columns(source.drop(*ignore), replica) != source.columns:
+        return F.lit(True)
+    floats = [F.col(name) for name, kind in source.dtypes if kind in ("float", "double")]
+    return is_true(any_of(F.when(value == 0, value.cast("string")) == "-0.0" for value in floats))
+
+
 def apply_table_changes(
-    replica: DataFrame, changes: DataFrame, keys: Sequence[str], source: DataFrame
+    replica: DataFrame, changes: DataFrame, keys: Sequence[str], source: DataFrame | None
 ) -> DataFrame:
-    """Apply :func:`table_changes`. Without keys, a changed row gets the ``source``'s copies."""
+    """Apply :func:`table_changes`. Without keys, a changed row gets the ``source``'s copies.
+
+    If no row :func:`is_inexact_in_changes`, pass None and the changes supply those copies.
+    """
+    identity = keys or changes.select("row.*").columns
     if keys:
-        identity = keys
         written = changes.where(F.col("action") != "DELETE").select("row.*")
+    elif source is None:
+        written = repeat_rows(changes, F.col("source_copies")).select("row.*")
     else:
-        identity = changes.select("row.*").columns
         written = _with_identity_in(source, changes, identity, "left_semi")
     return _with_identity_in(replica, changes, identity, "left_anti").unionByName(written)
 
@@ -270,10 +299,11 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Emit each row ``times`` times, spreading a row with very many copies over many tasks."""
     starts = F.sequence(F.lit(0), times - 1, F.lit(_COPIES_PER_ROW))
     portion = F.least(times - F.col("_start"), F.lit(_COPIES_PER_ROW))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
     return (
         rows.where(times > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(tasks)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), portion)))
         .drop("_start", "_copy")
     )

@@ -17,7 +17,7 @@ from fleetlens.operators import checksums, sync
 from fleetlens.operators.checksums import HashFunction
 from fleetlens.session import checkpoint
 from fleetlens.sinks.output import JobOutput
-from fleetlens.sinks.tables import VersionedTable, append_new, require_equal
+from fleetlens.sinks.tables import Contents, VersionedTable, append_new, require_equal
 from fleetlens.sources.tables import load_table, table_names, table_path
 
 CHUNK_WIDTH = 1000
@@ -122,6 +122,12 @@ def table_sync(
     return changes.select(*keys, "action", "changed_columns", *shown)
 
 
+def _store_changes(table: VersionedTable, changes: DataFrame) -> DataFrame:
+    """Store a change set once and read it back; only the repair gets to see ``source_copies``."""
+    table.extend(changes, version=1, view=Contents(hidden=["source_copies"]))
+    return table.scan(table.contents(version=1).parts[""], changes.schema)
+
+
 def _repair_table(
     output: JobOutput,
     source: DataFrame,
@@ -131,25 +137,36 @@ def _repair_table(
     is_compared: Column,
     hash_function: HashFunction,
 ) -> DataFrame:
-    """Store one table's checksums, changes and repaired replica, each unless already there."""
+    """Store one table's checksums, changes and repaired replica, each unless already there.
+
+    What this run stores stands in for the source in later steps. A resumed run reads the source
+    again, because it may have changed since the stop.
+    """
+    is_resumed = any(output.table(name).versions() for name in ("checksums", "changes"))
     sides = [rows.where(is_compared) for rows in (source, replica)]
     compared = [rows.drop(*ignore) for rows in sides]
+    is_inexact = F.lit(False) if keys else sync.is_inexact_in_changes(source, replica, ignore)
+    size, inexact_rows = source.select(F.count("*"), F.count_if(is_inexact)).first()
     # Hashing, unlike ranges, gives even chunks for keys of any type and for tables without one.
-    chunk_count = source.count() // CHUNK_WIDTH + 1
+    chunk_count = size // CHUNK_WIDTH + 1
     chunk = F.pmod(F.xxhash64(*(keys or compared[0].columns)), F.lit(chunk_count))
     sums = output.table("checksums").publish(
         checksums.sum_chunks(*compared, chunk, hash_function), version=1
     )
-    suspect = checksums.in_differing_chunks(sides, chunk, sums)
-    changes = output.table("changes").publish(sync.table_changes(*suspect, keys, ignore), version=1)
+    suspect = checksums.in_differing_chunks(sides, chunk, sums, chunk_count)
+    changes = _store_changes(output.table("changes"), sync.table_changes(*suspect, keys, ignore))
+    # Another hash may be too weak to verify with: it would confirm what it has overlooked.
+    source_sums = sums if hash_function == "xxhash64" and not is_resumed else None
 
     def check(written: DataFrame) -> None:
         found = written.where(is_compared).drop(*ignore)
-        require_equal(compared[0], found, f"the repaired copy in {output.folder} still differs")
+        problem = f"the repaired copy in {output.folder} still differs"
+        require_equal(compared[0], found, problem, source_sums)
 
-    repaired = sync.apply_table_changes(replica, changes, keys, source)
+    originals = source if inexact_rows or is_resumed else None
+    repaired = sync.apply_table_changes(replica, changes, keys, originals)
     output.table("replica").publish(repaired, version=1, check=check)
-    return changes
+    return changes.drop("source_copies")
 
 
 def database_sync(

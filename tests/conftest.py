@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import takewhile
 
 import pytest
 
@@ -89,6 +90,27 @@ def split_eagerly(configure):
     configure(SPLIT_EAGERLY)
 
 
+@pytest.fixture
+def plans_run(spark, configure):
+    """A function that calls ``work`` and gives the physical plan of each query that it ran."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = history.executionsList().reverseIterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    def record(work):
+        last = next((query.executionId() for query in executions()), -1)
+        work()
+        new = takewhile(lambda query: query.executionId() > last, executions())
+        return [query.physicalPlanDescription() for query in new][::-1]
+
+    return record
+
+
 @pytest.fixture
 def crash_before_publishing(monkeypatch):
     """A function that makes the next attempt to publish a matching path fail, once."""

@@ -127,6 +127,16 @@ def test_hashes_add_up_exactly(spark, value):
     assert sums.collect() == [(0, 3, 0, [3 * value] * 2, [None] * 2, -3, True)]
 
 
+@pytest.mark.parametrize(
+    ("ids", "matches"), [([2, None, 1, 1], True), ([2, None, 1, 2], False), ([], False)]
+)
+def test_a_copy_is_verified_by_the_sums_of_the_source(spark, ids, matches):
+    source, copy = (spark.createDataFrame(values, "int") for values in ([1, 1, None, 2], ids))
+    sums = checksums.sum_chunks(source, spark.createDataFrame([9], "int"), F.col("value"))
+    assert checksums.matches_source_sums(source, copy, sums) is matches
+    assert sync.are_equal(source, copy, sums) is matches
+
+
 def test_rows_are_not_shuffled_to_find_the_differing_chunks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
     copies, chunk = [spark.range(6), spark.range(5)], F.col("id") % 3
