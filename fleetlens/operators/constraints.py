Compare keys before fetching rows in constraint_check

Symptom: Once the parent keys outgrew a broadcast, each reference rule of constraint_check shuffled and sorted a whole table, even if no row broke it.
Evidence: At sf0.1, 71 of 85 MB shuffled were whole rows: lineitem twice and orders once. The order keys of both tables were shuffled twice more.
Fix: One aggregation of the keys finds the missing values of both directions of a reference. Rows are then fetched by those values, which are broadcast only if they measure under 1 MB and otherwise meet in a join that splits hot keys.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 880 -> 725 s, shuffle 5.48 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 1.57 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4091 -> 2993 s, shuffle 36.28 -> 20.06 GB, spill 0.00 -> 0.00 GB, read 17.16 -> 10.45 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 933 -> 736 s, shuffle 5.29 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 1.69 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 304 -> 302 MB.

@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import or_default
-from fleetlens.operators.skew import join_skewed
+from fleetlens.operators.skew import broadcast_if_small, join_skewed
+from fleetlens.session import checkpoint
+
+# Bits that tell on which sides of a reference a value occurs.
+_OURS, _THEIRS, _BOTH = 1, 2, 3
+_BROADCAST_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -41,28 +46,67 @@ def not_null(rows: DataFrame, column: str) -> Constraint:
     return check(rows, F.col(column).isNotNull())
 
 
-def _unmatched(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
-    # Adaptive execution splits only the left side of an anti join, so the right must not be hot.
-    values = other.select(F.col(other_column).alias(column)).distinct()
-    return join_skewed(rows, values, [column], "left_anti")
+def unshared_values(
+    rows: DataFrame, column: str, other: DataFrame, other_column: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store and give the non-null values that only ``rows`` have, and those only ``other`` has.
+
+    One shuffle of the values alone serves both directions, and a hot value combines map-side.
+    """
+
+    def marked(table: DataFrame, name: str, side: int) -> DataFrame:
+        return table.select(F.col(name).alias("value"), F.lit(side).alias("side"))
+
+    def only(side: int, name: str) -> DataFrame:
+        return unshared.where(F.col("sides") == side).select(F.col("value").alias(name))
 
+    values = marked(rows, column, _OURS).unionByName(marked(other, other_column, _THEIRS))
+    seen = values.groupBy("value").agg(F.bit_or("side").alias("sides"))
+    unshared = checkpoint(seen.where(F.col("value").isNotNull() & (F.col("sides") != _BOTH)))
+    return only(_OURS, column), only(_THEIRS, other_column)
 
-def exists_in(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> Constraint:
-    """Every non-null value occurs in the other table, as a foreign key demands."""
-    with_value = rows.where(F.col(column).isNotNull())
-    return Constraint(rows, _unmatched(with_value, column, other, other_column))
+
+def _unmatched(
+    rows: DataFrame, column: str, other: DataFrame, other_column: str, missing: DataFrame | None
+) -> DataFrame:
+    """Keep the rows whose non-null value ``other`` lacks, shuffling them only if it lacks many."""
+    if missing is None:
+        missing, _ = unshared_values(rows, column, other, other_column)
+    # The join hashes the values, which the comparison may have widened to the other side's type.
+    missing = missing.select(F.col(column).cast(rows.select(column).schema[0].dataType))
+    return join_skewed(rows, broadcast_if_small(missing, _BROADCAST_BYTES), [column], "left_semi")
+
+
+def exists_in(
+    rows: DataFrame,
+    column: str,
+    other: DataFrame,
+    other_column: str,
+    missing: DataFrame | None = None,
+) -> Constraint:
+    """Every non-null value occurs in the other table, as a foreign key demands.
+
+    ``missing`` may give the :func:`unshared_values` of ``rows``, if they are already known.
+    """
+    return Constraint(rows, _unmatched(rows, column, other, other_column, missing))
 
 
-def not_in(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
+def not_in(
+    rows: DataFrame,
+    column: str,
+    other: DataFrame,
+    other_column: str,
+    missing: DataFrame | None = None,
+) -> DataFrame:
     """Keep the rows for which SQL's ``column NOT IN (other_column)`` is true.
 
     One null on the right empties the result. Spark's own NOT IN would broadcast the right side
-    whatever its size; this is a plain anti join and two counts.
+    whatever its size; this is the lookup of :func:`exists_in` and two counts.
     """
     right_rows = other.select(F.count("*")).scalar()
     right_nulls = other.select(F.count_if(F.col(other_column).isNull())).scalar()
-    is_decidable = (right_rows == 0) | ((right_nulls == 0) & F.col(column).isNotNull())
-    return _unmatched(rows.where(is_decidable), column, other, other_column)
+    with_value = _unmatched(rows.where(right_nulls == 0), column, other, other_column, missing)
+    return with_value.unionByName(rows.where(F.col(column).isNull() & (right_rows == 0)))
 
 
 def violations(constraints: Mapping[str, Constraint]) -> DataFrame:

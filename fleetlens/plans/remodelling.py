@@ -26,14 +26,22 @@ def constraint_check(spark: SparkSession, data_dir: str, out_dir: str | None = N
     customers = load_table(spark, data_dir, "customer")
     orders = load_table(spark, data_dir, "orders")
     lines = load_table(spark, data_dir, "lineitem")
-    idle = constraints.not_in(customers, "c_custkey", orders, "o_custkey")
+    no_order, no_lines = constraints.unshared_values(lines, "l_orderkey", orders, "o_orderkey")
+    no_buyer, no_purchase = constraints.unshared_values(orders, "o_custkey", customers, "c_custkey")
+    idle = constraints.not_in(customers, "c_custkey", orders, "o_custkey", no_purchase)
     rules = {
         "line_key_unique": constraints.unique(lines, "l_orderkey", "l_linenumber"),
         "order_customer_not_null": constraints.not_null(orders, "o_custkey"),
         "balance_not_negative": constraints.check(customers, F.col("c_acctbal") >= 0),
-        "line_order_exists": constraints.exists_in(lines, "l_orderkey", orders, "o_orderkey"),
-        "order_customer_exists": constraints.exists_in(orders, "o_custkey", customers, "c_custkey"),
-        "order_has_lines": constraints.exists_in(orders, "o_orderkey", lines, "l_orderkey"),
+        "line_order_exists": constraints.exists_in(
+            lines, "l_orderkey", orders, "o_orderkey", no_order
+        ),
+        "order_customer_exists": constraints.exists_in(
+            orders, "o_custkey", customers, "c_custkey", no_buyer
+        ),
+        "order_has_lines": constraints.exists_in(
+            orders, "o_orderkey", lines, "l_orderkey", no_lines
+        ),
         "customer_surely_idle": constraints.Constraint(customers, idle),
     }
     found = JobOutput(spark, out_dir).table("violations").publish(constraints.violations(rules))

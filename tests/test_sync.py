@@ -174,3 +174,40 @@ def test_not_in_follows_three_valued_logic(spark, right, kept):
     rows, other = (spark.createDataFrame(values, "int") for values in ([1, 2, None], right))
     found = constraints.not_in(rows, "value", other, "value")
     assert {row.value for row in found.collect()} == kept
+
+
+def test_rows_are_not_shuffled_to_find_a_few_orphans(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    orphans = constraints.exists_in(spark.range(100), "id", spark.range(99), "id").violating
+    assert "hashpartitioning" not in plan_of(orphans)
+    assert orphans.collect() == [(99,)]
+
+
+def test_many_orphans_are_not_broadcast_and_a_hot_one_is_split(spark, split_eagerly):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1)
+    rows = spark.range(150_000).select(key.alias("parent"), F.sha1(F.col("id").cast("string")))
+    orphans = constraints.exists_in(rows, "parent", spark.range(3), "id").violating
+    assert len(orphans.collect()) == 149_998
+    assert "skew=true" in plan_of(orphans) and "Broadcast" not in plan_of(orphans)
+
+
+@pytest.mark.parametrize(
+    ("values", "known", "orphans"),
+    [
+        ([1, 1, 2, 2, None], [1, 1, 3, None], [2, 2]),
+        ([1, None], [], [1]),
+        ([None], [1], []),
+        ([], [1], []),
+    ],
+)
+def test_each_repeated_orphan_counts_and_null_is_none(spark, values, known, orphans):
+    rows, other = (spark.createDataFrame(side, "int") for side in (values, known))
+    found = constraints.exists_in(rows, "value", other, "value").violating
+    assert [row.value for row in found.collect()] == orphans
+
+
+def test_one_comparison_serves_both_directions_whatever_the_key_width(spark):
+    narrow, wide = spark.createDataFrame([1, 2], "int"), spark.createDataFrame([2, 2**40], "bigint")
+    ours, theirs = constraints.unshared_values(narrow, "value", wide, "value")
+    assert constraints.exists_in(narrow, "value", wide, "value", ours).violating.collect() == [(1,)]
+    assert constraints.not_in(wide, "value", narrow, "value", theirs).collect() == [(2**40,)]
