@@ -47,6 +47,25 @@ def test_fingerprints(check):
     check(sql_text.fingerprint, cases)
 
 
+def test_fingerprints_of_odd_text(check, evaluate):
+    # Broken statements, made up for this test.
+    cases = {
+        "": "",
+        " \t\v\f\r\n": "",
+        "q\tz  y \n w": "q z y w",
+        "q -/* joined */- gone": "q",
+        "q # gone\n'open /* z": "q 'open /* z",
+        "\"it's\" 'q\\\\' \\z": "? ? \\z",
+        "-fALSE tRUE frue talse true_ 'rue": "?? ? frue talse true_ 'rue",
+        "x b . xx1f b.5 0x-": "x b . x? b? ?",
+        "IN(1),(2) VALUE (3) min(4) vn(5) ialue(6)": "in(?+) value(?+) min(?) vn(?) ialue(?)",
+    }
+    check(sql_text.fingerprint, cases)
+    check(partial(sql_text.fingerprint, keep_embedded_numbers=True), {"q1-2 x1 .5": "q1? x1 ?"})
+    shapes = evaluate(lambda raw: sql_text.fingerprint(raw.cast("string")), [b"Q\xff"], "binary")
+    assert shapes == ["q�"]
+
+
 def test_only_inserts_of_several_rows_are_cut(check):
     nested = "INSERT INTO t VALUES (NOW(), (SELECT max(id) FROM u))"
     upsert = "INSERT INTO t VALUES (1) ON DUPLICATE KEY UPDATE q=IF((q>1),(z),0)"
